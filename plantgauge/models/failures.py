@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantgauge.models.readings import distinct_readings, in_stable_order
+from plantgauge.models.readings import distinct_readings
 from plantgauge.operators.enrichment import label_failures
 from plantgauge.operators.filters import not_null
 from plantgauge.schemas import SENSORS
@@ -62,10 +62,11 @@ def risk_quality(scored: DataFrame) -> DataFrame:
     # A failure outranks every sound reading with a lower risk, and half of those with the same.
     outranked = F.sum("sound").over(Window.orderBy("level")) - F.col("sound") / 2
     n_readings = F.sum("failed") + F.sum("sound")
+    n_comparisons = F.sum("failed").cast("double") * F.sum("sound")
     return levels.withColumn("outranked", outranked).agg(
         n_readings.alias("n_readings"),
         F.sum("failed").alias("n_failures"),
-        F.try_divide(F.sum(F.col("failed") * F.col("outranked")), F.sum("failed").cast("double") * F.sum("sound")).alias("roc_auc"),
+        F.try_divide(F.sum(F.col("failed") * F.col("outranked")), n_comparisons).alias("roc_auc"),
         (F.sum("squared_error") / n_readings).alias("brier_score"),
         (F.sum("risk_sum") / n_readings).alias("mean_risk"),
         (F.sum("failed") / n_readings).alias("failure_share"),
@@ -76,7 +77,8 @@ def predict_failure_types(readings: DataFrame, model_path: str, seed: int = DEFA
     """Learn the cause of a failure, save the model, and propose a cause for every failed reading."""
     failed = label_failures(readings).where((F.col("machine_failure") == 1) | F.col("failure_type").isNotNull())
     codes = F.lit(list(FAILURE_CODES))
-    examples = _examples(distinct_readings(failed, "product_type", "failure_type"), F.array_position(codes, F.col("failure_type")) - 1)
+    class_no = F.array_position(codes, F.col("failure_type")) - 1
+    examples = _examples(distinct_readings(failed, "product_type", "failure_type"), class_no)
     scored = _train_and_score(examples, len(FAILURE_CODES), model_path, seed)
     likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
     return scored.select("udi", "held_out", "failure_type", codes[likeliest].alias("predicted_type"))
@@ -94,7 +96,8 @@ def confusion_counts(predicted: DataFrame) -> DataFrame:
 
 def _examples(readings: DataFrame, label: Column) -> DataFrame:
     marked = readings.withColumns({"held_out": F.col("udi") % HOLD_OUT_EVERY == 0, "class_no": label.cast("double")})
-    return checkpoint(in_stable_order(marked))
+    # A seeded forest draws by row position, so it repeats only if the rows keep their order.
+    return checkpoint(marked.sortWithinPartitions("udi"))
 
 
 def _train_and_score(examples: DataFrame, n_classes: int, model_path: str, seed: int) -> DataFrame:
@@ -105,15 +108,20 @@ def _train_and_score(examples: DataFrame, n_classes: int, model_path: str, seed:
     if training.isEmpty():
         return examples.withColumn("probabilities", F.lit([1 / n_classes] * n_classes))
     _forest(seed).fit(training).write().overwrite().save(model_path)
-    return PipelineModel.load(model_path).transform(examples).withColumn("probabilities", vector_to_array(F.col("probability")))
+    scored = PipelineModel.load(model_path).transform(examples)
+    return scored.withColumn("probabilities", vector_to_array(F.col("probability")))
 
 
 def _forest(seed: int) -> Pipeline:
-    prepared = [f"nanvl(coalesce(double({formula}), {_MISSING}), {_MISSING}) AS x_{name}" for name, formula in FEATURES.items()]
+    prepared = [
+        f"nanvl(coalesce(double({formula}), {_MISSING}), {_MISSING}) AS x_{name}" for name, formula in FEATURES.items()
+    ]
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__"),
             VectorAssembler(inputCols=[f"x_{name}" for name in FEATURES], outputCol="features"),
-            RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=seed),
+            RandomForestClassifier(
+                numTrees=20, maxDepth=7, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=seed
+            ),
         ]
     )

@@ -19,11 +19,6 @@ def distinct_readings(readings: DataFrame, *also: str) -> DataFrame:
     return without_nan(readings).select("udi", *SENSORS, *also).distinct()
 
 
-def in_stable_order(readings: DataFrame) -> DataFrame:
-    """Sort the partitions of ``distinct_readings``, so that seeded MLlib fits repeat from run to run."""
-    return readings.sortWithinPartitions("udi")
-
-
 @dataclass(frozen=True)
 class SensorMoments:
     """Size, mean vector and sample covariance matrix of the readings that have all five sensors."""

@@ -1,49 +1,59 @@
-"""Operating regimes: k-means clusters of the standardised sensor readings."""
+"""Operating regimes: k-means clusters of the standardised sensor readings.
+
+From a random start k-means needs dozens of passes, and may still settle on a poor split, such as a
+cluster of nothing but spikes. So the starts are tried on a grid summary of the readings, whose size
+is fixed, and only the best is refined over the readings themselves, in a pass or two. MLlib's
+estimator cannot be given its starting centres, which is why the passes are written out here.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantgauge.models.readings import SensorMoments, distinct_readings, in_stable_order
+from plantgauge.functions.arithmetic import clip
+from plantgauge.models.readings import SensorMoments, distinct_readings
 from plantgauge.operators.filters import not_null
 from plantgauge.schemas import SENSORS
-from plantgauge.sources.workspace import checkpoint, materialize
+from plantgauge.sources.workspace import materialize
 from plantgauge.standards import DEFAULT_SEED
 
 N_REGIMES = 4
-# K-means can settle on a poor split, such as a cluster of nothing but spikes, so the best of several is kept.
-RESTARTS = 3
-# A fit ends once no centre moves by more than this many standard deviations.
+# The fit ends once no centre moves by more than this many standard deviations.
 CONVERGED_AT = 0.01
-MAX_ITERATIONS = 100
+
+# Cells half a deviation wide, the outermost ones open-ended: at most 11 ** 5 = 161,051 of them.
+_CELL_WIDTH = 0.5
+_CELLS_EACH_SIDE = 5
+_STARTS = 10
+_AXES = [f"z_{name}" for name in SENSORS]
 
 
 def assign_regimes(readings: DataFrame, n_regimes: int = N_REGIMES, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each distinct, complete reading with its ``regime``, from 1, and its ``distance`` from that centre.
 
-    ``machine_failure`` is carried along, but plays no part in the clustering.
+    Every regime gets readings if there are that many distinct points. ``machine_failure`` is carried
+    along, but plays no part in the clustering.
     """
-    complete = checkpoint(in_stable_order(not_null(distinct_readings(readings, "machine_failure"), *SENSORS)))
+    complete = materialize(not_null(distinct_readings(readings, "machine_failure"), *SENSORS))
     moments = SensorMoments.of(complete)
     if moments.count == 0:
         return complete.withColumns({"regime": F.lit(1), "distance": F.lit(0.0)})
 
-    points = complete.withColumn("point", F.array(*moments.standardised())).withColumn("features", array_to_vector("point"))
-    fits = [
-        KMeans(k=n_regimes, seed=seed + restart, tol=CONVERGED_AT, maxIter=MAX_ITERATIONS).fit(points)
-        for restart in range(RESTARTS)
-    ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    assigned = materialize(best.transform(points).select(*complete.columns, "point", (F.col("prediction") + 1).alias("regime")))
-
-    axes = range(len(SENSORS))
-    centres = assigned.groupBy("regime").agg(F.array(*[F.avg(F.col("point")[axis]) for axis in axes]).alias("centre"))
-    distance = F.sqrt(sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
-    # There are n_regimes centres.
-    return assigned.join(F.broadcast(centres), "regime").select(*complete.columns, "regime", distance.alias("distance"))
+    points = complete.withColumns(dict(zip(_AXES, moments.standardised())))
+    centres = _best_start(*_grid_summary(points), n_regimes, np.random.default_rng(seed))
+    while True:
+        assigned = _assign(points, centres)
+        means = np.array(assigned.groupBy("regime").avg(*_AXES).collect())
+        means = means[means[:, 0].argsort(), 1:]
+        if len(means) < n_regimes and (outsider := _farthest_point(points, means)) is not None:
+            centres = np.vstack([means, outsider])
+        elif _has_moved(centres, means):
+            centres = means
+        else:
+            distance = F.sqrt(_squared_distances(means)[F.col("regime") - 1])
+            return assigned.select(*complete.columns, "regime", distance.alias("distance"))
 
 
 def describe_regimes(assigned: DataFrame) -> DataFrame:
@@ -57,3 +67,53 @@ def describe_regimes(assigned: DataFrame) -> DataFrame:
         )
         .orderBy("regime")
     )
+
+
+def _squared_distances(centres: np.ndarray) -> Column:
+    gaps = [[F.col(axis) - place for axis, place in zip(_AXES, centre)] for centre in centres.tolist()]
+    return F.array(*[sum(gap * gap for gap in to_centre) for to_centre in gaps])
+
+
+def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    nearest = F.array_position("squared", F.array_min("squared")).cast("int")
+    return points.withColumn("squared", _squared_distances(centres)).withColumn("regime", nearest)
+
+
+def _farthest_point(points: DataFrame, centres: np.ndarray) -> list[float] | None:
+    """The point farthest from any centre, or None if every point lies on one."""
+    gaps = points.select(F.array_min(_squared_distances(centres)).alias("squared"), *_AXES)
+    squared, *point = gaps.orderBy(F.desc("squared"), *_AXES).first()
+    return None if np.isclose(squared, 0, atol=1e-14) else point
+
+
+def _has_moved(before: np.ndarray, after: np.ndarray) -> bool:
+    return before.shape != after.shape or np.linalg.norm(after - before, axis=1).max() > CONVERGED_AT
+
+
+def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the size of each occupied cell, in an order that does not depend on partitioning."""
+    cell = [clip(F.rint(F.col(axis) / _CELL_WIDTH), -_CELLS_EACH_SIDE, _CELLS_EACH_SIDE).cast("int") for axis in _AXES]
+    cells = np.array(sorted(points.groupBy(*cell).agg(*map(F.avg, _AXES), F.count("*")).collect()))
+    return cells[:, len(_AXES) : -1], cells[:, -1]
+
+
+def _best_start(cells: np.ndarray, sizes: np.ndarray, n_centres: int, random: np.random.Generator) -> np.ndarray:
+    """Weighted k-means++ on the cells, several times over; the centres with the least cost."""
+
+    def squared(centres: np.ndarray) -> np.ndarray:
+        return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
+
+    def fit() -> np.ndarray:
+        centres = cells[[random.choice(len(cells), p=sizes / sizes.sum())]]
+        while len(centres) < min(n_centres, len(cells)):
+            odds = sizes * squared(centres).min(axis=0)
+            centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
+        while True:
+            nearest = squared(centres).argmin(axis=0)
+            members = (nearest == np.unique(nearest)[:, None]) * sizes
+            means = members @ cells / members.sum(axis=1, keepdims=True)
+            if not _has_moved(centres, means):
+                return means
+            centres = means
+
+    return min((fit() for _ in range(_STARTS)), key=lambda centres: round(sizes @ squared(centres).min(axis=0), 3))

@@ -6,134 +6,134 @@ kept. Passes repeat, without a cap, until one removes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantgauge.functions.arithmetic import exceeds
+from plantgauge.functions.arithmetic import TOLERANCE, nan_to_null
 from plantgauge.operators.filters import not_null
-from plantgauge.operators.quantiles import MAX_DISTINCT_VALUES, present_values, split_by_cardinality
-from plantgauge.sources.workspace import checkpoint, materialize
+from plantgauge.operators.quantiles import per_column, present_values
+from plantgauge.sources.workspace import materialize
 
 # Tool wear is left out: it climbs by design and has no normal level.
 PROCESS_SENSORS = ("air_temp_k", "process_temp_k", "rotational_speed_rpm", "torque_nm")
 SIGMAS = 3.0
 
+# The most records of one machine that are gathered in memory: 4 MB per sensor.
+MAX_RECORDS_IN_MEMORY = 500_000
+
 _GROUP = ["machine_id", "column_name"]
+_FIGURES = {"n_values": "bigint", "n_kept": "bigint", "n_rounds": "int", "center": "double", "deviation": "double"}
 
 
 def control_limits(
-    records: DataFrame, columns: Sequence[str] = PROCESS_SENSORS, max_distinct: int = MAX_DISTINCT_VALUES
+    records: DataFrame, columns: Sequence[str] = PROCESS_SENSORS, max_records: int = MAX_RECORDS_IN_MEMORY
 ) -> DataFrame:
     """The centre and limits of each machine and column that has at least two values.
 
-    A column with few distinct values is reduced to a table of value counts per machine, which is
-    small whatever the number of records, and all passes run on that table at once. Any other column
-    is clipped with one Spark aggregation per pass.
+    Machines are counted first. One with at most ``max_records`` is gathered, and all of its passes
+    run in memory, after a single shuffle. A larger one is never gathered: it is reduced to value
+    counts, and each of its passes is a Spark aggregation.
     """
-    records = not_null(records, "machine_id")
-    coarse, fine = split_by_cardinality(records, columns, max_distinct)
-    parts = [
-        method(present_values(records, chosen, ["machine_id"]))
-        for method, chosen in ((_clip_value_counts, coarse), (_clip_pass_by_pass, fine))
-        if chosen
-    ]
+    records = not_null(records, "machine_id").select("machine_id", *columns)
+    large = materialize(records.groupBy("machine_id").count().where(F.col("count") > max_records))
+    if large.isEmpty():
+        parts = [_clip_in_memory(records, columns)]
+    else:
+        parts = [
+            _clip_in_memory(records.join(large, "machine_id", "left_anti"), columns),
+            *_clip_pass_by_pass(records.join(large, "machine_id", "left_semi"), columns),
+        ]
     reach = SIGMAS * F.col("deviation")
-    return reduce(DataFrame.unionByName, parts).select(
-        *_GROUP,
-        "n_values",
-        "n_kept",
-        "n_rounds",
-        "center",
-        (F.col("center") - reach).alias("lower_limit"),
-        (F.col("center") + reach).alias("upper_limit"),
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .withColumns({"lower_limit": F.col("center") - reach, "upper_limit": F.col("center") + reach})
+        .drop("deviation")
     )
 
 
-def _is_outlier(value: Column, center: Column, deviation: Column) -> Column:
-    return exceeds(F.abs(value - center), SIGMAS * deviation)
-
-
-def _clip_value_counts(values: DataFrame) -> DataFrame:
-    tables = (
-        values.groupBy(*_GROUP, "value")
-        .agg(F.count("*").alias("n"))
-        .groupBy(*_GROUP)
-        .agg(F.sum("n").alias("n_values"), F.sort_array(F.collect_list(F.struct("value", "n"))).alias("counts"))
-        .where(F.col("n_values") >= 2)
-    )
-    start = _state(F.col("counts"), size_before=F.lit(0), passes=F.lit(0), moments=_no_moments())
-    # Every pass but the last removes an entry, so a step per entry is enough; spare steps do nothing.
-    end = F.aggregate(
-        "counts", start, lambda state, _: F.when(F.size(state.kept) == state.size_before, state).otherwise(_one_pass(state))
-    )
-    return tables.select(*_GROUP, "n_values", F.inline(F.array(end))).select(
-        *_GROUP,
-        "n_values",
-        F.col("moments.n").cast("long").alias("n_kept"),
-        (F.col("passes") - 1).alias("n_rounds"),
-        F.col("moments.mean").alias("center"),
-        _deviation(F.col("moments")).alias("deviation"),
+def _clip_in_memory(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Lists gain nothing from being started on the map side, so the plain rows are shuffled.
+    return (
+        records.repartition("machine_id")
+        .groupBy("machine_id")
+        .agg(*[F.collect_list(nan_to_null(name)).alias(name) for name in columns])
+        .select("machine_id", per_column({name: [F.col(name).alias("values")] for name in columns}))
+        .where(F.size("values") >= 2)
+        .select(*_GROUP, _list_clipper()("values").alias("clipped"))
+        .select(*_GROUP, "clipped.*")
     )
 
 
-def _state(kept: Column, size_before: Column, passes: Column, moments: Column) -> Column:
-    return F.struct(kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes"), moments.alias("moments"))
-
-
-def _one_pass(state: Column) -> Column:
-    def remove_outliers(moments: Column) -> Column:
-        kept = F.filter(state.kept, lambda entry: ~_is_outlier(entry.value, moments.mean, _deviation(moments)))
-        return _state(kept, size_before=F.size(state.kept), passes=state.passes + 1, moments=moments)
-
-    return F.aggregate(state.kept, _no_moments(), _add_to_moments, remove_outliers)
-
-
-def _no_moments() -> Column:
-    return F.struct(*[F.lit(0.0).alias(name) for name in ("n", "mean", "squares")])
-
-
-def _add_to_moments(moments: Column, entry: Column) -> Column:
-    """Welford's update, for a value that occurs ``entry.n`` times."""
-    distance = entry.value - moments.mean
-    share = entry.n / (moments.n + entry.n)
-    return F.struct(
-        (moments.n + entry.n).alias("n"),
-        (moments.mean + distance * share).alias("mean"),
-        (moments.squares + distance * distance * moments.n * share).alias("squares"),
+def _list_clipper() -> Callable[[str], Column]:
+    """The function is nested so that Spark ships it by value, and executors need not have this package."""
+
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _FIGURES.items()))
+    def clip_lists(lists: pd.Series) -> pd.DataFrame:
+        n_values = lists.map(len).to_numpy()
+        values = np.concatenate(lists.to_numpy())
+        owner = np.repeat(np.arange(len(lists)), n_values)
+        passes = np.zeros(len(lists), dtype=np.int32)
+        while True:
+            n_kept = np.bincount(owner)
+            center = np.bincount(owner, values) / n_kept
+            distance = np.abs(values - center[owner])
+            deviation = np.sqrt(np.bincount(owner, distance**2) / (n_kept - 1))
+            outlying = distance > (SIGMAS * deviation + TOLERANCE)[owner]
+            if not outlying.any():
+                return pd.DataFrame(dict(zip(_FIGURES, (n_values, n_kept, passes, center, deviation))))
+            passes[np.unique(owner[outlying])] += 1
+            values, owner = values[~outlying], owner[~outlying]
+
+    return clip_lists
+
+
+def _clip_pass_by_pass(records: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """The groups that settle in each pass. What a group keeps is always one interval, ``low`` to ``high``."""
+    counts = materialize(present_values(records, columns, ["machine_id"]).groupBy(*_GROUP, "value").count())
+    unsettled = (
+        counts.groupBy(*_GROUP)
+        .agg(
+            F.sum("count").alias("n_values"),
+            F.avg("value").alias("origin"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+        .where(F.col("n_values") >= 2)
     )
+    center, reach = F.col("center"), SIGMAS * F.col("deviation") + TOLERANCE
+    has_outliers = ~F.isnan(reach) & ((F.col("low") < center - reach) | (F.col("high") > center + reach))
+    narrowed = {"origin": center, "low": F.greatest("low", center - reach), "high": F.least("high", center + reach)}
 
-
-def _deviation(moments: Column) -> Column:
-    return F.sqrt(moments.squares / (moments.n - 1))
-
-
-def _clip_pass_by_pass(values: DataFrame) -> DataFrame:
-    def is_outlier(name: str) -> Column:
-        return _is_outlier(F.col(name), F.col("center"), F.col("deviation"))
-
-    has_outliers = is_outlier("lowest") | is_outlier("highest")
-    kept = values.withColumn("n_values", F.lit(None).cast("long"))
     settled: list[DataFrame] = []
-    while True:
-        groups = materialize(
-            kept.groupBy(*_GROUP)
-            .agg(
-                F.coalesce(F.max("n_values"), F.count("*")).alias("n_values"),
-                F.count("*").alias("n_kept"),
-                F.lit(len(settled)).alias("n_rounds"),
-                F.avg("value").alias("center"),
-                F.stddev_samp("value").alias("deviation"),
-                F.min("value").alias("lowest"),
-                F.max("value").alias("highest"),
-            )
-            .where(F.col("n_kept") >= 2)
+    while not unsettled.isEmpty():
+        groups = materialize(_kept_moments(counts, unsettled))
+        settled.append(
+            groups.where(~has_outliers).withColumn("n_rounds", F.lit(len(settled))).select(*_GROUP, *_FIGURES)
         )
-        settled.append(groups.where(~has_outliers).drop("lowest", "highest"))
-        unsettled = groups.where(has_outliers)
-        if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        remaining = kept.drop("n_values").join(unsettled, _GROUP).where(~is_outlier("value"))
-        kept = checkpoint(remaining.select(*_GROUP, "value", "n_values"))
+        unsettled = groups.where(has_outliers).withColumns(narrowed)
+    return settled
+
+
+def _kept_moments(counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Values are measured from an ``origin`` near their mean, so that the sum of squares keeps its digits."""
+    n, offset = F.sum("count"), F.col("value") - F.col("origin")
+    shift = F.sum(F.col("count") * offset) / n
+    squares = F.greatest(F.sum(F.col("count") * offset**2) - n * shift**2, F.lit(0.0))
+    constant = F.min("value") == F.max("value")
+    return (
+        counts.join(groups, _GROUP)
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+        .groupBy(*_GROUP, "n_values", "origin")
+        .agg(
+            n.alias("n_kept"),
+            F.when(constant, F.min("value")).otherwise(F.col("origin") + shift).alias("center"),
+            F.when(constant, 0.0).otherwise(F.sqrt(squares / (n - 1))).alias("deviation"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+    )

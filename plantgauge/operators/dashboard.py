@@ -29,7 +29,9 @@ DRILL_PATH = ("plant_section", "line", "machine_id", "shift")
 CUBE_ATTRIBUTES = ("plant_section", "machine_type", "quarter", "shift")
 
 
-def status_bands(rows: DataFrame, by: Sequence[str] = (), target: float = OEE_TARGET, measures: Measures = DASHBOARD) -> DataFrame:
+def status_bands(
+    rows: DataFrame, by: Sequence[str] = (), target: float = OEE_TARGET, measures: Measures = DASHBOARD
+) -> DataFrame:
     """The gauge: OEE, its target and its band, per group."""
     return (
         totals(rows, *by)
@@ -41,7 +43,8 @@ def status_bands(rows: DataFrame, by: Sequence[str] = (), target: float = OEE_TA
 def monthly_cards(rows: DataFrame, measures: Measures = DASHBOARD) -> DataFrame:
     """The trend behind the three KPI cards: availability, performance and quality per month."""
     months = totals(not_null(rows, "shift_date"), month_start())
-    return months.select("month_start", *measures.columns("availability", "performance", "quality")).orderBy("month_start")
+    cards = measures.columns("availability", "performance", "quality")
+    return months.select("month_start", *cards).orderBy("month_start")
 
 
 def period_summary(rows: DataFrame, measures: Measures = DASHBOARD) -> DataFrame:
@@ -68,18 +71,20 @@ def downtime_alert_ranking(rows: DataFrame, threshold: float = DOWNTIME_ALERT) -
         .select("machine_id", *DASHBOARD.columns("downtime_ratio"))
         .withColumn("alert", exceeds("downtime_ratio", threshold))
     )
-    return number_rows(shares, [F.round("downtime_ratio", RANKING_DIGITS).desc(), F.asc_nulls_last("machine_id")], "rank_no")
+    worst_first = [F.round("downtime_ratio", RANKING_DIGITS).desc(), F.asc_nulls_last("machine_id")]
+    return number_rows(shares, worst_first, "rank_no")
 
 
 def defect_trendline(rows: DataFrame) -> DataFrame:
     """The monthly defect rate and its least-squares line over calendar months."""
     every_month = Window.partitionBy()
     month = month_index("month_start")
+    from_middle = month - F.avg(month).over(every_month)
     return (
         totals(not_null(rows, "shift_date"), month_start())
         .select("month_start", *DASHBOARD.columns("defect_rate"))
         .withColumn("slope", F.regr_slope("defect_rate", month).over(every_month))
-        .withColumn("fitted", F.avg("defect_rate").over(every_month) + F.col("slope") * (month - F.avg(month).over(every_month)))
+        .withColumn("fitted", F.avg("defect_rate").over(every_month) + F.col("slope") * from_middle)
         .orderBy("month_start")
     )
 
@@ -87,7 +92,9 @@ def defect_trendline(rows: DataFrame) -> DataFrame:
 def failure_cells(rows: DataFrame, measures: Measures = DASHBOARD) -> DataFrame:
     """The failure matrix in long form: records, downtime share and OEE per machine, shift and type."""
     cells = totals(rows, "machine_id", "shift", failure_label())
-    return cells.select("machine_id", "shift", "failure_type", "record_count", *measures.columns("downtime_ratio", "oee"))
+    return cells.select(
+        "machine_id", "shift", "failure_type", "record_count", *measures.columns("downtime_ratio", "oee")
+    )
 
 
 def failure_pivot(rows: DataFrame, codes: Sequence[str] = FAILURE_CODES) -> DataFrame:
@@ -180,7 +187,15 @@ def week_measures(
             or_zero(F.sum(F.col("record_count") * F.col("is_weekend"))).alias("weekend_records"),
             *sums(),
         )
-        .select("first_weekday", "week_number", "first_day", "last_day", "record_count", "weekend_records", *measures.columns("oee"))
+        .select(
+            "first_weekday",
+            "week_number",
+            "first_day",
+            "last_day",
+            "record_count",
+            "weekend_records",
+            *measures.columns("oee"),
+        )
     )
 
 

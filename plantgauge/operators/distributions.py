@@ -64,7 +64,12 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = [(later, earlier) for earlier, later in combinations(columns, 2)]
     values = rows.select(*[nan_to_null(named(name)).alias(name) for name in columns])
-    paired = F.array(*[F.struct(F.lit(index).alias("pair"), named(a).alias("a"), named(b).alias("b")) for index, (a, b) in enumerate(pairs)])
+    paired = F.array(
+        *[
+            F.struct(F.lit(index).alias("pair"), named(a).alias("a"), named(b).alias("b"))
+            for index, (a, b) in enumerate(pairs)
+        ]
+    )
 
     # Spark's corr raises on a constant column, whose variance may also miss zero by a rounding error.
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
@@ -83,7 +88,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def iqr_fences(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), factor: float = FENCE_FACTOR) -> DataFrame:
+def iqr_fences(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), factor: float = FENCE_FACTOR
+) -> DataFrame:
     """Exact quartiles of each column and group, and the fences ``factor`` times their distance outside."""
     reach = (F.col("q3") - F.col("q1")) * factor
     quartiles = exact_quantiles(rows, columns, {"q1": 0.25, "q3": 0.75}, by)

@@ -112,7 +112,8 @@ def estimate_downtime(readings: DataFrame, draws: Draws) -> DataFrame:
 def with_run_time(rows: DataFrame, planned_min: float = PLANNED_MINUTES) -> DataFrame:
     """Add ``planned_time_min``, and as ``run_time_min`` what downtime leaves of it."""
     planned = F.lit(float(planned_min))
-    return rows.withColumns({"planned_time_min": planned, "run_time_min": round_half_even(planned - F.col("downtime_min"), 1)})
+    run = round_half_even(planned - F.col("downtime_min"), 1)
+    return rows.withColumns({"planned_time_min": planned, "run_time_min": run})
 
 
 def estimate_output(rows: DataFrame, draws: Draws, ideal_rate: Column | float = IDEAL_UNITS_PER_MINUTE) -> DataFrame:
@@ -124,7 +125,8 @@ def estimate_output(rows: DataFrame, draws: Draws, ideal_rate: Column | float =
 def estimate_defects(readings: DataFrame, draws: Draws) -> DataFrame:
     """Add ``defects``: a few after a machine failure, and now and then one without."""
     occasional = draws.chance("defect", DEFECT_CHANCE).cast("long")
-    return readings.withColumn("defects", F.when(_failed(), draws.integer("scrap", *DEFECTS_ON_FAILURE)).otherwise(occasional))
+    scrapped = draws.integer("scrap", *DEFECTS_ON_FAILURE)
+    return readings.withColumn("defects", F.when(_failed(), scrapped).otherwise(occasional))
 
 
 def label_failures(readings: DataFrame) -> DataFrame:

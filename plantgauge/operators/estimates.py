@@ -44,8 +44,16 @@ def section_quantiles(
         .groupBy("plant_section")
         .agg(*map(sketch, columns))
         .select("plant_section", per_column({name: [F.col(name).alias("found")] for name in columns}))
-        .select("plant_section", "column_name", "found.n_values", F.posexplode("found.estimates").alias("place", "estimate"))
-        .select("plant_section", "column_name", F.lit(list(percentiles))[F.col("place")].alias("percentile_no"), "n_values", "estimate")
+        .select(
+            "plant_section", "column_name", "found.n_values", F.posexplode("found.estimates").alias("place", "estimate")
+        )
+        .select(
+            "plant_section",
+            "column_name",
+            F.lit(list(percentiles))[F.col("place")].alias("percentile_no"),
+            "n_values",
+            "estimate",
+        )
     )
 
 
@@ -82,7 +90,9 @@ def sample_records(records: DataFrame, fraction: float = SAMPLE_FRACTION, seed:
     return records.where(Draws("production_id", seed).chance("sample", fraction))
 
 
-def sampled_section_oee(records: DataFrame, sample: DataFrame, machines: DataFrame, measures: Measures = REPORT) -> DataFrame:
+def sampled_section_oee(
+    records: DataFrame, sample: DataFrame, machines: DataFrame, measures: Measures = REPORT
+) -> DataFrame:
     """Each section's OEE as the sample has it, beside the sizes of the section and of its sample."""
     sizes = records.groupBy("machine_id").agg(F.count("*").alias("n_records"))
     per_machine = sizes.unionByName(totals(sample, "machine_id"), allowMissingColumns=True)
@@ -90,5 +100,7 @@ def sampled_section_oee(records: DataFrame, sample: DataFrame, machines: DataFra
         join_machine(per_machine, machines, keep_unmatched=True)
         .groupBy("plant_section")
         .agg(F.sum("n_records").alias("n_records"), *sums())
-        .select("plant_section", "n_records", F.col("record_count").alias("n_sampled"), measures.oee().alias("oee_estimate"))
+        .select(
+            "plant_section", "n_records", F.col("record_count").alias("n_sampled"), measures.oee().alias("oee_estimate")
+        )
     )

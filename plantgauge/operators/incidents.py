@@ -32,7 +32,8 @@ def current_incidents(submissions: DataFrame, *columns: str) -> DataFrame:
 
 def number_incidents(submissions: DataFrame) -> DataFrame:
     """Each incident with ``incident_no`` and a label, gap-free in order of shift date and then of id."""
-    numbered = number_rows(current_incidents(submissions, "shift_date"), [F.asc_nulls_last("shift_date"), "incident_id"], "incident_no")
+    order = [F.asc_nulls_last("shift_date"), "incident_id"]
+    numbered = number_rows(current_incidents(submissions, "shift_date"), order, "incident_no")
     return numbered.withColumn("incident_label", key_label("incident_no", "INC-"))
 
 
@@ -127,12 +128,20 @@ def failures_after_incidents(records: DataFrame, submissions: DataFrame) -> Data
         incident_days.unionByName(failed.select(*_MACHINE_DAY).distinct(), allowMissingColumns=True)
         .withColumn("last", F.last("incident", ignorenulls=True).over(in_time))
         .where(~is_incident & F.col("last").isNotNull())
-        .select(*_MACHINE_DAY, "last.incident_id", "last.incident_type", F.datediff("shift_date", "last.shift_date").alias("days_since"))
+        .select(
+            *_MACHINE_DAY,
+            "last.incident_id",
+            "last.incident_type",
+            F.datediff("shift_date", "last.shift_date").alias("days_since"),
+        )
     )
-    return failed.join(materialize(preceding), _MACHINE_DAY, "left").select(*failed.columns, "incident_id", "incident_type", "days_since")
+    linked = failed.join(materialize(preceding), _MACHINE_DAY, "left")
+    return linked.select(*failed.columns, "incident_id", "incident_type", "days_since")
 
 
-def oee_around_incidents(rows: DataFrame, submissions: DataFrame, days: int = 7, measures: Measures = REPORT) -> DataFrame:
+def oee_around_incidents(
+    rows: DataFrame, submissions: DataFrame, days: int = 7, measures: Measures = REPORT
+) -> DataFrame:
     """The machine's OEE over the days before and after each incident, leaving out the day itself.
 
     Each incident is spelled out as the days that it needs, which turns the range join into an

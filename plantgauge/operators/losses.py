@@ -52,7 +52,10 @@ def net_availability(rows: DataFrame, stops: DataFrame) -> DataFrame:
         .agg(F.sum("duration_min").alias("stop_min"))
     )
     excused = F.greatest(F.least(or_zero("stop_min"), or_zero("downtime_min")), F.lit(0.0))
-    available = {"gross_availability": F.col("planned_min"), "net_availability": F.col("planned_min") - F.col("excused_min")}
+    available = {
+        "gross_availability": F.col("planned_min"),
+        "net_availability": F.col("planned_min") - F.col("excused_min"),
+    }
     return (
         totals(not_null(rows, *MACHINE_SHIFT), *MACHINE_SHIFT)
         .join(stop_minutes, list(MACHINE_SHIFT), "left")
@@ -62,7 +65,9 @@ def net_availability(rows: DataFrame, stops: DataFrame) -> DataFrame:
             or_zero(F.sum("run_time_min")).alias("run_min"),
             F.sum(excused).alias("excused_min"),
         )
-        .withColumns({name: F.when(minutes >= TOLERANCE, F.col("run_min") / minutes) for name, minutes in available.items()})
+        .withColumns(
+            {name: F.when(minutes >= TOLERANCE, F.col("run_min") / minutes) for name, minutes in available.items()}
+        )
     )
 
 
@@ -116,7 +121,9 @@ def change_attribution(
     )
 
 
-def worst_machines(records: DataFrame, machines: DataFrame, count: int = 3, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
+def worst_machines(
+    records: DataFrame, machines: DataFrame, count: int = 3, calendar: DateRange = REPORTING_YEAR
+) -> DataFrame:
     """The machines with the most downtime in each section and month, with their share of its downtime."""
     months = totals(not_null(within(records, calendar), "downtime_min"), "machine_id", month_start())
     downtime = checkpoint(

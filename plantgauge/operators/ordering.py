@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantgauge.functions.arithmetic import as_column
 from plantgauge.sources.workspace import checkpoint
 
 # Ratios are ranked at this precision, so that the order of summation cannot swap two equal ones.
@@ -34,9 +35,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     sorted rows are checkpointed, because range bounds are sampled and would differ between the
     pass that counts and the pass that numbers.
     """
-    placed = checkpoint(
-        sort_evenly(rows, order).withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    place = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = checkpoint(sort_evenly(rows, order).withColumns(place))
     # One row per partition, whatever the size of the table: safe to window and to broadcast.
     blocks = placed.groupBy("_block").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     last_number = F.sum("size").over(Window.orderBy("_block"))
@@ -50,7 +50,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 def key_label(number: Column | str, prefix: str, digits: int = 4) -> Column:
     """A printable key such as ``INC-0007``: padded with zeros to ``digits``, and never cut."""
-    return F.concat(F.lit(prefix), F.format_string(f"%0{digits}d", number))
+    text = as_column(number).cast("string")
+    return F.concat(F.lit(prefix), F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0"))
 
 
 def latest_per_key(rows: DataFrame, key: str, version: Sequence[str], *also: Column) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 from plantgauge.functions.arithmetic import named, nan_to_null, or_zero, round_half_even
 from plantgauge.functions.failures import active_flag_count, first_active_flag
 from plantgauge.functions.text import empty_to_null
-from plantgauge.operators.quantiles import exact_quantiles, per_column, present_values
+from plantgauge.operators.filters import not_null
+from plantgauge.operators.quantiles import exact_quantiles, per_column
 from plantgauge.standards import FAILURE_CODES, NO_FAILURE
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -48,17 +49,13 @@ def duplicate_count(rows: DataFrame) -> DataFrame:
 def describe(rows: DataFrame, columns: Sequence[str] | None = None, digits: int = 2) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column with values."""
     columns = _numeric_columns(rows) if columns is None else columns
-    moments = (
-        present_values(rows, columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std_dev"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    aggregates = {"n_values": F.count, "mean": F.avg, "std_dev": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+
+    def moments_of(name: str) -> Column:
+        value = nan_to_null(named(name))
+        return F.struct(F.lit(name).alias("column_name"), *[of(value).alias(label) for label, of in aggregates.items()])
+
+    moments = rows.agg(F.array(*map(moments_of, columns)).alias("moments")).select(F.inline("moments"))
     return moments.join(exact_quantiles(rows, columns, QUARTILES), "column_name").select(
         "column_name", "n_values", *[round_half_even(name, digits).alias(name) for name in STATISTICS]
     )
@@ -90,7 +87,8 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """How often each non-null value of a categorical column occurs, the most frequent first."""
-    counts = rows.where(named(column).isNotNull()).groupBy(named(column).alias("category")).agg(F.count("*").alias("n_rows"))
+    categories = not_null(rows.select(named(column).alias("category")), "category")
+    counts = categories.groupBy("category").agg(F.count("*").alias("n_rows"))
     rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), "category"))
     return counts.select(F.lit(column).alias("column_name"), "category", "n_rows", rank.alias("rank_no"))
 
@@ -118,7 +116,12 @@ def failure_rate(readings: DataFrame) -> DataFrame:
     return (
         by_type.withColumn("scope", F.lit("type"))
         .unionByName(overall.withColumn("scope", F.lit("all")), allowMissingColumns=True)
-        .select("scope", "product_type", *counts, F.try_divide(F.col("n_failures") * 100, "n_known").alias("failure_rate_pct"))
+        .select(
+            "scope",
+            "product_type",
+            *counts,
+            F.try_divide(F.col("n_failures") * 100, "n_known").alias("failure_rate_pct"),
+        )
     )
 
 

@@ -26,15 +26,6 @@ def present_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return rows.select(*keep, cells).where(F.col("value").isNotNull())
 
 
-def split_by_cardinality(
-    rows: DataFrame, columns: Sequence[str], max_distinct: int = MAX_DISTINCT_VALUES
-) -> tuple[list[str], list[str]]:
-    """Tell coarse columns, like a sensor that reports tenths, from those with many distinct values."""
-    estimates = rows.agg(*[F.approx_count_distinct(named(name), 0.2) for name in columns]).first()
-    coarse = [name for name, distinct in zip(columns, estimates) if distinct <= max_distinct]
-    return coarse, [name for name in columns if name not in coarse]
-
-
 def exact_quantiles(
     rows: DataFrame,
     columns: Sequence[str],
@@ -52,12 +43,25 @@ def exact_quantiles(
         ``by``, ``column_name`` and one column per key of ``fractions``, for each group and column
         that has a value other than null and NaN.
     """
-    coarse, fine = split_by_cardinality(rows, columns, max_distinct)
-    parts = [method(rows, chosen, fractions, by) for method, chosen in ((_by_counting, coarse), (_by_sorting, fine)) if chosen]
+    coarse, fine = _split_by_cardinality(rows, columns, max_distinct)
+    parts = [
+        method(rows, chosen, fractions, by)
+        for method, chosen in ((_by_counting, coarse), (_by_sorting, fine))
+        if chosen
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _by_counting(rows: DataFrame, columns: Sequence[str], fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+def _split_by_cardinality(rows: DataFrame, columns: Sequence[str], max_distinct: int) -> tuple[list[str], list[str]]:
+    """Tell coarse columns, like a sensor that reports tenths, from those with many distinct values."""
+    estimates = rows.agg(*[F.approx_count_distinct(named(name), 0.2) for name in columns]).first()
+    coarse = [name for name, distinct in zip(columns, estimates) if distinct <= max_distinct]
+    return coarse, [name for name in columns if name not in coarse]
+
+
+def _by_counting(
+    rows: DataFrame, columns: Sequence[str], fractions: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
     points = list(fractions.values())
     wide = rows.groupBy(*by).agg(*[F.percentile(nan_to_null(named(name)), points).alias(name) for name in columns])
     return (
@@ -67,7 +71,9 @@ def _by_counting(rows: DataFrame, columns: Sequence[str], fractions: Mapping[str
     )
 
 
-def _by_sorting(rows: DataFrame, columns: Sequence[str], fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+def _by_sorting(
+    rows: DataFrame, columns: Sequence[str], fractions: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
     group = [*by, "column_name"]
     ordered = number_rows(present_values(rows, columns, by), [*group, "value"], "position")
     spans = ordered.groupBy(*group).agg(F.min("position").alias("first"), F.count("*").alias("n"))

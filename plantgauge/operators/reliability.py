@@ -41,7 +41,8 @@ def machine_reliability(records: DataFrame, machines: DataFrame) -> DataFrame:
             F.max("failure_date").alias("last_failure_date"),
         )
     )
-    return machines.select("machine_id").join(figures, "machine_id", "left").withColumn("failure_count", or_zero("failure_count"))
+    every_machine = machines.select("machine_id").join(figures, "machine_id", "left")
+    return every_machine.withColumn("failure_count", or_zero("failure_count"))
 
 
 def failure_spans(records: DataFrame) -> DataFrame:
@@ -88,6 +89,7 @@ def tool_cycles(records: DataFrame) -> DataFrame:
     """
     runs = materialize(_runs_within_blocks(records))
     tool_no = (F.col("first_tool_no") + F.col("resets")).alias("tool_no")
+    is_last = F.col("tool_no") == F.col("last_tool_no")
     return (
         runs.join(_tool_numbers(runs), ["machine_id", "block"])
         .groupBy("machine_id", tool_no, "last_tool_no")
@@ -99,10 +101,7 @@ def tool_cycles(records: DataFrame) -> DataFrame:
             or_zero(F.sum("units")).alias("total_units"),
             F.bool_or("broke").alias("broke"),
         )
-        .withColumn(
-            "outcome",
-            F.when(F.col("broke"), "broke").when(F.col("tool_no") == F.col("last_tool_no"), "in_use").otherwise("changed"),
-        )
+        .withColumn("outcome", F.when(F.col("broke"), "broke").when(is_last, "in_use").otherwise("changed"))
         .drop("broke", "last_tool_no")
     )
 
@@ -117,6 +116,8 @@ def _runs_within_blocks(records: DataFrame) -> DataFrame:
         .select("machine_id", *WORK_ORDER, wear, "units_produced", broke)
         .repartitionByRange("machine_id", *WORK_ORDER)
         .withColumn("block", F.spark_partition_id())
+        # Left to the window, blocks would be hashed, and several of a hot machine's could share a task.
+        .repartitionById(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
         .withColumn("fell", wear < F.lag(wear).over(in_block))
         .withColumn("resets", F.count_if("fell").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("machine_id", "block", "resets")

@@ -180,7 +180,9 @@ def failure_matrix(facts: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_oee_change(facts: DataFrame, calendar: DateRange = REPORTING_YEAR, measures: Measures = REPORT) -> DataFrame:
+def monthly_oee_change(
+    facts: DataFrame, calendar: DateRange = REPORTING_YEAR, measures: Measures = REPORT
+) -> DataFrame:
     """Monthly OEE in percent, and how that rounded figure changed since the last month with records."""
     return (
         totals(within(facts, calendar), month_start())

@@ -71,7 +71,8 @@ def target_check(
                 meets(value, target).alias("met"),
             )
         )
-    return _with_monthly_change(months, ["machine_id"], measures).select("machine_id", "month_start", F.inline(F.array(*checks)))
+    compared = _with_monthly_change(months, ["machine_id"], measures)
+    return compared.select("machine_id", "month_start", F.inline(F.array(*checks)))
 
 
 def month_to_date(
@@ -92,7 +93,13 @@ def month_to_date(
     )
     return (
         days.withColumn("is_history", F.explode(F.lit([False, True])))
-        .select("plant_section", "shift_date", "is_history", *sums("now_", ~is_history, so_far), *sums("then_", is_history, so_far))
+        .select(
+            "plant_section",
+            "shift_date",
+            "is_history",
+            *sums("now_", ~is_history, so_far),
+            *sums("then_", is_history, so_far),
+        )
         .where(~is_history)
         .select(
             "plant_section",

@@ -60,10 +60,7 @@ def constraint_report(
     A key that occurs three times is two violations.
     """
     constraints = constraints or DECLARED_CONSTRAINTS
-    reports = [
-        _violations(rows, constraints[name]).select(F.lit(name).alias("table_name"), "column_name", "rule", "violations")
-        for name, rows in tables.items()
-    ]
+    reports = [_violations(name, rows, constraints[name]) for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -100,10 +97,12 @@ def double_bookings(records: DataFrame) -> DataFrame:
     )
 
 
-def _violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
+def _violations(table_name: str, rows: DataFrame, constraints: Constraints) -> DataFrame:
     key = constraints.key
     nulls = count_violations(rows, {name: F.col(name).isNull() for name in (key, *constraints.required)})
     repeats = not_null(rows, key).groupBy(key).count().agg(or_zero(F.sum(F.col("count") - 1)).alias("violations"))
-    return nulls.select(F.col("check_name").alias("column_name"), F.lit("not_null").alias("rule"), "violations").unionByName(
-        repeats.select(F.lit(key).alias("column_name"), F.lit("unique").alias("rule"), "violations")
+    return (
+        nulls.select(F.col("check_name").alias("column_name"), F.lit("not_null").alias("rule"), "violations")
+        .unionByName(repeats.withColumns({"column_name": F.lit(key), "rule": F.lit("unique")}))
+        .select(F.lit(table_name).alias("table_name"), "*")
     )

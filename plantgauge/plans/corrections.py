@@ -53,8 +53,10 @@ class CorrectedFact:
 
     def records(self) -> DataFrame:
         """The surviving records, each with its ``origin``: ``original``, ``updated`` or ``inserted``."""
-        origin = F.when(F.col("correction_id").isNull(), "original").when(F.col("booked"), "updated").otherwise("inserted")
-        return self.table.read().where(~F.col("deleted")).select("production_id", *schemas.RECORD_FIELDS, origin.alias("origin"))
+        unchanged = F.col("correction_id").isNull()
+        origin = F.when(unchanged, "original").when(F.col("booked"), "updated").otherwise("inserted")
+        surviving = self.table.read().where(~F.col("deleted"))
+        return surviving.select("production_id", *schemas.RECORD_FIELDS, origin.alias("origin"))
 
     def change_counts(self) -> DataFrame:
         """One row: how many records the corrections so far have updated, inserted and deleted."""

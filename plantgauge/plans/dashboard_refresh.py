@@ -6,7 +6,6 @@ Each job replaces Parquet tables of fixed names inside the folder that it is giv
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plantgauge.functions.dates import REPORTING_YEAR, DateRange, month_start
 from plantgauge.functions.measures import DASHBOARD, Measures
@@ -35,7 +34,7 @@ def import_model(
             is then left as it is.
     """
     dimensions = {MACHINES: machine_dimension(machines), DATES: date_dimension(lines.sparkSession, calendar)}
-    repeated = constraint_report(dimensions, _DIMENSION_KEYS).where((F.col("rule") == "unique") & (F.col("violations") > 0))
+    repeated = constraint_report(dimensions, _DIMENSION_KEYS).where("rule = 'unique' AND violations > 0")
     faults = [f"{row.table_name}.{row.column_name}" for row in repeated.collect()]
     if faults:
         raise ValueError(f"dimension keys are not unique: {', '.join(faults)}")
@@ -54,7 +53,7 @@ def quarantine_lines(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def refresh_summary_page(records: DataFrame, output_dir: str, measures: Measures = DASHBOARD) -> DataFrame:
     """Store the gauge, cards, downtime ranking and defect trend from one scan, and return the cards."""
-    months = checkpoint(totals(records, "machine_id", month_start().alias("shift_date")))
+    months = checkpoint(_machine_months(records))
     visuals = {
         "gauge": dashboard.status_bands(months, measures=measures),
         "cards": dashboard.period_summary(months, measures),
@@ -65,10 +64,14 @@ def refresh_summary_page(records: DataFrame, output_dir: str, measures: Measures
 
 
 def refresh_drilldown_page(
-    records: DataFrame, machines: DataFrame, output_dir: str, slicers: Slicers = EVERYTHING, measures: Measures = DASHBOARD
+    records: DataFrame,
+    machines: DataFrame,
+    output_dir: str,
+    slicers: Slicers = EVERYTHING,
+    measures: Measures = DASHBOARD,
 ) -> DataFrame:
     """Store the failure matrix, OEE decomposition and failure mix from one scan, and return the matrix."""
-    cells = totals(slicers.by_record(records), "machine_id", month_start().alias("shift_date"), "shift", "failure_type")
+    cells = _machine_months(slicers.by_record(records), "shift", "failure_type")
     selected = checkpoint(slicers.by_machine(cells, machines))
     visuals = {
         "matrix": dashboard.failure_cells(selected, measures),
@@ -76,3 +79,8 @@ def refresh_drilldown_page(
         "failure_mix": dashboard.monthly_failure_mix(selected),
     }
     return replace_all(visuals, output_dir)["matrix"]
+
+
+def _machine_months(records: DataFrame, *also_by: str) -> DataFrame:
+    """No visual looks closer than a month, so totals dated on its first day can stand in for the records."""
+    return totals(records, "machine_id", month_start().alias("shift_date"), *also_by)

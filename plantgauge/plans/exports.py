@@ -21,7 +21,9 @@ MACHINE_FILE = "machines"
 INCIDENT_FILE = "incident_log"
 
 
-def export_cleaned_production(records: DataFrame, output_dir: str, ideal_rate: float = IDEAL_UNITS_PER_MINUTE) -> DataFrame:
+def export_cleaned_production(
+    records: DataFrame, output_dir: str, ideal_rate: float = IDEAL_UNITS_PER_MINUTE
+) -> DataFrame:
     """Publish measured records with their row-level OEE, sorted by date and machine."""
     # The ratios are added after the sort, so that they are not shuffled.
     cleaned = with_row_oee(chronological(records, "machine_id"), ideal_rate)

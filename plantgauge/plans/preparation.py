@@ -20,7 +20,11 @@ def profile_file(spark: SparkSession, path: str, multiline: bool = False) -> Dat
 
 
 def prepare_production(
-    spark: SparkSession, readings_path: str, output_dir: str, plant: Assumptions = STANDARD_PLANT, multiline: bool = False
+    spark: SparkSession,
+    readings_path: str,
+    output_dir: str,
+    plant: Assumptions = STANDARD_PLANT,
+    multiline: bool = False,
 ) -> DataFrame:
     """Derive production records from a sensor CSV and return them, led by each reading's ``udi``.
 

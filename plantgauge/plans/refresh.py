@@ -18,7 +18,11 @@ from plantgauge.sources.partitions import partition_values, replace_partitions
 from plantgauge.sources.workspace import checkpoint, materialize
 
 _MONTH_TOTALS = schemas.declare(
-    machine_id=schemas.TEXT, **schemas.TOTALS_TYPES, n_loads=schemas.LONG, last_load=schemas.DATE, month_start=schemas.DATE
+    machine_id=schemas.TEXT,
+    month_start=schemas.DATE,
+    **schemas.TOTALS_TYPES,
+    n_loads=schemas.LONG,
+    last_load=schemas.DATE,
 )
 
 
@@ -42,11 +46,12 @@ class MonthTotals:
 
         ``records`` need hold only the new loads. They are scanned once, however many there are.
         """
-        self.table.recover()
         load = month_start(F.col("received_at").cast("date"))
         missing = not_null(records, "machine_id", "shift_date").where(~load.isin(self.applied_loads()))
         # Sorted by load, the scratch table lets the read of each load skip the pages of the others.
-        additions = materialize(totals(missing, load.alias("last_load"), "machine_id", month_start()).sortWithinPartitions("last_load"))
+        additions = materialize(
+            totals(missing, load.alias("last_load"), "machine_id", month_start()).sortWithinPartitions("last_load")
+        )
         for day, months in sorted(additions.groupBy("last_load").agg(F.collect_set("month_start")).collect()):
             one_load = additions.where(F.col("last_load") == day).withColumn("n_loads", F.lit(1))
             self.table.merge(one_load, _add_load, batch=day.isoformat(), partitions=months)

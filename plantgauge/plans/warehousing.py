@@ -1,4 +1,4 @@
-"""Loading the star schema, checking the load, and reporting from it."""
+"""Loading the star schema, and checking the load."""
 
 from __future__ import annotations
 
@@ -35,7 +35,9 @@ def build_warehouse(
     The production file may lack ``defects`` and ``production_id``; see ``conform_fact``. The load
     report and four sample reports are left in ``<location>/load_reports``.
     """
-    records = read_typed(spark, production_path, _PRODUCTION_FILE, optional=("production_id", "defects"), multiline=multiline)
+    records = read_typed(
+        spark, production_path, _PRODUCTION_FILE, optional=("production_id", "defects"), multiline=multiline
+    )
     machines = read_typed(spark, machines_path, schemas.DIM_MACHINE, multiline=multiline)
     warehouse = load_star(Warehouse(spark, location), records, machines, calendar)
     expose_to_sql(warehouse, measures)
@@ -51,7 +53,9 @@ def build_warehouse(
     return replace_all(samples, f"{location}/load_reports", replace_report)["load_report"]
 
 
-def load_star(warehouse: Warehouse, records: DataFrame, machines: DataFrame, calendar: DateRange = REPORTING_YEAR) -> Warehouse:
+def load_star(
+    warehouse: Warehouse, records: DataFrame, machines: DataFrame, calendar: DateRange = REPORTING_YEAR
+) -> Warehouse:
     """Replace all three tables. Faulty and orphaned records load too; checks only report them."""
     warehouse.create()
     warehouse.replace(MACHINES, machine_dimension(machines))
@@ -67,38 +71,13 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     return sizes.union(faults).toDF("item", "n_rows")
 
 
-def expose_to_sql(warehouse: Warehouse, measures: Measures = REPORT) -> None:
-    """Let the session's SQL name the three tables without their database, and the machine-month view."""
+def expose_to_sql(warehouse: Warehouse, measures: Measures = REPORT) -> DataFrame:
+    """Give the session's SQL the three tables by their bare names, and the machine-month view, which is returned."""
     for name, table in warehouse.tables().items():
         table.createOrReplaceTempView(name)
     view = reports.machine_month_view(warehouse.facts(), warehouse.table(MACHINES), warehouse.calendar(), measures)
     view.createOrReplaceTempView(reports.MACHINE_MONTH_VIEW)
-
-
-def publish_reports(warehouse: Warehouse, output_dir: str, measures: Measures = REPORT) -> DataFrame:
-    """Publish the nine standard reports as CSV folders, and last a ``manifest``, which is returned.
-
-    The manifest counts the rows that are read back from each folder.
-    """
-    expose_to_sql(warehouse, measures)
-    facts, machines, calendar = warehouse.facts(), warehouse.table(MACHINES), warehouse.calendar()
-    standard = {
-        "oee_scorecard": reports.scorecard(facts, measures),
-        "top_downtime_machines": reports.top_downtime_machines(facts, machines),
-        "weekly_defect_trend": reports.weekly_defect_trend(facts, calendar),
-        "shift_comparison": reports.shift_comparison(facts, measures),
-        "failure_pareto": reports.failure_pareto(facts),
-        "oee_machine_month_report": reports.machine_month_report(warehouse.spark.table(reports.MACHINE_MONTH_VIEW)),
-        "failure_matrix": reports.failure_matrix(facts, machines),
-        "monthly_oee_mom": reports.monthly_oee_change(facts, calendar, measures),
-        "section_summary": reports.section_summary(facts, machines, measures),
-    }
-    manifest = validation.row_counts(replace_all(standard, output_dir, replace_report)).select(
-        F.col("table_name").alias("report_name"),
-        F.array_position(F.lit(list(standard)), F.col("table_name")).cast("int").alias("report_no"),
-        "n_rows",
-    )
-    return replace_report(manifest.orderBy("report_no"), f"{output_dir}/manifest")
+    return view
 
 
 def summarise_lookups(lookups: Mapping[str, DataFrame]) -> DataFrame:

@@ -151,5 +151,7 @@ def measure_failure_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _visual(spark, data_dir, ["failure_count"], ["plant_section", "line"])
 
 
-def _visual(spark: SparkSession, data_dir: str, names: Sequence[str], by: Sequence[str], slicers: Slicers = EVERYTHING) -> DataFrame:
+def _visual(
+    spark: SparkSession, data_dir: str, names: Sequence[str], by: Sequence[str], slicers: Slicers = EVERYTHING
+) -> DataFrame:
     return star.evaluate(read_records(spark, data_dir), read_machines(spark, data_dir), names, by, slicers)

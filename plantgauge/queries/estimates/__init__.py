@@ -18,7 +18,9 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_machines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small sketch per day, and estimate from them how many machines ran and failed per period."""
     sketches = estimates.daily_machine_sketches(read_records(spark, data_dir))
-    return estimates.machine_counts(replace_table(sketches, f"{output_folder(spark, output_dir)}/daily_machine_sketches"))
+    return estimates.machine_counts(
+        replace_table(sketches, f"{output_folder(spark, output_dir)}/daily_machine_sketches")
+    )
 
 
 def sampled_oee_estimate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -54,7 +54,9 @@ def failure_type_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     return predicted
 
 
-def machine_oee_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = _DECEMBER) -> DataFrame:
+def machine_oee_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = _DECEMBER
+) -> DataFrame:
     """Forecast each machine's OEE for a month from the time before it, and report the forecast's error."""
     forecasts = forecast.forecast_oee(read_records(spark, data_dir), read_machines(spark, data_dir), month)
     replace_report(forecast.forecast_errors(forecasts), f"{output_folder(spark, output_dir)}/forecast_errors")

@@ -25,7 +25,8 @@ def hash_bucket_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_date_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with a date, shuffled over the reporting year so that days differ by one row at most."""
-    return enrichment.assign_dates(enrichment.shuffle(read_readings(spark, data_dir).select("udi"))).select("udi", "shift_date")
+    shuffled = enrichment.shuffle(read_readings(spark, data_dir).select("udi"))
+    return enrichment.assign_dates(shuffled).select("udi", "shift_date")
 
 
 def weighted_split_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def output_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the defects that its failure flag suggests."""
-    return enrichment.estimate_defects(read_readings(spark, data_dir), _READING_DRAWS).select("udi", "machine_failure", "defects")
+    estimated = enrichment.estimate_defects(read_readings(spark, data_dir), _READING_DRAWS)
+    return estimated.select("udi", "machine_failure", "defects")
 
 
 def first_active_flag(spark: SparkSession, data_dir: str) -> DataFrame:

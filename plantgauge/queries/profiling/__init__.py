@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantgauge.operators import distributions, profiling
 from plantgauge.operators.row_oee import with_row_oee
+from plantgauge.plans import publishing
 from plantgauge.schemas import OEE_RATIOS, SENSORS
 from plantgauge.sources.tables import read_readings, read_records, read_table
+from plantgauge.sources.workspace import output_folder
 
 _OUTCOMES = ("run_time_min", "downtime_min", "units_produced", "defects")
 
@@ -97,3 +99,9 @@ def sensor_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interquartile fences of booked times, output and defects, and how many records lie outside."""
     return distributions.iqr_outlier_counts(read_records(spark, data_dir), _OUTCOMES)
+
+
+def publish_chart_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the data behind the eight exploratory charts as CSV, and return their manifest."""
+    readings, cleaned = read_readings(spark, data_dir), with_row_oee(read_records(spark, data_dir))
+    return publishing.publish_chart_data(readings, cleaned, output_folder(spark, output_dir))

@@ -41,7 +41,9 @@ def fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every declared key and required column."""
-    return validation.constraint_report({name: read_table(spark, data_dir, name) for name in validation.DECLARED_CONSTRAINTS})
+    return validation.constraint_report(
+        {name: read_table(spark, data_dir, name) for name in validation.DECLARED_CONSTRAINTS}
+    )
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

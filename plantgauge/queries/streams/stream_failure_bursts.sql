@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(shift_date - lag(shift_date) OVER (PARTITION BY machine_id ORDER BY shift_date) > 2, true) AS opens
+    SELECT *,
+        coalesce(shift_date - lag(shift_date) OVER (PARTITION BY machine_id ORDER BY shift_date) > 2, true) AS opens
     FROM production_records
     WHERE failure_type <> '' AND machine_id IS NOT NULL AND shift_date IS NOT NULL
 ),

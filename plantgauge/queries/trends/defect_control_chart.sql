@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT machine_id, shift_date, sum(units_produced)::BIGINT AS total_units, sum(defects)::BIGINT AS total_defects
     FROM production_records
-    WHERE machine_id IS NOT NULL AND shift_date IS NOT NULL AND units_produced > 0 AND defects BETWEEN 0 AND units_produced
+    WHERE machine_id IS NOT NULL AND shift_date IS NOT NULL
+        AND units_produced > 0 AND defects BETWEEN 0 AND units_produced
     GROUP BY machine_id, shift_date
 ),
 centers AS (

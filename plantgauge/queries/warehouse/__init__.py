@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plantgauge.functions.dates import DateRange
 from plantgauge.functions.failures import is_failure
 from plantgauge.operators import cleaning, dimensions, profiling, star
-from plantgauge.plans import warehousing
+from plantgauge.plans import publishing, warehousing
 from plantgauge.sources.outputs import replace_table
 from plantgauge.sources.tables import read_machines, read_records
 from plantgauge.sources.warehouse import FACT, Warehouse
@@ -96,7 +96,7 @@ def table_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def publish_kpi_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the warehouse, publish the nine standard reports from it, and return their manifest."""
     folder = output_folder(spark, output_dir)
-    return warehousing.publish_reports(_loaded(spark, data_dir, folder), f"{folder}/reports")
+    return publishing.publish_reports(_loaded(spark, data_dir, folder), f"{folder}/reports")
 
 
 def stored_fact_lookup(

@@ -67,7 +67,9 @@ def read_typed(
         raise ValueError(f"{path} lacks the columns {absent}")
 
     declared = {field.name: field.dataType for field in schema}
-    as_headed = StructType([StructField(header, declared.get(name, schemas.TEXT)) for header, name in zip(headers, names)])
+    as_headed = StructType(
+        [StructField(header, declared.get(name, schemas.TEXT)) for header, name in zip(headers, names)]
+    )
     rows = _reader(spark, multiline).schema(as_headed).csv(path, mode="FAILFAST", enforceSchema=False)
     return rows.toDF(*names).select(*[name for name in schema.names if name in names])
 

@@ -23,6 +23,13 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in system.listStatus(location)}
 
 
+def any_name_in(spark: SparkSession, folder: str) -> str | None:
+    """One name inside a folder, the same as long as the folder is unchanged; None if there is none."""
+    system, location = _locate(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    return statuses[0].getPath().getName() if len(statuses) else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _locate(spark, path)

@@ -3,28 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from uuid import uuid4
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantgauge.sources import files
-from plantgauge.sources.partitions import PartitionValue, no_rows, partition_values, read_partitions, replace_partitions
+from plantgauge.sources.partitions import (
+    PartitionValue,
+    partition_values,
+    read_folders,
+    replace_partitions,
+    stored_values,
+)
 from plantgauge.sources.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A stream only ever repeats its last batch, and this many monthly loads are centuries.
+REMEMBERED_BATCHES = 10_000
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """What the table holds: the live slot of each partition, and the labels of the applied batches."""
+
+    number: int = 0
+    live: dict[str, int] = field(default_factory=dict)
+    batches: list[str] = field(default_factory=list)
+
 
 @dataclass(frozen=True)
 class MergeTable:
     """Upserts on plain Parquet that rewrite only the partitions a batch touches.
 
-    Parquet has no transactions, and overwriting a partition destroys the very rows that a second
-    attempt would need. So a batch is first written in full to ``staged/``, then copied over
-    ``data/``, and only then noted in ``applied/``. Wherever a run stops, the next one either
-    repeats the copy or finds ``data/`` untouched. There must be one writer at a time.
+    Parquet has no transactions, and overwriting a partition in place destroys the very rows that a
+    second attempt would need. So each partition has two slots. A batch is written to the idle ones,
+    and then a small note makes them live and records the batch. Wherever a run stops, the table
+    holds the batch entirely or not at all. There must be one writer at a time, and readers must
+    use ``read``, since the idle slots lie in the same folder.
 
     Attributes:
         partition: A date or integer column of ``schema`` that is never null and has a bounded
@@ -36,20 +54,16 @@ class MergeTable:
     schema: StructType
     partition: str
 
-    @property
-    def data_path(self) -> str:
-        """Where the rows are, as an ordinary partitioned Parquet table."""
-        return f"{self.path}/data"
-
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions; none before the first batch is complete."""
-        if not self._is_started():
-            return no_rows(self.spark, self.schema)
-        return read_partitions(self.spark, self.data_path, self.schema, self.partition, partitions)
+        """The stored rows, or those of some partitions."""
+        live = self._last_commit().live
+        wanted = live.keys() if partitions is None else live.keys() & map(str, partitions)
+        folders = [self._folder(value, live[value]) for value in sorted(wanted)]
+        return read_folders(self.spark, self._data_path, folders, self.schema)
 
-    def applied_batches(self) -> set[str]:
-        """The labels of the batches that the table holds."""
-        return files.names_in(self.spark, self._applied_path)
+    def applied_batches(self) -> list[str]:
+        """The labels of the batches that the table holds, in the order in which they were applied."""
+        return self._last_commit().batches
 
     def merge(
         self,
@@ -67,63 +81,65 @@ class MergeTable:
                 combining the same changes twice does no harm.
             partitions: The touched partitions, by default those that occur in ``changes``.
         """
-        batch = batch or uuid4().hex
-        self.recover()
-        if self._is_applied(batch):
+        last = self._last_commit()
+        if batch in last.batches:
             return
-        if not self._is_started():
-            # With nothing stored there is nothing to lose, so the first batch is not staged.
-            self._write(combine(self.read(), changes), self.data_path)
-            partitions = []
+        if not last.live:
+            live = self._fill(combine(self.read(), changes))
         elif partitions is None:
             with cached(changes):
-                partitions = partition_values(changes, self.partition)
-                self._stage(changes, combine, partitions)
+                live = self._rewrite(last.live, changes, combine, partition_values(changes, self.partition))
         else:
-            self._stage(changes, combine, partitions)
+            live = self._rewrite(last.live, changes, combine, partitions)
 
-        folders = [f"{self.partition}={value}" for value in partitions]
-        files.write_note(self.spark, self._pending_note, {"batch": batch, "folders": folders})
-        self._publish(batch, folders)
+        batches = last.batches if batch is None else [*last.batches, batch][-REMEMBERED_BATCHES:]
+        commit = _Commit(last.number + 1, live, batches)
+        files.write_note(self.spark, self._note_path(commit.number), asdict(commit))
 
-    def recover(self) -> None:
-        """Finish the batch, if any, that an earlier run had written but not yet noted as applied."""
-        pending = files.read_note(self.spark, self._pending_note)
-        if pending and not self._is_applied(pending["batch"]):
-            self._publish(**pending)
+    def _fill(self, rows: DataFrame) -> dict[str, int]:
+        """Write into a table that holds nothing, which needs no pass to find the touched partitions."""
+        self._write(rows, F.lit(0), keep_others=False)
+        return dict.fromkeys(stored_values(self.spark, self._data_path, self.partition), 0)
 
-    @property
-    def _staged_path(self) -> str:
-        return f"{self.path}/staged"
+    def _rewrite(
+        self, live: dict[str, int], changes: DataFrame, combine: Combine, partitions: Collection[PartitionValue]
+    ) -> dict[str, int]:
+        idle = {value: 1 - live.get(str(value), 1) for value in partitions}
 
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/pending.json"
+        def file_names() -> dict[PartitionValue, str | None]:
+            return {value: files.any_name_in(self.spark, self._folder(value, slot)) for value, slot in idle.items()}
+
+        def goes_to(slot: int) -> Column:
+            return F.col(self.partition).isin([value for value in idle if idle[value] == slot])
+
+        stray = F.raise_error("a merge returned rows outside of the partitions that it touches")
+        idle_slot = F.when(goes_to(0), 0).when(goes_to(1), 1).otherwise(stray)
+        before = file_names()
+        self._write(combine(self.read(partitions), changes), idle_slot, keep_others=True)
+        after = file_names()
+
+        # Each write names its files anew, so a slot with the names it had is a partition left empty.
+        filled = {str(value): slot for value, slot in idle.items() if after[value] != before[value]}
+        touched = set(map(str, partitions))
+        return {value: slot for value, slot in live.items() if value not in touched} | filled
+
+    def _write(self, rows: DataFrame, slot: Column, keep_others: bool) -> None:
+        declared = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        replace_partitions(
+            declared.withColumn("slot", slot), self._data_path, self.partition, "slot", keep_others=keep_others
+        )
+
+    def _last_commit(self) -> _Commit:
+        """Commits take turns between two notes, so one that is cut short leaves the one before it."""
+        notes = [files.read_note(self.spark, self._note_path(number)) for number in (0, 1)]
+        return max((_Commit(**note) for note in notes if note), key=lambda commit: commit.number, default=_Commit())
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/commit-{number % 2}.json"
+
+    def _folder(self, value: PartitionValue | str, slot: int) -> str:
+        return f"{self._data_path}/{self.partition}={value}/slot={slot}"
 
     @property
-    def _applied_path(self) -> str:
-        return f"{self.path}/applied"
-
-    def _is_started(self) -> bool:
-        return files.exists(self.spark, self._applied_path)
-
-    def _is_applied(self, batch: str) -> bool:
-        return files.exists(self.spark, f"{self._applied_path}/{batch}")
-
-    def _stage(self, changes: DataFrame, combine: Combine, partitions: Collection[PartitionValue]) -> None:
-        if partitions:
-            self._write(combine(self.read(partitions), changes), self._staged_path)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        declared = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        replace_partitions(declared, path, self.partition, keep_others=False)
-
-    def _publish(self, batch: str, folders: list[str]) -> None:
-        if folders:
-            staged = self.spark.read.schema(self.schema).parquet(self._staged_path)
-            replace_partitions(staged, self.data_path, self.partition, keep_others=True)
-            # The copy passes over a partition that the batch has emptied.
-            emptied = set(folders) - files.names_in(self.spark, self._staged_path)
-            for folder in emptied & files.names_in(self.spark, self.data_path):
-                staged.drop(self.partition).limit(0).write.mode("overwrite").parquet(f"{self.data_path}/{folder}")
-        files.write_note(self.spark, f"{self._applied_path}/{batch}", {"folders": folders})
+    def _data_path(self) -> str:
+        return f"{self.path}/data"

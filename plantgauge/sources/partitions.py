@@ -32,21 +32,27 @@ def partition_values(rows: DataFrame, partition: str) -> list[PartitionValue]:
     return [value for (value,) in rows.select(partition).distinct().collect()]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table, which the optimiser removes from joins and unions."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+def stored_values(spark: SparkSession, path: str, partition: str) -> set[str]:
+    """The partitions that a table has folders for, as text; none if the table does not exist."""
+    prefix = f"{partition}="
+    return {name.removeprefix(prefix) for name in files.names_in(spark, path) if name.startswith(prefix)}
+
+
+def read_folders(spark: SparkSession, path: str, folders: Collection[str], schema: StructType) -> DataFrame:
+    """Read some partition folders of the table at ``path``, without even listing the files of the rest."""
+    if not folders:
+        # The optimiser knows this to be empty, and removes it from joins and unions.
+        return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType, partition: str, values: Collection[PartitionValue] | None = None
 ) -> DataFrame:
-    """Read a table that may not exist yet, or some of its partitions without listing the files of the rest."""
-    present = {name for name in files.names_in(spark, path) if name.startswith(f"{partition}=")}
-    if values is not None:
-        present &= {f"{partition}={value}" for value in values}
-    if not present:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{name}" for name in sorted(present)])
+    """Read a table that may not exist yet, or just the partitions with the given values."""
+    stored = stored_values(spark, path, partition)
+    wanted = stored if values is None else stored.intersection(map(str, values))
+    return read_folders(spark, path, [f"{path}/{partition}={value}" for value in sorted(wanted)], schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition: str, keep_others: bool) -> None:

@@ -69,9 +69,8 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Load a table in full: no earlier row survives, even in months that ``rows`` lacks."""
         if name == FACT:
-            # A rebalance gathers each month, and splits one that is too large for a single task.
-            by_month = rows.withColumn(_PARTITION, month_start()).hint("rebalance", _PARTITION)
-            rows = by_month.sortWithinPartitions(_PARTITION, *_CLUSTERING)
+            # Records come roughly in time order, so a task sees few months and the load needs no shuffle.
+            rows = rows.withColumn(_PARTITION, month_start()).sortWithinPartitions(_PARTITION, *_CLUSTERING)
         rows.select(*_TABLES[name].names).write.insertInto(self.qualified_name(name), overwrite=True)
 
     def table(self, name: str) -> DataFrame:

@@ -22,7 +22,9 @@ _SHIFT = list(schemas.MACHINE_SHIFT)
 _REPORT = ["incident_id", "submitted_at", *_SHIFT, "month"]
 _TALLY_TYPES = {"failure_count": schemas.LONG, "first_production_id": schemas.LONG, "month": schemas.INT}
 _SHIFT_FAILURES = schemas.declare(**schemas.MACHINE_SHIFT_TYPES, **_TALLY_TYPES)
-_MATCHES = schemas.declare(incident_id=schemas.TEXT, submitted_at=schemas.PLANT_TIME, **schemas.MACHINE_SHIFT_TYPES, **_TALLY_TYPES)
+_MATCHES = schemas.declare(
+    incident_id=schemas.TEXT, submitted_at=schemas.PLANT_TIME, **schemas.MACHINE_SHIFT_TYPES, **_TALLY_TYPES
+)
 _SPANS = schemas.declare(
     machine_id=schemas.TEXT,
     first_date=schemas.DATE,
@@ -93,7 +95,6 @@ class FailureBursts(StreamJob):
         return MergeTable(self.spark, f"{self.folder}/bursts", _SPANS, "month")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.recover()
         with cached(failure_spans(batch).withColumn("month", _month_key("last_date"))) as spans:
             earliest = spans.agg(_month_key(F.date_sub(F.min("first_date"), BURST_GAP_DAYS))).first()[0]
             within_reach = self._table.read().where(F.col("month") >= earliest)

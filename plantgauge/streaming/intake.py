@@ -57,7 +57,8 @@ class FactLoad(StreamJob):
 
     def result(self) -> DataFrame:
         """What became of each record, and how many days after its shift it arrived."""
-        return self.facts().unionByName(self.quarantine(), allowMissingColumns=True).select(
+        both_outputs = self.facts().unionByName(self.quarantine(), allowMissingColumns=True)
+        return both_outputs.select(
             "production_id",
             "machine_id",
             "shift_date",
@@ -89,6 +90,8 @@ class ReadingIntake(StreamJob):
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            stored = read_partitions(self.spark, self._path, _STORED_READING, "bucket", partition_values(batch, "bucket"))
+            buckets = partition_values(batch, "bucket")
+            stored = read_partitions(self.spark, self._path, _STORED_READING, "bucket", buckets)
             new = batch.distinct().join(stored.where(F.col("batch") < batch_id), "udi", "left_anti")
-            replace_partitions(new.withColumn("batch", F.lit(batch_id)), self._path, "bucket", "batch", keep_others=True)
+            labelled = new.withColumn("batch", F.lit(batch_id))
+            replace_partitions(labelled, self._path, "bucket", "batch", keep_others=True)

@@ -45,5 +45,7 @@ class StreamJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
-    def _each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> list[StreamingQuery]:
+    def _each_batch(
+        self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> list[StreamingQuery]:
         return [self._writer(stream).outputMode(mode).foreachBatch(store).start()]

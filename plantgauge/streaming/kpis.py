@@ -23,9 +23,15 @@ from plantgauge.streaming.job import StreamJob
 # A week takes records until this many days after its Monday, which is one week after it ends.
 WEEK_OPEN_DAYS = 14
 
-_SECTION_DAYS = schemas.declare(plant_section=schemas.TEXT, shift_date=schemas.DATE, **schemas.TOTALS_TYPES, month_start=schemas.DATE)
+_SECTION_DAYS = schemas.declare(
+    plant_section=schemas.TEXT, shift_date=schemas.DATE, **schemas.TOTALS_TYPES, month_start=schemas.DATE
+)
 _MACHINE_WEEKS = schemas.declare(
-    machine_id=schemas.TEXT, week_start=schemas.DATE, **schemas.TOTALS_TYPES, alert=schemas.BOOLEAN, month_start=schemas.DATE
+    machine_id=schemas.TEXT,
+    week_start=schemas.DATE,
+    **schemas.TOTALS_TYPES,
+    alert=schemas.BOOLEAN,
+    month_start=schemas.DATE,
 )
 
 
@@ -43,7 +49,8 @@ class DailySectionOee(StreamJob):
 
     def result(self, measures: Measures = REPORT) -> DataFrame:
         """The number of records, OEE and its components, per section and day."""
-        return self._table.read().select("plant_section", "shift_date", "record_count", *measures.columns(*schemas.OEE_RATIOS))
+        days = self._table.read()
+        return days.select("plant_section", "shift_date", "record_count", *measures.columns(*schemas.OEE_RATIOS))
 
     @property
     def _table(self) -> MergeTable:
@@ -70,7 +77,9 @@ class DowntimeAlerts(StreamJob):
     def result(self) -> DataFrame:
         """The machine weeks that are on alert."""
         alerts = self._table.read().where("alert")
-        return alerts.select("machine_id", "week_start", "record_count", *REPORT.columns("total_downtime_min", "downtime_ratio"))
+        return alerts.select(
+            "machine_id", "week_start", "record_count", *REPORT.columns("total_downtime_min", "downtime_ratio")
+        )
 
     @property
     def _table(self) -> MergeTable:

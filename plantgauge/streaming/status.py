@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from plantgauge import schemas
 from plantgauge.functions.failures import is_failure
 from plantgauge.operators.filters import WORK_ORDER, worked_shifts
+from plantgauge.operators.ordering import latest_per_key
 from plantgauge.sources.merge_table import MergeTable
 from plantgauge.streaming.job import StreamJob
 
-_BUCKETS = 8
+# Nearly every batch concerns nearly every machine, so more partitions would spare no rewriting.
+_ONLY_PARTITION = 0
 _BOARD = schemas.declare(
     machine_id=schemas.TEXT,
     last_production_id=schemas.LONG,
@@ -22,7 +24,7 @@ _BOARD = schemas.declare(
     record_count=schemas.LONG,
     failure_count=schemas.LONG,
     last_failure_date=schemas.DATE,
-    bucket=schemas.INT,
+    part=schemas.INT,
 )
 
 
@@ -44,27 +46,33 @@ class MachineStatus(StreamJob):
                 F.count_if(is_failure()).alias("failure_count"),
                 F.max(F.when(is_failure(), F.col("shift_date"))).alias("last_failure_date"),
             )
-            .withColumns(
-                {
-                    "last_production_id": F.col("latest.production_id"),
-                    "last_date": F.col("latest.shift_date"),
-                    "last_shift": F.col("latest.shift"),
-                    "tool_wear_min": F.col("latest.tool_wear_min"),
-                    "bucket": F.pmod(F.hash("machine_id"), F.lit(_BUCKETS)),
-                }
+            .select(
+                "machine_id",
+                F.col("latest.production_id").alias("last_production_id"),
+                F.col("latest.shift_date").alias("last_date"),
+                F.col("latest.shift").alias("last_shift"),
+                "latest.tool_wear_min",
+                "record_count",
+                "failure_count",
+                "last_failure_date",
+                F.lit(_ONLY_PARTITION).alias("part"),
             )
-            .select(*_BOARD.names)
         )
-        return self._each_batch(machines, lambda changed, _: self._table.merge(changed, _replace_machines), mode="update")
+        return self._each_batch(machines, self._store, mode="update")
 
     def result(self) -> DataFrame:
         """One row per machine."""
-        return self._table.read().drop("bucket")
+        return self._table.read().drop("part")
 
     @property
     def _table(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/board", _BOARD, "bucket")
+        return MergeTable(self.spark, f"{self.folder}/board", _BOARD, "part")
 
+    def _store(self, changed: DataFrame, _batch_id: int) -> None:
+        # No batch label: a repeated batch must be computed again, or Spark would not save its state.
+        self._table.merge(changed, _keep_newest, partitions=[_ONLY_PARTITION])
 
-def _replace_machines(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, "machine_id", "left_anti").unionByName(changed)
+
+def _keep_newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Of two rows of a machine, the one that has seen more records is the newer."""
+    return latest_per_key(stored.unionByName(changed), "machine_id", ["record_count"])
