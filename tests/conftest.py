@@ -10,11 +10,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from plantgauge.session import get_session
+from tests.rough_tables import write_rough_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -34,3 +39,10 @@ def small_data(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_tables(Path(small_data), folder)
+    return str(folder)

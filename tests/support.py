@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -47,7 +48,13 @@ _DEFAULTS = {
         "product_id": "L1",
         "product_type": "L",
     },
-    "incidents": {**_SHIFT_DEFAULTS, "incident_type": "Jam", "duration_min": 10, "severity": "High", "submitted_at": _NOON},
+    "incidents": {
+        **_SHIFT_DEFAULTS,
+        "incident_type": "Jam",
+        "duration_min": 10,
+        "severity": "High",
+        "submitted_at": _NOON,
+    },
     "planned_stops": {**_SHIFT_DEFAULTS, "stop_reason": "cleaning", "duration_min": 30},
     "machines": {"machine_type": "L", "line": "Line A", "plant_section": "Machining"},
     "ideal_rates": {},
@@ -95,12 +102,15 @@ def in_order(rows: Sequence[Sequence[Any]]) -> list[tuple]:
 
     def key(row: Sequence[Any]) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)], [value is None for value in row]
+        inexact = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+        return exact, inexact, [value is None for value in row]
 
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(actual: Sequence[Sequence[Any]], expected: Sequence[Sequence[Any]], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: Sequence[Sequence[Any]], expected: Sequence[Sequence[Any]], tolerance: float = 1e-9
+) -> None:
     """The two hold the same rows in any order, up to a tolerance on floating-point values."""
 
     def same(first: Any, second: Any) -> bool:
@@ -131,7 +141,8 @@ def arrow_rows(rows: pa.Table) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(arrow_rows(actual), arrow_rows(expected))
 
 
@@ -153,3 +164,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 # Without this, Spark would put a small test table into one partition and hide faults at the seams.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the rows have been collected, the plan that actually ran."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """What Python's own CSV reader finds in a folder of parts, in the order of their names."""
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def parquet_files(folder: Path) -> set[str]:
+    """The data files below a folder, by their relative paths."""
+    return {str(file.relative_to(folder)) for file in folder.rglob("*.parquet")}
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*_arguments: Any, **_options: Any) -> None:
+    """A replacement for whichever function a test wants a job to die in."""
+    raise Stopped
