@@ -2,7 +2,7 @@
 
 From a random start k-means needs dozens of passes, and may still settle on a poor split, such as a
 cluster of nothing but spikes. So the starts are tried on a grid summary of the readings, whose size
-is fixed, and only the best is refined over the readings themselves, in a pass or two. MLlib's
+is fixed, and only the best is refined over the readings themselves, in a few passes. MLlib's
 estimator cannot be given its starting centres, which is why the passes are written out here.
 """
 
@@ -21,11 +21,10 @@ from plantgauge.standards import DEFAULT_SEED
 
 N_REGIMES = 4
 # The fit ends once no centre moves by more than this many standard deviations.
-CONVERGED_AT = 0.01
+CONVERGED_AT = 0.02
 
-# Cells half a deviation wide, the outermost ones open-ended: at most 11 ** 5 = 161,051 of them.
-_CELL_WIDTH = 0.5
-_CELLS_EACH_SIDE = 5
+# Cells are one deviation wide, the outermost ones open-ended: at most 5 ** 5 = 3,125 of them.
+_CELLS_EACH_SIDE = 2
 _STARTS = 10
 _AXES = [f"z_{name}" for name in SENSORS]
 
@@ -92,7 +91,7 @@ def _has_moved(before: np.ndarray, after: np.ndarray) -> bool:
 
 def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the size of each occupied cell, in an order that does not depend on partitioning."""
-    cell = [clip(F.rint(F.col(axis) / _CELL_WIDTH), -_CELLS_EACH_SIDE, _CELLS_EACH_SIDE).cast("int") for axis in _AXES]
+    cell = [clip(F.rint(axis), -_CELLS_EACH_SIDE, _CELLS_EACH_SIDE).cast("int") for axis in _AXES]
     cells = np.array(sorted(points.groupBy(*cell).agg(*map(F.avg, _AXES), F.count("*")).collect()))
     return cells[:, len(_AXES) : -1], cells[:, -1]
 

@@ -13,6 +13,10 @@ from plantgauge.operators.star import join_machine
 # The change interval is the wear by which this share of tools has broken.
 B_LIFE_SHARE = 0.1
 
+# Lives within this fraction of each other share an entry of the life table. Every whole minute up to
+# 10,000 has its own, and no 64-bit lives can fill more than 437,000 entries.
+_LIFE_RESOLUTION = 1e-4
+
 # The logarithm of the shape is searched between these bounds, which no lives in whole minutes can
 # exceed. Halving the interval this often brings it below the precision of a double.
 _LOG_SHAPE_BOUNDS = (-10.0, 70.0)
@@ -25,36 +29,47 @@ def fit_weibull(tools: DataFrame, machines: DataFrame) -> DataFrame:
     A tool that did not break is known only to have lasted at least as long as it was used. The
     figures are null for a type whose broken tools have fewer than two distinct lives.
 
-    The likelihood depends only on how many tools reached each life. Lives are whole minutes, so Spark
-    reduces any number of tools to a life table no longer than the longest life, and solves on that.
+    The likelihood depends only on how many tools reached each life, so Spark reduces any number of
+    tools to a life table of bounded length per type, and solves on that.
 
     Args:
         tools: The result of ``plantgauge.operators.reliability.tool_cycles``.
     """
-    life, broken = F.col("life_min"), F.col("broken")
-    life_tables = (
-        join_machine(tools.where(life > 0), machines)
-        .groupBy("machine_type", life)
-        .agg(F.count("*").alias("n"), F.count_if(F.col("outcome") == "broke").alias("broken"))
-        .groupBy("machine_type")
-        .agg(
-            F.sum("n").alias("n_tools"),
-            F.sum(broken).alias("n_broken"),
-            F.count_if(broken > 0).alias("broken_lives"),
-            F.log(F.max(life)).alias("log_longest"),
-            F.try_divide(F.sum(broken * F.log(life)), F.sum(broken)).alias("mean_log_broken"),
-            F.sort_array(F.collect_list(F.struct(F.log(life).alias("log_life"), "n"))).alias("lives"),
-        )
-    )
+    life_tables = _life_tables(join_machine(tools.where(F.col("life_min") > 0), machines))
     shape = F.col("shape")
     scale = F.exp("log_longest") * (_weighted_sum(shape, lambda _: F.lit(1.0)) / F.col("n_broken")) ** (1 / shape)
     return (
-        life_tables.withColumn("shape", F.when(F.col("broken_lives") >= 2, _likeliest_shape()))
+        life_tables.withColumn("shape", F.when(F.col("breaks_vary"), _likeliest_shape()))
         .select("machine_type", "n_tools", "n_broken", "shape", scale.alias("scale_min"))
         .withColumn("b10_min", F.col("scale_min") * F.pow(F.lit(-math.log1p(-B_LIFE_SHARE)), 1 / shape))
     )
 
 
+def _life_tables(tools: DataFrame) -> DataFrame:
+    log_life, broke = F.log("life_min"), F.col("outcome") == "broke"
+    broken_life = F.when(broke, F.col("life_min"))
+    return (
+        tools.groupBy("machine_type", F.floor(log_life / _LIFE_RESOLUTION))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(log_life).alias("log_life"),
+            F.count(broken_life).alias("broken"),
+            F.sum(F.log(broken_life)).alias("log_broken"),
+            F.min(broken_life).alias("earliest_break"),
+            F.max(broken_life).alias("latest_break"),
+        )
+        .groupBy("machine_type")
+        .agg(
+            F.sum("n").alias("n_tools"),
+            F.sum("broken").alias("n_broken"),
+            (F.min("earliest_break") < F.max("latest_break")).alias("breaks_vary"),
+            F.max("log_life").alias("log_longest"),
+            F.try_divide(F.sum("log_broken"), F.sum("broken")).alias("mean_log_broken"),
+            F.sort_array(F.collect_list(F.struct("log_life", "n"))).alias("lives"),
+        )
+    )
+
+
 def _weighted_sum(shape: Column, term: Callable[[Column], Column]) -> Column:
     """The sum over all tools of ``term(log life)`` times (life / longest life) ** shape."""
 

@@ -89,7 +89,7 @@ def number_facts(records: DataFrame) -> DataFrame:
 
 
 def conform_fact(records: DataFrame) -> DataFrame:
-    """Give records the columns, names and types of the fact table, with empty text as null.
+    """Give records the columns, names and types of the fact table, with an empty failure type as null.
 
     Records without a ``defects`` column get 0 defects. Records without a ``production_id`` are
     numbered in order of date and then of their other fields, so that a reload gives the same keys.
@@ -99,8 +99,7 @@ def conform_fact(records: DataFrame) -> DataFrame:
     if "production_id" not in records.columns:
         order = [F.asc_nulls_last(name) for name in dict.fromkeys(("shift_date", *schemas.RECORD_FIELDS))]
         records = number_rows(records.select(*schemas.RECORD_FIELDS), order, "production_id")
-    texts = {name: empty_to_null(name) for name, kind in schemas.RECORD_TYPES.items() if kind == schemas.TEXT}
-    renamed = records.withColumns(texts).withColumnsRenamed(schemas.FACT_RENAMES)
+    renamed = records.withColumn("failure_type", empty_to_null("failure_type")).withColumnsRenamed(schemas.FACT_RENAMES)
     return renamed.select(*[F.col(field.name).cast(field.dataType) for field in schemas.FACT_PRODUCTION])
 
 

@@ -20,7 +20,7 @@ from plantgauge.operators.dimensions import date_dimension, locale_date_dimensio
 from plantgauge.operators.filters import failures, not_null, within
 from plantgauge.operators.ordering import RANKING_DIGITS, number_rows
 from plantgauge.operators.star import join_machine
-from plantgauge.operators.totals import as_totals, sums, totals
+from plantgauge.operators.totals import sums, totals
 from plantgauge.schemas import DIM_DATE, OEE_RATIOS
 from plantgauge.standards import DOWNTIME_ALERT, FAILURE_CODES, OEE_TARGET
 
@@ -103,17 +103,16 @@ def failure_pivot(rows: DataFrame, codes: Sequence[str] = FAILURE_CODES) -> Data
     The columns are fixed: besides one pair per code there are ``no_failure`` and, for stray codes,
     ``other``. A cell without records has a null share.
     """
-    cells = {code.lower(): F.col("failure_type") == code for code in codes}
-    cells["no_failure"] = ~is_failure()
-    cells["other"] = is_failure() & ~F.col("failure_type").isin(*codes)
-
-    aggregates, columns = [], []
-    for cell, condition in cells.items():
-        count = F.col(f"{cell}_record_count")
-        share = F.when(count > 0, DASHBOARD.of(f"{cell}_").downtime_ratio())
-        aggregates += sums(f"{cell}_", where=condition)
-        columns += [count.alias(f"{cell}_count"), share.alias(f"{cell}_downtime_ratio")]
-    return as_totals(rows).groupBy("machine_id", "shift").agg(*aggregates).select("machine_id", "shift", *columns)
+    cells = [*map(str.lower, codes), "no_failure", "other"]
+    known = F.col("failure_type").isin(*codes)
+    cell = F.when(~is_failure(), "no_failure").when(known, F.lower("failure_type")).otherwise("other")
+    return (
+        totals(rows, "machine_id", "shift", cell.alias("cell"))
+        .groupBy("machine_id", "shift")
+        .pivot("cell", cells)
+        .agg(F.first("record_count").alias("count"), F.first(DASHBOARD.downtime_ratio()).alias("downtime_ratio"))
+        .fillna(0, [f"{name}_count" for name in cells])
+    )
 
 
 def oee_decomposition(

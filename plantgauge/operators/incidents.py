@@ -16,7 +16,7 @@ from plantgauge.operators.ordering import key_label, latest_per_key, number_rows
 from plantgauge.operators.star import join_machine
 from plantgauge.operators.totals import machine_days, sums, totals
 from plantgauge.schemas import MACHINE_SHIFT
-from plantgauge.sources.workspace import checkpoint, materialize
+from plantgauge.sources.workspace import materialize
 
 _MACHINE_DAY = ["machine_id", "shift_date"]
 
@@ -39,19 +39,19 @@ def number_incidents(submissions: DataFrame) -> DataFrame:
 
 def severity_counts(incidents: DataFrame) -> DataFrame:
     """Rows per severity, most frequent first, beside the number of all rows and of incident types."""
-    kinds = checkpoint(incidents.groupBy("severity", "incident_type").count())
+    # The windows see one row per severity and incident type.
+    whole_log = Window.partitionBy()
+    overall = {
+        "n_incidents": F.sum("count").over(whole_log),
+        "n_types": F.size(F.collect_set("incident_type").over(whole_log)).cast("long"),
+    }
+    kinds = incidents.groupBy("severity", "incident_type").count().withColumns(overall)
     rank = F.row_number().over(Window.orderBy(F.desc("incident_count"), "severity"))
     return (
         not_null(kinds, "severity")
-        .groupBy("severity")
+        .groupBy("severity", *overall)
         .agg(F.sum("count").alias("incident_count"))
-        .withColumns(
-            {
-                "n_incidents": kinds.agg(F.sum("count")).scalar(),
-                "n_types": kinds.agg(F.count_distinct("incident_type")).scalar(),
-                "rank_no": rank,
-            }
-        )
+        .select("severity", "incident_count", *overall, rank.alias("rank_no"))
     )
 
 

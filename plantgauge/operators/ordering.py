@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import as_column
@@ -31,21 +31,20 @@ def chronological(rows: DataFrame, *then_by: str) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort the rows and number them from 1 without gaps, in a new bigint column.
 
-    Each sorted partition numbers its own rows and adds the sizes of the partitions before it. The
-    sorted rows are checkpointed, because range bounds are sampled and would differ between the
-    pass that counts and the pass that numbers.
+    Each sorted partition numbers its own rows and adds the sizes of the partitions before it, so all
+    that is collected is one row per partition. The sorted rows are checkpointed, because range
+    bounds are sampled and would differ between the pass that counts and the pass that numbers.
     """
     place = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     placed = checkpoint(sort_evenly(rows, order).withColumns(place))
-    # One row per partition, whatever the size of the table: safe to window and to broadcast.
-    blocks = placed.groupBy("_block").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-    last_number = F.sum("size").over(Window.orderBy("_block"))
-    offsets = blocks.select("_block", (last_number - F.col("last_serial")).alias("_offset"))
-    return (
-        placed.join(F.broadcast(offsets), "_block")
-        .withColumn(name, F.col("_serial") + F.col("_offset"))
-        .drop("_block", "_serial", "_offset")
-    )
+    blocks = placed.groupBy("_block").agg(F.count("*"), F.max("_serial"))
+
+    offsets, rows_so_far = {}, 0
+    for block, size, last_serial in sorted(blocks.collect()):
+        rows_so_far += size
+        offsets[block] = rows_so_far - last_serial
+    by_block = F.lit([offsets.get(block, 0) for block in range(max(offsets, default=0) + 1)])
+    return placed.withColumn(name, F.col("_serial") + by_block[F.col("_block")]).drop(*place)
 
 
 def key_label(number: Column | str, prefix: str, digits: int = 4) -> Column:

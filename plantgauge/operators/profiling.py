@@ -86,7 +86,10 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """How often each non-null value of a categorical column occurs, the most frequent first."""
+    """How often each non-null value of a categorical column occurs, the most frequent first.
+
+    The categories are ranked in one task. To rank ids or free text, use ``ordering.number_rows``.
+    """
     categories = not_null(rows.select(named(column).alias("category")), "category")
     counts = categories.groupBy("category").agg(F.count("*").alias("n_rows"))
     rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), "category"))

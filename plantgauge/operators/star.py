@@ -2,7 +2,8 @@
 
 The machine list grows with the plant, so no join with it is forced to be a broadcast. Spark
 broadcasts it while its size allows, and otherwise shuffles and splits the partitions of hot machines.
-Reports avoid the question by reducing the fact to totals per machine before they join.
+Most jobs avoid the question by reducing the fact to totals per machine before they join. Those that
+need single days or values join first, as totals at that grain would be nearly as many as the records.
 """
 
 from __future__ import annotations

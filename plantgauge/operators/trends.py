@@ -88,18 +88,15 @@ def month_to_date(
     # per section and month gives both spans without a join.
     is_history = F.col("is_history")
     closes_month = ~is_history & (F.col("shift_date") == F.last_day("shift_date"))
-    so_far = Window.partitionBy("plant_section", F.add_months(month_start(), is_history.cast("int"))).orderBy(
-        F.when(closes_month, _LONGEST_MONTH).otherwise(F.dayofmonth("shift_date"))
-    )
+    place = {
+        "month": F.add_months(month_start(), is_history.cast("int")),
+        "day_no": F.when(closes_month, _LONGEST_MONTH).otherwise(F.dayofmonth("shift_date")),
+    }
+    so_far = Window.partitionBy("plant_section", "month").orderBy("day_no")
     return (
         days.withColumn("is_history", F.explode(F.lit([False, True])))
-        .select(
-            "plant_section",
-            "shift_date",
-            "is_history",
-            *sums("now_", ~is_history, so_far),
-            *sums("then_", is_history, so_far),
-        )
+        .withColumns(place)
+        .select("*", *sums("now_", ~is_history, so_far), *sums("then_", is_history, so_far))
         .where(~is_history)
         .select(
             "plant_section",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from plantgauge import schemas
 from plantgauge.functions.arithmetic import or_zero
 from plantgauge.operators.ordering import latest_per_key
 from plantgauge.sources.merge_table import MergeTable
-from plantgauge.sources.partitions import SERIALS_PER_BUCKET, partition_values, serial_bucket
+from plantgauge.sources.partitions import SERIALS_PER_BUCKET, serial_bucket
 
 _STORED = schemas.declare(
     **schemas.INCIDENT_TYPES,
@@ -36,11 +38,15 @@ class IncidentLog:
         versions = submissions.withColumns({**times, "bucket": self._bucket}).select(*_STORED.names)
         self.table.merge(versions, _keep_latest)
 
-    def backfill(self, submissions: DataFrame, period: str = "year") -> None:
-        """Apply a history of submissions in one batch per ``year``, ``quarter`` or ``month`` of submission."""
-        batches = submissions.withColumn("period", F.trunc(F.col("submitted_at").cast("date"), period))
-        for start in sorted(partition_values(batches, "period")):
-            self.apply(batches.where(F.col("period") == start))
+    def backfill(self, submissions: DataFrame, batches: int = 3) -> None:
+        """Apply a whole history of submissions, oldest first, in batches that span equally many days."""
+        day = F.unix_date(F.col("submitted_at").cast("date"))
+        first, last = submissions.agg(F.min(day), F.max(day)).first()
+        if first is None:
+            return
+        span = math.ceil((last - first + 1) / batches)
+        for start in range(first, last + 1, span):
+            self.apply(submissions.where(day.between(start, start + span - 1)))
 
     def incidents(self) -> DataFrame:
         """The current incidents."""

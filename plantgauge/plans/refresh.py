@@ -73,11 +73,11 @@ class DailyFact:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
+        self.data_path = f"{path}/data"
 
     def records(self) -> DataFrame:
         """The stored records."""
-        return self.spark.read.schema(schemas.INPUT_TABLES["production_records"]).parquet(self.path)
+        return self.spark.read.schema(schemas.INPUT_TABLES["production_records"]).parquet(self.data_path)
 
     def load(self, records: DataFrame) -> None:
         """Replace everything that is stored."""
@@ -111,7 +111,9 @@ class DailyFact:
 
     def _write(self, records: DataFrame, keep_others: bool) -> None:
         # A rebalance gathers each day, and splits one that is too large for a single task.
-        replace_partitions(records.hint("rebalance", "shift_date"), self.path, "shift_date", keep_others=keep_others)
+        replace_partitions(
+            records.hint("rebalance", "shift_date"), self.data_path, "shift_date", keep_others=keep_others
+        )
 
 
 def received_since(moment: datetime) -> Column:

@@ -41,7 +41,7 @@ def operating_regimes(spark: SparkSession, data_dir: str, output_dir: str | None
 def failure_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the failure risk model, report its held-out quality, and return each reading's risk."""
     folder = output_folder(spark, output_dir)
-    scored = failures.score_failure_risk(read_readings(spark, data_dir), f"{folder}/risk_model")
+    scored = failures.score_failure_risk(read_readings(spark, data_dir), folder)
     replace_report(failures.risk_quality(scored), f"{folder}/risk_quality")
     return scored
 
@@ -49,7 +49,7 @@ def failure_risk_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 def failure_type_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the failure cause model, report its confusions, and return a cause for each failure."""
     folder = output_folder(spark, output_dir)
-    predicted = failures.predict_failure_types(read_readings(spark, data_dir), f"{folder}/cause_model")
+    predicted = failures.predict_failure_types(read_readings(spark, data_dir), folder)
     replace_report(failures.confusion_counts(predicted), f"{folder}/cause_confusion")
     return predicted
 

@@ -89,14 +89,14 @@ def test_only_changed_days_are_reloaded_in_any_time_zone(spark, tmp_path):
     late = [{"shift_date": date, "received_at": since} for date in (day(3, 2), day(12, 1), None)]
     fact = DailyFact(spark, str(tmp_path))
     fact.load(records(spark, *early))
-    unchanged = parquet_files(tmp_path / "shift_date=2023-03-01")
+    unchanged = parquet_files(tmp_path / "data" / "shift_date=2023-03-01")
 
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         report = tuples(fact.reload_changed_days(records(spark, *early, *late), since).drop("total_units"))
     assert_same_rows(
         report, [(day(3, 1), 1, 1, False), (day(3, 2), 1, 2, True), (day(12, 1), 0, 1, True), (None, 1, 2, True)]
     )
-    assert parquet_files(tmp_path / "shift_date=2023-03-01") == unchanged
+    assert parquet_files(tmp_path / "data" / "shift_date=2023-03-01") == unchanged
 
     everything = records(spark, *early, *late)
     fact.reload_changed_days(everything, since)

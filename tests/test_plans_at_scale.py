@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from plantgauge.operators import distributions, incidents, reports, star, validation
+from plantgauge.operators import distributions, estimates, incidents, reports, star, trends, validation
 from plantgauge.queries.reports import failure_pareto, weekly_defect_trend
 from tests.support import day, physical_plan, records, settings, table
 
@@ -20,7 +20,7 @@ SCALED_DOWN_CLUSTER = {
 
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory):
-    """60,000 failures, a third of them copies of one record on one machine."""
+    """Failures of which a third are copies on one machine: enough to pass the threshold once compressed."""
     hot = F.col("id") % 3 == 0
     varied = {
         "production_id": F.col("id"),
@@ -30,7 +30,7 @@ def skewed(spark, tmp_path_factory):
     template = records(spark, {"failure_type": "HDF"}).drop("received_at")
     fixed = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(template.schema, template.first())}
     path = str(tmp_path_factory.mktemp("skewed") / "records")
-    spark.range(60_000, numPartitions=8).withColumns(fixed | varied).drop("id").write.parquet(path)
+    spark.range(300_000, numPartitions=8).withColumns(fixed | varied).drop("id").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -63,6 +63,8 @@ def test_reports_reduce_the_fact_before_any_shuffle_and_force_no_broadcast(spark
 
 ROW_LEVEL_JOINS = {
     "wide table": star.wide_table,
+    "month to date": trends.month_to_date,
+    "section quantiles": estimates.section_quantiles,
     "orphans": validation.foreign_key_orphans,
     "double bookings": lambda facts, _: validation.double_bookings(facts),
     "outliers": lambda facts, _: distributions.machine_outliers(facts, ["tool_wear_min"]),
