@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ class DateRange:
 REPORTING_YEAR = DateRange.year(CALENDAR_YEAR)
 
 
+def plant_time(moment: datetime) -> Column:
+    """A moment on the plant's clock. A plain literal would be shifted by the session's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(day: Column | str = "shift_date") -> Column:
     """The first day of the month."""
     return F.trunc(day, "month").alias("month_start")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import TOLERANCE, nan_to_null
 from plantgauge.operators.filters import not_null
-from plantgauge.operators.quantiles import per_column, present_values
+from plantgauge.operators.reshape import per_column, present_values
 from plantgauge.sources.workspace import materialize
 
 # Tool wear is left out: it climbs by design and has no normal level.

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import TOLERANCE, clip, exceeds, falls_short, named, nan_to_null, or_zero
-from plantgauge.operators.quantiles import exact_quantiles, per_column
 from plantgauge.operators.filters import not_null
+from plantgauge.operators.quantiles import exact_quantiles
+from plantgauge.operators.reshape import per_column
 from plantgauge.sources.workspace import materialize
 
 HISTOGRAM_BINS = 40

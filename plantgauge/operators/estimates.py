@@ -13,7 +13,7 @@ from plantgauge.functions.failures import is_failure
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.dashboard import ALL_PERIODS
 from plantgauge.operators.filters import not_null
-from plantgauge.operators.quantiles import per_column
+from plantgauge.operators.reshape import per_column
 from plantgauge.operators.star import join_machine
 from plantgauge.operators.totals import sums, totals
 from plantgauge.schemas import SENSORS

@@ -12,7 +12,8 @@ from plantgauge.functions.arithmetic import named, nan_to_null, or_zero, round_h
 from plantgauge.functions.failures import active_flag_count, first_active_flag
 from plantgauge.functions.text import empty_to_null
 from plantgauge.operators.filters import not_null
-from plantgauge.operators.quantiles import exact_quantiles, per_column
+from plantgauge.operators.quantiles import exact_quantiles
+from plantgauge.operators.reshape import per_column
 from plantgauge.standards import FAILURE_CODES, NO_FAILURE
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -10,22 +10,12 @@ from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import named, nan_to_null
 from plantgauge.operators.ordering import number_rows
+from plantgauge.operators.reshape import per_column, present_values
 
 # The most distinct values that one group may hold in memory at a time, a few megabytes.
 MAX_DISTINCT_VALUES = 100_000
 
 
-def per_column(fields: Mapping[str, Sequence[Column]]) -> Column:
-    """Turn one wide row into a row per column: ``column_name``, and that column's fields."""
-    return F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), *parts) for name, parts in fields.items()]))
-
-
-def present_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell that is neither null nor NaN: ``keep``, ``column_name`` and ``value``."""
-    cells = per_column({name: [nan_to_null(named(name)).alias("value")] for name in columns})
-    return rows.select(*keep, cells).where(F.col("value").isNotNull())
-
-
 def exact_quantiles(
     rows: DataFrame,
     columns: Sequence[str],

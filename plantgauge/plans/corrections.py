@@ -35,9 +35,12 @@ class CorrectedFact:
         self._bucket = serial_bucket("production_id", ids_per_bucket)
 
     def store(self, records: DataFrame) -> None:
-        """Store the booked records, before any correction. Once that is done, this does nothing."""
-        originals = records.withColumns({"booked": F.lit(True), "deleted": F.lit(False), "bucket": self._bucket})
-        self.table.merge(originals, _append, batch="booked-records")
+        """Add booked records. One that is stored already stays as it is, corrections included."""
+        marks = {"booked": F.lit(True), "deleted": F.lit(False), "bucket": self._bucket}
+        unversioned = {name: F.lit(None).cast(_STORED[name].dataType) for name in _VERSION}
+        originals = records.withColumns(marks | unversioned).select(*_STORED.names)
+        # The first load has nothing to be compared with, which spares it a shuffle of the whole fact.
+        self.table.merge(originals, DataFrame.unionByName if self.table.is_empty() else _apply_changes)
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply upserts and deletes. Per record the latest ``issued_at`` wins, then the largest id."""
@@ -69,10 +72,6 @@ class CorrectedFact:
         )
 
 
-def _append(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new, allowMissingColumns=True)
-
-
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Only the changed records are compared by version; the others are copied through."""
     ids = changes.select("production_id")

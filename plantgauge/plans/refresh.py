@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from plantgauge import schemas
 from plantgauge.functions.arithmetic import or_zero
-from plantgauge.functions.dates import month_start
+from plantgauge.functions.dates import month_start, plant_time
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import not_null
-from plantgauge.operators.totals import sums, totals
+from plantgauge.operators.totals import as_totals, sums, totals
 from plantgauge.sources.merge_table import MergeTable
 from plantgauge.sources.partitions import partition_values, replace_partitions
 from plantgauge.sources.workspace import checkpoint, materialize
@@ -29,32 +29,39 @@ _MONTH_TOTALS = schemas.declare(
 class MonthTotals:
     """Totals per machine and month, built up load by load.
 
-    A load is all records received in one calendar month, and is known by that month's first day.
-    Each is applied once, so it must be complete when it is handed over. Late records are added to
-    the month of their shift, and only the months that a load touches are rewritten.
+    A load is the records received in one calendar month, and is known by that month's first day.
+    Late records are added to the month of their shift, and only the months that a load touches are
+    rewritten. Each batch is labelled with its last arrival, so that a refresh in the middle of a
+    month can be followed by another for the rest of that load.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = MergeTable(spark, path, _MONTH_TOTALS, "month_start")
 
-    def applied_loads(self) -> list[date]:
-        """The loads that the totals include, oldest first."""
-        return sorted(map(date.fromisoformat, self.table.applied_batches()))
+    def applied_loads(self) -> dict[date, datetime]:
+        """The loads that the totals include, oldest first, each with its last arrival so far."""
+        arrivals = map(datetime.fromisoformat, self.table.applied_batches())
+        return {moment.date().replace(day=1): moment for moment in arrivals}
 
     def refresh(self, records: DataFrame) -> None:
-        """Apply the loads in ``records`` that are still missing, oldest first.
+        """Apply, load by load, the records that arrived after the last one applied.
 
-        ``records`` need hold only the new loads. They are scanned once, however many there are.
+        ``records`` need not hold the earlier loads. It is scanned once, however many loads are due.
         """
-        load = month_start(F.col("received_at").cast("date"))
-        missing = not_null(records, "machine_id", "shift_date").where(~load.isin(self.applied_loads()))
-        # Sorted by load, the scratch table lets the read of each load skip the pages of the others.
+        due = not_null(records, "machine_id", "shift_date")
+        if applied := self.applied_loads():
+            due = due.where(F.col("received_at") > plant_time(max(applied.values())))
         additions = materialize(
-            totals(missing, load.alias("last_load"), "machine_id", month_start()).sortWithinPartitions("last_load")
+            as_totals(due)
+            .groupBy(month_start(F.col("received_at").cast("date")).alias("last_load"), "machine_id", month_start())
+            .agg(*sums(), F.lit(1).alias("n_loads"), F.max("received_at").alias("arrival"))
+            # Sorted by load, the scratch table lets the read of each load skip the pages of the others.
+            .sortWithinPartitions("last_load")
         )
-        for day, months in sorted(additions.groupBy("last_load").agg(F.collect_set("month_start")).collect()):
-            one_load = additions.where(F.col("last_load") == day).withColumn("n_loads", F.lit(1))
-            self.table.merge(one_load, _add_load, batch=day.isoformat(), partitions=months)
+        loads = additions.groupBy("last_load").agg(F.max("arrival"), F.collect_set("month_start"))
+        for load, last_arrival, months in sorted(loads.collect()):
+            rows = additions.where(F.col("last_load") == load).drop("arrival")
+            self.table.merge(rows, _add_load, batch=last_arrival.isoformat(), partitions=months)
 
     def report(self, measures: Measures = REPORT) -> DataFrame:
         """Counts, totals and OEE of each machine and month."""
@@ -92,7 +99,7 @@ class DailyFact:
             Per stored day: its size before and after, whether it was reloaded, and its output.
         """
         before = checkpoint(self.records().groupBy("shift_date").agg(F.count("*").alias("rows_before")))
-        days = partition_values(records.where(received_since(since)), "shift_date")
+        days = partition_values(records.where(F.col("received_at") >= plant_time(since)), "shift_date")
         is_changed = _is_among(F.col("shift_date"), days)
         self._write(records.where(is_changed), keep_others=True)
         return (
@@ -116,12 +123,6 @@ class DailyFact:
         )
 
 
-def received_since(moment: datetime) -> Column:
-    """Whether a record arrived at or after a moment in plant time."""
-    # Passed as text, since a datetime literal would be shifted by the session's time zone.
-    return F.col("received_at") >= F.lit(moment.isoformat()).cast(schemas.PLANT_TIME)
-
-
 def _is_among(day: Column, days: list[date | None]) -> Column:
     """Like ``isin``, but null matches null, and the answer is never null."""
     dated = day.isNotNull() & day.isin([known for known in days if known is not None])
@@ -129,8 +130,10 @@ def _is_among(day: Column, days: list[date | None]) -> Column:
 
 
 def _add_load(stored: DataFrame, load: DataFrame) -> DataFrame:
+    same_load = F.min("last_load") == F.max("last_load")
+    n_loads = F.when(same_load, F.max("n_loads")).otherwise(F.sum("n_loads"))
     return (
         stored.unionByName(load)
         .groupBy("machine_id", "month_start")
-        .agg(*sums(), F.sum("n_loads").alias("n_loads"), F.max("last_load").alias("last_load"))
+        .agg(*sums(), n_loads.alias("n_loads"), F.max("last_load").alias("last_load"))
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plantgauge.functions.dates import plant_time
 from plantgauge.plans.corrections import CorrectedFact
 from plantgauge.plans.incident_log import IncidentLog
-from plantgauge.plans.refresh import DailyFact, MonthTotals, received_since
+from plantgauge.plans.refresh import DailyFact, MonthTotals
 from plantgauge.sources.outputs import replace_report
 from plantgauge.sources.tables import read_records, read_submissions, read_table
 from plantgauge.sources.workspace import output_folder
@@ -40,7 +42,7 @@ def reload_changed_days(
     """Store the records received before ``since``, reload the days changed after it, and report each day."""
     records = read_records(spark, data_dir)
     fact = DailyFact(spark, f"{output_folder(spark, output_dir)}/daily_fact")
-    fact.load(records.where(~received_since(since)))
+    fact.load(records.where(F.col("received_at") < plant_time(since)))
     return fact.reload_changed_days(records, since)
 
 

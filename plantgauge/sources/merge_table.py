@@ -61,6 +61,10 @@ class MergeTable:
         folders = [self._folder(value, live[value]) for value in sorted(wanted)]
         return read_folders(self.spark, self._data_path, folders, self.schema)
 
+    def is_empty(self) -> bool:
+        """Whether the table holds no rows. This starts no Spark job."""
+        return not self._last_commit().live
+
     def applied_batches(self) -> list[str]:
         """The labels of the batches that the table holds, in the order in which they were applied."""
         return self._last_commit().batches

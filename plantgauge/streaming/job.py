@@ -34,8 +34,10 @@ class StreamJob(ABC):
         """Start the job, wait for it to end, and return its result."""
         queries = self.start(*inputs)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                # Waiting on each in turn lets the failure of any of them end the job.
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

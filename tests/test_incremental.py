@@ -57,6 +57,13 @@ def test_an_older_upsert_does_not_revive_a_deleted_record(spark, tmp_path):
     assert fact.change_counts().first().asDict() == {"updated": 1, "inserted": 1, "deleted": 1}
 
 
+def test_a_correction_may_overtake_its_record(spark, tmp_path):
+    fact = CorrectedFact(spark, str(tmp_path))
+    fact.merge(table(spark, "production_corrections", {"production_id": 1, "defects": 7}))
+    fact.store(records(spark, {}, {}))
+    assert dict(tuples(fact.records(), "origin", "defects")) == {"updated": 7, "original": 0}
+
+
 def test_submissions_may_come_in_any_batches(spark, rough_data, tmp_path):
     log = IncidentLog(spark, str(tmp_path), ids_per_bucket=50)
     for batch in scrambled_batches(read_submissions(spark, rough_data), "submitted_at"):
@@ -77,12 +84,22 @@ def test_month_totals_fold_in_late_records_and_never_apply_a_load_twice(spark, t
     months.refresh(records(spark, *april))
     months.refresh(records(spark, *march, *april))
 
-    assert months.applied_loads() == [day(3), day(4)]
+    assert list(months.applied_loads()) == [day(3), day(4)]
     expected = [("M001", day(2), 1, 1, day(3), 180, 80.0, 0.75), ("M001", day(3), 2, 2, day(4), 360, 160.0, 0.75)]
     assert_same_rows(tuples(months.report()), expected)
     assert parquet_files(tmp_path / "data" / "month_start=2023-02-01") == february
 
 
+def test_a_load_may_be_applied_while_its_month_is_still_open(spark, tmp_path):
+    arrivals = [{"received_at": datetime(2023, month, number)} for month, number in ((3, 31), (4, 1), (4, 20))]
+    months = MonthTotals(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
+        months.refresh(records(spark, *arrivals[:2]))
+        months.refresh(records(spark, *arrivals))
+    assert tuples(months.report(), "record_count", "n_loads", "last_load") == [(3, 2, day(4))]
+    assert months.applied_loads() == {day(3): datetime(2023, 3, 31), day(4): datetime(2023, 4, 20)}
+
+
 def test_only_changed_days_are_reloaded_in_any_time_zone(spark, tmp_path):
     since = datetime(2023, 12, 1)
     early = [{"received_at": datetime(2023, 11, 30, 23, 59)}, {"shift_date": day(3, 2)}, {"shift_date": None}]
