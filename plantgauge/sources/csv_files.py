@@ -81,4 +81,5 @@ def read_sensor_file(spark: SparkSession, path: str, multiline: bool = False) ->
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=multiline)
+    # NaN is understood anyway; this adds the spelling of files that were written from Python.
+    return spark.read.options(**_DIALECT, multiLine=multiline, nanValue="nan")

@@ -60,6 +60,12 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder below ``parent``. That folder alone is removed when the application ends."""
     folder = f"{parent}/scratch-{uuid4().hex}"

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from plantgauge import schemas
 from plantgauge.functions.dates import DateRange, month_start
 from plantgauge.sources import files
+from plantgauge.sources.partitions import stored_values
 
 FACT = "fact_production"
 MACHINES = "dim_machine"
@@ -51,14 +52,14 @@ class Warehouse:
             table, path = self.qualified_name(name), f"{self.location}/{name}"
             if self.spark.catalog.tableExists(table):
                 continue
-            has_partitions = name == FACT and bool(files.names_in(self.spark, path))
+            files.make_folder(self.spark, path)
             layout = f"PARTITIONED BY ({_PARTITION})" if name == FACT else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema.toDDL()}) USING parquet"
                 f" OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION ?",
                 [table, path],
             )
-            if has_partitions:
+            if stored_values(self.spark, path, _PARTITION):
                 self.spark.catalog.recoverPartitions(table)
         return self
 

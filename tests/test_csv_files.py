@@ -58,10 +58,11 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     assert exports.export_cleaned_production(records(spark), str(tmp_path)).count() == 0
 
 
-def test_a_raw_sensor_export_is_read_by_its_own_headers(spark, tmp_path):
+@pytest.mark.parametrize("nan", ["NaN", "nan"])
+def test_a_raw_sensor_export_is_read_by_its_own_headers(spark, tmp_path, nan):
     header = ",".join(["UDI", *schemas.RAW_SENSOR_HEADERS, "TWF", "HDF", "PWF", "OSF", "RNF"])
     file = tmp_path / "raw.csv"
-    file.write_bytes(f"{header}\r\n1,M1,M,298.1,NaN,1551,,0,1,0,1,0,0,0\r\n".encode("utf-8-sig"))
+    file.write_bytes(f"{header}\r\n1,M1,M,298.1,{nan},1551,,0,1,0,1,0,0,0\r\n".encode("utf-8-sig"))
     (reading,) = read_sensor_file(spark, str(file)).collect()
     assert (reading.udi, reading.air_temp_k, reading.torque_nm, reading.hdf, reading.rnf) == (1, 298.1, None, 1, 0)
     assert math.isnan(reading.process_temp_k)
