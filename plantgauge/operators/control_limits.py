@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import TOLERANCE, nan_to_null
 from plantgauge.operators.filters import not_null
+from plantgauge.operators.joins import lookup
 from plantgauge.operators.reshape import per_column, present_values
 from plantgauge.sources.workspace import materialize
 
@@ -45,8 +46,8 @@ def control_limits(
         parts = [_clip_in_memory(records, columns)]
     else:
         parts = [
-            _clip_in_memory(records.join(large, "machine_id", "left_anti"), columns),
-            *_clip_pass_by_pass(records.join(large, "machine_id", "left_semi"), columns),
+            _clip_in_memory(lookup(records, large, ["machine_id"], "left_anti"), columns),
+            *_clip_pass_by_pass(lookup(records, large, ["machine_id"], "left_semi"), columns),
         ]
     reach = SIGMAS * F.col("deviation")
     return (
@@ -95,7 +96,7 @@ def _list_clipper() -> Callable[[str], Column]:
 def _clip_pass_by_pass(records: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
     """The groups that settle in each pass. What a group keeps is always one interval, ``low`` to ``high``."""
     counts = materialize(present_values(records, columns, ["machine_id"]).groupBy(*_GROUP, "value").count())
-    unsettled = (
+    unsettled = materialize(
         counts.groupBy(*_GROUP)
         .agg(
             F.sum("count").alias("n_values"),
@@ -126,7 +127,7 @@ def _kept_moments(counts: DataFrame, groups: DataFrame) -> DataFrame:
     squares = F.greatest(F.sum(F.col("count") * offset**2) - n * shift**2, F.lit(0.0))
     constant = F.min("value") == F.max("value")
     return (
-        counts.join(groups, _GROUP)
+        lookup(counts, groups, _GROUP)
         .where(F.col("value").between(F.col("low"), F.col("high")))
         .groupBy(*_GROUP, "n_values", "origin")
         .agg(

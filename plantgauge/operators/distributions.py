@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import TOLERANCE, clip, exceeds, falls_short, named, nan_to_null, or_zero
 from plantgauge.operators.filters import not_null
+from plantgauge.operators.joins import lookup
 from plantgauge.operators.quantiles import exact_quantiles
 from plantgauge.operators.reshape import per_column
 from plantgauge.sources.workspace import materialize
@@ -124,8 +125,7 @@ def machine_outliers(records: DataFrame, columns: Sequence[str], factor: float =
     """One row per record and column whose value lies outside the fences of the record's own machine."""
     records = not_null(records, "machine_id")
     fences = iqr_fences(records, columns, ["machine_id"], factor)
-    # One row per machine, so that each record is joined once rather than once per column. Stored,
-    # it is broadcast if it is small, and otherwise shuffled afresh, which lets Spark split hot machines.
+    # One row per machine, so that each record is joined once rather than once per column.
     side_by_side = [
         F.max(F.when(F.col("column_name") == name, F.col(side))).alias(f"{side}_{index}")
         for index, name in enumerate(columns)
@@ -141,7 +141,7 @@ def machine_outliers(records: DataFrame, columns: Sequence[str], factor: float =
         for index, name in enumerate(columns)
     }
     return (
-        records.join(machine_fences, "machine_id")
+        lookup(records, machine_fences, ["machine_id"])
         .select("production_id", "machine_id", per_column(cells))
         .where(_outside(F.col("sensor_value"), F.col("lower_fence"), F.col("upper_fence")))
         .select("production_id", "column_name", "machine_id", "sensor_value", "lower_fence", "upper_fence")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,45 +34,3 @@ def within(rows: DataFrame, dates: DateRange) -> DataFrame:
 def failures(rows: DataFrame) -> DataFrame:
     """The rows that name a failure type."""
     return rows.where(is_failure())
-
-
-@dataclass(frozen=True)
-class Slicers:
-    """A dashboard selection: any of the values within a field, and all of the fields.
-
-    A field left as None passes everything, nulls included.
-    """
-
-    dates: DateRange | None = None
-    sections: Sequence[str] | None = None
-    machine_types: Sequence[str] | None = None
-    shifts: Sequence[str] | None = None
-
-    @property
-    def selects_machines(self) -> bool:
-        """Whether the selection depends on the machine dimension."""
-        return self.sections is not None or self.machine_types is not None
-
-    def apply(self, rows: DataFrame, machines: DataFrame) -> DataFrame:
-        """The rows that pass every slicer."""
-        return self.by_machine(self.by_record(rows), machines)
-
-    def by_record(self, rows: DataFrame) -> DataFrame:
-        """Apply the date and shift slicers, which reach the scan."""
-        if self.dates is not None:
-            rows = within(rows, self.dates)
-        return _among(rows, "shift", self.shifts)
-
-    def by_machine(self, rows: DataFrame, machines: DataFrame) -> DataFrame:
-        """Apply the section and type slicers, which no unlisted machine passes once one is set."""
-        if not self.selects_machines:
-            return rows
-        chosen = _among(_among(machines, "plant_section", self.sections), "machine_type", self.machine_types)
-        return rows.join(chosen, "machine_id", "left_semi").select(*rows.columns)
-
-
-EVERYTHING = Slicers()
-
-
-def _among(rows: DataFrame, column: str, values: Sequence[str] | None) -> DataFrame:
-    return rows if values is None else rows.where(F.col(column).isin(list(values)))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from plantgauge.functions.arithmetic import or_zero, round_half_away
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import failures, not_null
+from plantgauge.operators.joins import lookup
 from plantgauge.operators.ordering import key_label, latest_per_key, number_rows
-from plantgauge.operators.star import join_machine
 from plantgauge.operators.totals import machine_days, sums, totals
 from plantgauge.schemas import MACHINE_SHIFT
 from plantgauge.sources.workspace import materialize
@@ -70,7 +70,7 @@ def type_pareto(submissions: DataFrame, machines: DataFrame) -> DataFrame:
     section = Window.partitionBy("plant_section")
     by_cost = section.orderBy(F.desc("lost_min"), F.asc_nulls_last("incident_type"))
     return (
-        join_machine(per_machine, machines, keep_unmatched=True)
+        per_machine.join(machines, "machine_id", "left")
         .groupBy("plant_section", "incident_type")
         .agg(F.sum("incidents").alias("incident_count"), F.sum("minutes").alias("lost_min"))
         .withColumns(
@@ -135,7 +135,7 @@ def failures_after_incidents(records: DataFrame, submissions: DataFrame) -> Data
             F.datediff("shift_date", "last.shift_date").alias("days_since"),
         )
     )
-    linked = failed.join(materialize(preceding), _MACHINE_DAY, "left")
+    linked = lookup(failed, materialize(preceding), _MACHINE_DAY, "left")
     return linked.select(*failed.columns, "incident_id", "incident_type", "days_since")
 
 
@@ -144,22 +144,26 @@ def oee_around_incidents(
 ) -> DataFrame:
     """The machine's OEE over the days before and after each incident, leaving out the day itself.
 
-    Each incident is spelled out as the days that it needs, which turns the range join into an
-    equi-join with the daily totals.
+    The figures are worked out once per machine and incident day. Each such day is spelled out as the
+    days that it needs, which turns the range join into an equi-join with the daily totals.
     """
     incidents = not_null(current_incidents(submissions, *_MACHINE_DAY, "severity"), *_MACHINE_DAY)
     offset = F.col("offset")
-    return (
-        incidents.withColumn("offset", F.explode(F.lit([step for step in range(-days, days + 1) if step])))
+    surroundings = (
+        incidents.select(*_MACHINE_DAY)
+        .distinct()
+        .withColumn("offset", F.explode(F.lit([step for step in range(-days, days + 1) if step])))
         .withColumn("day", F.date_add("shift_date", offset))
         .join(machine_days(rows).withColumnRenamed("shift_date", "day"), ["machine_id", "day"], "left")
-        .groupBy(*incidents.columns)
+        .groupBy(*_MACHINE_DAY)
         .agg(*sums("before_", offset < 0), *sums("after_", offset > 0))
         .select(
-            *incidents.columns,
+            *_MACHINE_DAY,
             F.col("before_record_count").alias("records_before"),
             F.col("after_record_count").alias("records_after"),
             measures.of("before_").oee().alias("oee_before"),
             measures.of("after_").oee().alias("oee_after"),
         )
     )
+    compared = lookup(incidents, materialize(surroundings), _MACHINE_DAY)
+    return compared.select(*incidents.columns, "records_before", "records_after", "oee_before", "oee_after")

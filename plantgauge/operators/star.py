@@ -1,9 +1,8 @@
 """Joining and measuring the star schema.
 
-The machine list grows with the plant, so no join with it is forced to be a broadcast. Spark
-broadcasts it while its size allows, and otherwise shuffles and splits the partitions of hot machines.
-Most jobs avoid the question by reducing the fact to totals per machine before they join. Those that
-need single days or values join first, as totals at that grain would be nearly as many as the records.
+The machine list grows with the plant, so it is never broadcast unchecked. Most jobs reduce the fact
+to totals per machine before they join it. Those that need single days or values join the records
+themselves, as totals at that grain would be nearly as many; see ``plantgauge.operators.joins``.
 """
 
 from __future__ import annotations
@@ -18,7 +17,9 @@ from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.functions.measures import DASHBOARD, Measures
 from plantgauge.functions.text import empty_to_null
 from plantgauge.operators.dimensions import date_dimension
-from plantgauge.operators.filters import EVERYTHING, Slicers, within
+from plantgauge.operators.filters import within
+from plantgauge.operators.joins import lookup_machine
+from plantgauge.operators.slicers import EVERYTHING, Slicers
 from plantgauge.operators.totals import totals
 
 MACHINE_ATTRIBUTES = tuple(schemas.DIM_MACHINE.names[1:])
@@ -27,7 +28,7 @@ DATE_ATTRIBUTES = tuple(schemas.DIM_DATE.names[1:])
 
 def join_machine(rows: DataFrame, machines: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """Add the machine's attributes. Rows of unlisted machines drop out, or get nulls if kept."""
-    return rows.join(machines, "machine_id", "left" if keep_unmatched else "inner")
+    return lookup_machine(rows, machines, "left" if keep_unmatched else "inner")
 
 
 def join_date(rows: DataFrame, calendar: DateRange = REPORTING_YEAR, keep_unmatched: bool = False) -> DataFrame:
@@ -43,7 +44,8 @@ def join_star(
     rows: DataFrame, machines: DataFrame, calendar: DateRange = REPORTING_YEAR, keep_unmatched: bool = False
 ) -> DataFrame:
     """Add the attributes of both dimensions."""
-    return join_date(join_machine(rows, machines, keep_unmatched), calendar, keep_unmatched)
+    facts = rows if keep_unmatched else within(rows, calendar)
+    return join_date(join_machine(facts, machines, keep_unmatched), calendar, keep_unmatched)
 
 
 def wide_table(records: DataFrame, machines: DataFrame, calendar: DateRange = REPORTING_YEAR) -> DataFrame:

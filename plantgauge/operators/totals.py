@@ -20,9 +20,14 @@ from plantgauge.schemas import TOTALS_TYPES
 _COUNTS = ("record_count", "failure_count")
 
 
+def are_totals(rows: DataFrame) -> bool:
+    """Whether the rows are totals rather than single records."""
+    return "record_count" in rows.columns
+
+
 def as_totals(rows: DataFrame) -> DataFrame:
     """View each record as the totals of a group of one. Totals pass through unchanged."""
-    if "record_count" in rows.columns:
+    if are_totals(rows):
         return rows
     return rows.withColumns({"record_count": F.lit(1).cast("long"), "failure_count": is_failure().cast("long")})
 

@@ -13,6 +13,7 @@ from plantgauge import schemas
 from plantgauge.functions.arithmetic import or_zero
 from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.operators.filters import not_null
+from plantgauge.operators.joins import lookup, lookup_machine
 from plantgauge.sources.workspace import materialize
 
 
@@ -67,7 +68,7 @@ def constraint_report(
 def foreign_key_orphans(records: DataFrame, machines: DataFrame, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """One row per record and non-null machine or date that its dimension does not know."""
     orphans = {
-        "machine_id": not_null(records, "machine_id").join(machines, "machine_id", "left_anti"),
+        "machine_id": lookup_machine(not_null(records, "machine_id"), machines, "left_anti"),
         "shift_date": records.where(~calendar.contains("shift_date")),
     }
     listed = [
@@ -86,12 +87,12 @@ def double_bookings(records: DataFrame) -> DataFrame:
     keyed = records.select("production_id", F.struct(*schemas.RECORD_FIELDS).alias("fields"))
     hashed = keyed.withColumn("fingerprint", F.xxhash64("fields"))
     repeated = materialize(hashed.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
-    suspects = materialize(hashed.join(repeated, "fingerprint", "left_semi").drop("fingerprint"))
+    suspects = materialize(lookup(hashed, repeated, ["fingerprint"], "left_semi").drop("fingerprint"))
 
     sets = suspects.groupBy("fields").agg(F.min("production_id").alias("original_id"), F.count("*").alias("n_copies"))
-    # Structs compare their null fields as equal. Storing the sets lets Spark split a huge one in the join.
+    # Structs compare their null fields as equal.
     return (
-        suspects.join(materialize(sets), "fields")
+        lookup(suspects, materialize(sets), ["fields"])
         .where(F.col("production_id") != F.col("original_id"))
         .select("production_id", "original_id", "n_copies")
     )

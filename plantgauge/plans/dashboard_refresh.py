@@ -11,7 +11,7 @@ from plantgauge.functions.dates import REPORTING_YEAR, DateRange, month_start
 from plantgauge.functions.measures import DASHBOARD, Measures
 from plantgauge.operators import cleaning, dashboard
 from plantgauge.operators.dimensions import date_dimension, machine_dimension
-from plantgauge.operators.filters import EVERYTHING, Slicers
+from plantgauge.operators.slicers import EVERYTHING, Slicers
 from plantgauge.operators.totals import totals
 from plantgauge.operators.validation import Constraints, constraint_report
 from plantgauge.schemas import RECORD_FIELDS

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantgauge.functions.dates import DateRange
 from plantgauge.functions.measures import MEASURE_NAMES
 from plantgauge.operators import dashboard, star
-from plantgauge.operators.filters import EVERYTHING, Slicers
+from plantgauge.operators.slicers import EVERYTHING, Slicers
 from plantgauge.plans import dashboard_refresh
 from plantgauge.sources.tables import read_machines, read_records, read_submissions, read_table
 from plantgauge.sources.workspace import output_folder

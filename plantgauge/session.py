@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins on machine_id count on Spark to pick broadcasts by size and to split hot keys.
+    # Adaptive execution sizes the stages after an aggregation, and picks their joins by true size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes wide plans slow to build.

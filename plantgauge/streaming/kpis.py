@@ -15,7 +15,7 @@ from plantgauge.functions.dates import month_start, week_start
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import not_null
 from plantgauge.operators.star import join_machine
-from plantgauge.operators.totals import add_totals, as_totals, totals
+from plantgauge.operators.totals import add_totals, totals
 from plantgauge.sources.merge_table import MergeTable
 from plantgauge.standards import DOWNTIME_ALERT
 from plantgauge.streaming.job import StreamJob
@@ -87,8 +87,8 @@ class DowntimeAlerts(StreamJob):
 
 
 def _figures(records: DataFrame) -> DataFrame:
-    """Column pruning does not reach from inside a batch back to the stream, so the columns are chosen here."""
-    return as_totals(records).select("machine_id", "shift_date", *schemas.TOTALS_TYPES)
+    """Column pruning does not reach from inside a batch back to the stream, so unused columns are dropped here."""
+    return records.drop("production_id", "shift", *schemas.SENSORS, "received_at")
 
 
 def _add_and_flag(stored: DataFrame, weeks: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from plantgauge.functions.dates import DateRange
 from plantgauge.operators import dashboard, losses, star, trends
-from plantgauge.operators.filters import Slicers
+from plantgauge.operators.slicers import Slicers
 from plantgauge.plans.dashboard_refresh import refresh_drilldown_page, refresh_summary_page
 from plantgauge.sources.tables import read_records
 from tests.support import assert_same_rows, day, records, table, tuples

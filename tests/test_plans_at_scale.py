@@ -1,36 +1,31 @@
 """The plans have the properties that they need on a large cluster."""
 
-import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from plantgauge.operators import distributions, estimates, incidents, reports, star, trends, validation
+from plantgauge.operators import distributions, estimates, incidents, joins, reports, star, trends, validation
 from plantgauge.queries.reports import failure_pareto, weekly_defect_trend
-from tests.support import day, physical_plan, records, settings, table
-
-# As if the machine list were too large to broadcast, and a few kilobytes too many for one task.
-SCALED_DOWN_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "40",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-}
+from plantgauge.queries.streams import stream_daily_section_oee
+from tests.support import MANY_PARTITIONS, assert_same_rows, day, physical_plan, records, settings, table, tuples
+
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory):
-    """Failures of which a third are copies on one machine: enough to pass the threshold once compressed."""
+    """6,000 failures, a third of them copies of one record on one machine."""
     hot = F.col("id") % 3 == 0
     varied = {
         "production_id": F.col("id"),
         "machine_id": F.format_string("M%03d", F.when(hot, 4).otherwise(F.col("id") % 500)),
-        "tool_wear_min": F.when(hot, 0).otherwise(F.col("id") % 1000),
+        "tool_wear_min": F.when(hot, 0).otherwise(F.floor(10**6 / (F.col("id") + 1))),
     }
     template = records(spark, {"failure_type": "HDF"}).drop("received_at")
     fixed = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(template.schema, template.first())}
     path = str(tmp_path_factory.mktemp("skewed") / "records")
-    spark.range(300_000, numPartitions=8).withColumns(fixed | varied).drop("id").write.parquet(path)
+    spark.range(6000, numPartitions=8).withColumns(fixed | varied).drop("id").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -39,9 +34,9 @@ def machines(spark):
     return table(spark, "machines", *[{}] * 400)
 
 
-def plan_as_run(rows):
-    rows.toArrow()
-    return physical_plan(rows)
+def pretend_tables_are_huge(patch):
+    patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    patch.setattr(joins, "ROWS_PER_SALT", 100)
 
 
 def test_reports_read_only_what_they_need(spark, small_data):
@@ -54,27 +49,60 @@ def test_reports_read_only_what_they_need(spark, small_data):
 
 @pytest.mark.parametrize("report", [reports.section_summary, reports.machine_month_view, reports.failure_matrix])
 def test_reports_reduce_the_fact_before_any_shuffle_and_force_no_broadcast(spark, skewed, machines, report):
-    with settings(spark, SCALED_DOWN_CLUSTER):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
         plan = physical_plan(report(skewed, machines))
     between_shuffle_and_scan = plan.split("FileScan")[0].rpartition("Exchange")[2]
     assert "partial_sum" in between_shuffle_and_scan
     assert "Broadcast" not in plan
 
 
-ROW_LEVEL_JOINS = {
+def test_a_small_table_is_broadcast(spark, skewed, machines):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = physical_plan(joins.lookup(skewed, machines, ["machine_id"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_hot_key_is_spread_over_tasks_when_the_table_is_too_large(spark, skewed, machines, monkeypatch):
+    pretend_tables_are_huge(monkeypatch)
+    with settings(spark, NO_AUTOMATIC_BROADCAST | MANY_PARTITIONS | {"spark.sql.shuffle.partitions": "40"}):
+        joined = joins.lookup(skewed, machines, ["machine_id"]).withColumn("task", F.spark_partition_id())
+        assert max(size for _, size in tuples(joined.groupBy("task").count())) < 1000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(skewed, machines, monkeypatch, how):
+    pretend_tables_are_huge(monkeypatch)
+    rows = skewed.select("production_id", F.when(F.col("production_id") > 500, F.col("machine_id")).alias("machine_id"))
+    salted = joins.lookup(rows, machines, ["machine_id"], how)
+    assert_same_rows(tuples(salted), tuples(rows.join(machines, "machine_id", how)))
+
+
+def incident_log(facts):
+    return table(facts.sparkSession, "incidents", *[{"machine_id": "M004", "shift_date": day(2, 27)}] * 300)
+
+
+RECORD_JOINS = {
     "wide table": star.wide_table,
     "month to date": trends.month_to_date,
-    "section quantiles": estimates.section_quantiles,
+    "section quantiles": lambda facts, machines: estimates.section_quantiles(facts, machines).drop("estimate"),
     "orphans": validation.foreign_key_orphans,
     "double bookings": lambda facts, _: validation.double_bookings(facts),
     "outliers": lambda facts, _: distributions.machine_outliers(facts, ["tool_wear_min"]),
-    "failures after incidents": lambda facts, _: incidents.failures_after_incidents(
-        facts, table(facts.sparkSession, "incidents", {"machine_id": "M004", "shift_date": day(1)})
-    ),
+    "failures after incidents": lambda facts, _: incidents.failures_after_incidents(facts, incident_log(facts)),
+    "oee around incidents": lambda facts, _: incidents.oee_around_incidents(facts, incident_log(facts)),
 }
 
 
-@pytest.mark.parametrize("name", ROW_LEVEL_JOINS)
-def test_joins_of_single_records_split_a_hot_key(spark, skewed, machines, name):
-    with settings(spark, SCALED_DOWN_CLUSTER):
-        assert re.search(r"Join\(skew=true\)", plan_as_run(ROW_LEVEL_JOINS[name](skewed, machines)))
+@pytest.mark.parametrize("name", RECORD_JOINS)
+def test_joins_of_single_records_are_salted_beyond_the_broadcast_limit(skewed, machines, monkeypatch, name):
+    broadcast = tuples(RECORD_JOINS[name](skewed, machines))
+    pretend_tables_are_huge(monkeypatch)
+    salted = RECORD_JOINS[name](skewed, machines)
+    assert broadcast and "_salt" in physical_plan(salted)
+    assert_same_rows(tuples(salted), broadcast)
+
+
+def test_streamed_records_take_the_same_guarded_join(spark, small_data, monkeypatch):
+    monkeypatch.setattr(joins, "lookup", Mock(wraps=joins.lookup))
+    stream_daily_section_oee(spark, small_data)
+    joins.lookup.assert_called_once()
