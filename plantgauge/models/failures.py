@@ -6,8 +6,6 @@ with nothing but ``PipelineModel.load``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -36,9 +34,7 @@ FEATURES = {
 # Below every real value, so that a tree can split missing ones off.
 _MISSING = -1e9
 
-# The risk is learnt from every reading, where each level of depth costs a pass. Failures are few.
-_RISK_FOREST = {"numTrees": 10, "maxDepth": 6}
-_CAUSE_FOREST = {"numTrees": 20, "maxDepth": 7}
+_FOREST = {"numTrees": 20, "maxDepth": 7, "minInstancesPerNode": 3, "featureSubsetStrategy": "0.5"}
 
 # Risks are grouped at this precision to measure the ROC curve, which bounds it at 10,001 points.
 _ROC_DIGITS = 4
@@ -48,7 +44,7 @@ def score_failure_risk(readings: DataFrame, output_dir: str, seed: int = DEFAULT
     """Learn the probability of a machine failure, save it as ``risk_model``, and score every distinct reading."""
     flag = F.col("machine_failure")
     examples = _examples(distinct_readings(readings, "product_type", "machine_failure"), F.when(flag.isin(0, 1), flag))
-    scored = _train_and_score(examples, 2, _forest(_RISK_FOREST, seed), f"{output_dir}/risk_model")
+    scored = _train_and_score(examples, 2, f"{output_dir}/risk_model", seed)
     return scored.select("udi", "held_out", "machine_failure", F.col("probabilities")[1].alias("risk"))
 
 
@@ -85,7 +81,7 @@ def predict_failure_types(readings: DataFrame, output_dir: str, seed: int = DEFA
     codes = F.lit(list(FAILURE_CODES))
     class_no = F.array_position(codes, F.col("failure_type")) - 1
     examples = _examples(distinct_readings(failed, "product_type", "failure_type"), class_no)
-    scored = _train_and_score(examples, len(FAILURE_CODES), _forest(_CAUSE_FOREST, seed), f"{output_dir}/cause_model")
+    scored = _train_and_score(examples, len(FAILURE_CODES), f"{output_dir}/cause_model", seed)
     likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
     return scored.select("udi", "held_out", "failure_type", codes[likeliest].alias("predicted_type"))
 
@@ -106,19 +102,19 @@ def _examples(readings: DataFrame, label: Column) -> DataFrame:
     return checkpoint(marked.sortWithinPartitions("udi"))
 
 
-def _train_and_score(examples: DataFrame, n_classes: int, estimator: Pipeline, model_path: str) -> DataFrame:
+def _train_and_score(examples: DataFrame, n_classes: int, model_path: str, seed: int) -> DataFrame:
     """Add each class's ``probabilities``, as the saved model gives them. Untrained, all are equal."""
     # Declaring the classes keeps one that the training rows happen to lack.
     label = F.col("class_no").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
     training = not_null(examples.where(~F.col("held_out")), "class_no").select(*SENSORS, "product_type", label)
     if training.isEmpty():
         return examples.withColumn("probabilities", F.lit([1 / n_classes] * n_classes))
-    estimator.fit(training).write().overwrite().save(model_path)
+    _forest(seed).fit(training).write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(examples)
     return scored.withColumn("probabilities", vector_to_array(F.col("probability")))
 
 
-def _forest(size: Mapping[str, int], seed: int) -> Pipeline:
+def _forest(seed: int) -> Pipeline:
     prepared = [
         f"nanvl(coalesce(double({formula}), {_MISSING}), {_MISSING}) AS x_{name}" for name, formula in FEATURES.items()
     ]
@@ -126,6 +122,6 @@ def _forest(size: Mapping[str, int], seed: int) -> Pipeline:
         stages=[
             SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__"),
             VectorAssembler(inputCols=[f"x_{name}" for name in FEATURES], outputCol="features"),
-            RandomForestClassifier(**size, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=seed),
+            RandomForestClassifier(**_FOREST, seed=seed),
         ]
     )

@@ -24,7 +24,7 @@ from plantgauge.sources.workspace import materialize
 PROCESS_SENSORS = ("air_temp_k", "process_temp_k", "rotational_speed_rpm", "torque_nm")
 SIGMAS = 3.0
 
-# The most records of one machine that are gathered in memory: 4 MB per sensor.
+# The most records of one machine that are gathered in memory, some tens of megabytes.
 MAX_RECORDS_IN_MEMORY = 500_000
 
 _GROUP = ["machine_id", "column_name"]

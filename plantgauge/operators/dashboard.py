@@ -145,10 +145,11 @@ def measure_cube(
     ``rolled_up`` has a bit set for each attribute left out, with the section as the highest. The
     cube multiplies its input by 16, so it starts from totals of the four attributes.
     """
-    quarter = F.when(calendar.contains("shift_date"), quarter_label("shift_date")).alias("quarter")
+    quarter = F.when(calendar.contains("shift_date"), F.trunc("shift_date", "quarter")).alias("quarter")
     per_machine = join_machine(totals(rows, "machine_id", quarter, "shift"), machines, keep_unmatched=True)
     return (
         totals(per_machine, *CUBE_ATTRIBUTES)
+        .withColumn("quarter", quarter_label("quarter"))
         .cube(*CUBE_ATTRIBUTES)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums())
         .select("rolled_up", *CUBE_ATTRIBUTES, *measures.columns(*MEASURE_NAMES))

@@ -34,9 +34,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, how)
 
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(HOT_KEYS)
     needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    salts = F.broadcast(checkpoint(frequent.select(*keys, needed.alias("_salts"))))
+    salts = F.broadcast(checkpoint(hot.select(*keys, needed.alias("_salts"))))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     # The salt is the input partition, which also separates rows that are exact copies.

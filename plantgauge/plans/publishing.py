@@ -7,29 +7,39 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantgauge.functions.dates import month_start
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators import distributions, profiling, reports, row_oee, trends
+from plantgauge.operators.totals import totals
 from plantgauge.operators.validation import row_counts
 from plantgauge.plans.warehousing import expose_to_sql
 from plantgauge.schemas import OEE_RATIOS, SENSORS
 from plantgauge.sources.outputs import replace_all, replace_report
 from plantgauge.sources.warehouse import MACHINES, Warehouse
+from plantgauge.sources.workspace import checkpoint
 
 
 def publish_reports(warehouse: Warehouse, output_dir: str, measures: Measures = REPORT) -> DataFrame:
-    """Publish the nine standard reports from a warehouse, and return the manifest."""
-    view = expose_to_sql(warehouse, measures)
+    """Publish the nine standard reports from a warehouse, and return the manifest.
+
+    Seven of them look no closer than a month, and share one scan of the fact.
+    """
+    expose_to_sql(warehouse, measures)
     facts, machines, calendar = warehouse.facts(), warehouse.table(MACHINES), warehouse.calendar()
+    # Each month's totals are dated on its first day inside the calendar, and the rest not at all.
+    stand_in = F.when(calendar.contains("shift_date"), F.greatest(month_start(), F.lit(calendar.start)))
+    months = checkpoint(totals(facts, "machine_id", stand_in.alias("shift_date"), "shift", "failure_type"))
+    view = reports.machine_month_view(months, machines, calendar, measures)
     standard = {
-        "oee_scorecard": reports.scorecard(facts, measures),
-        "top_downtime_machines": reports.top_downtime_machines(facts, machines),
+        "oee_scorecard": reports.scorecard(months, measures),
+        "top_downtime_machines": reports.top_downtime_machines(months, machines),
         "weekly_defect_trend": reports.weekly_defect_trend(facts, calendar),
         "shift_comparison": reports.shift_comparison(facts, measures),
-        "failure_pareto": reports.failure_pareto(facts),
+        "failure_pareto": reports.failure_pareto(months),
         "oee_machine_month_report": reports.machine_month_report(view),
-        "failure_matrix": reports.failure_matrix(facts, machines),
-        "monthly_oee_mom": reports.monthly_oee_change(facts, calendar, measures),
-        "section_summary": reports.section_summary(facts, machines, measures),
+        "failure_matrix": reports.failure_matrix(months, machines),
+        "monthly_oee_mom": reports.monthly_oee_change(months, calendar, measures),
+        "section_summary": reports.section_summary(months, machines, measures),
     }
     return _publish(standard, output_dir)
 

@@ -130,6 +130,7 @@ def _is_among(day: Column, days: list[date | None]) -> Column:
 
 
 def _add_load(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """A further batch of a load that a row has counted already does not count again."""
     same_load = F.min("last_load") == F.max("last_load")
     n_loads = F.when(same_load, F.max("n_loads")).otherwise(F.sum("n_loads"))
     return (

@@ -57,10 +57,10 @@ def load_star(
     warehouse: Warehouse, records: DataFrame, machines: DataFrame, calendar: DateRange = REPORTING_YEAR
 ) -> Warehouse:
     """Replace all three tables. Faulty and orphaned records load too; checks only report them."""
-    warehouse.create()
-    warehouse.replace(MACHINES, machine_dimension(machines))
-    warehouse.replace(DATES, date_dimension(warehouse.spark, calendar))
-    warehouse.replace(FACT, conform_fact(records))
+    with warehouse.create().loading(calendar):
+        warehouse.replace(MACHINES, machine_dimension(machines))
+        warehouse.replace(DATES, date_dimension(warehouse.spark, calendar))
+        warehouse.replace(FACT, conform_fact(records))
     return warehouse
 
 
@@ -71,13 +71,12 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     return sizes.union(faults).toDF("item", "n_rows")
 
 
-def expose_to_sql(warehouse: Warehouse, measures: Measures = REPORT) -> DataFrame:
-    """Give the session's SQL the three tables by their bare names, and the machine-month view, which is returned."""
+def expose_to_sql(warehouse: Warehouse, measures: Measures = REPORT) -> None:
+    """Give the session's SQL the three tables by their bare names, and the machine-month view."""
     for name, table in warehouse.tables().items():
         table.createOrReplaceTempView(name)
     view = reports.machine_month_view(warehouse.facts(), warehouse.table(MACHINES), warehouse.calendar(), measures)
     view.createOrReplaceTempView(reports.MACHINE_MONTH_VIEW)
-    return view
 
 
 def summarise_lookups(lookups: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,8 @@ Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Thos
 take an optional ``output_dir``, and otherwise use a new folder below ``spark.checkpoint.dir``.
 
 Where SQL can state a query's result, a file of the query's name lies beside it. It is written for
-DuckDB, over the input tables, and the tests hold the query to it.
+DuckDB, over the input tables, and the tests hold the query to it. In those files ``a``, ``p``, ``q``
+and ``o`` are a group's availability, performance, quality and OEE.
 """
 
 from __future__ import annotations

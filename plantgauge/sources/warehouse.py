@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from plantgauge import schemas
@@ -90,9 +92,24 @@ class Warehouse:
             rows = rows.where(months.contains(_PARTITION) & dates.contains("shift_date"))
         return rows.drop(_PARTITION)
 
+    @contextmanager
+    def loading(self, calendar: DateRange) -> Iterator[None]:
+        """Mark the warehouse as incomplete until the block, which replaces its tables, has ended well."""
+        files.write_note(self.spark, self._load_note, {})
+        yield
+        files.write_note(self.spark, self._load_note, {"start": str(calendar.start), "end": str(calendar.end)})
+
     def calendar(self) -> DateRange:
-        """The days that the stored date dimension covers."""
-        start, end = self.table(DATES).agg(F.min("date_key"), F.max("date_key")).first()
-        if start is None:
-            raise ValueError(f"the warehouse at {self.location} has not been loaded")
-        return DateRange(start, end)
+        """The days that the stored date dimension covers.
+
+        Raises:
+            ValueError: If the last load did not finish, so that the tables may not belong together.
+        """
+        note = files.read_note(self.spark, self._load_note)
+        if not note:
+            raise ValueError(f"the warehouse at {self.location} is not completely loaded")
+        return DateRange(date.fromisoformat(note["start"]), date.fromisoformat(note["end"]))
+
+    @property
+    def _load_note(self) -> str:
+        return f"{self.location}/load.json"

@@ -3,6 +3,8 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from plantgauge import schemas
 from plantgauge.functions.dates import DateRange
@@ -10,11 +12,25 @@ from plantgauge.operators.enrichment import STANDARD_PLANT
 from plantgauge.plans import end_to_end
 from plantgauge.plans.publishing import publish_reports
 from plantgauge.plans.warehousing import build_warehouse, load_star
-from plantgauge.queries.warehouse import star_schema_create
-from plantgauge.sources.csv_files import write_csv
+from plantgauge.queries import all_queries, sql_definition
+from plantgauge.queries.warehouse import publish_kpi_reports, star_schema_create
+from plantgauge.sources.csv_files import read_export, write_csv
 from plantgauge.sources.tables import read_machines, read_records
 from plantgauge.sources.warehouse import FACT, Warehouse
-from tests.support import MANY_PARTITIONS, Stopped, csv_rows, day, records, settings, stop, table, tuples
+from tests.support import (
+    MANY_PARTITIONS,
+    Stopped,
+    arrow_rows,
+    assert_same_rows,
+    csv_rows,
+    day,
+    records,
+    run_sql,
+    settings,
+    stop,
+    table,
+    tuples,
+)
 
 
 def test_a_file_without_ids_or_defects_loads_and_is_offered_to_sql(spark, tmp_path):
@@ -42,6 +58,18 @@ def test_a_second_load_leaves_nothing_of_the_first(spark, tmp_path, session_mode
     assert [folder.name for folder in (tmp_path / FACT).glob("shift_month=*")] == ["shift_month=2023-07-01"]
 
 
+def test_an_interrupted_load_is_not_reported_from_and_can_be_repeated(spark, tmp_path):
+    warehouse, machines = Warehouse(spark, str(tmp_path)), table(spark, "machines", {})
+    load_star(warehouse, records(spark, {}), machines)
+    breaks_off = records(spark, {}).repartition(2).withColumn("defects", F.raise_error("broke off"))
+    with pytest.raises(Exception, match="broke off"):
+        load_star(warehouse, breaks_off, machines)
+
+    with pytest.raises(ValueError, match="not completely loaded"):
+        publish_reports(warehouse, str(tmp_path / "reports"))
+    assert load_star(warehouse, records(spark, {}, {}), machines).facts().count() == 2
+
+
 def test_a_warehouse_is_found_again_by_a_catalog_that_does_not_know_it(spark, tmp_path):
     location = str(tmp_path / "the plant's star")
     load_star(Warehouse(spark, location), records(spark, {}, {"shift_date": None}), table(spark, "machines", {}))
@@ -88,6 +116,22 @@ def test_reports_are_published_in_their_reading_order(spark, small_data, tmp_pat
     assert machines == sorted(machines)
 
 
+def test_published_reports_hold_what_their_queries_return(spark, rough_data, tmp_path):
+    for (name,) in tuples(publish_kpi_reports(spark, rough_data, str(tmp_path)), "report_name"):
+        expected = run_sql(sql_definition(all_queries()[name]), rough_data)
+        published = read_export(spark, str(tmp_path / "reports" / name), from_arrow_schema(expected.schema))
+        assert_same_rows(tuples(published), arrow_rows(expected))
+
+
+def test_a_calendar_may_begin_and_end_inside_a_month(spark, tmp_path):
+    facts = records(spark, *[{"shift_date": date} for date in (day(3, 9), day(3, 10), day(4, 5), day(4, 6))])
+    calendar = DateRange(day(3, 10), day(4, 5))
+    warehouse = load_star(Warehouse(spark, str(tmp_path)), facts, table(spark, "machines", {}), calendar)
+    publish_reports(warehouse, str(tmp_path))
+    months = csv_rows(tmp_path / "oee_machine_month_report")
+    assert [(row["month_name"], row["total_units"]) for row in months] == [("March", "180"), ("April", "180")]
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     readings = str(tmp_path / "readings")
     write_csv(table(spark, "sensor_readings", *[{}] * 38, {"rnf": 1}, {"machine_failure": 1}), readings)
