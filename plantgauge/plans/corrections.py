@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantgauge import schemas
 from plantgauge.operators.ordering import latest_per_key
 from plantgauge.sources.merge_table import MergeTable
-from plantgauge.sources.partitions import SERIALS_PER_BUCKET, serial_bucket
+from plantgauge.sources.partitions import ROWS_PER_BUCKET, partition_values, with_bucket
 
 _VERSION = ("issued_at", "correction_id")
 _STORED = schemas.declare(
@@ -30,17 +30,18 @@ class CorrectedFact:
     by date, because a correction may move a record to another date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ids_per_bucket: int = SERIALS_PER_BUCKET) -> None:
+    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
         self.table = MergeTable(spark, path, _STORED, "bucket")
-        self._bucket = serial_bucket("production_id", ids_per_bucket)
+        self.rows_per_bucket = rows_per_bucket
 
     def store(self, records: DataFrame) -> None:
         """Add booked records. One that is stored already stays as it is, corrections included."""
-        marks = {"booked": F.lit(True), "deleted": F.lit(False), "bucket": self._bucket}
+        marks = {"booked": F.lit(True), "deleted": F.lit(False)}
         unversioned = {name: F.lit(None).cast(_STORED[name].dataType) for name in _VERSION}
-        originals = records.withColumns(marks | unversioned).select(*_STORED.names)
+        originals = self._bucketed(records).withColumns(marks | unversioned).select(*_STORED.names)
         # The first load has nothing to be compared with, which spares it a shuffle of the whole fact.
-        self.table.merge(originals, DataFrame.unionByName if self.table.is_empty() else _apply_changes)
+        combine = DataFrame.unionByName if self.table.is_empty() else _apply_changes
+        self.table.merge(originals, combine, partitions=partition_values(originals, "bucket"))
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply upserts and deletes. Per record the latest ``issued_at`` wins, then the largest id."""
@@ -50,9 +51,8 @@ class CorrectedFact:
             *_VERSION,
             F.lit(False).alias("booked"),
             (F.col("change_kind") == "delete").alias("deleted"),
-            self._bucket,
         )
-        self.table.merge(latest_per_key(changes, "production_id", _VERSION), _apply_changes)
+        self.table.merge(latest_per_key(self._bucketed(changes), "production_id", _VERSION), _apply_changes)
 
     def records(self) -> DataFrame:
         """The surviving records, each with its ``origin``: ``original``, ``updated`` or ``inserted``."""
@@ -71,6 +71,9 @@ class CorrectedFact:
             F.count_if(booked & deleted).alias("deleted"),
         )
 
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return with_bucket(rows, "production_id", self.table.path, self.rows_per_bucket)
+
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Only the changed records are compared by version; the others are copied through."""

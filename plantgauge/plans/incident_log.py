@@ -11,7 +11,7 @@ from plantgauge import schemas
 from plantgauge.functions.arithmetic import or_zero
 from plantgauge.operators.ordering import latest_per_key
 from plantgauge.sources.merge_table import MergeTable
-from plantgauge.sources.partitions import SERIALS_PER_BUCKET, serial_bucket
+from plantgauge.sources.partitions import ROWS_PER_BUCKET, with_bucket
 
 _STORED = schemas.declare(
     **schemas.INCIDENT_TYPES,
@@ -27,16 +27,16 @@ class IncidentLog:
     Submissions may come in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ids_per_bucket: int = SERIALS_PER_BUCKET) -> None:
+    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
         self.table = MergeTable(spark, path, _STORED, "bucket")
-        serial = or_zero(F.regexp_extract("incident_id", "[0-9]+", 0).try_cast("long"))
-        self._bucket = serial_bucket(serial, ids_per_bucket)
+        self.rows_per_bucket = rows_per_bucket
 
     def apply(self, submissions: DataFrame) -> None:
         """Insert the new incidents of one batch, and update the known ones that it has newer rows for."""
         times = {name: F.col("submitted_at") for name in ("first_submitted_at", "last_submitted_at")}
-        versions = submissions.withColumns({**times, "bucket": self._bucket}).select(*_STORED.names)
-        self.table.merge(versions, _keep_latest)
+        serial = or_zero(F.regexp_extract("incident_id", "[0-9]+", 0).try_cast("long"))
+        versions = with_bucket(submissions, serial, self.table.path, self.rows_per_bucket).withColumns(times)
+        self.table.merge(versions.select(*_STORED.names), _keep_latest)
 
     def backfill(self, submissions: DataFrame, batches: int = 3) -> None:
         """Apply a whole history of submissions, oldest first, in batches that span equally many days."""

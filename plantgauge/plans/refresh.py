@@ -14,7 +14,7 @@ from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import not_null
 from plantgauge.operators.totals import as_totals, sums, totals
 from plantgauge.sources.merge_table import MergeTable
-from plantgauge.sources.partitions import partition_values, replace_partitions
+from plantgauge.sources.partitions import gather_partitions, partition_values, replace_partitions
 from plantgauge.sources.workspace import checkpoint, materialize
 
 _MONTH_TOTALS = schemas.declare(
@@ -117,10 +117,8 @@ class DailyFact:
         )
 
     def _write(self, records: DataFrame, keep_others: bool) -> None:
-        # A rebalance gathers each day, and splits one that is too large for a single task.
-        replace_partitions(
-            records.hint("rebalance", "shift_date"), self.data_path, "shift_date", keep_others=keep_others
-        )
+        by_day = gather_partitions(records, "shift_date")
+        replace_partitions(by_day, self.data_path, "shift_date", keep_others=keep_others)
 
 
 def _is_among(day: Column, days: list[date | None]) -> Column:

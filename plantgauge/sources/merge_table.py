@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from plantgauge.sources import files
 from plantgauge.sources.partitions import (
     PartitionValue,
+    gather_partitions,
     partition_values,
     read_folders,
     replace_partitions,
@@ -89,7 +90,7 @@ class MergeTable:
         if batch in last.batches:
             return
         if not last.live:
-            live = self._fill(combine(self.read(), changes))
+            live = self._fill(gather_partitions(combine(self.read(), changes), self.partition, partitions))
         elif partitions is None:
             with cached(changes):
                 live = self._rewrite(last.live, changes, combine, partition_values(changes, self.partition))
@@ -118,8 +119,9 @@ class MergeTable:
 
         stray = F.raise_error("a merge returned rows outside of the partitions that it touches")
         idle_slot = F.when(goes_to(0), 0).when(goes_to(1), 1).otherwise(stray)
+        merged = gather_partitions(combine(self.read(partitions), changes), self.partition, partitions)
         before = file_names()
-        self._write(combine(self.read(partitions), changes), idle_slot, keep_others=True)
+        self._write(merged, idle_slot, keep_others=True)
         after = file_names()
 
         # Each write names its files anew, so a slot with the names it had is a partition left empty.

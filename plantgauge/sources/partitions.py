@@ -14,17 +14,36 @@ from plantgauge.sources import files
 
 PartitionValue = date | int
 
-SERIALS_PER_BUCKET = 10_000_000
+ROWS_PER_BUCKET = 10_000_000
 MAX_BUCKETS = 4096
 
+# A task writes a file per partition that it meets. Up to this many, the files stay large enough.
+FEW_PARTITIONS = 16
 
-def serial_bucket(serial: Column | str, width: int = SERIALS_PER_BUCKET) -> Column:
-    """A partition value that keeps neighbouring serial numbers together.
 
-    Changes mostly concern recent rows, and so touch few buckets. The buckets wrap around, which
-    bounds their number however large or sparse the serial numbers are.
+def with_bucket(rows: DataFrame, serial: Column | str, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``bucket``, a partition value that keeps neighbouring serial numbers of a table together.
+
+    Changes mostly concern recent rows, and so touch few buckets. Serial numbers may have gaps of any
+    size, so the width of a bucket is measured on the first rows that the table at ``path`` gets, and
+    noted there for good. The buckets wrap around, which bounds their number.
+    """
+    number, note_path = as_column(serial).cast("double"), f"{path}/buckets.json"
+    layout = files.read_note(rows.sparkSession, note_path)
+    if layout is None:
+        (mean_gap,) = rows.agg((F.max(number) - F.min(number)) / F.count("*")).first()
+        layout = {"width": rows_per_bucket * max(mean_gap or 1, 1)}
+        if mean_gap is not None:
+            files.write_note(rows.sparkSession, note_path, layout)
+    return rows.withColumn("bucket", F.pmod(F.floor(number / layout["width"]), F.lit(MAX_BUCKETS)).cast("int"))
+
+
+def gather_partitions(rows: DataFrame, partition: str, values: Collection[PartitionValue] | None = None) -> DataFrame:
+    """Bring each partition's rows together for writing, unless the partitions are known to be few.
+
+    A rebalance does so without a hot spot, as it splits a partition that is too large for one task.
     """
-    return F.pmod(F.floor(as_column(serial) / width), F.lit(MAX_BUCKETS)).cast("int").alias("bucket")
+    return rows if values is not None and len(values) <= FEW_PARTITIONS else rows.hint("rebalance", partition)
 
 
 def partition_values(rows: DataFrame, partition: str) -> list[PartitionValue]:

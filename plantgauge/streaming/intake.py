@@ -12,7 +12,13 @@ from plantgauge.functions.dates import month_start
 from plantgauge.operators.cleaning import without_nan
 from plantgauge.operators.enrichment import label_failures
 from plantgauge.operators.validation import load_checks
-from plantgauge.sources.partitions import partition_values, read_partitions, replace_partitions, serial_bucket
+from plantgauge.sources.partitions import (
+    gather_partitions,
+    partition_values,
+    read_partitions,
+    replace_partitions,
+    with_bucket,
+)
 from plantgauge.sources.workspace import cached
 from plantgauge.streaming.job import StreamJob
 
@@ -77,7 +83,7 @@ class ReadingIntake(StreamJob):
 
     def start(self, readings: DataFrame) -> list[StreamingQuery]:
         """Take in a stream of sensor readings."""
-        labelled = label_failures(without_nan(readings)).select(*_READING.names, serial_bucket("udi"))
+        labelled = label_failures(without_nan(readings)).select(*_READING.names)
         return self._each_batch(labelled, self._append_new)
 
     def result(self) -> DataFrame:
@@ -90,8 +96,9 @@ class ReadingIntake(StreamJob):
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            buckets = partition_values(batch, "bucket")
+            arrived = with_bucket(batch, "udi", self.folder)
+            buckets = partition_values(arrived, "bucket")
             stored = read_partitions(self.spark, self._path, _STORED_READING, "bucket", buckets)
-            new = batch.distinct().join(stored.where(F.col("batch") < batch_id), "udi", "left_anti")
-            labelled = new.withColumn("batch", F.lit(batch_id))
-            replace_partitions(labelled, self._path, "bucket", "batch", keep_others=True)
+            new = arrived.distinct().join(stored.where(F.col("batch") < batch_id), "udi", "left_anti")
+            gathered = gather_partitions(new.withColumn("batch", F.lit(batch_id)), "bucket", buckets)
+            replace_partitions(gathered, self._path, "bucket", "batch", keep_others=True)

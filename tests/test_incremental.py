@@ -12,6 +12,7 @@ from plantgauge.queries import incremental, sql_definition
 from plantgauge.sources import files
 from plantgauge.sources.tables import read_records, read_submissions, read_table
 from tests.support import (
+    MANY_PARTITIONS,
     Stopped,
     assert_matches_sql,
     assert_same_rows,
@@ -31,7 +32,7 @@ def scrambled_batches(rows, *columns):
 
 
 def test_corrections_may_come_in_any_batches(spark, rough_data, tmp_path):
-    fact = CorrectedFact(spark, str(tmp_path), ids_per_bucket=2000)
+    fact = CorrectedFact(spark, str(tmp_path), rows_per_bucket=2000)
     fact.store(read_records(spark, rough_data))
     for batch in scrambled_batches(read_table(spark, rough_data, "production_corrections"), "correction_id"):
         fact.merge(batch)
@@ -57,6 +58,18 @@ def test_an_older_upsert_does_not_revive_a_deleted_record(spark, tmp_path):
     assert fact.change_counts().first().asDict() == {"updated": 1, "inserted": 1, "deleted": 1}
 
 
+def test_sparse_and_unordered_ids_do_not_scatter_the_fact_over_small_files(spark, tmp_path):
+    sparse = records(spark, *[{"production_id": (number - 200) * 10**15} for number in range(400)]).repartition(7)
+    fact = CorrectedFact(spark, str(tmp_path), rows_per_bucket=20)
+    with settings(spark, MANY_PARTITIONS):
+        fact.store(sparse)
+    assert 20 <= len(parquet_files(tmp_path)) <= 22
+
+    reopened = CorrectedFact(spark, str(tmp_path))
+    reopened.merge(table(spark, "production_corrections", {"production_id": 10**17, "change_kind": "delete"}))
+    assert reopened.records().count() == 399
+
+
 def test_a_correction_may_overtake_its_record(spark, tmp_path):
     fact = CorrectedFact(spark, str(tmp_path))
     fact.merge(table(spark, "production_corrections", {"production_id": 1, "defects": 7}))
@@ -65,7 +78,7 @@ def test_a_correction_may_overtake_its_record(spark, tmp_path):
 
 
 def test_submissions_may_come_in_any_batches(spark, rough_data, tmp_path):
-    log = IncidentLog(spark, str(tmp_path), ids_per_bucket=50)
+    log = IncidentLog(spark, str(tmp_path), rows_per_bucket=50)
     for batch in scrambled_batches(read_submissions(spark, rough_data), "submitted_at"):
         log.apply(batch)
     assert_matches_sql(log.incidents(), sql_definition(incremental.upsert_incident_log), rough_data)
