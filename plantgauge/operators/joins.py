@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from plantgauge.operators.totals import are_totals
 from plantgauge.sources.workspace import checkpoint
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-# The tables that are looked up have short rows, so this many are some tens of megabytes.
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # A key that is not among the 1,000 most frequent holds at most a thousandth of the rows.
 HOT_KEYS = 1000
@@ -23,15 +23,15 @@ MAX_SALTS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """Join rows to a stored table that has one row per key, without sending a hot key to one task.
+    """Join rows to a stored table that has few rows per key, without sending a hot key to one task.
 
-    The table is counted, and broadcast if it is small. Otherwise the rows of each frequent key are
-    spread over several salts, and the table's row for that key is repeated once for each. Adaptive
+    The table is measured, and broadcast if it is small. Otherwise the rows of each frequent key are
+    spread over several salts, and the table's rows for that key are repeated once for each. Adaptive
     execution is not left to do this, because it judges skew by compressed size and so overlooks a
     hot key whose rows are alike.
     """
     keys = list(keys)
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     hot = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(HOT_KEYS)
@@ -50,3 +50,18 @@ def lookup_machine(rows: DataFrame, machines: DataFrame, how: JoinType) -> DataF
     if are_totals(rows):
         return rows.join(machines, "machine_id", how)
     return lookup(rows, machines, ["machine_id"], how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's rows, as Spark holds them, take at most ``MAX_BROADCAST_BYTES``. It is read to find out."""
+    return (table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8).cast("bigint"))
+    if isinstance(kind, (ArrayType, MapType)):
+        return 8 * _bytes_of(value.cast("string"), StringType())
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 16
+    return F.lit(8)

@@ -35,7 +35,7 @@ def machines(spark):
 
 
 def pretend_tables_are_huge(patch):
-    patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     patch.setattr(joins, "ROWS_PER_SALT", 100)
 
 
