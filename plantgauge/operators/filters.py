@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantgauge.functions.dates import DateRange
@@ -34,3 +37,16 @@ def within(rows: DataFrame, dates: DateRange) -> DataFrame:
 def failures(rows: DataFrame) -> DataFrame:
     """The rows that name a failure type."""
     return rows.where(is_failure())
+
+
+def id_ranges(rows: DataFrame, column: str, max_ranges: int = 64) -> Column:
+    """A predicate that all ids of ``rows`` pass and that reaches another table's scan: a few narrow ranges.
+
+    Ids are grouped into blocks, the narrowest that keep them few. A stray id so adds a range of its
+    own, instead of stretching one over everything in between.
+    """
+    for bits in (16, 22, 28, 36, 48, 63):
+        blocks = rows.groupBy(F.shiftright(column, bits)).agg(F.min(column), F.max(column)).take(max_ranges + 1)
+        if len(blocks) <= max_ranges:
+            break
+    return reduce(or_, [F.col(column).between(low, high) for _, low, high in blocks], F.lit(False))

@@ -22,16 +22,20 @@ ROWS_PER_SALT = 250_000
 MAX_SALTS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "inner", small: bool | None = None
+) -> DataFrame:
     """Join rows to a stored table that has few rows per key, without sending a hot key to one task.
 
     The table is measured, and broadcast if it is small. Otherwise the rows of each frequent key are
     spread over several salts, and the table's rows for that key are repeated once for each. Adaptive
     execution is not left to do this, because it judges skew by compressed size and so overlooks a
     hot key whose rows are alike.
+
+    To join a fixed table again and again, measure it once and pass ``small=fits_broadcast(table)``.
     """
     keys = list(keys)
-    if fits_broadcast(table):
+    if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), keys, how)
 
     hot = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(HOT_KEYS)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from plantgauge import schemas
 from plantgauge.operators.ordering import latest_per_key
-from plantgauge.sources.merge_table import MergeTable
-from plantgauge.sources.partitions import ROWS_PER_BUCKET, partition_values, with_bucket
+from plantgauge.sources.layered_table import LayeredTable
 
 _VERSION = ("issued_at", "correction_id")
 _STORED = schemas.declare(
@@ -18,67 +17,53 @@ _STORED = schemas.declare(
     deleted=schemas.BOOLEAN,
     issued_at=schemas.PLANT_TIME,
     correction_id=schemas.LONG,
-    bucket=schemas.INT,
 )
 
 
+def winning_changes(corrections: DataFrame) -> DataFrame:
+    """Per record, the upsert or delete with the latest ``issued_at`` and then the largest id, flagged ``deleted``."""
+    known = corrections.where(F.col("change_kind").isin("upsert", "delete"))
+    deleted = (F.col("change_kind") == "delete").alias("deleted")
+    changes = known.select("production_id", *schemas.RECORD_FIELDS, *_VERSION, deleted)
+    return latest_per_key(changes, "production_id", _VERSION)
+
+
 class CorrectedFact:
     """The production records with their corrections applied, in whatever order those arrive.
 
-    Each stored row remembers the change that won, and a deleted record stays as a hidden row. So an
-    older or redelivered change never undoes a newer one. The table is partitioned by id rather than
-    by date, because a correction may move a record to another date.
+    Each row remembers the change that won, and a deleted record stays as a hidden row. So an older
+    or redelivered change never undoes a newer one. Corrections are stored beside the records and
+    rewrite none of them; call ``table.compact()`` now and then to keep reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-        self.table = MergeTable(spark, path, _STORED, "bucket")
-        self.rows_per_bucket = rows_per_bucket
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = LayeredTable(spark, path, _STORED, "production_id", _VERSION, {"booked": F.bool_or})
 
     def store(self, records: DataFrame) -> None:
         """Add booked records. One that is stored already stays as it is, corrections included."""
-        marks = {"booked": F.lit(True), "deleted": F.lit(False)}
-        unversioned = {name: F.lit(None).cast(_STORED[name].dataType) for name in _VERSION}
-        originals = self._bucketed(records).withColumns(marks | unversioned).select(*_STORED.names)
-        # The first load has nothing to be compared with, which spares it a shuffle of the whole fact.
-        combine = DataFrame.unionByName if self.table.is_empty() else _apply_changes
-        self.table.merge(originals, combine, partitions=partition_values(originals, "bucket"))
+        marks = {"booked": F.lit(True), "deleted": F.lit(False)} | dict.fromkeys(_VERSION, F.lit(None))
+        self.table.add(records.withColumns(marks))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply upserts and deletes. Per record the latest ``issued_at`` wins, then the largest id."""
-        changes = corrections.where(F.col("change_kind").isin("upsert", "delete")).select(
-            "production_id",
-            *schemas.RECORD_FIELDS,
-            *_VERSION,
-            F.lit(False).alias("booked"),
-            (F.col("change_kind") == "delete").alias("deleted"),
-        )
-        self.table.merge(latest_per_key(self._bucketed(changes), "production_id", _VERSION), _apply_changes)
+        """Apply the ``winning_changes`` of a batch."""
+        self.table.add(winning_changes(corrections).withColumn("booked", F.lit(False)))
 
     def records(self) -> DataFrame:
         """The surviving records, each with its ``origin``: ``original``, ``updated`` or ``inserted``."""
-        unchanged = F.col("correction_id").isNull()
-        origin = F.when(unchanged, "original").when(F.col("booked"), "updated").otherwise("inserted")
-        surviving = self.table.read().where(~F.col("deleted"))
-        return surviving.select("production_id", *schemas.RECORD_FIELDS, origin.alias("origin"))
+        return self.records_and_counts()[0]
 
     def change_counts(self) -> DataFrame:
         """One row: how many records the corrections so far have updated, inserted and deleted."""
-        booked, deleted = F.col("booked"), F.col("deleted")
-        corrected = self.table.read().where(F.col("correction_id").isNotNull())
-        return corrected.agg(
+        return self.records_and_counts()[1]
+
+    def records_and_counts(self) -> tuple[DataFrame, DataFrame]:
+        """``records`` and ``change_counts`` from one reading of the table."""
+        rows, booked, deleted = self.table.read(), F.col("booked"), F.col("deleted")
+        unchanged = F.col("correction_id").isNull()
+        origin = F.when(unchanged, "original").when(booked, "updated").otherwise("inserted")
+        counts = rows.where(~unchanged).agg(
             F.count_if(booked & ~deleted).alias("updated"),
             F.count_if(~booked & ~deleted).alias("inserted"),
             F.count_if(booked & deleted).alias("deleted"),
         )
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return with_bucket(rows, "production_id", self.table.path, self.rows_per_bucket)
-
-
-def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Only the changed records are compared by version; the others are copied through."""
-    ids = changes.select("production_id")
-    rivals = stored.join(ids, "production_id", "left_semi").unionByName(changes)
-    winners = latest_per_key(rivals, "production_id", _VERSION, F.bool_or("booked").alias("was_booked"))
-    resolved = winners.withColumn("booked", F.col("was_booked")).drop("was_booked")
-    return stored.join(ids, "production_id", "left_anti").unionByName(resolved)
+        return rows.where(~deleted).select("production_id", *schemas.RECORD_FIELDS, origin.alias("origin")), counts

@@ -8,35 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantgauge import schemas
-from plantgauge.functions.arithmetic import or_zero
 from plantgauge.operators.ordering import latest_per_key
-from plantgauge.sources.merge_table import MergeTable
-from plantgauge.sources.partitions import ROWS_PER_BUCKET, with_bucket
+from plantgauge.sources.layered_table import LayeredTable
 
 _STORED = schemas.declare(
     **schemas.INCIDENT_TYPES,
     first_submitted_at=schemas.PLANT_TIME,
     last_submitted_at=schemas.PLANT_TIME,
-    bucket=schemas.INT,
 )
 
 
 class IncidentLog:
     """One row per incident: its latest submission, and when it was first and last submitted.
 
-    Submissions may come in any order and any number of times.
+    Submissions may come in any order and any number of times. A batch touches no stored row; call
+    ``table.compact()`` now and then to keep reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-        self.table = MergeTable(spark, path, _STORED, "bucket")
-        self.rows_per_bucket = rows_per_bucket
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        carried = {"first_submitted_at": F.min}
+        self.table = LayeredTable(spark, path, _STORED, "incident_id", ["last_submitted_at"], carried)
 
     def apply(self, submissions: DataFrame) -> None:
         """Insert the new incidents of one batch, and update the known ones that it has newer rows for."""
-        times = {name: F.col("submitted_at") for name in ("first_submitted_at", "last_submitted_at")}
-        serial = or_zero(F.regexp_extract("incident_id", "[0-9]+", 0).try_cast("long"))
-        versions = with_bucket(submissions, serial, self.table.path, self.rows_per_bucket).withColumns(times)
-        self.table.merge(versions.select(*_STORED.names), _keep_latest)
+        first = F.min("submitted_at").alias("first_submitted_at")
+        latest = latest_per_key(submissions, "incident_id", ["submitted_at"], first)
+        self.table.add(latest.withColumnRenamed("submitted_at", "last_submitted_at"))
 
     def backfill(self, submissions: DataFrame, batches: int = 3) -> None:
         """Apply a whole history of submissions, oldest first, in batches that span equally many days."""
@@ -50,10 +47,4 @@ class IncidentLog:
 
     def incidents(self) -> DataFrame:
         """The current incidents."""
-        return self.table.read().drop("bucket")
-
-
-def _keep_latest(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    earliest = F.min("first_submitted_at").alias("earliest")
-    latest = latest_per_key(stored.unionByName(versions), "incident_id", ["last_submitted_at"], earliest)
-    return latest.withColumn("first_submitted_at", F.col("earliest"))
+        return self.table.read()

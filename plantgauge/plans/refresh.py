@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
+from operator import xor
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,67 +15,81 @@ from plantgauge.functions.arithmetic import or_zero
 from plantgauge.functions.dates import month_start, plant_time
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import not_null
-from plantgauge.operators.totals import as_totals, sums, totals
+from plantgauge.operators.totals import add_totals, sums, totals
+from plantgauge.sources import files
 from plantgauge.sources.merge_table import MergeTable
+from plantgauge.sources.outputs import replace_table
 from plantgauge.sources.partitions import gather_partitions, partition_values, replace_partitions
-from plantgauge.sources.workspace import checkpoint, materialize
+from plantgauge.sources.workspace import checkpoint
 
 _MONTH_TOTALS = schemas.declare(
-    machine_id=schemas.TEXT,
-    month_start=schemas.DATE,
-    **schemas.TOTALS_TYPES,
-    n_loads=schemas.LONG,
-    last_load=schemas.DATE,
+    machine_id=schemas.TEXT, month_start=schemas.DATE, load=schemas.DATE, **schemas.TOTALS_TYPES
 )
+_COUNTED = schemas.declare(load=schemas.DATE, production_id=schemas.LONG)
 
 
 class MonthTotals:
     """Totals per machine and month, built up load by load.
 
     A load is the records received in one calendar month, and is known by that month's first day.
-    Late records are added to the month of their shift, and only the months that a load touches are
-    rewritten. Each batch is labelled with its last arrival, so that a refresh in the middle of a
-    month can be followed by another for the rest of that load.
+    Late records are added to the month of their shift, and only the months that they touch are
+    rewritten. Each refresh notes the ids that it has counted, so a load may be delivered in parts,
+    in any order, or again with more records.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.table = MergeTable(spark, path, _MONTH_TOTALS, "month_start")
 
     def applied_loads(self) -> dict[date, datetime]:
         """The loads that the totals include, oldest first, each with its last arrival so far."""
-        arrivals = map(datetime.fromisoformat, self.table.applied_batches())
+        arrivals = sorted(datetime.fromisoformat(part["arrival"]) for _, part in self._applied_parts())
         return {moment.date().replace(day=1): moment for moment in arrivals}
 
     def refresh(self, records: DataFrame) -> None:
-        """Apply, load by load, the records that arrived after the last one applied.
+        """Add the records that are not counted yet, in one commit. ``records`` need not hold the earlier ones."""
+        load = month_start(F.col("received_at").cast("date"))
+        due = self._uncounted(not_null(records, "machine_id", "shift_date").withColumn("load", load))
 
-        ``records`` need not hold the earlier loads. It is scanned once, however many loads are due.
-        """
-        due = not_null(records, "machine_id", "shift_date")
-        if applied := self.applied_loads():
-            due = due.where(F.col("received_at") > plant_time(max(applied.values())))
-        additions = materialize(
-            as_totals(due)
-            .groupBy(month_start(F.col("received_at").cast("date")).alias("last_load"), "machine_id", month_start())
-            .agg(*sums(), F.lit(1).alias("n_loads"), F.max("received_at").alias("arrival"))
-            # Sorted by load, the scratch table lets the read of each load skip the pages of the others.
-            .sortWithinPartitions("last_load")
-        )
-        loads = additions.groupBy("last_load").agg(F.max("arrival"), F.collect_set("month_start"))
-        for load, last_arrival, months in sorted(loads.collect()):
-            rows = additions.where(F.col("last_load") == load).drop("arrival")
-            self.table.merge(rows, _add_load, batch=last_arrival.isoformat(), partitions=months)
+        # What is noted here counts only once the merge has committed the batch's label.
+        batch = uuid4().hex
+        counted = replace_table(due.select(*_COUNTED.names, "received_at"), f"{self._notes(batch)}/ids")
+        if parts := _describe_loads(counted):
+            files.write_note(self.spark, f"{self._notes(batch)}/loads.json", {"parts": parts})
+            self.table.merge(totals(due, "machine_id", month_start(), "load"), add_totals, batch)
 
     def report(self, measures: Measures = REPORT) -> DataFrame:
         """Counts, totals and OEE of each machine and month."""
-        return self.table.read().select(
-            "machine_id",
-            "month_start",
-            "record_count",
-            "n_loads",
-            "last_load",
-            *measures.columns("total_units", "total_downtime_min", "oee"),
-        )
+        loads = [F.count("*").alias("n_loads"), F.max("load").alias("last_load")]
+        months = self.table.read().groupBy("machine_id", "month_start").agg(*loads, *sums())
+        figures = measures.columns("total_units", "total_downtime_min", "oee")
+        return months.select("machine_id", "month_start", "record_count", "n_loads", "last_load", *figures)
+
+    def _uncounted(self, records: DataFrame) -> DataFrame:
+        """A load whose size and checksum are unchanged is passed over whole. Only others are compared id by id."""
+        applied = self._applied_parts()
+        unchanged, reopened, batches = [], [], set()
+        for offered in _describe_loads(records) if applied else []:
+            parts = {batch: part for batch, part in applied if part["load"] == offered["load"]}
+            size = sum(part["size"] for part in parts.values())
+            checksum = reduce(xor, (part["checksum"] for part in parts.values()), 0)
+            if (size, checksum) == (offered["size"], offered["checksum"]):
+                unchanged.append(date.fromisoformat(offered["load"]))
+            else:
+                reopened.append(date.fromisoformat(offered["load"]))
+                batches.update(parts)
+        due = records.where(~F.col("load").isin(unchanged))
+        if not batches:
+            return due
+        counted = self.spark.read.schema(_COUNTED).parquet(*[f"{self._notes(batch)}/ids" for batch in batches])
+        return due.join(counted.where(F.col("load").isin(reopened)), _COUNTED.names, "left_anti")
+
+    def _applied_parts(self) -> list[tuple[str, dict]]:
+        notes = {batch: f"{self._notes(batch)}/loads.json" for batch in self.table.applied_batches()}
+        return [(batch, part) for batch, path in notes.items() for part in files.read_note(self.spark, path)["parts"]]
+
+    def _notes(self, batch: str) -> str:
+        return f"{self.table.path}/counted/{batch}"
 
 
 class DailyFact:
@@ -127,12 +144,11 @@ def _is_among(day: Column, days: list[date | None]) -> Column:
     return dated | day.isNull() if None in days else dated
 
 
-def _add_load(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """A further batch of a load that a row has counted already does not count again."""
-    same_load = F.min("last_load") == F.max("last_load")
-    n_loads = F.when(same_load, F.max("n_loads")).otherwise(F.sum("n_loads"))
-    return (
-        stored.unionByName(load)
-        .groupBy("machine_id", "month_start")
-        .agg(*sums(), n_loads.alias("n_loads"), F.max("last_load").alias("last_load"))
+def _describe_loads(records: DataFrame) -> list[dict]:
+    """For each load, as values that a note can hold: its size, a checksum of its ids, and its last arrival."""
+    loads = records.groupBy("load").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("production_id")).alias("checksum"),
+        F.max("received_at").cast("string").alias("arrival"),
     )
+    return [row.asDict() for row in loads.withColumn("load", F.col("load").cast("string")).collect()]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +25,18 @@ from plantgauge.sources.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# A stream only ever repeats its last batch, and this many monthly loads are centuries.
-REMEMBERED_BATCHES = 10_000
+RETENTION = timedelta(hours=6)
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """What the table holds: the live slot of each partition, and the labels of the applied batches."""
+    """The live slot of each partition, when other slots were given up, and the batches applied."""
 
     number: int = 0
     live: dict[str, int] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
+    last_serial: int = -1
+    retired: dict[str, float] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -40,20 +44,22 @@ class MergeTable:
     """Upserts on plain Parquet that rewrite only the partitions a batch touches.
 
     Parquet has no transactions, and overwriting a partition in place destroys the very rows that a
-    second attempt would need. So each partition has two slots. A batch is written to the idle ones,
+    second attempt would need. So each partition has numbered slots. A batch is written to idle ones,
     and then a small note makes them live and records the batch. Wherever a run stops, the table
     holds the batch entirely or not at all. There must be one writer at a time, and readers must
     use ``read``, since the idle slots lie in the same folder.
 
     Attributes:
         partition: A date or integer column of ``schema`` that is never null and has a bounded
-            number of values, such as a month or a bucket.
+            number of values, such as a month.
+        retention: How long a replaced slot is left alone, and so how long a reader may take.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str
+    retention: timedelta = RETENTION
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
@@ -62,9 +68,9 @@ class MergeTable:
         folders = [self._folder(value, live[value]) for value in sorted(wanted)]
         return read_folders(self.spark, self._data_path, folders, self.schema)
 
-    def is_empty(self) -> bool:
-        """Whether the table holds no rows. This starts no Spark job."""
-        return not self._last_commit().live
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows, as text. This starts no Spark job."""
+        return list(self._last_commit().live)
 
     def applied_batches(self) -> list[str]:
         """The labels of the batches that the table holds, in the order in which they were applied."""
@@ -74,31 +80,43 @@ class MergeTable:
         self,
         changes: DataFrame,
         combine: Combine,
-        batch: str | None = None,
+        batch: str | int | None = None,
         partitions: Collection[PartitionValue] | None = None,
+        gather: bool = True,
     ) -> None:
         """Apply a batch of changes.
 
         Args:
             combine: Takes the stored rows of the touched partitions and the changes, and returns
                 all that those partitions are to hold.
-            batch: A label under which the batch is applied at most once. It may be left out if
-                combining the same changes twice does no harm.
+            batch: A label under which the batch is applied at most once, or its serial number in a
+                stream, of which only the highest is remembered. It may be left out if combining
+                the same changes twice does no harm.
             partitions: The touched partitions, by default those that occur in ``changes``.
+            gather: Whether rows of many partitions may be shuffled, to keep the files large.
         """
         last = self._last_commit()
-        if batch in last.batches:
+        if batch in last.batches or (isinstance(batch, int) and batch <= last.last_serial):
             return
-        if not last.live:
-            live = self._fill(gather_partitions(combine(self.read(), changes), self.partition, partitions))
+
+        def merged(touched: Collection[PartitionValue] | None) -> DataFrame:
+            rows = combine(self.read(touched), changes)
+            return gather_partitions(rows, self.partition, touched) if gather else rows
+
+        expired = time.time() - self.retention.total_seconds()
+        retired = {slot: since for slot, since in last.retired.items() if since > expired}
+        if not last.live and not retired:
+            live = self._fill(merged(partitions))
         elif partitions is None:
             with cached(changes):
-                live = self._rewrite(last.live, changes, combine, partition_values(changes, self.partition))
+                partitions = partition_values(changes, self.partition)
+                live = self._rewrite(last.live, retired, merged(partitions), partitions)
         else:
-            live = self._rewrite(last.live, changes, combine, partitions)
+            live = self._rewrite(last.live, retired, merged(partitions), partitions)
 
-        batches = last.batches if batch is None else [*last.batches, batch][-REMEMBERED_BATCHES:]
-        commit = _Commit(last.number + 1, live, batches)
+        retired |= {f"{value}/{slot}": time.time() for value, slot in last.live.items() - live.items()}
+        batches = [*last.batches, batch] if isinstance(batch, str) else last.batches
+        commit = _Commit(last.number + 1, live, batches, batch if isinstance(batch, int) else last.last_serial, retired)
         files.write_note(self.spark, self._note_path(commit.number), asdict(commit))
 
     def _fill(self, rows: DataFrame) -> dict[str, int]:
@@ -107,9 +125,10 @@ class MergeTable:
         return dict.fromkeys(stored_values(self.spark, self._data_path, self.partition), 0)
 
     def _rewrite(
-        self, live: dict[str, int], changes: DataFrame, combine: Combine, partitions: Collection[PartitionValue]
+        self, live: dict[str, int], retired: Collection[str], merged: DataFrame, partitions: Collection[PartitionValue]
     ) -> dict[str, int]:
-        idle = {value: 1 - live.get(str(value), 1) for value in partitions}
+        taken = {*retired, *(f"{value}/{slot}" for value, slot in live.items())}
+        idle = {value: next(slot for slot in count() if f"{value}/{slot}" not in taken) for value in partitions}
 
         def file_names() -> dict[PartitionValue, str | None]:
             return {value: files.any_name_in(self.spark, self._folder(value, slot)) for value, slot in idle.items()}
@@ -118,8 +137,7 @@ class MergeTable:
             return F.col(self.partition).isin([value for value in idle if idle[value] == slot])
 
         stray = F.raise_error("a merge returned rows outside of the partitions that it touches")
-        idle_slot = F.when(goes_to(0), 0).when(goes_to(1), 1).otherwise(stray)
-        merged = gather_partitions(combine(self.read(partitions), changes), self.partition, partitions)
+        idle_slot = F.coalesce(*[F.when(goes_to(slot), slot) for slot in set(idle.values())], stray.cast("int"))
         before = file_names()
         self._write(merged, idle_slot, keep_others=True)
         after = file_names()

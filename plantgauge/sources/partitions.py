@@ -5,39 +5,18 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantgauge.functions.arithmetic import as_column
 from plantgauge.sources import files
 
 PartitionValue = date | int
 
-ROWS_PER_BUCKET = 10_000_000
-MAX_BUCKETS = 4096
-
 # A task writes a file per partition that it meets. Up to this many, the files stay large enough.
 FEW_PARTITIONS = 16
 
 
-def with_bucket(rows: DataFrame, serial: Column | str, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``bucket``, a partition value that keeps neighbouring serial numbers of a table together.
-
-    Changes mostly concern recent rows, and so touch few buckets. Serial numbers may have gaps of any
-    size, so the width of a bucket is measured on the first rows that the table at ``path`` gets, and
-    noted there for good. The buckets wrap around, which bounds their number.
-    """
-    number, note_path = as_column(serial).cast("double"), f"{path}/buckets.json"
-    layout = files.read_note(rows.sparkSession, note_path)
-    if layout is None:
-        (mean_gap,) = rows.agg((F.max(number) - F.min(number)) / F.count("*")).first()
-        layout = {"width": rows_per_bucket * max(mean_gap or 1, 1)}
-        if mean_gap is not None:
-            files.write_note(rows.sparkSession, note_path, layout)
-    return rows.withColumn("bucket", F.pmod(F.floor(number / layout["width"]), F.lit(MAX_BUCKETS)).cast("int"))
-
-
 def gather_partitions(rows: DataFrame, partition: str, values: Collection[PartitionValue] | None = None) -> DataFrame:
     """Bring each partition's rows together for writing, unless the partitions are known to be few.
 
@@ -47,7 +26,7 @@ def gather_partitions(rows: DataFrame, partition: str, values: Collection[Partit
 
 
 def partition_values(rows: DataFrame, partition: str) -> list[PartitionValue]:
-    """The partitions that ``rows`` belong to: one value per month or bucket, not per row."""
+    """The partitions that ``rows`` belong to: one value per day or month, not per row."""
     return [value for (value,) in rows.select(partition).distinct().collect()]
 
 
@@ -65,15 +44,6 @@ def read_folders(spark: SparkSession, path: str, folders: Collection[str], schem
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
-def read_partitions(
-    spark: SparkSession, path: str, schema: StructType, partition: str, values: Collection[PartitionValue] | None = None
-) -> DataFrame:
-    """Read a table that may not exist yet, or just the partitions with the given values."""
-    stored = stored_values(spark, path, partition)
-    wanted = stored if values is None else stored.intersection(map(str, values))
-    return read_folders(spark, path, [f"{path}/{partition}={value}" for value in sorted(wanted)], schema)
-
-
 def replace_partitions(rows: DataFrame, path: str, *partition: str, keep_others: bool) -> None:
     """Store rows by partition. Stored partitions that ``rows`` does not fill stay or go, as told."""
     mode = "dynamic" if keep_others else "static"

@@ -70,8 +70,8 @@ class IncidentFailureMatch(StreamJob):
 
         with cached(batch):
             months = partition_values(batch, "month")
-            self._tallies.merge(not_null(batch, "production_id"), _tally, str(batch_id), months)
-            self._matches.merge(not_null(batch, "incident_id"), match, str(batch_id), months)
+            self._tallies.merge(not_null(batch, "production_id"), _tally, batch_id, months)
+            self._matches.merge(not_null(batch, "incident_id"), match, batch_id, months)
 
 
 class FailureBursts(StreamJob):
@@ -99,7 +99,7 @@ class FailureBursts(StreamJob):
             earliest = spans.agg(_month_key(F.date_sub(F.min("first_date"), BURST_GAP_DAYS))).first()[0]
             within_reach = self._table.read().where(F.col("month") >= earliest)
             months = partition_values(within_reach.unionByName(spans), "month") if earliest else []
-            self._table.merge(spans, _unite, str(batch_id), months)
+            self._table.merge(spans, _unite, batch_id, months)
 
 
 def _month_key(day: Column | str) -> Column:

@@ -11,17 +11,15 @@ from plantgauge import schemas
 from plantgauge.functions.dates import month_start
 from plantgauge.operators.cleaning import without_nan
 from plantgauge.operators.enrichment import label_failures
+from plantgauge.operators.filters import id_ranges
+from plantgauge.operators.joins import lookup
 from plantgauge.operators.validation import load_checks
-from plantgauge.sources.partitions import (
-    gather_partitions,
-    partition_values,
-    read_partitions,
-    replace_partitions,
-    with_bucket,
-)
+from plantgauge.sources.merge_table import MergeTable
 from plantgauge.sources.workspace import cached
 from plantgauge.streaming.job import StreamJob
 
+RUNS_PER_LEVEL = 16
+
 _RECORDS = schemas.INPUT_TABLES["production_records"]
 _LOADED = StructType([*_RECORDS, *schemas.declare(shift_month=schemas.DATE)])
 _QUARANTINED = StructType([*_RECORDS, *schemas.declare(reason=schemas.TEXT)])
@@ -34,7 +32,7 @@ _READING = schemas.declare(
     machine_failure=schemas.INT,
     failure_type=schemas.TEXT,
 )
-_STORED_READING = StructType([*_READING, *schemas.declare(bucket=schemas.INT, batch=schemas.LONG)])
+_STORED_READING = StructType([*_READING, *schemas.declare(run=schemas.INT)])
 
 
 class FactLoad(StreamJob):
@@ -77,8 +75,10 @@ class FactLoad(StreamJob):
 class ReadingIntake(StreamJob):
     """Appends each sensor reading to ``readings`` once, however long after it a copy is resent.
 
-    A batch is checked against the stored ids of just the buckets that it falls into. It is written to
-    folders of its own, so that a batch which is tried again replaces its first attempt.
+    Of the stored readings, a batch reads only the ids in the ranges that its own ids fall into, and
+    Parquet's statistics skip the files that have none. Each batch is stored as a run of its own.
+    Every sixteenth run takes in the fifteen before it, and so on upwards, and is cut into files by
+    id quantiles. So the runs stay few, and a reading is rewritten once per sixteenfold growth.
     """
 
     def start(self, readings: DataFrame) -> list[StreamingQuery]:
@@ -88,17 +88,27 @@ class ReadingIntake(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per reading, with its failure label."""
-        return read_partitions(self.spark, self._path, _STORED_READING, "bucket").select(*_READING.names)
+        return self._table.read().drop("run")
 
     @property
-    def _path(self) -> str:
-        return f"{self.folder}/readings"
+    def _table(self) -> MergeTable:
+        return MergeTable(self.spark, f"{self.folder}/readings", _STORED_READING, "run")
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+        # Runs are numbered like the digits of a counter, so a carry frees the numbers below it.
+        level, digit = 0, batch_id + 1
+        while digit % RUNS_PER_LEVEL == 0:
+            level, digit = level + 1, digit // RUNS_PER_LEVEL
+        absorbed = range(level * RUNS_PER_LEVEL)
+        run = len(absorbed) + digit % RUNS_PER_LEVEL
+
+        def add_unknown(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+            new = arrived.distinct()
+            if self._table.partitions():
+                nearby = self._table.read().where(id_ranges(arrived, "udi")).select("udi")
+                new = new.join(lookup(nearby, arrived.select("udi"), ["udi"], "left_semi"), "udi", "left_anti")
+            rows = earlier.drop("run").unionByName(new).withColumn("run", F.lit(run))
+            return rows.repartitionByRange("udi") if absorbed else rows
+
         with cached(batch):
-            arrived = with_bucket(batch, "udi", self.folder)
-            buckets = partition_values(arrived, "bucket")
-            stored = read_partitions(self.spark, self._path, _STORED_READING, "bucket", buckets)
-            new = arrived.distinct().join(stored.where(F.col("batch") < batch_id), "udi", "left_anti")
-            gathered = gather_partitions(new.withColumn("batch", F.lit(batch_id)), "bucket", buckets)
-            replace_partitions(gathered, self._path, "bucket", "batch", keep_others=True)
+            self._table.merge(batch, add_unknown, batch_id, [*absorbed, run], gather=False)

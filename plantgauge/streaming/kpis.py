@@ -13,8 +13,8 @@ from plantgauge import schemas
 from plantgauge.functions.arithmetic import exceeds
 from plantgauge.functions.dates import month_start, week_start
 from plantgauge.functions.measures import REPORT, Measures
+from plantgauge.operators import joins
 from plantgauge.operators.filters import not_null
-from plantgauge.operators.star import join_machine
 from plantgauge.operators.totals import add_totals, totals
 from plantgauge.sources.merge_table import MergeTable
 from plantgauge.standards import DOWNTIME_ALERT
@@ -40,10 +40,11 @@ class DailySectionOee(StreamJob):
 
     def start(self, records: DataFrame, machines: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of records. Those of machines that the fixed list lacks go to the null section."""
+        small = joins.fits_broadcast(machines)
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            located = join_machine(batch, machines, keep_unmatched=True)
-            self._table.merge(totals(located, "plant_section", "shift_date", month_start()), add_totals, str(batch_id))
+            located = joins.lookup(batch, machines, ["machine_id"], "left", small)
+            self._table.merge(totals(located, "plant_section", "shift_date", month_start()), add_totals, batch_id)
 
         return self._each_batch(_figures(not_null(records, "shift_date")), store)
 
@@ -69,7 +70,7 @@ class DowntimeAlerts(StreamJob):
 
         def store(batch: DataFrame, batch_id: int) -> None:
             weeks = totals(batch, "machine_id", week_start(), month_start(week_start()))
-            self._table.merge(weeks, _add_and_flag, str(batch_id))
+            self._table.merge(weeks, _add_and_flag, batch_id)
 
         in_time = F.col("received_at").cast("date") < F.date_add(week_start(), WEEK_OPEN_DAYS)
         return self._each_batch(_figures(not_null(records, "machine_id", "shift_date").where(in_time)), store)

@@ -12,12 +12,12 @@ from plantgauge.queries import incremental, sql_definition
 from plantgauge.sources import files
 from plantgauge.sources.tables import read_records, read_submissions, read_table
 from tests.support import (
-    MANY_PARTITIONS,
     Stopped,
     assert_matches_sql,
     assert_same_rows,
     day,
     parquet_files,
+    physical_plan,
     records,
     settings,
     stop,
@@ -32,9 +32,10 @@ def scrambled_batches(rows, *columns):
 
 
 def test_corrections_may_come_in_any_batches(spark, rough_data, tmp_path):
-    fact = CorrectedFact(spark, str(tmp_path), rows_per_bucket=2000)
+    fact = CorrectedFact(spark, str(tmp_path))
     fact.store(read_records(spark, rough_data))
     for batch in scrambled_batches(read_table(spark, rough_data, "production_corrections"), "correction_id"):
+        fact.table.compact()
         fact.merge(batch)
     assert_matches_sql(fact.records(), sql_definition(incremental.merge_production_corrections), rough_data)
 
@@ -58,16 +59,22 @@ def test_an_older_upsert_does_not_revive_a_deleted_record(spark, tmp_path):
     assert fact.change_counts().first().asDict() == {"updated": 1, "inserted": 1, "deleted": 1}
 
 
-def test_sparse_and_unordered_ids_do_not_scatter_the_fact_over_small_files(spark, tmp_path):
-    sparse = records(spark, *[{"production_id": (number - 200) * 10**15} for number in range(400)]).repartition(7)
-    fact = CorrectedFact(spark, str(tmp_path), rows_per_bucket=20)
-    with settings(spark, MANY_PARTITIONS):
-        fact.store(sparse)
-    assert 20 <= len(parquet_files(tmp_path)) <= 22
+def test_scattered_corrections_rewrite_no_stored_file(spark, tmp_path):
+    ids = [(number - 200) * 10**15 for number in range(400)]
+    CorrectedFact(spark, str(tmp_path)).store(records(spark, *[{"production_id": n} for n in ids]).repartition(7))
+    base = parquet_files(tmp_path / "data" / "layer=0")
+    assert len(base) == 7
 
     reopened = CorrectedFact(spark, str(tmp_path))
-    reopened.merge(table(spark, "production_corrections", {"production_id": 10**17, "change_kind": "delete"}))
-    assert reopened.records().count() == 399
+    deletes = [{"production_id": number, "change_kind": "delete"} for number in ids[::20]]
+    reopened.merge(table(spark, "production_corrections", *deletes))
+    assert parquet_files(tmp_path / "data" / "layer=0") == base
+    assert spark.read.parquet(str(tmp_path / "data" / "layer=1")).count() == 20
+    corrected = reopened.records()
+    assert len(corrected.collect()) == 380 and "hashpartitioning" not in physical_plan(corrected)
+
+    reopened.table.compact()
+    assert reopened.records().count() == 380 and "Join" not in physical_plan(reopened.records())
 
 
 def test_a_correction_may_overtake_its_record(spark, tmp_path):
@@ -78,7 +85,7 @@ def test_a_correction_may_overtake_its_record(spark, tmp_path):
 
 
 def test_submissions_may_come_in_any_batches(spark, rough_data, tmp_path):
-    log = IncidentLog(spark, str(tmp_path), rows_per_bucket=50)
+    log = IncidentLog(spark, str(tmp_path))
     for batch in scrambled_batches(read_submissions(spark, rough_data), "submitted_at"):
         log.apply(batch)
     assert_matches_sql(log.incidents(), sql_definition(incremental.upsert_incident_log), rough_data)
@@ -86,7 +93,7 @@ def test_submissions_may_come_in_any_batches(spark, rough_data, tmp_path):
 
 def test_month_totals_fold_in_late_records_and_never_apply_a_load_twice(spark, tmp_path, monkeypatch):
     march = [{}, {"shift_date": day(2)}]
-    april = [{"received_at": datetime(2023, 4, 1)}]
+    april = [{"production_id": 3, "received_at": datetime(2023, 4, 1)}]
     months = MonthTotals(spark, str(tmp_path))
     months.refresh(records(spark, *march))
     february = parquet_files(tmp_path / "data" / "month_start=2023-02-01")
@@ -131,3 +138,30 @@ def test_only_changed_days_are_reloaded_in_any_time_zone(spark, tmp_path):
     everything = records(spark, *early, *late)
     fact.reload_changed_days(everything, since)
     assert_same_rows(tuples(fact.records(), *everything.columns), tuples(everything))
+
+
+def test_tied_and_older_arrivals_of_a_later_refresh_are_counted(spark, tmp_path):
+    moments = [datetime(2023, 3, 9), datetime(2023, 3, 9), datetime(2023, 3, 2), datetime(2023, 2, 1)]
+    arrivals = [{"received_at": moment} for moment in moments]
+    months = MonthTotals(spark, str(tmp_path))
+    months.refresh(records(spark, arrivals[0]))
+    months.refresh(records(spark, *arrivals))
+    assert tuples(months.report(), "record_count", "n_loads", "total_units") == [(4, 2, 720)]
+
+    months.refresh(records(spark, {"production_id": 5, **arrivals[2]}))
+    months.refresh(records(spark, *arrivals))
+    assert tuples(months.report(), "record_count", "n_loads", "total_units") == [(5, 2, 900)]
+
+
+def test_a_reload_that_stops_while_writing_loses_nothing(spark, tmp_path):
+    since = datetime(2023, 12, 1)
+    everything = records(spark, {}, {"shift_date": day(4)}, *[{"received_at": since}] * 2)
+    fact = DailyFact(spark, str(tmp_path))
+    fact.load(everything.where("production_id <= 2"))
+
+    failing = F.when(F.col("production_id") == 4, F.raise_error("stopped")).otherwise(F.col("defects"))
+    with pytest.raises(Exception, match="stopped"):
+        fact.reload_changed_days(everything.repartition(2).withColumn("defects", failing), since)
+    assert sorted(tuples(fact.records(), "production_id")) == [(1,), (2,)]
+    fact.reload_changed_days(everything, since)
+    assert_same_rows(tuples(fact.records(), *everything.columns), tuples(everything))

@@ -1,5 +1,7 @@
 """Exactly-once merges, and the shared folder that intermediate results go to."""
 
+from dataclasses import replace
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -71,6 +73,27 @@ def test_rows_outside_the_touched_partitions_are_refused(table):
     assert dict(tuples(table.read())) == {1: 10, 2: 20}
 
 
+def test_a_replayed_batch_of_any_age_changes_nothing(table):
+    merge(table, 0, {1: 10})
+    merge(table, 10**9, {1: 1})
+    assert merge(table, 0, {1: 10}) == merge(table, 10**9, {1: 1}) == {1: 11}
+
+
+def test_a_reader_survives_later_merges(table):
+    merge(table, "a", {1: 10})
+    reader = table.read()
+    for batch in "bcd":
+        merge(table, batch, {1: 1})
+    assert tuples(reader) == [(1, 10)]
+
+
+def test_slots_are_used_again_after_the_retention(table, tmp_path):
+    hasty = replace(table, retention=timedelta(0))
+    assert [merge(hasty, batch, {1: 1}) for batch in range(3)] == [{1: 1}, {1: 2}, {1: 3}]
+    assert merge(hasty, 3, {1: -3}) == {}
+    assert len(list((tmp_path / "data" / "part=1").iterdir())) == 2
+
+
 def session_without_checkpoints(master, configured):
     session = Mock()
     session.sparkContext.master = master

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from plantgauge.queries import sql_definition, streams
 from plantgauge.sources.tables import stream_table
+from plantgauge.streaming import intake
 from plantgauge.streaming.failures import FailureBursts
 from plantgauge.streaming.job import StreamJob
 from plantgauge.streaming.kpis import DowntimeAlerts
@@ -71,6 +72,29 @@ def test_the_fact_load_takes_each_file_once(spark, deliver, tmp_path):
     assert_matches_sql(streams.stream_fact_load(spark, inbox, output), sql_definition(streams.stream_fact_load), inbox)
 
 
+def test_a_fact_load_that_stops_between_writing_and_committing_adds_nothing_twice(spark, deliver, tmp_path):
+    output = tmp_path / "out"
+    streams.stream_fact_load(spark, deliver(0), str(output))
+    inbox = deliver(1)
+    streams.stream_fact_load(spark, inbox, str(output))
+    # Leave things as a crash would: the second batch's files are there, but neither log has heard of them.
+    for log in ("fact/_spark_metadata", "checkpoints/fact/commits"):
+        for name in ("1", ".1.crc"):
+            (output / "fact_load" / log / name).unlink()
+    resumed = streams.stream_fact_load(spark, inbox, str(output))
+    assert_matches_sql(resumed, sql_definition(streams.stream_fact_load), inbox)
+
+
+def test_runs_of_readings_are_folded_together_and_copies_still_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "RUNS_PER_LEVEL", 2)
+    for ids in ([1, 10**12], [2, 3, 3], [1, 4], [5, 10**12], [2, 6]):
+        add_file(tmp_path, "sensor_readings", arrow_table("sensor_readings", [{"udi": udi} for udi in ids]))
+    feed = stream_table(spark, str(tmp_path), "sensor_readings", files_per_batch=1)
+    stored = intake.ReadingIntake(spark, str(tmp_path / "out")).run(feed)
+    assert sorted(row.udi for row in stored.collect()) == [1, 2, 3, 4, 5, 6, 10**12]
+    assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 2
+
+
 def test_a_late_failure_unites_two_bursts_across_a_month_end(spark, tmp_path):
     for dates in ([day(1, 29), day(1, 30), day(2, 3), day(2, 6)], [day(2, 1)], []):
         failed = [{"shift_date": date, "failure_type": "HDF"} for date in dates]
