@@ -19,7 +19,7 @@ from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.functions.draws import Draws
 from plantgauge.functions.failures import first_active_flag
 from plantgauge.operators.cleaning import without_nan
-from plantgauge.operators.ordering import key_label, number_rows
+from plantgauge.operators.ordering import key_label, number_by_hash
 from plantgauge.operators.row_oee import with_row_oee
 from plantgauge.standards import DEFAULT_SEED, IDEAL_UNITS_PER_MINUTE, PLANNED_MINUTES
 
@@ -74,7 +74,7 @@ def shuffle(readings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
     It is unique even among copies of one reading, which makes it the key for independent draws.
     """
-    return number_rows(readings, [F.xxhash64(F.lit(seed), *readings.columns), "udi"], POSITION)
+    return number_by_hash(readings, F.xxhash64(F.lit(seed), "udi"), readings.columns, POSITION)
 
 
 def assign_machines(readings: DataFrame, seed: int = DEFAULT_SEED, n_machines: int = 10) -> DataFrame:

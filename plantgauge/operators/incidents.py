@@ -14,7 +14,7 @@ from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import failures, not_null
 from plantgauge.operators.joins import lookup
 from plantgauge.operators.ordering import key_label, latest_per_key, number_rows
-from plantgauge.operators.totals import machine_days, sums, totals
+from plantgauge.operators.totals import as_totals, machine_days, sums, totals
 from plantgauge.schemas import MACHINE_SHIFT
 from plantgauge.sources.workspace import materialize
 
@@ -39,19 +39,14 @@ def number_incidents(submissions: DataFrame) -> DataFrame:
 
 def severity_counts(incidents: DataFrame) -> DataFrame:
     """Rows per severity, most frequent first, beside the number of all rows and of incident types."""
-    # The windows see one row per severity and incident type.
-    whole_log = Window.partitionBy()
-    overall = {
-        "n_incidents": F.sum("count").over(whole_log),
-        "n_types": F.size(F.collect_set("incident_type").over(whole_log)).cast("long"),
-    }
-    kinds = incidents.groupBy("severity", "incident_type").count().withColumns(overall)
-    rank = F.row_number().over(Window.orderBy(F.desc("incident_count"), "severity"))
-    return (
-        not_null(kinds, "severity")
-        .groupBy("severity", *overall)
-        .agg(F.sum("count").alias("incident_count"))
-        .select("severity", "incident_count", *overall, rank.alias("rank_no"))
+    kinds = materialize(incidents.groupBy("severity", "incident_type").count())
+    overall = {"n_incidents": F.sum("count"), "n_types": F.count_distinct("incident_type")}
+    severities = not_null(kinds, "severity").groupBy("severity").agg(F.sum("count").alias("incident_count"))
+    return number_rows(severities, [F.desc("incident_count"), "severity"], "rank_no").select(
+        "severity",
+        "incident_count",
+        *[kinds.agg(figure).scalar().alias(name) for name, figure in overall.items()],
+        F.col("rank_no").cast("int"),
     )
 
 
@@ -84,7 +79,7 @@ def type_pareto(submissions: DataFrame, machines: DataFrame) -> DataFrame:
 
 def reconcile_downtime(rows: DataFrame, submissions: DataFrame) -> DataFrame:
     """Booked against reported downtime, for each machine shift with a failure or an incident."""
-    reported = (
+    reported = materialize(
         not_null(current_incidents(submissions, *MACHINE_SHIFT, "duration_min"), *MACHINE_SHIFT)
         .groupBy(*MACHINE_SHIFT)
         .agg(F.count("*").alias("incident_count"), F.sum("duration_min").alias("reported_min"))
@@ -95,8 +90,12 @@ def reconcile_downtime(rows: DataFrame, submissions: DataFrame) -> DataFrame:
         .when(F.col("failure_count") == 0, "no_failure")
         .otherwise("matched")
     )
+    # Few shifts have a failure or an incident, so the records of the others are left out before they are summed.
+    booked = as_totals(not_null(rows, *MACHINE_SHIFT))
+    failed = booked.where(F.col("failure_count") > 0).select(*MACHINE_SHIFT)
+    wanted = materialize(failed.union(reported.select(*MACHINE_SHIFT)).distinct())
     return (
-        totals(not_null(rows, *MACHINE_SHIFT), *MACHINE_SHIFT)
+        totals(lookup(booked, wanted, MACHINE_SHIFT, "left_semi"), *MACHINE_SHIFT)
         .join(reported, list(MACHINE_SHIFT), "full")
         .select(
             *MACHINE_SHIFT,
@@ -105,7 +104,6 @@ def reconcile_downtime(rows: DataFrame, submissions: DataFrame) -> DataFrame:
             or_zero("reported_min").alias("reported_min"),
             round_half_away(or_zero("downtime_min") - or_zero("reported_min"), 1).alias("unexplained_min"),
         )
-        .where((F.col("failure_count") > 0) | (F.col("incident_count") > 0))
         .withColumn("status", status)
     )
 

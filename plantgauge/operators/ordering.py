@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import as_column
+from plantgauge.operators.joins import lookup
 from plantgauge.sources.workspace import checkpoint
 
 # Ratios are ranked at this precision, so that the order of summation cannot swap two equal ones.
 RANKING_DIGITS = 9
 
+# A bucket of hashes is too large for one task if it exceeds both this size and this many even shares.
+MAX_BUCKET_ROWS = 5_000_000
+_MAX_BUCKET_SHARES = 10
+
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort by ranges, even if a large share of the rows is tied.
@@ -23,9 +29,14 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
+def chronological_order(*then_by: str) -> list[Column]:
+    """By ``shift_date`` and then by the given columns, all ascending with nulls last."""
+    return [F.asc_nulls_last(name) for name in ("shift_date", *then_by)]
+
+
 def chronological(rows: DataFrame, *then_by: str) -> DataFrame:
-    """Sort by ``shift_date`` and then by the given columns, all ascending with nulls last."""
-    return sort_evenly(rows, [F.asc_nulls_last(name) for name in ("shift_date", *then_by)])
+    """Sort in ``chronological_order``."""
+    return sort_evenly(rows, chronological_order(*then_by))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -47,6 +58,43 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, F.col("_serial") + by_block[F.col("_block")]).drop(*place)
 
 
+def number_by_hash(rows: DataFrame, hashed: Column, then_by: Sequence[Column | str], name: str) -> DataFrame:
+    """``number_rows`` for an order that begins with a 64-bit hash, without its sample and its checkpoint.
+
+    The first bits of a hash cut the rows into even ranges by themselves. Only if very many rows
+    share a hash is the general way taken, which gives the same numbers.
+    """
+    bits = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3, 18)
+    bucket = (F.shiftright(hashed, 64 - bits) + (1 << bits - 1)).cast("int")
+    counts = dict(rows.groupBy(bucket).count().collect())
+    sizes = [counts.get(number, 0) for number in range(1 << bits)]
+    if max(sizes) > max(MAX_BUCKET_ROWS, _MAX_BUCKET_SHARES * sum(sizes) / len(sizes)):
+        return number_rows(rows, [hashed, *then_by], name)
+    offsets = F.from_json(F.lit(str([0, *accumulate(sizes)])), "array<bigint>")
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(hashed, *then_by))
+    return rows.withColumn(name, offsets[bucket] + place)
+
+
+def number_file_rows(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Number the rows of a plain file scan from 1 as they stand in the files, which are taken by name.
+
+    A first pass counts the rows of each split of a file, and the second adds those before it. Should
+    the files be split differently the second time, the job fails rather than misnumber them.
+    """
+    split = {"_file": F.input_file_name(), "_offset": F.input_file_block_start()}
+    placed = scan.withColumns({**split, "_serial": F.monotonically_increasing_id()})
+    earlier = Window.partitionBy("_file" if per_file else F.lit(0)).orderBy(*split)
+    splits = (
+        placed.groupBy(*split)
+        .agg(F.min("_serial").alias("_first"), F.count("*").alias("_size"))
+        .withColumn("_before", F.sum("_size").over(earlier) - F.col("_size"))
+    )
+    place = F.col("_serial") - F.col("_first") + 1
+    moved = F.raise_error("the files were split differently on the second pass")
+    number = F.when(place.between(1, F.col("_size")), F.col("_before") + place).otherwise(moved)
+    return lookup(placed, checkpoint(splits), list(split), "left").select(*scan.columns, number.alias(name))
+
+
 def key_label(number: Column | str, prefix: str, digits: int = 4) -> Column:
     """A printable key such as ``INC-0007``: padded with zeros to ``digits``, and never cut."""
     text = as_column(number).cast("string")

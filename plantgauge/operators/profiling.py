@@ -12,6 +12,7 @@ from plantgauge.functions.arithmetic import named, nan_to_null, or_zero, round_h
 from plantgauge.functions.failures import active_flag_count, first_active_flag
 from plantgauge.functions.text import empty_to_null
 from plantgauge.operators.filters import not_null
+from plantgauge.operators.ordering import number_rows
 from plantgauge.operators.quantiles import exact_quantiles
 from plantgauge.operators.reshape import per_column
 from plantgauge.standards import FAILURE_CODES, NO_FAILURE
@@ -87,14 +88,11 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """How often each non-null value of a categorical column occurs, the most frequent first.
-
-    The categories are ranked in one task. To rank ids or free text, use ``ordering.number_rows``.
-    """
+    """How often each non-null value of a column occurs, the most frequent first."""
     categories = not_null(rows.select(named(column).alias("category")), "category")
     counts = categories.groupBy("category").agg(F.count("*").alias("n_rows"))
-    rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), "category"))
-    return counts.select(F.lit(column).alias("column_name"), "category", "n_rows", rank.alias("rank_no"))
+    ranked = number_rows(counts, [F.desc("n_rows"), "category"], "rank_no")
+    return ranked.select(F.lit(column).alias("column_name"), "category", "n_rows", F.col("rank_no").cast("int"))
 
 
 def coverage(records: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from plantgauge.functions.arithmetic import or_zero
 from plantgauge.functions.failures import is_failure
 from plantgauge.operators.filters import WORK_ORDER, failures, not_null, worked_shifts
+from plantgauge.operators.joins import lookup
 from plantgauge.operators.totals import machine_days
 from plantgauge.sources.workspace import materialize
 from plantgauge.standards import TOOL_WEAR_FAILURE
 
 BURST_GAP_DAYS = 2
+RECORDS_PER_BLOCK = 1_000_000
 
 
 def machine_reliability(records: DataFrame, machines: DataFrame) -> DataFrame:
@@ -77,17 +79,19 @@ def merge_spans(spans: DataFrame, max_gap_days: int = BURST_GAP_DAYS) -> DataFra
     )
 
 
-def tool_cycles(records: DataFrame) -> DataFrame:
+def tool_cycles(records: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
     """One row per tool, numbered within its machine. A new tool starts wherever the wear counter falls.
 
     ``outcome`` is ``broke`` after a tool wear failure, ``in_use`` for a machine's last tool, and
     otherwise ``changed``.
 
     Finding the resets needs a machine's records in order, and one machine may have too many for a
-    task. So the ordered records are cut into blocks of even size, each block is reduced to its runs
-    of rising wear, and runs that continue across the edge of a block are then put together.
+    task. So a large machine's records are cut into blocks, each block is reduced to its runs of
+    rising wear, and runs that continue across the edge of a block are then put together. The
+    records are shuffled once.
     """
-    runs = materialize(_runs_within_blocks(records))
+    worked = worked_shifts(not_null(records, "tool_wear_min"))
+    runs = materialize(_runs_within_blocks(_with_blocks(worked, records_per_block)))
     tool_no = (F.col("first_tool_no") + F.col("resets")).alias("tool_no")
     is_last = F.col("tool_no") == F.col("last_tool_no")
     return (
@@ -106,18 +110,31 @@ def tool_cycles(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_blocks(records: DataFrame, records_per_block: int) -> DataFrame:
+    """Add ``block``, which ascends in work order within a machine.
+
+    One record in so many, chosen by hash, is a cut. A machine without one is small, and is a single
+    block. Any other has a block per shift, and a further one from each cut on.
+    """
+    shift, serial = ["machine_id", "shift_date", "shift_no"], F.col("production_id")
+    chosen = records.where(F.xxhash64(serial) % records_per_block == 0)
+    cuts = materialize(chosen.groupBy(*shift).agg(F.collect_list(serial).alias("cuts")))
+    if cuts.isEmpty():
+        return records.withColumn("block", F.lit(0))
+    large = cuts.select("machine_id", F.lit(True).alias("large")).distinct()
+    piece = F.greatest(F.size(F.filter("cuts", lambda cut: cut <= serial)), F.lit(0))
+    marked = lookup(lookup(records, large, ["machine_id"], "left"), cuts, shift, "left")
+    block = F.when(F.col("large"), F.array(F.unix_date("shift_date"), "shift_no", piece)).otherwise(F.array())
+    return marked.withColumn("block", block)
+
+
 def _runs_within_blocks(records: DataFrame) -> DataFrame:
     """One row per run of rising wear, keyed by machine, block and the block's ``resets`` before it."""
     wear = F.col("tool_wear_min")
     broke = F.col("failure_type").eqNullSafe(TOOL_WEAR_FAILURE).alias("broke")
     in_block = Window.partitionBy("machine_id", "block").orderBy(*WORK_ORDER)
     return (
-        worked_shifts(not_null(records, "tool_wear_min"))
-        .select("machine_id", *WORK_ORDER, wear, "units_produced", broke)
-        .repartitionByRange("machine_id", *WORK_ORDER)
-        .withColumn("block", F.spark_partition_id())
-        # Left to the window, blocks would be hashed, and several of a hot machine's could share a task.
-        .repartitionById(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+        records.select("machine_id", "block", *WORK_ORDER, wear, "units_produced", broke)
         .withColumn("fell", wear < F.lag(wear).over(in_block))
         .withColumn("resets", F.count_if("fell").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("machine_id", "block", "resets")

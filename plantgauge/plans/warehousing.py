@@ -9,17 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantgauge import schemas
+from plantgauge.functions.arithmetic import TOLERANCE
 from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators import reports, validation
 from plantgauge.operators.cleaning import conform_fact
 from plantgauge.operators.dimensions import date_dimension, machine_dimension
+from plantgauge.operators.ordering import number_file_rows
 from plantgauge.sources.csv_files import read_typed
 from plantgauge.sources.outputs import replace_all, replace_report
 from plantgauge.sources.warehouse import DATES, FACT, MACHINES, Warehouse
 
 _PRODUCTION_FILE = schemas.declare(production_id=schemas.LONG, **schemas.RECORD_TYPES)
 
+# A catalog can hold a view only as text, so this restates ``reports.machine_month_view``.
+_STORED_VIEW = """
+CREATE OR REPLACE VIEW {view} AS
+WITH months AS (
+    SELECT machine_id, year, month, month_name, count(*) AS shift_count, sum(downtime_min) AS total_downtime_min,
+        sum(units_produced) AS total_units, sum(defects) AS total_defects,
+        try_divide(sum(run_time_min), sum(planned_time_min)) AS availability,
+        try_divide(sum(units_produced), sum(run_time_min) * {ideal_rate!r}D) AS performance,
+        try_divide(sum(units_produced) - sum(defects), sum(units_produced)) AS quality
+    FROM {fact} JOIN {dates} ON shift_date = date_key
+    GROUP BY machine_id, year, month, month_name
+)
+SELECT machine_id, machine_type, plant_section, year, month, month_name, {ratios},
+    total_downtime_min, total_units, total_defects, shift_count
+FROM (SELECT *, availability * performance * quality AS oee FROM months) JOIN {machines} USING (machine_id)
+"""
+
 
 def build_warehouse(
     spark: SparkSession,
@@ -32,14 +51,18 @@ def build_warehouse(
 ) -> DataFrame:
     """Load a warehouse in full from a production and a machine CSV, and return its ``load_report``.
 
-    The production file may lack ``defects`` and ``production_id``; see ``conform_fact``. The load
-    report and four sample reports are left in ``<location>/load_reports``.
+    The production file may lack ``defects``, which are then 0, and ``production_id``, in which case
+    its rows are numbered as they stand. The load report and four sample reports are left in
+    ``<location>/load_reports``.
     """
     records = read_typed(
         spark, production_path, _PRODUCTION_FILE, optional=("production_id", "defects"), multiline=multiline
     )
+    if "production_id" not in records.columns:
+        records = number_file_rows(records, "production_id")
     machines = read_typed(spark, machines_path, schemas.DIM_MACHINE, multiline=multiline)
     warehouse = load_star(Warehouse(spark, location), records, machines, calendar)
+    store_view(warehouse, measures.ideal_rate)
     expose_to_sql(warehouse, measures)
 
     facts = warehouse.facts()
@@ -71,6 +94,14 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     return sizes.union(faults).toDF("item", "n_rows")
 
 
+def store_view(warehouse: Warehouse, ideal_rate: float = REPORT.ideal_rate) -> None:
+    """Put the machine-month view into the catalog beside the tables, where every session finds it by name."""
+    names = {"view": reports.MACHINE_MONTH_VIEW, "fact": FACT, "dates": DATES, "machines": MACHINES}
+    ratios = ", ".join(f"round({name} + sign({name}) * {TOLERANCE}D, 4) AS {name}" for name in schemas.OEE_RATIOS)
+    qualified = {role: warehouse.qualified_name(name) for role, name in names.items()}
+    warehouse.spark.sql(_STORED_VIEW.format(ideal_rate=float(ideal_rate), ratios=ratios, **qualified))
+
+
 def expose_to_sql(warehouse: Warehouse, measures: Measures = REPORT) -> None:
     """Give the session's SQL the three tables by their bare names, and the machine-month view."""
     for name, table in warehouse.tables().items():

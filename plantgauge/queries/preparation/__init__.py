@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantgauge.functions.draws import Draws
 from plantgauge.operators import enrichment
 from plantgauge.operators.cleaning import with_downtime_share
-from plantgauge.operators.ordering import chronological
+from plantgauge.operators.ordering import chronological_order, number_rows
 from plantgauge.operators.row_oee import with_row_oee
 from plantgauge.plans import exports
 from plantgauge.schemas import OEE_RATIOS, RECORD_FIELDS
@@ -79,8 +79,9 @@ def production_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records in export order: by date, then by machine, nulls last."""
-    return chronological(read_records(spark, data_dir).select("production_id", *RECORD_FIELDS), "machine_id")
+    """The records in export order: by date, machine and id, nulls last, each with its position."""
+    records = read_records(spark, data_dir).select("production_id", *RECORD_FIELDS)
+    return number_rows(records, chronological_order("machine_id", "production_id"), "position")
 
 
 def export_cleaned_production(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

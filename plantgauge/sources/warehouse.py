@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from plantgauge import schemas
@@ -29,13 +30,14 @@ _TABLES = {
 # Parquet keeps the minimum and maximum of each page, so sorting makes lookups skip most of a file.
 # The columns with the fewest values come first, which leaves long runs in all of them.
 _CLUSTERING = ("failure_type", "shift", "machine_id", "shift_date")
+_RANGE_PREFIX = 2
 
 
 class Warehouse:
     """A star schema at one location, registered in the session's catalog.
 
-    The fact is partitioned by month and sorted inside its files, which does the work of indexes on
-    date, machine, shift and failure type.
+    The fact is partitioned by month, dealt into files by ranges of machines and sorted inside them,
+    which does the work of indexes on date, machine, shift and failure type.
 
     Args:
         database: The catalog database of the tables. By default its name is derived from the
@@ -72,8 +74,9 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Load a table in full: no earlier row survives, even in months that ``rows`` lacks."""
         if name == FACT:
-            # Records come roughly in time order, so a task sees few months and the load needs no shuffle.
-            rows = rows.withColumn(_PARTITION, month_start()).sortWithinPartitions(_PARTITION, *_CLUSTERING)
+            # Ids with one prefix are a range, found without sampling. A rebalance splits a hot one over tasks.
+            layout = {_PARTITION: month_start(), "machine_range": F.substring("machine_id", 1, _RANGE_PREFIX)}
+            rows = rows.withColumns(layout).hint("rebalance", *layout).sortWithinPartitions(_PARTITION, *_CLUSTERING)
         rows.select(*_TABLES[name].names).write.insertInto(self.qualified_name(name), overwrite=True)
 
     def table(self, name: str) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantgauge.operators import distributions, estimates, incidents, joins, reports, star, trends, validation
+from plantgauge.operators.filters import id_ranges
+from plantgauge.operators.profiling import value_counts
 from plantgauge.queries.reports import failure_pareto, weekly_defect_trend
 from plantgauge.queries.streams import stream_daily_section_oee
 from tests.support import MANY_PARTITIONS, assert_same_rows, day, physical_plan, records, settings, table, tuples
@@ -106,3 +108,14 @@ def test_streamed_records_take_the_same_guarded_join(spark, small_data, monkeypa
     monkeypatch.setattr(joins, "lookup", Mock(wraps=joins.lookup))
     stream_daily_section_oee(spark, small_data)
     joins.lookup.assert_called_once()
+
+
+def test_a_stray_id_does_not_widen_the_ranges_that_are_scanned(spark, skewed):
+    wanted = records(spark, *[{"production_id": number} for number in (-(10**12), 10, 12, 10**12)])
+    nearby = skewed.where(id_ranges(wanted, "production_id"))
+    assert nearby.count() == 3 and "GreaterThanOrEqual(production_id,10)" in physical_plan(nearby)
+
+
+def test_categories_are_ranked_without_a_window_over_all_of_them(skewed):
+    assert "Window" not in physical_plan(value_counts(skewed, "machine_id"))
+    assert "Window" not in physical_plan(incidents.severity_counts(incident_log(skewed)))

@@ -4,14 +4,26 @@ import math
 import random
 import statistics
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
+from plantgauge.operators import reliability
 from plantgauge.operators.control_limits import PROCESS_SENSORS, control_limits
 from plantgauge.operators.incidents import failures_after_incidents
-from plantgauge.operators.reliability import tool_cycles
 from plantgauge.queries.reliability import sensor_control_limits
-from tests.support import MANY_PARTITIONS, assert_same_rows, day, records, run_sql, settings, table, tuples
+from plantgauge.sources.workspace import materialize
+from tests.support import (
+    MANY_PARTITIONS,
+    assert_same_rows,
+    day,
+    physical_plan,
+    records,
+    run_sql,
+    settings,
+    table,
+    tuples,
+)
 
 
 def tools_by_loop(rows):
@@ -27,7 +39,8 @@ def tools_by_loop(rows):
         yield tool[0]["machine_id"], number, *span, len(tool), tool[-1]["tool_wear_min"], 180 * len(tool), outcome
 
 
-def test_tools_are_pieced_together_across_partitions(spark):
+@pytest.mark.parametrize("records_per_block", [20, 10**9])
+def test_tools_are_pieced_together_across_partitions(spark, monkeypatch, records_per_block):
     chance = random.Random(3)
     rows, expected = [], []
     for machine, size, reset_chance in (("M001", 400, 0.02), ("M002", 300, 0.0), ("M003", 300, 0.7), ("M004", 1, 0.0)):
@@ -46,8 +59,15 @@ def test_tools_are_pieced_together_across_partitions(spark):
         expected += tools_by_loop(history)
     ignored = [{"tool_wear_min": None}, {"tool_wear_min": 0, "shift": "day"}, {"tool_wear_min": 0, "shift_date": None}]
 
+    stored = materialize(records(spark, *rows, *ignored).repartition(3))
+    monkeypatch.setattr(reliability, "materialize", Mock(wraps=materialize))
     with settings(spark, MANY_PARTITIONS):
-        assert_same_rows(tuples(tool_cycles(records(spark, *rows, *ignored).repartition(3))), expected)
+        assert_same_rows(tuples(reliability.tool_cycles(stored, records_per_block)), expected)
+
+    (runs,) = reliability.materialize.call_args.args
+    assert physical_plan(runs).split("FileScan")[0].count("Exchange") == 1
+    blocks = runs.groupBy("machine_id", "block").sum("n_records")
+    assert max(size for *_, size in blocks.collect()) <= 5 * records_per_block
 
 
 def limits_by_loop(rows, columns):
