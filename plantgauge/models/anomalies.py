@@ -22,12 +22,12 @@ def anomaly_scores(readings: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     Both are null for a reading that lacks a sensor, and for all if the covariance is singular.
     """
     distinct = checkpoint(distinct_readings(readings))
-    score = _squared_distance(SensorMoments.of(distinct))
+    score = squared_distance(SensorMoments.of(distinct))
     return distinct.select("udi", score.alias("score")).withColumn("anomalous", F.col("score") > threshold)
 
 
-def _squared_distance(moments: SensorMoments) -> Column:
-    """A sum of squares along the principal axes, which rounding cannot turn negative."""
+def squared_distance(moments: SensorMoments) -> Column:
+    """The anomaly score: a sum of squares along the principal axes, which rounding cannot turn negative."""
     undefined = F.lit(None).cast("double")
     if not np.all(moments.deviation > 0):
         return undefined

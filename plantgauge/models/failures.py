@@ -10,14 +10,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantgauge.models.readings import distinct_readings
 from plantgauge.operators.enrichment import label_failures
 from plantgauge.operators.filters import not_null
+from plantgauge.operators.ordering import number_rows
 from plantgauge.schemas import SENSORS
-from plantgauge.sources.workspace import checkpoint
+from plantgauge.sources.workspace import checkpoint, materialize
 from plantgauge.standards import DEFAULT_SEED, FAILURE_CODES
 
 # Every fifth reading is kept out of training, to measure the model on.
@@ -36,9 +37,6 @@ _MISSING = -1e9
 
 _FOREST = {"numTrees": 20, "maxDepth": 7, "minInstancesPerNode": 3, "featureSubsetStrategy": "0.5"}
 
-# Risks are grouped at this precision to measure the ROC curve, which bounds it at 10,001 points.
-_ROC_DIGITS = 4
-
 
 def score_failure_risk(readings: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Learn the probability of a machine failure, save it as ``risk_model``, and score every distinct reading."""
@@ -48,31 +46,37 @@ def score_failure_risk(readings: DataFrame, output_dir: str, seed: int = DEFAULT
     return scored.select("udi", "held_out", "machine_failure", F.col("probabilities")[1].alias("risk"))
 
 
+def score_record_risk(readings: DataFrame, records: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Learn from the sensors of all labelled readings, save ``sensor_risk_model``, and add ``risk`` to the records."""
+    flag, no_grade = F.col("machine_failure"), {"product_type": F.lit(None).cast("string")}
+    examples = _examples(distinct_readings(readings, "machine_failure"), F.when(flag.isin(0, 1), flag))
+    examples = examples.withColumns({"held_out": F.lit(False), **no_grade})
+    scored = _train_and_score(examples, 2, f"{output_dir}/sensor_risk_model", seed, records.withColumns(no_grade))
+    return scored.select(*records.columns, F.col("probabilities")[1].alias("risk"))
+
+
+def roc_area(rows: DataFrame, score: Column, failed: Column) -> DataFrame:
+    """One row: ``n_rows``, ``n_failures`` and the exact area under the ROC curve, ``roc_auc``.
+
+    It follows from the ranks of the failures, where rows with equal scores share their mean rank.
+    """
+    ranked = number_rows(rows.select(score.alias("score"), failed.alias("failed")), ["score"], "rank")
+    levels = ranked.groupBy("score").agg(
+        F.count("*").alias("n"), F.count_if("failed").alias("failures"), F.avg("rank").alias("rank")
+    )
+    n_rows, n_failures = F.sum("n"), F.sum("failures")
+    mean_rank = F.try_divide(F.sum(F.col("failures") * F.col("rank")), n_failures)
+    area = F.try_divide(mean_rank - (n_failures + 1) / 2, n_rows - n_failures)
+    return levels.agg(n_rows.alias("n_rows"), n_failures.alias("n_failures"), area.alias("roc_auc"))
+
+
 def risk_quality(scored: DataFrame) -> DataFrame:
     """One row on the labelled held-out readings: area under the ROC curve, Brier score and calibration."""
     flag, risk = F.col("machine_failure"), F.col("risk")
-    levels = (
-        scored.where(F.col("held_out") & flag.isin(0, 1))
-        .groupBy(F.round(risk, _ROC_DIGITS).alias("level"))
-        .agg(
-            F.sum(flag).alias("failed"),
-            F.sum(1 - flag).alias("sound"),
-            F.sum(risk).alias("risk_sum"),
-            F.sum((risk - flag) ** 2).alias("squared_error"),
-        )
-    )
-    # A failure outranks every sound reading with a lower risk, and half of those with the same.
-    outranked = F.sum("sound").over(Window.orderBy("level")) - F.col("sound") / 2
-    n_readings = F.sum("failed") + F.sum("sound")
-    n_comparisons = F.sum("failed").cast("double") * F.sum("sound")
-    return levels.withColumn("outranked", outranked).agg(
-        n_readings.alias("n_readings"),
-        F.sum("failed").alias("n_failures"),
-        F.try_divide(F.sum(F.col("failed") * F.col("outranked")), n_comparisons).alias("roc_auc"),
-        (F.sum("squared_error") / n_readings).alias("brier_score"),
-        (F.sum("risk_sum") / n_readings).alias("mean_risk"),
-        (F.sum("failed") / n_readings).alias("failure_share"),
-    )
+    held_out = materialize(scored.where(F.col("held_out") & flag.isin(0, 1)).select(flag, risk))
+    means = {"brier_score": (risk - flag) ** 2, "mean_risk": risk, "failure_share": flag}
+    separation = roc_area(held_out, risk, flag == 1).withColumnRenamed("n_rows", "n_readings")
+    return separation.withColumns({name: held_out.agg(F.avg(value)).scalar() for name, value in means.items()})
 
 
 def predict_failure_types(readings: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -102,15 +106,18 @@ def _examples(readings: DataFrame, label: Column) -> DataFrame:
     return checkpoint(marked.sortWithinPartitions("udi"))
 
 
-def _train_and_score(examples: DataFrame, n_classes: int, model_path: str, seed: int) -> DataFrame:
-    """Add each class's ``probabilities``, as the saved model gives them. Untrained, all are equal."""
+def _train_and_score(
+    examples: DataFrame, n_classes: int, model_path: str, seed: int, rows: DataFrame | None = None
+) -> DataFrame:
+    """Add the saved model's ``probabilities`` to the rows, by default the examples. Untrained, all are equal."""
+    rows = examples if rows is None else rows
     # Declaring the classes keeps one that the training rows happen to lack.
     label = F.col("class_no").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
     training = not_null(examples.where(~F.col("held_out")), "class_no").select(*SENSORS, "product_type", label)
     if training.isEmpty():
-        return examples.withColumn("probabilities", F.lit([1 / n_classes] * n_classes))
+        return rows.withColumn("probabilities", F.lit([1 / n_classes] * n_classes))
     _forest(seed).fit(training).write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(examples)
+    scored = PipelineModel.load(model_path).transform(rows)
     return scored.withColumn("probabilities", vector_to_array(F.col("probability")))
 
 

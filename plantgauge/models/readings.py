@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantgauge.operators.cleaning import without_nan
 from plantgauge.operators.filters import not_null
 from plantgauge.schemas import SENSORS
+from plantgauge.sources import files
 
 
 def distinct_readings(readings: DataFrame, *also: str) -> DataFrame:
@@ -47,6 +48,17 @@ class SensorMoments:
                 covariance[i, j] = covariance[j, i] = product
         return cls(count, np.array(mean, dtype=float), covariance)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SensorMoments:
+        """Read what ``save`` wrote."""
+        note = files.read_note(spark, path)
+        return cls(note["count"], np.array(note["mean"]), np.array(note["covariance"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the moments to a JSON file."""
+        note = {"count": self.count, "mean": self.mean.tolist(), "covariance": self.covariance.tolist()}
+        files.write_note(spark, path, note)
+
     @property
     def deviation(self) -> np.ndarray:
         """The sample standard deviation of each sensor."""

@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantgauge.operators.joins import lookup
 from plantgauge.operators.star import join_machine
+from plantgauge.sources.workspace import materialize
 
 # The change interval is the wear by which this share of tools has broken.
 B_LIFE_SHARE = 0.1
 
-# Lives within this fraction of each other share an entry of the life table. Every whole minute up to
-# 10,000 has its own, and no 64-bit lives can fill more than 437,000 entries.
-_LIFE_RESOLUTION = 1e-4
-
 # The logarithm of the shape is searched between these bounds, which no lives in whole minutes can
-# exceed. Halving the interval this often brings it below the precision of a double.
-_LOG_SHAPE_BOUNDS = (-10.0, 70.0)
-_HALVINGS = 60
+# exceed. Each pass cuts the interval into steps and keeps one; interpolating in the last is exact to 1e-11.
+_LOG_SHAPE_BOUNDS = {"low": -10.0, "high": 70.0}
+_PASSES, _STEPS = 4, 64
 
 
 def fit_weibull(tools: DataFrame, machines: DataFrame) -> DataFrame:
@@ -29,67 +26,62 @@ def fit_weibull(tools: DataFrame, machines: DataFrame) -> DataFrame:
     A tool that did not break is known only to have lasted at least as long as it was used. The
     figures are null for a type whose broken tools have fewer than two distinct lives.
 
-    The likelihood depends only on how many tools reached each life, so Spark reduces any number of
-    tools to a life table of bounded length per type, and solves on that.
+    The likelihood depends only on how many tools reached each exact life, so the tools are reduced
+    to that table, and a few aggregations over it close in on the peak.
 
     Args:
         tools: The result of ``plantgauge.operators.reliability.tool_cycles``.
     """
-    life_tables = _life_tables(join_machine(tools.where(F.col("life_min") > 0), machines))
-    shape = F.col("shape")
-    scale = F.exp("log_longest") * (_weighted_sum(shape, lambda _: F.lit(1.0)) / F.col("n_broken")) ** (1 / shape)
-    return (
-        life_tables.withColumn("shape", F.when(F.col("breaks_vary"), _likeliest_shape()))
-        .select("machine_type", "n_tools", "n_broken", "shape", scale.alias("scale_min"))
-        .withColumn("b10_min", F.col("scale_min") * F.pow(F.lit(-math.log1p(-B_LIFE_SHARE)), 1 / shape))
+    # Joining on a struct lets a null type match itself.
+    lives = materialize(
+        join_machine(tools.where(F.col("life_min") > 0), machines)
+        .groupBy(F.struct("machine_type").alias("type"), "life_min")
+        .agg(F.count("*").alias("n"), F.count_if(F.col("outcome") == "broke").alias("broken"))
     )
+    bounds = [F.lit(bound).alias(name) for name, bound in _LOG_SHAPE_BOUNDS.items()]
+    search = lives.groupBy("type").agg(F.max("life_min").alias("longest"), *bounds)
+    for _ in range(_PASSES):
+        search = _narrowed(lookup(lives, materialize(search), ["type"]))
 
-
-def _life_tables(tools: DataFrame) -> DataFrame:
-    log_life, broke = F.log("life_min"), F.col("outcome") == "broke"
-    broken_life = F.when(broke, F.col("life_min"))
+    shape = F.when(F.count_if(F.col("broken") > 0) > 1, F.exp("peak"))
+    scale = F.col("longest") * F.try_divide(F.sum(_weight("peak")), F.sum("broken")) ** (1 / shape)
     return (
-        tools.groupBy("machine_type", F.floor(log_life / _LIFE_RESOLUTION))
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(log_life).alias("log_life"),
-            F.count(broken_life).alias("broken"),
-            F.sum(F.log(broken_life)).alias("log_broken"),
-            F.min(broken_life).alias("earliest_break"),
-            F.max(broken_life).alias("latest_break"),
-        )
-        .groupBy("machine_type")
-        .agg(
-            F.sum("n").alias("n_tools"),
-            F.sum("broken").alias("n_broken"),
-            (F.min("earliest_break") < F.max("latest_break")).alias("breaks_vary"),
-            F.max("log_life").alias("log_longest"),
-            F.try_divide(F.sum("log_broken"), F.sum("broken")).alias("mean_log_broken"),
-            F.sort_array(F.collect_list(F.struct("log_life", "n"))).alias("lives"),
-        )
+        lookup(lives, materialize(search), ["type"])
+        .groupBy("type.machine_type", "longest", "peak")
+        .agg(F.sum("n").alias("n_tools"), F.sum("broken").alias("n_broken"), shape.alias("shape"), scale.alias("scale"))
+        .select("machine_type", "n_tools", "n_broken", "shape", F.col("scale").alias("scale_min"))
+        .withColumn("b10_min", F.col("scale_min") * F.pow(F.lit(-math.log1p(-B_LIFE_SHARE)), 1 / F.col("shape")))
     )
 
 
-def _weighted_sum(shape: Column, term: Callable[[Column], Column]) -> Column:
-    """The sum over all tools of ``term(log life)`` times (life / longest life) ** shape."""
-
-    def add(total: Column, entry: Column) -> Column:
-        return total + entry.n * F.exp(shape * (entry.log_life - F.col("log_longest"))) * term(entry.log_life)
-
-    return F.aggregate("lives", F.lit(0.0), add)
+def _narrowed(lives: DataFrame) -> DataFrame:
+    """Per type, the step of its interval that holds the peak of the profile likelihood, and the ``peak`` in it.
 
+    The peak lies where the mean log life, weighted by life ** shape, is 1/shape above the plain mean
+    log life of the broken tools. The gap between the two sides rises with the shape.
+    """
+    low, high = F.col("low"), F.col("high")
+    weighted_mean = F.sum(_weight("at") * _log_life()) / F.sum(_weight("at"))
+    broken_mean = F.try_divide(F.sum(F.col("broken") * _log_life()), F.sum("broken"))
+    point, rising = F.struct("at", "gap"), F.col("gap") > 0
+    below, above = F.max(F.when(~rising, point)), F.min(F.when(rising, point))
+    crossing = below.at + (above.at - below.at) * below.gap / (below.gap - above.gap)
+    return (
+        lives.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_STEPS))))
+        .withColumn("at", low + (high - low) * F.col("step") / _STEPS)
+        .groupBy("type", "longest", "at")
+        .agg((weighted_mean - broken_mean - F.exp(-F.col("at"))).alias("gap"))
+        .groupBy("type", "longest")
+        .agg(F.coalesce(below.at, above.at), F.coalesce(above.at, below.at), F.coalesce(crossing, below.at, above.at))
+        .toDF("type", "longest", "low", "high", "peak")
+    )
 
-def _likeliest_shape() -> Column:
-    """Bisect for the peak of the profile likelihood.
 
-    It lies where the mean log life, weighted by life ** shape, is 1/shape above the plain mean log
-    life of the broken tools. The gap between the two sides rises with the shape.
-    """
+def _weight(log_shape: str) -> Column:
+    return F.col("n") * F.exp(F.exp(log_shape) * _log_life())
 
-    def halve(bounds: Column, _: Column) -> Column:
-        middle = (bounds[0] + bounds[1]) / 2
-        gap = _weighted_sum(F.exp(middle), lambda log_life: log_life - F.col("mean_log_broken") - F.exp(-middle))
-        return F.when(gap > 0, F.array(bounds[0], middle)).otherwise(F.array(middle, bounds[1]))
 
-    steps = F.sequence(F.lit(1), F.lit(_HALVINGS))
-    return F.aggregate(steps, F.lit(list(_LOG_SHAPE_BOUNDS)), halve, lambda bounds: F.exp(bounds[0]))
+def _log_life() -> Column:
+    """The logarithm of a life over the longest, without losing the digits in which close lives differ."""
+    life, longest = F.col("life_min"), F.col("longest")
+    return F.when(life > longest / 2, F.log1p((life - longest) / longest)).otherwise(F.log(life / longest))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantgauge.models import anomalies, downtime, failures, forecast, regimes, tool_life
 from plantgauge.operators.reliability import tool_cycles
+from plantgauge.plans.risk_review import review_shifts
 from plantgauge.sources.outputs import replace_report
-from plantgauge.sources.tables import read_machines, read_readings, read_records
+from plantgauge.sources.tables import read_machines, read_readings, read_records, read_submissions
 from plantgauge.sources.workspace import output_folder
 from plantgauge.standards import CALENDAR_YEAR
 
@@ -54,6 +55,12 @@ def failure_type_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     return predicted
 
 
+def shift_risk_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score all records with models of the readings, and set each shift's risk beside its failures and incidents."""
+    readings, records = read_readings(spark, data_dir), read_records(spark, data_dir)
+    return review_shifts(readings, records, read_submissions(spark, data_dir), output_folder(spark, output_dir))
+
+
 def machine_oee_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = _DECEMBER
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantgauge.models import anomalies, downtime, failures, forecast, regimes, tool_life
 from plantgauge.queries import models, sql_definition
 from plantgauge.queries.reliability import tool_life_cycles
-from plantgauge.schemas import SENSORS
+from plantgauge.schemas import MACHINE_SHIFT, SENSORS
 from plantgauge.sources.tables import read_readings
 from plantgauge.standards import FAILURE_CODES
 from tests.support import assert_same_rows, csv_rows, day, records, run_sql, table, tuples
@@ -84,6 +84,34 @@ def test_the_weibull_fit_copes_with_extreme_and_insufficient_lives(spark):
     assert tuple(fits["few"]) == ("few", 3, 2, None, None, None)
 
 
+def test_long_lives_that_lie_close_together_are_not_pooled(spark):
+    lives = {"M001": [50_001, 50_002, 50_003], "M002": list(range(30_000, 30_020))}
+    rows = [(machine, life, "broke") for machine, own in lives.items() for life in own]
+    tools = spark.createDataFrame(rows, "machine_id string, life_min long, outcome string")
+    fits = tool_life.fit_weibull(tools, table(spark, "machines", *[{"machine_type": name} for name in lives]))
+    for fit, own in zip(sorted(fits.collect()), lives.values(), strict=True):
+        assert_likeliest(fit, np.array(own), np.full(len(own), True))
+
+
+def test_the_shift_review_counts_scores_and_separates(spark, medium_data, tmp_path):
+    review = models.shift_risk_review(spark, medium_data, str(tmp_path)).toPandas().set_index(list(MACHINE_SHIFT))
+    booked = run_sql("FROM production_records", medium_data).to_pandas()
+    readings = complete_readings(medium_data)
+    centred = booked[list(SENSORS)] - readings.mean()
+    booked["anomaly"] = ((centred @ np.linalg.inv(readings.cov())).to_numpy() * centred).sum(axis=1, skipna=False)
+    booked["failed"] = booked.failure_type.fillna("") != ""
+    shifts = booked.groupby(list(MACHINE_SHIFT)).agg({"production_id": "size", "failed": "sum", "anomaly": "max"})
+    latest = "SELECT DISTINCT ON (incident_id) * FROM incidents ORDER BY submitted_at DESC"
+    shifts["incidents"] = run_sql(latest, medium_data).to_pandas().groupby(list(MACHINE_SHIFT)).size()
+    found = review.loc[shifts.index, ["record_count", "failure_count", "max_anomaly", "incident_count"]]
+    assert len(review) == len(shifts) and np.allclose(found, shifts.fillna({"incidents": 0}), equal_nan=True)
+
+    failed = review.failure_count > 0
+    area = (review.max_risk.rank()[failed].mean() - (failed.sum() + 1) / 2) / (~failed).sum()
+    assert area >= 0.8 and review.max_risk.between(0, 1).all()
+    assert float(csv_rows(tmp_path / "separation")[0]["roc_auc"]) == pytest.approx(area, abs=1e-9)
+
+
 def test_anomaly_scores_are_mahalanobis_distances(spark, rough_data):
     complete = complete_readings(rough_data)
     centred = complete - complete.mean()
@@ -141,7 +169,7 @@ def test_failure_risk_ranks_and_is_calibrated_on_held_out_readings(spark, medium
     area = (np.sign(failed[:, None] - sound).mean() + 1) / 2
     assert area >= 0.75
     assert 0.7 <= held_out.risk.mean() / held_out.machine_failure.mean() <= 1.4
-    assert float(csv_rows(tmp_path / "risk_quality")[0]["roc_auc"]) == pytest.approx(area, abs=0.01)
+    assert float(csv_rows(tmp_path / "risk_quality")[0]["roc_auc"]) == pytest.approx(area, abs=1e-9)
 
     blank = table(spark, "sensor_readings", {**dict.fromkeys(SENSORS), "torque_nm": math.nan, "product_type": "?"})
     assert PipelineModel.load(str(tmp_path / "risk_model")).transform(blank).first().probability[1] >= 0
