@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,13 @@ class DateRange:
         """The number of days in the range."""
         return (self.end - self.start).days + 1
 
+    def month_earlier(self) -> DateRange:
+        """The same days a month before. A day that it lacks, or an end that closes its month, becomes its last day."""
+        before_start, before_end = (day.replace(day=1) - timedelta(days=1) for day in (self.start, self.end))
+        end_day = before_end.day if (self.end + timedelta(days=1)).day == 1 else min(self.end.day, before_end.day)
+        start = before_start.replace(day=min(self.start.day, before_start.day))
+        return DateRange(start, before_end.replace(day=end_day))
+
     def contains(self, day: Column | str) -> Column:
         """A predicate that Spark can push down to the scan."""
         return as_column(day).between(F.lit(self.start), F.lit(self.end))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import as_column, exceeds, falls_short, or_zero
@@ -36,12 +36,13 @@ class Measures:
     """The KPI formulas under one set of conventions.
 
     Attributes:
-        ideal_rate: Units per minute of run time at which performance is 1.
+        ideal_rate: Units per minute of run time at which performance is 1. It may be a column of
+            the records, which must then be ``rated`` before they are summed.
         blank_as_zero: Whether an empty sum or a zero divisor gives 0 instead of null.
         prefix: What the names of the totals' columns start with, for rows that hold several sets.
     """
 
-    ideal_rate: float = IDEAL_UNITS_PER_MINUTE
+    ideal_rate: float | Column = IDEAL_UNITS_PER_MINUTE
     blank_as_zero: bool = False
     prefix: str = ""
 
@@ -49,6 +50,12 @@ class Measures:
         """The same formulas over the totals whose names start with ``prefix``."""
         return replace(self, prefix=prefix)
 
+    def rated(self, rows: DataFrame) -> DataFrame:
+        """Where the rate is a column, add each row's ``ideal_units``, which ``totals`` sums with the rest."""
+        if isinstance(self.ideal_rate, Column) and "ideal_units" not in rows.columns:
+            return rows.withColumn("ideal_units", F.col("run_time_min") * self.ideal_rate)
+        return rows
+
     def named(self, name: str) -> Column:
         """The measure of this name, one of ``MEASURE_NAMES``."""
         if name not in MEASURE_NAMES:
@@ -65,7 +72,9 @@ class Measures:
 
     def performance(self, ideal_units: Column | None = None) -> Column:
         """Output against the ideal output, by default that of the run time at the ideal rate."""
-        if ideal_units is None:
+        if ideal_units is None and isinstance(self.ideal_rate, Column):
+            ideal_units = self._total("ideal_units")
+        elif ideal_units is None:
             ideal_units = self._total("run_time_min") * self.ideal_rate
         return self._ratio(self.total_units(), ideal_units)
 

@@ -189,6 +189,7 @@ def week_measures(
         )
         .select(
             "first_weekday",
+            "year",
             "week_number",
             "first_day",
             "last_day",

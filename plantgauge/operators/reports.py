@@ -16,7 +16,7 @@ from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import failures, not_null, within
 from plantgauge.operators.ordering import number_rows
 from plantgauge.operators.star import join_machine
-from plantgauge.operators.totals import as_totals, sums, totals
+from plantgauge.operators.totals import are_totals, as_totals, sums, totals
 from plantgauge.schemas import OEE_RATIOS
 
 MACHINE_MONTH_VIEW = "vw_oee_by_machine_month"
@@ -24,7 +24,7 @@ MACHINE_MONTH_VIEW = "vw_oee_by_machine_month"
 
 def scorecard(facts: DataFrame, measures: Measures = REPORT) -> DataFrame:
     """One row: plant-wide availability, performance, quality and OEE in percent."""
-    return totals(facts).select(*scorecard_columns(measures))
+    return totals(measures.rated(facts)).select(*scorecard_columns(measures))
 
 
 def scorecard_columns(measures: Measures = REPORT) -> list[Column]:
@@ -84,7 +84,13 @@ def weekly_defect_trend(facts: DataFrame, calendar: DateRange = REPORTING_YEAR,
 
 
 def shift_comparison(facts: DataFrame, measures: Measures = REPORT) -> DataFrame:
-    """Per shift: the number of records, their mean downtime, output and defects, and OEE."""
+    """Per shift: the number of records, their mean downtime, output and defects, and OEE.
+
+    Raises:
+        ValueError: If given totals, which do not say how many of their records had each value.
+    """
+    if are_totals(facts):
+        raise ValueError("means per record need single records, not totals")
     return (
         as_totals(facts)
         .groupBy("shift")
@@ -135,7 +141,7 @@ def machine_month_view(
     facts: DataFrame, machines: DataFrame, calendar: DateRange = REPORTING_YEAR, measures: Measures = REPORT
 ) -> DataFrame:
     """OEE, its components as fractions with four decimals, and totals, per machine and month."""
-    months = join_machine(totals(within(facts, calendar), "machine_id", month_start()), machines)
+    months = join_machine(totals(within(measures.rated(facts), calendar), "machine_id", month_start()), machines)
     return months.select(
         "machine_id",
         "machine_type",

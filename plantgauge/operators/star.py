@@ -8,13 +8,14 @@ themselves, as totals at that grain would be nearly as many; see ``plantgauge.op
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantgauge import schemas
 from plantgauge.functions.dates import REPORTING_YEAR, DateRange
-from plantgauge.functions.measures import DASHBOARD, Measures
+from plantgauge.functions.measures import DASHBOARD, MEASURE_NAMES, Measures
 from plantgauge.functions.text import empty_to_null
 from plantgauge.operators.dimensions import date_dimension
 from plantgauge.operators.filters import within
@@ -24,6 +25,7 @@ from plantgauge.operators.totals import totals
 
 MACHINE_ATTRIBUTES = tuple(schemas.DIM_MACHINE.names[1:])
 DATE_ATTRIBUTES = tuple(schemas.DIM_DATE.names[1:])
+MONTHLY_CHANGE = ("prev_oee", "mom_change")
 
 
 def join_machine(rows: DataFrame, machines: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -63,20 +65,63 @@ def evaluate(
     slicers: Slicers = EVERYTHING,
     calendar: DateRange = REPORTING_YEAR,
     measures: Measures = DASHBOARD,
+    rates: DataFrame | None = None,
 ) -> DataFrame:
     """Any measures under any grouping and selection, as a dashboard visual asks for them.
 
     ``by`` may name record fields and the attributes of either dimension. Only the dimensions that
     are needed are looked up, and facts that they do not know stay, under null members.
+
+    Args:
+        names: Of ``MEASURE_NAMES`` and ``MONTHLY_CHANGE``. The latter compare a group with itself
+            under the same slicers, but with the dates moved back by a month.
+        rates: ``units_per_min`` by ``machine_type``. Other types keep the rate of ``measures``.
+
+    Raises:
+        ValueError: If the monthly change is asked for without a date slicer, or by a date attribute,
+            for which there is ``trends.month_over_month``.
     """
-    rows = slicers.by_record(records)
+    rows, keys = records, list(by)
+    if "failure_type" in by:
+        rows = rows.withColumn("failure_type", empty_to_null("failure_type"))
+    compares = bool(set(names) & set(MONTHLY_CHANGE))
+    if compares:
+        if slicers.dates is None or set(by) & {"shift_date", *DATE_ATTRIBUTES}:
+            raise ValueError("the monthly change needs a date slicer, and no grouping by date")
+        rows, keys, slicers = _in_both_periods(rows, slicers.dates), [*by, "is_current"], replace(slicers, dates=None)
+    rows = measures.rated(slicers.by_record(rows))
     if set(by) & set(DATE_ATTRIBUTES):
         rows = join_date(rows, calendar, keep_unmatched=True)
 
-    by_machine_attribute = bool(set(by) & set(MACHINE_ATTRIBUTES))
-    if by_machine_attribute or slicers.selects_machines:
-        own_keys = [name for name in by if name not in schemas.DIM_MACHINE.names]
+    needs_attributes = bool(set(by) & set(MACHINE_ATTRIBUTES)) or rates is not None
+    if needs_attributes or slicers.selects_machines:
+        own_keys = [name for name in keys if name not in schemas.DIM_MACHINE.names]
         rows = slicers.by_machine(totals(rows, "machine_id", *own_keys), machines)
-    if by_machine_attribute:
+    if rates is not None:
+        machines = machines.join(rates, "machine_type", "left")
+    if needs_attributes:
         rows = join_machine(rows, machines, keep_unmatched=True)
-    return totals(rows, *by).select(*by, *measures.columns(*names))
+    if rates is not None:
+        measures = replace(measures, ideal_rate=F.lit(measures.ideal_rate))
+        by_type = F.col("run_time_min") * F.col("units_per_min")
+        rows = measures.rated(rows).withColumn("ideal_units", F.coalesce(by_type, "ideal_units"))
+
+    if not compares:
+        return totals(rows, *by).select(*by, *measures.columns(*names))
+    current = F.max(F.when(F.col("is_current"), F.struct(*measures.columns(*MEASURE_NAMES))))
+    return (
+        totals(rows, *keys)
+        .groupBy(*by)
+        .agg(current.alias("current"), F.max(F.when(~F.col("is_current"), measures.oee())).alias("prev_oee"))
+        .where(F.col("current").isNotNull())
+        .select(*by, "current.*", "prev_oee", measures.change("current.oee", "prev_oee").alias("mom_change"))
+        .select(*by, *names)
+    )
+
+
+def _in_both_periods(records: DataFrame, dates: DateRange) -> DataFrame:
+    """Each record once for the range and once for the range a month before, as far as it lies in them."""
+    periods = {True: dates, False: dates.month_earlier()}
+    flags = [F.when(period.contains("shift_date"), is_current) for is_current, period in periods.items()]
+    spanned = within(records, DateRange(periods[False].start, dates.end))
+    return spanned.withColumn("is_current", F.explode(F.array(*flags))).where(F.col("is_current").isNotNull())

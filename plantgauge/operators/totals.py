@@ -50,8 +50,9 @@ def sums(prefix: str = "", where: Column | None = None, over: WindowSpec | None
 
 
 def totals(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """One row of totals per group; without ``by``, exactly one row."""
-    return as_totals(rows).groupBy(*by).agg(*sums())
+    """One row of totals per group; without ``by``, exactly one row. ``ideal_units`` is summed if it is there."""
+    rated = [F.sum("ideal_units").alias("ideal_units")] if "ideal_units" in rows.columns else []
+    return as_totals(rows).groupBy(*by).agg(*sums(), *rated)
 
 
 def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -41,13 +41,15 @@ def weekly_defect_series(rows: DataFrame) -> DataFrame:
 
 
 def month_over_month(
-    rows: DataFrame, by: Sequence[str] = (), calendar: DateRange = REPORTING_YEAR, measures: Measures = DASHBOARD
+    rows: DataFrame, by: Sequence[str] = (), calendar: DateRange | None = None, measures: Measures = DASHBOARD
 ) -> DataFrame:
     """Monthly OEE per group against the calendar month just before; an earlier one never stands in.
 
-    To slice by date, filter the result: filtering the input would hide the month before the slice.
+    Every dated record counts, unless a calendar is given. To slice by date, filter the result:
+    filtering the input would hide the month before the slice.
     """
-    months = totals(within(rows, calendar), *by, month_start())
+    dated = within(rows, calendar) if calendar else not_null(rows, "shift_date")
+    months = totals(measures.rated(dated), *by, month_start())
     return _with_monthly_change(months, by, measures).select(*by, "month_start", "oee", "prev_oee", "mom_change")
 
 

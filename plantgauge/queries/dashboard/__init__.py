@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plantgauge.functions.dates import DateRange
-from plantgauge.functions.measures import MEASURE_NAMES
+from plantgauge.functions.dates import REPORTING_YEAR, DateRange
+from plantgauge.functions.measures import DASHBOARD, MEASURE_NAMES
 from plantgauge.operators import dashboard, star
 from plantgauge.operators.slicers import EVERYTHING, Slicers
 from plantgauge.plans import dashboard_refresh
@@ -25,12 +27,21 @@ OPENING_SELECTION = Slicers(
     shifts=SHIFTS,
 )
 
+# The selections that are kept as bookmarks: part of a month, a quarter, and the turn of the year.
+SAVED_SLICES = {
+    "march": Slicers(DateRange(date(CALENDAR_YEAR, 3, 10), date(CALENDAR_YEAR, 3, 20))),
+    "quarter": Slicers(DateRange(date(CALENDAR_YEAR, 4, 1), date(CALENDAR_YEAR, 6, 30)), machine_types=("L", "H")),
+    "new_year": Slicers(DateRange(date(CALENDAR_YEAR, 12, 27), date(CALENDAR_YEAR + 1, 1, 7)), shifts=("Night",)),
+}
 
-def import_dashboard_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def import_dashboard_data(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: DateRange = REPORTING_YEAR
+) -> DataFrame:
     """Import raw production CSV lines into the dashboard's model, and return the rows that it accepts."""
     lines = read_table(spark, data_dir, "production_csv_lines")
     machines, submissions = read_machines(spark, data_dir), read_submissions(spark, data_dir)
-    return dashboard_refresh.import_model(lines, machines, submissions, output_folder(spark, output_dir))
+    return dashboard_refresh.import_model(lines, machines, submissions, output_folder(spark, output_dir), calendar)
 
 
 def executive_summary_page(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,19 +92,40 @@ def monthly_failure_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.monthly_failure_mix(read_records(spark, data_dir))
 
 
-def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_cube(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """All nine measures for every combination of section, machine type, quarter and shift."""
-    return dashboard.measure_cube(read_records(spark, data_dir), read_machines(spark, data_dir))
+    return dashboard.measure_cube(read_records(spark, data_dir), read_machines(spark, data_dir), calendar)
 
 
-def calendar_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_daily_totals(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """Every day of the reporting year with its production, days when nothing ran included."""
-    return dashboard.daily_totals(read_records(spark, data_dir))
+    return dashboard.daily_totals(read_records(spark, data_dir), calendar)
 
 
-def dashboard_week_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_week_measures(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """Records and OEE per week, for locales whose weeks start on Sunday and on Monday."""
-    return dashboard.week_measures(read_records(spark, data_dir))
+    return dashboard.week_measures(read_records(spark, data_dir), calendar=calendar).drop("year")
+
+
+def sliced_dashboard_measures(
+    spark: SparkSession, data_dir: str, slicers: Slicers | None = None, ideal_rate: float | None = None
+) -> DataFrame:
+    """All ten measures per section, under the given slicers or each saved slice, at each type's rate or one for all."""
+    records, machines = read_records(spark, data_dir), read_machines(spark, data_dir)
+    if ideal_rate is None:
+        rating = {"rates": read_table(spark, data_dir, "ideal_rates")}
+    else:
+        rating = {"measures": replace(DASHBOARD, ideal_rate=ideal_rate)}
+
+    def measured(name: str, selection: Slicers) -> DataFrame:
+        names = [*MEASURE_NAMES, *(star.MONTHLY_CHANGE if selection.dates else ())]
+        sections = star.evaluate(records, machines, names, ["plant_section"], selection, **rating)
+        if not selection.dates:
+            sections = sections.withColumns({"prev_oee": F.lit(None).cast("double"), "mom_change": F.lit(0.0)})
+        return sections.select(F.lit(name).alias("slice_name"), "*")
+
+    slices = SAVED_SLICES if slicers is None else {"custom": slicers}
+    return reduce(DataFrame.union, [measured(name, selection) for name, selection in slices.items()])
 
 
 def slice_date_range(spark: SparkSession, data_dir: str) -> DataFrame:

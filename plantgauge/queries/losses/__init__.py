@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.operators import losses
 from plantgauge.sources.tables import read_machines, read_records, read_table
 
@@ -24,11 +25,11 @@ def oee_loss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.loss_breakdown(read_records(spark, data_dir), read_machines(spark, data_dir))
 
 
-def oee_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def oee_change_attribution(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """Each month's change in plant OEE, divided among the machines that caused it."""
-    return losses.change_attribution(read_records(spark, data_dir))
+    return losses.change_attribution(read_records(spark, data_dir), calendar)
 
 
-def worst_machines_per_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_machines_per_section(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """The three machines with the most downtime in each section and month."""
-    return losses.worst_machines(read_records(spark, data_dir), read_machines(spark, data_dir))
+    return losses.worst_machines(read_records(spark, data_dir), read_machines(spark, data_dir), calendar=calendar)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.operators import reports, row_oee
 from plantgauge.operators.enrichment import label_failures
 from plantgauge.sources.tables import read_machines, read_readings, read_records
@@ -19,9 +20,9 @@ def top_downtime_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_downtime_machines(read_records(spark, data_dir), read_machines(spark, data_dir))
 
 
-def weekly_defect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_defect_trend(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """The defect rate of each week of the reporting year."""
-    return reports.weekly_defect_trend(read_records(spark, data_dir))
+    return reports.weekly_defect_trend(read_records(spark, data_dir), calendar)
 
 
 def shift_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +40,16 @@ def failure_pareto_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failure_pareto(label_failures(read_readings(spark, data_dir))).drop("cumulative_pct")
 
 
-def oee_machine_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def oee_machine_month_view(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """OEE and totals per listed machine and month, also offered to SQL as ``vw_oee_by_machine_month``."""
-    view = reports.machine_month_view(read_records(spark, data_dir), read_machines(spark, data_dir))
+    view = reports.machine_month_view(read_records(spark, data_dir), read_machines(spark, data_dir), calendar)
     view.createOrReplaceTempView(reports.MACHINE_MONTH_VIEW)
     return spark.table(reports.MACHINE_MONTH_VIEW)
 
 
-def oee_machine_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def oee_machine_month_report(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """Each listed machine's monthly OEE in percent, numbered in reading order."""
-    return reports.machine_month_report(oee_machine_month_view(spark, data_dir))
+    return reports.machine_month_report(oee_machine_month_view(spark, data_dir, calendar))
 
 
 def failure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,9 @@ def failure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failure_matrix(read_records(spark, data_dir), read_machines(spark, data_dir))
 
 
-def monthly_oee_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_oee_mom(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """Monthly plant OEE and its change since the last month that has records."""
-    return reports.monthly_oee_change(read_records(spark, data_dir))
+    return reports.monthly_oee_change(read_records(spark, data_dir), calendar)
 
 
 def section_summary(spark: SparkSession, data_dir: str) -> DataFrame:

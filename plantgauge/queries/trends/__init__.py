@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.operators import trends
 from plantgauge.sources.tables import read_machines, read_records
 
@@ -18,19 +19,19 @@ def measure_mom_oee(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.month_over_month(read_records(spark, data_dir))
 
 
-def machine_oee_mom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's OEE against that of the calendar month before."""
-    return trends.month_over_month(read_records(spark, data_dir), ["machine_id"])
+def machine_oee_mom(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
+    """Each machine's OEE against that of the calendar month before, within the reporting year."""
+    return trends.month_over_month(read_records(spark, data_dir), ["machine_id"], calendar)
 
 
-def kpi_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_target_check(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """Each listed machine's monthly KPIs against the seven targets."""
-    return trends.target_check(read_records(spark, data_dir), read_machines(spark, data_dir))
+    return trends.target_check(read_records(spark, data_dir), read_machines(spark, data_dir), calendar=calendar)
 
 
-def month_to_date_oee(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_to_date_oee(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """Each section's month-to-date OEE on every day, against the same span of the month before."""
-    return trends.month_to_date(read_records(spark, data_dir), read_machines(spark, data_dir))
+    return trends.month_to_date(read_records(spark, data_dir), read_machines(spark, data_dir), calendar)
 
 
 def rolling_machine_oee(spark: SparkSession, data_dir: str) -> DataFrame:

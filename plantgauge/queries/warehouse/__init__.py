@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantgauge.functions.dates import DateRange
+from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.functions.failures import is_failure
 from plantgauge.operators import cleaning, dimensions, profiling, star
 from plantgauge.plans import publishing, warehousing
@@ -52,20 +52,20 @@ def join_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.join_machine(read_records(spark, data_dir).select(*_FACT_KEYS), read_machines(spark, data_dir))
 
 
-def join_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_date(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """The records of the reporting year, with the attributes of their date."""
-    return star.join_date(read_records(spark, data_dir).select(*_FACT_KEYS))
+    return star.join_date(read_records(spark, data_dir).select(*_FACT_KEYS), calendar)
 
 
-def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_star(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """The records that both dimensions know, with the attributes of both."""
-    return star.join_star(read_records(spark, data_dir).select(*_FACT_KEYS), read_machines(spark, data_dir))
+    return star.join_star(read_records(spark, data_dir).select(*_FACT_KEYS), read_machines(spark, data_dir), calendar)
 
 
-def relationship_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def relationship_lookup(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """Every record with the attributes of both dimensions, which are null where it has no match."""
     facts = read_records(spark, data_dir).select(*_FACT_KEYS)
-    return star.join_star(facts, read_machines(spark, data_dir), keep_unmatched=True)
+    return star.join_star(facts, read_machines(spark, data_dir), keep_unmatched=True, calendar=calendar)
 
 
 def star_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

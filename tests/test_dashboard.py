@@ -1,8 +1,10 @@
 """Slicers, visuals, period comparisons and the page refreshes."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantgauge.functions.dates import DateRange
+from plantgauge.functions.measures import Measures
 from plantgauge.operators import dashboard, losses, star, trends
 from plantgauge.operators.slicers import Slicers
 from plantgauge.plans.dashboard_refresh import refresh_drilldown_page, refresh_summary_page
@@ -126,3 +128,43 @@ def test_all_visuals_of_the_drilldown_page_obey_its_slicers(spark, facts, machin
     assert tuples(matrix, "machine_id", "shift", "failure_type") == [("M002", "Night", "TWF")]
     assert tuples(spark.read.parquet(str(tmp_path / "failure_mix"))) == [(day(4), "TWF", 1)]
     assert tuples(spark.read.parquet(str(tmp_path / "decomposition")), "record_count") == [(1,)] * 5
+
+
+def test_null_and_empty_failure_types_are_one_member(spark, machines):
+    facts = records(spark, {"failure_type": None}, {"failure_type": ""}, {"failure_type": "HDF"})
+    downtime = star.evaluate(facts, machines, ["total_downtime_min"], ["failure_type"])
+    assert dict(tuples(downtime)) == {None: 160, "HDF": 80}
+
+
+def test_january_is_compared_with_the_december_before(spark):
+    facts = records(spark, at_oee(0.5, shift_date=day(12, 30, 2022)), at_oee(0.6, shift_date=day(1, 2)))
+    expected = [(day(12, 1, 2022), 0.5, None, 0.0), (day(1), 0.6, 0.5, 0.2)]
+    assert_same_rows(tuples(trends.month_over_month(facts)), expected)
+
+
+def test_a_date_slice_is_compared_with_the_same_days_a_month_before(spark, machines):
+    oee_by_day = {day(2, 9): 0.1, day(2, 10): 0.4, day(2, 20): 0.6, day(2, 21): 0.1, day(3, 9): 0.1, day(3, 20): 0.75}
+    rows = [at_oee(oee, shift_date=date) for date, oee in oee_by_day.items()]
+    facts = records(spark, *rows, at_oee(0.3, shift_date=day(2, 15), shift="Night"))
+    slicers = Slicers(DateRange(day(3, 10), day(3, 20)))
+    compared = star.evaluate(facts, machines, ["oee", *star.MONTHLY_CHANGE], ["shift"], slicers)
+    assert_same_rows(tuples(compared), [("Day", 0.75, 0.5, 0.5)])
+
+
+def test_month_ends_stay_month_ends_a_month_earlier():
+    assert DateRange(day(3, 30), day(6, 30)).month_earlier() == DateRange(day(2, 28), day(5, 31))
+    assert DateRange(day(1, 31), day(3, 29, 2024)).month_earlier() == DateRange(day(12, 31, 2022), day(2, 29, 2024))
+
+
+def test_rates_per_machine_type_equal_a_rate_column(spark, machines):
+    facts = records(spark, {"machine_id": "M001"}, {"machine_id": "M002"}, {"machine_id": "T001"})
+    rates = table(spark, "machines", {"machine_type": "H"}).select("machine_type", F.lit(1.25).alias("units_per_min"))
+    by_column = Measures(F.when(F.col("machine_id") == "M002", 1.25).otherwise(0.5))
+    assert tuples(star.evaluate(facts, machines, ["performance"], rates=rates)) == [(0.6,)]
+    assert tuples(star.evaluate(facts, machines, ["performance"], measures=by_column)) == [(0.6,)]
+
+
+def test_weeks_of_different_years_stay_apart(spark):
+    weeks = dashboard.week_measures(records(spark, {}), calendar=DateRange(day(1), day(12, 31, 2024)))
+    keys = tuples(weeks, "first_weekday", "year", "week_number")
+    assert len(set(keys)) == len(keys) == 212

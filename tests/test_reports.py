@@ -108,3 +108,15 @@ def test_reports_give_the_same_from_records_and_from_their_totals(spark):
     machines = table(spark, "machines", {}, {"plant_section": None})
     for report in (reports.section_summary, reports.failure_matrix):
         assert_same_rows(tuples(report(finer, machines)), tuples(report(facts, machines)))
+
+
+def test_means_per_record_are_not_taken_of_totals(spark):
+    facts = records(spark, {}, {}, {})
+    assert reports.shift_comparison(facts).first().avg_downtime_min == 80
+    with pytest.raises(ValueError, match="totals"):
+        reports.shift_comparison(totals(facts, "shift"))
+
+
+def test_the_ideal_rate_may_be_a_column(spark):
+    facts = records(spark, {}, {}).withColumn("rate", F.col("production_id") / 2)
+    assert reports.scorecard(facts, Measures(ideal_rate=F.col("rate"))).first().performance_pct == 60
