@@ -7,12 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantgauge.functions.dates import plant_time
+from plantgauge.functions.dates import REPORTING_YEAR, DateRange, plant_time
 from plantgauge.plans.corrections import CorrectedFact
 from plantgauge.plans.incident_log import IncidentLog
 from plantgauge.plans.refresh import DailyFact, MonthTotals
+from plantgauge.plans.restatement import restate
+from plantgauge.plans.warehousing import load_star, store_view
 from plantgauge.sources.outputs import replace_report
-from plantgauge.sources.tables import read_records, read_submissions, read_table
+from plantgauge.sources.tables import read_machines, read_records, read_submissions, read_table
+from plantgauge.sources.warehouse import Warehouse
 from plantgauge.sources.workspace import output_folder
 from plantgauge.standards import CALENDAR_YEAR
 
@@ -25,8 +28,20 @@ def merge_production_corrections(spark: SparkSession, data_dir: str, output_dir:
     fact = CorrectedFact(spark, f"{folder}/corrected_fact")
     fact.store(read_records(spark, data_dir))
     fact.merge(read_table(spark, data_dir, "production_corrections"))
-    replace_report(fact.change_counts(), f"{folder}/change_counts")
-    return fact.records()
+    corrected, counts = fact.records_and_counts()
+    replace_report(counts, f"{folder}/change_counts")
+    return corrected
+
+
+def restate_published_oee(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: DateRange = REPORTING_YEAR
+) -> DataFrame:
+    """Load a warehouse, correct it, and return the machine months whose published figures change."""
+    folder = output_folder(spark, output_dir)
+    records, machines = read_records(spark, data_dir), read_machines(spark, data_dir)
+    warehouse = load_star(Warehouse(spark, f"{folder}/warehouse"), records, machines, calendar)
+    store_view(warehouse)
+    return restate(warehouse, read_table(spark, data_dir, "production_corrections"), folder)
 
 
 def incremental_month_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantgauge.functions.dates import REPORTING_YEAR, DateRange
 from plantgauge.operators import cleaning, validation
+from plantgauge.plans.cleansing import cleanse_records
 from plantgauge.plans.dashboard_refresh import quarantine_lines
 from plantgauge.schemas import INPUT_TABLES, RECORD_FIELDS
 from plantgauge.sources.tables import read_machines, read_records, read_table
@@ -46,11 +48,19 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_orphans(spark: SparkSession, data_dir: str, calendar: DateRange = REPORTING_YEAR) -> DataFrame:
     """The records that reports lose because their machine or date has no dimension row."""
-    return validation.foreign_key_orphans(read_records(spark, data_dir), read_machines(spark, data_dir))
+    return validation.foreign_key_orphans(read_records(spark, data_dir), read_machines(spark, data_dir), calendar)
 
 
 def double_booked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were booked again under a new id, and so inflate the totals."""
     return validation.double_bookings(read_records(spark, data_dir))
+
+
+def cleanse_production_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: DateRange = REPORTING_YEAR
+) -> DataFrame:
+    """Repair stray spellings, store the sound records, quarantine the others, and return what became of each."""
+    records, machines = read_records(spark, data_dir), read_machines(spark, data_dir)
+    return cleanse_records(records, machines, output_folder(spark, output_dir), calendar)

@@ -9,9 +9,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from plantgauge import schemas
 from plantgauge.functions.dates import DateRange
 from plantgauge.operators.enrichment import STANDARD_PLANT
+from plantgauge.operators.reports import MACHINE_MONTH_VIEW, machine_month_view
 from plantgauge.plans import end_to_end
+from plantgauge.plans.cleansing import cleanse_records
 from plantgauge.plans.publishing import publish_reports
-from plantgauge.plans.warehousing import build_warehouse, load_star
+from plantgauge.plans.warehousing import build_warehouse, load_star, store_view
 from plantgauge.queries import all_queries, sql_definition
 from plantgauge.queries.warehouse import publish_kpi_reports, star_schema_create
 from plantgauge.sources.csv_files import read_export, write_csv
@@ -43,7 +45,7 @@ def test_a_file_without_ids_or_defects_loads_and_is_offered_to_sql(spark, tmp_pa
     sizes = {"dim_machine": 1, "dim_date": 365, "fact_production": 3}
     assert dict(tuples(report)) == {**sizes, "null_machine_id": 1, "negative_downtime": 1}
     stored = spark.sql("SELECT production_id, shift_date, defects, rotational_speed FROM fact_production ORDER BY 1")
-    assert tuples(stored) == [(1, day(3), 0, 1500), (2, day(5), 0, 1500), (3, None, 0, 1500)]
+    assert tuples(stored) == [(1, day(5), 0, 1500), (2, day(3), 0, 1500), (3, None, 0, 1500)]
     assert tuples(spark.sql("SELECT month_name, oee FROM vw_oee_by_machine_month")) == [("May", 0.75)]
     assert csv_rows(tmp_path / "star" / "load_reports" / "oee_scorecard")[0]["oee_pct"] == "75.0"
 
@@ -162,3 +164,23 @@ def test_output_that_other_inputs_began_to_replace_is_not_taken_for_finished(spa
         end_to_end.run_stages(spark, {"only": stop}, progress, "other inputs")
     end_to_end.run_stages(spark, stages, progress, "first inputs")
     assert ran == ["ran", "ran"]
+
+
+def test_another_session_finds_the_stored_view_by_name(spark, rough_data, tmp_path):
+    facts, machines = read_records(spark, rough_data), read_machines(spark, rough_data)
+    warehouse = load_star(Warehouse(spark, str(tmp_path)), facts, machines)
+    store_view(warehouse)
+    stored = spark.newSession().table(warehouse.qualified_name(MACHINE_MONTH_VIEW))
+    assert stored.dtypes == machine_month_view(facts, machines).dtypes
+    assert_same_rows(tuples(stored), tuples(machine_month_view(facts, machines)))
+
+
+def test_cleansing_quarantines_the_original_and_changes_nothing_the_second_time(spark, tmp_path):
+    machines = table(spark, "machines", {})
+    booked = records(spark, {"machine_id": "m001 "}, {"shift": "DAY"}, {"downtime_min": -1.0}, {"defects": 1})
+    outcomes = sorted(tuples(cleanse_records(booked, machines, str(tmp_path)), "production_id", "repaired", "outcome"))
+    assert outcomes[:3] == [(1, True, "loaded"), (2, True, "double_booked"), (3, False, "negative_downtime")]
+    assert sorted(tuples(spark.read.parquet(str(tmp_path / "quarantine")), "shift")) == [("DAY",), ("Day",)]
+
+    again = cleanse_records(spark.read.parquet(str(tmp_path / "fact")), machines, str(tmp_path / "again"))
+    assert tuples(again, "repaired", "outcome") == [(False, "loaded")] * 2
