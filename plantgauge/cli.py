@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plantgauge.functions.dates import DateRange
 from plantgauge.functions.measures import Measures
 from plantgauge.operators.enrichment import STANDARD_PLANT, Assumptions
-from plantgauge.plans import end_to_end, preparation, publishing, warehousing
+from plantgauge.operators.slicers import Slicers
+from plantgauge.plans import end_to_end, file_import, preparation, publishing, warehousing
 from plantgauge.queries import all_queries
 from plantgauge.schemas import DIM_MACHINE
 from plantgauge.session import get_session
@@ -28,7 +29,14 @@ _OPTIONS = {
     "--planned-min": {"type": float, "default": STANDARD_PLANT.planned_min, "help": "planned minutes per shift"},
     "--seed": {"type": int, "default": STANDARD_PLANT.seed, "help": "seed of the draws"},
     "--output-dir": {"help": "where a query that writes keeps its tables"},
+    "--year": {"type": int, "help": "the calendar year to report on"},
+    "--dates": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the days to report on"},
+    "--sections": {"nargs": "+", "help": "only machines of these sections"},
+    "--machine-types": {"nargs": "+", "help": "only machines of these types"},
+    "--shifts": {"nargs": "+", "help": "only these shifts"},
+    "--one-rate": {"type": float, "help": "one ideal rate, instead of one per machine type"},
 }
+_SLICER_OPTIONS = ("--year", "--dates", "--sections", "--machine-types", "--shifts")
 _LOAD_OPTIONS = ("--multiline", "--start", "--end", "--ideal-rate")
 _PLANT_OPTIONS = (*_LOAD_OPTIONS, "--planned-min", "--seed")
 
@@ -63,7 +71,8 @@ def _parser() -> ArgumentParser:
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise")
         command.set_defaults(run=run)
 
-    add("query", _query, "name", "data_dir", "--output-dir")
+    add("query", _query, "name", "data_dir", "--output-dir", *_SLICER_OPTIONS, "--one-rate")
+    add("import", _import, "production_csv", "machines_csv", "incidents_csv", "output_dir")
     add("profile", _profile, "csv", "--multiline")
     add("prepare", _prepare, "readings_csv", "output_dir", *_PLANT_OPTIONS)
     add("load", _load, "production_csv", "machines_csv", "warehouse", *_LOAD_OPTIONS)
@@ -78,11 +87,25 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     query = all_queries().get(args.name)
     if query is None:
         raise SystemExit(f"there is no query named {args.name}; 'plantgauge list' shows them")
-    if args.output_dir is None:
-        return query(spark, args.data_dir)
-    if "output_dir" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} writes no tables; use --save to keep its result")
-    return query(spark, args.data_dir, output_dir=args.output_dir)
+    if args.year and args.dates:
+        raise SystemExit("give either --year or --dates")
+
+    accepted = inspect.signature(query).parameters
+    dates = DateRange(*args.dates) if args.dates else DateRange.year(args.year) if args.year else None
+    options = {"output_dir": args.output_dir, "ideal_rate": args.one_rate}
+    if args.sections or args.machine_types or args.shifts or (dates and "slicers" in accepted):
+        options["slicers"] = Slicers(dates, args.sections, args.machine_types, args.shifts)
+    if "calendar" in accepted or "slicers" not in options:
+        options["calendar"] = dates
+    given = {name: value for name, value in options.items() if value is not None}
+    if refused := sorted(given.keys() - accepted.keys()):
+        raise SystemExit(f"{args.name} takes no {' or '.join(refused)}")
+    return query(spark, args.data_dir, **given)
+
+
+def _import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Import production, machine and incident files, and quarantine their faulty records."""
+    return file_import.import_files(spark, args.production_csv, args.machines_csv, args.incidents_csv, args.output_dir)
 
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -10,14 +10,26 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from plantgauge import schemas
+from plantgauge.functions.arithmetic import named
 
 ROWS_PER_PART = 2_000_000
 
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
 
+# The types that a column is tried as, narrowest first, and how their values must be spelled.
+_INFERABLE = {
+    schemas.INT: r"[+-]?\d+",
+    schemas.LONG: r"[+-]?\d+",
+    schemas.DOUBLE: r"[+-]?((\d++\.?\d*|\.\d+)([eE][+-]?\d+)?|Inf|inf|Infinity)|NaN|nan",
+    schemas.DATE: r"\d{4}-\d\d-\d\d",
+    schemas.PLANT_TIME: r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?",
+    schemas.BOOLEAN: "(?i:true|false)",
+}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV parts in place of earlier output. Part names sort in row order."""
@@ -35,8 +47,26 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def read_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read an unknown file or folder, inferring the column types from all of its rows."""
-    return _reader(spark, multiline).csv(path, inferSchema=True)
+    """Read an unknown file or folder, inferring the column types from all of its rows.
+
+    A column gets a type only if every value is a plain spelling of one. Spark's own inference would
+    take codes such as ``12D`` or ``7F`` for numbers.
+    """
+    rows = _reader(spark, multiline).csv(path)
+    fitting = []
+    for name in rows.columns:
+        cell = F.trim(named(name))
+        bits = [
+            F.when(cell.rlike(rf"\A({spelling})\z") & cell.try_cast(kind).isNotNull(), 1 << bit).otherwise(0)
+            for bit, (kind, spelling) in enumerate(_INFERABLE.items())
+        ]
+        fitting.append(F.bit_and(F.when(cell.isNotNull(), sum(bits))))
+
+    columns = []
+    for name, fits in zip(rows.columns, rows.agg(*fitting).first()):
+        kinds = [kind for bit, kind in enumerate(_INFERABLE) if (fits or 0) >> bit & 1]
+        columns.append(F.trim(named(name)).cast(kinds[0]).alias(name) if kinds else named(name))
+    return rows.select(*columns)
 
 
 def read_typed(

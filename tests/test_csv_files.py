@@ -3,10 +3,11 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantgauge import schemas
 from plantgauge.plans import exports
-from plantgauge.sources.csv_files import read_sensor_file, read_typed
+from plantgauge.sources.csv_files import read_inferred, read_sensor_file, read_typed
 from plantgauge.sources.tables import read_records
 from tests.support import MANY_PARTITIONS, csv_rows, day, records, settings, table, tuples
 
@@ -35,7 +36,7 @@ def test_free_text_survives_the_export(spark, tmp_path):
         spark, "incidents", *[{"notes": note, "shift_date": day(1, 1 + n)} for n, note in enumerate(notes)]
     )
 
-    exported = exports.export_incident_log(submissions, str(tmp_path))
+    exported = exports.export_incident_log(submissions.orderBy(F.hash("incident_id")).limit(99), str(tmp_path))
     assert [row.notes for row in exported.orderBy("incident_id").collect()] == [*AWKWARD_NOTES, None, None]
     assert [row["notes"] for row in csv_rows(tmp_path / exports.INCIDENT_FILE)] == [*AWKWARD_NOTES, "", ""]
     (counts,) = csv_rows(tmp_path / "incident_counts")
@@ -86,3 +87,11 @@ def test_a_bad_value_or_a_changed_header_fails_the_read(spark, tmp_path, second_
     (tmp_path / "b.csv").write_text(second_part)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_typed(spark, str(tmp_path), SCHEMA).collect()
+
+
+def test_only_plain_spellings_decide_a_columns_type(spark, tmp_path):
+    rows = ["code,n [x.y],big,real,day,blank", "12D,1,3000000000,1e3,2023-03-01,", "7F,,2,nan,2023-03-02,"]
+    (tmp_path / "unknown.csv").write_text("\n".join(rows))
+    inferred = read_inferred(spark, str(tmp_path / "unknown.csv"))
+    assert [kind for _, kind in inferred.dtypes] == ["string", "int", "bigint", "double", "date", "string"]
+    assert tuples(inferred)[0] == ("12D", 1, 3_000_000_000, 1000.0, day(3), None)
