@@ -1,6 +1,6 @@
 """Labelled findings to start from, until a team has triaged enough of its own.
 
-Every value here is made up from hashes. The labels follow a reviewer's usual judgement: the same
+Every value here is made up from hashes. The labels follow the usual rules of triage: the same
 random string is a secret after ``token =`` and harmless after ``commit``, a key in an issuer's
 format is a secret anywhere, and names, paths and placeholders never are.
 """
