@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from plantgauge import schemas
 from plantgauge.functions.arithmetic import named
@@ -53,17 +53,8 @@ def read_inferred(spark: SparkSession, path: str, multiline: bool = False) -> Da
     take codes such as ``12D`` or ``7F`` for numbers.
     """
     rows = _reader(spark, multiline).csv(path)
-    fitting = []
-    for name in rows.columns:
-        cell = F.trim(named(name))
-        bits = [
-            F.when(cell.rlike(rf"\A({spelling})\z") & cell.try_cast(kind).isNotNull(), 1 << bit).otherwise(0)
-            for bit, (kind, spelling) in enumerate(_INFERABLE.items())
-        ]
-        fitting.append(F.bit_and(F.when(cell.isNotNull(), sum(bits))))
-
     columns = []
-    for name, fits in zip(rows.columns, rows.agg(*fitting).first()):
+    for name, fits in zip(rows.columns, rows.agg(*[F.bit_and(_fitting_types(name)) for name in rows.columns]).first()):
         kinds = [kind for bit, kind in enumerate(_INFERABLE) if (fits or 0) >> bit & 1]
         columns.append(F.trim(named(name)).cast(kinds[0]).alias(name) if kinds else named(name))
     return rows.select(*columns)
@@ -110,6 +101,17 @@ def read_sensor_file(spark: SparkSession, path: str, multiline: bool = False) ->
     return read_typed(spark, path, schema, aliases=schemas.RAW_SENSOR_HEADERS, multiline=multiline)
 
 
+def _fitting_types(name: str) -> Column:
+    """A bit for each inferable type that a cell fits. The first match decides, as a number fits all wider numbers."""
+    cell, kinds = F.trim(named(name)), list(_INFERABLE)
+    numbers = sum(1 << bit for bit, kind in enumerate(kinds) if isinstance(kind, NumericType))
+    fits = F.when(cell.isNull(), None)
+    for bit, kind in enumerate(kinds):
+        matches = cell.rlike(rf"\A({_INFERABLE[kind]})\z") & cell.try_cast(kind).isNotNull()
+        fits = fits.when(matches, 1 << bit | numbers >> bit << bit)
+    return fits.otherwise(0)
+
+
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     # NaN is understood anyway; this adds the spelling of files that were written from Python.
     return spark.read.options(**_DIALECT, multiLine=multiline, nanValue="nan")
