@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantgauge.llm.columns import let, row_key, whole_text
+from plantgauge.llm.sparse_join import sparse_lookup
 from plantgauge.operators.joins import lookup
 from plantgauge.sources.workspace import materialize
 
@@ -39,7 +40,7 @@ def find_contamination(
     """The pairs in which a document has at least ``min_percent`` of the distinct shingles of a test item.
 
     ``items`` has ``item_id`` and ``text``. A text with fewer words than a shingle is one shingle, so
-    so short an item matches only a document of just those words. A text without words matches
+    such an item matches only a document of just those words. A text without words matches
     nothing. Repeated rows count once, null ids are reported as null, and other columns are ignored.
 
     Returns:
@@ -60,7 +61,7 @@ def drop_contaminated(
     """The rows, unchanged, in which ``find_contamination`` finds no item."""
     contaminated = materialize(_matches(docs, items, shingle_words, min_percent).select("doc").distinct())
     rows = docs.select(row_key().alias("doc"), F.struct("*").alias("row"))
-    return lookup(rows, contaminated, ["doc"], "left_anti").select("row.*")
+    return sparse_lookup(rows, contaminated, "doc", "left_anti").select("row.*")
 
 
 def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -79,9 +80,9 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_percent:
     texts = docs.select(row_key().alias("doc"), "text")
     candidates = materialize(_candidates(texts, materialize(_signatures(item_shingles, min_percent)), shingle_words))
 
-    suspects = lookup(texts, materialize(candidates.select("doc").distinct()), ["doc"], "left_semi")
+    suspects = sparse_lookup(texts, materialize(candidates.select("doc").distinct()), "doc", "left_semi")
     present = suspects.select("doc", F.explode(spelled).alias("shingle"))
-    present = lookup(present, item_shingles.select("shingle"), ["shingle"], "left_semi")
+    present = sparse_lookup(present, item_shingles.select("shingle"), "shingle", "left_semi")
     return (
         lookup(candidates, item_shingles.drop("hash"), ["item"])
         .join(present.distinct(), ["doc", "shingle"])
@@ -123,7 +124,7 @@ def _candidates(texts: DataFrame, signatures: DataFrame, shingle_words: int) ->
     values = F.array_distinct(let(_shingles(shingle_words, F.xxhash64), signature))
     sketches = texts.select("doc", F.explode(values).alias("hash"))
     return (
-        lookup(sketches, signatures.select("hash", "item", "min_hits"), ["hash"])
+        sparse_lookup(sketches, signatures.select("hash", "item", "min_hits"), "hash")
         .groupBy("doc", "item", "min_hits")
         .count()
         .where(F.col("count") >= F.col("min_hits"))

@@ -25,6 +25,7 @@ from plantgauge.llm.arrays import offsets_of, part_sums
 from plantgauge.llm.columns import row_key, whole_text
 from plantgauge.llm.components import connected_components
 from plantgauge.llm.lsh_forest import Forest, byte_matrix, distinct_parts
+from plantgauge.llm.sparse_join import sparse_lookup
 from plantgauge.operators.joins import lookup
 from plantgauge.sources.workspace import materialize
 
@@ -54,8 +55,8 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_bytes:
     grouped = _with_first_of_group(docs, forest, tile_bytes)
     fates = grouped.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     surplus = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)))
-    single = lookup(rows, surplus.select("key"), ["key"], "left_anti")
-    repeated = lookup(rows, surplus.where("stays").select("key"), ["key"], "left_semi")
+    single = sparse_lookup(rows, surplus.select("key"), "key", "left_anti")
+    repeated = sparse_lookup(rows, surplus.where("stays").select("key"), "key", "left_semi")
     return single.union(repeated.groupBy("key").agg(F.any_value("row"))).select("row.*")
 
 
@@ -94,7 +95,7 @@ def _components(rows: DataFrame, nodes: DataFrame, forest: Forest, tile_bytes: i
         .where(F.col("n_regions") >= forest.min_regions)
         .join(nodes.select("node", "key", "signature"), "node")
     )
-    texts = materialize(lookup(rows, involved.select("key", "node"), ["key"]).select("node", "text").distinct())
+    texts = materialize(sparse_lookup(rows, involved.select("key", "node"), "key").select("node", "text").distinct())
 
     def confirmed(visits: DataFrame, members: DataFrame) -> DataFrame:
         """Links from each visiting node to one similar member, if there is any, of the place it visits."""

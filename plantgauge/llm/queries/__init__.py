@@ -19,11 +19,11 @@ from plantgauge.llm.near_dedup import near_duplicate_groups
 from plantgauge.llm.perplexity import classify_by_perplexity
 from plantgauge.llm.quality_rules import apply_cascade, plan_cascade
 from plantgauge.llm.secret_scan import scan_for_secrets, starter_forest
+from plantgauge.llm.sparse_join import sparse_lookup
 from plantgauge.llm.substring_dedup import remove_repeated_passages
 from plantgauge.llm.tables import read_corpus_table, read_documents
 from plantgauge.llm.token_counts import count_tokens
 from plantgauge.llm.tokenizer import ByteBpe
-from plantgauge.operators.joins import lookup
 from plantgauge.sources.workspace import output_folder
 
 CONTEXT_TOKENS = 1024
@@ -98,7 +98,7 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all that are labelled good; the worst tenth of a language goes."""
     docs = read_documents(spark, data_dir)
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
-    return classify_by_perplexity(docs, train_model(lookup(docs, good, ["doc_id"], "left_semi")))
+    return classify_by_perplexity(docs, train_model(sparse_lookup(docs, good, "doc_id", "left_semi")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
