@@ -15,6 +15,11 @@ def is_failure() -> Column:
     return F.col("failure_type").isNotNull() & (F.col("failure_type") != "")
 
 
+def named_failure() -> Column:
+    """A record's failure type for grouping, with empty text as null."""
+    return F.when(is_failure(), F.col("failure_type")).alias("failure_type")
+
+
 def failure_label() -> Column:
     """A record's failure type for display, with null and empty text as ``No Failure``."""
     return F.when(is_failure(), F.col("failure_type")).otherwise(NO_FAILURE).alias("failure_type")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import or_zero, percent, round_half_away
 from plantgauge.functions.dates import REPORTING_YEAR, DateRange, month_attributes, month_start
-from plantgauge.functions.failures import failure_label
+from plantgauge.functions.failures import failure_label, named_failure
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import failures, not_null, within
 from plantgauge.operators.ordering import number_rows
@@ -170,14 +170,18 @@ def machine_month_report(view: DataFrame) -> DataFrame:
 
 
 def failure_matrix(facts: DataFrame, machines: DataFrame) -> DataFrame:
-    """Records, downtime and defects per machine, shift and failure type."""
+    """Records, downtime and defects per machine, shift and failure type.
+
+    Records without a type are shown as ``No Failure``. Those booked with that very text count as
+    failures in every other report, so they keep a row of their own.
+    """
     return (
-        join_machine(totals(facts, "machine_id", "shift", failure_label()), machines)
+        join_machine(totals(facts, "machine_id", "shift", named_failure()), machines)
         .select(
             "machine_id",
             "plant_section",
             "shift",
-            "failure_type",
+            failure_label(),
             "record_count",
             F.col("downtime_min").alias("total_downtime"),
             F.col("defects").alias("total_defects"),

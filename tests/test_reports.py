@@ -120,3 +120,9 @@ def test_means_per_record_are_not_taken_of_totals(spark):
 def test_the_ideal_rate_may_be_a_column(spark):
     facts = records(spark, {}, {}).withColumn("rate", F.col("production_id") / 2)
     assert reports.scorecard(facts, Measures(ideal_rate=F.col("rate"))).first().performance_pct == 60
+
+
+def test_the_matrix_keeps_the_text_no_failure_apart_from_records_without_a_type(spark):
+    facts = records(spark, *[{"failure_type": kind} for kind in (None, "", "No Failure")])
+    matrix = reports.failure_matrix(facts, table(spark, "machines", {}))
+    assert_same_rows(tuples(matrix.select("failure_type", "record_count")), [("No Failure", 2), ("No Failure", 1)])
