@@ -20,7 +20,7 @@ from plantgauge.operators.dimensions import date_dimension, locale_date_dimensio
 from plantgauge.operators.filters import failures, not_null, within
 from plantgauge.operators.ordering import RANKING_DIGITS, number_rows
 from plantgauge.operators.star import join_machine
-from plantgauge.operators.totals import sums, totals
+from plantgauge.operators.totals import sums_of, totals
 from plantgauge.schemas import DIM_DATE, OEE_RATIOS
 from plantgauge.standards import DOWNTIME_ALERT, FAILURE_CODES, OEE_TARGET
 
@@ -34,7 +34,7 @@ def status_bands(
 ) -> DataFrame:
     """The gauge: OEE, its target and its band, per group."""
     return (
-        totals(rows, *by)
+        totals(measures.rated(rows), *by)
         .select(*by, *measures.columns("oee"), F.lit(target).alias("target"))
         .withColumn("band", oee_band("oee", target))
     )
@@ -42,14 +42,14 @@ def status_bands(
 
 def monthly_cards(rows: DataFrame, measures: Measures = DASHBOARD) -> DataFrame:
     """The trend behind the three KPI cards: availability, performance and quality per month."""
-    months = totals(not_null(rows, "shift_date"), month_start())
+    months = totals(not_null(measures.rated(rows), "shift_date"), month_start())
     cards = measures.columns("availability", "performance", "quality")
     return months.select("month_start", *cards).orderBy("month_start")
 
 
 def period_summary(rows: DataFrame, measures: Measures = DASHBOARD) -> DataFrame:
     """The headline figures of each month, as ``yyyy-MM``, and of ``all`` records, undated ones too."""
-    months = totals(rows, month_start())
+    months = totals(measures.rated(rows), month_start())
     dated = not_null(months, "month_start").withColumn("period", F.date_format("month_start", "yyyy-MM"))
     return (
         totals(months)
@@ -91,7 +91,7 @@ def defect_trendline(rows: DataFrame) -> DataFrame:
 
 def failure_cells(rows: DataFrame, measures: Measures = DASHBOARD) -> DataFrame:
     """The failure matrix in long form: records, downtime share and OEE per machine, shift and type."""
-    cells = totals(rows, "machine_id", "shift", failure_label())
+    cells = totals(measures.rated(rows), "machine_id", "shift", failure_label())
     return cells.select(
         "machine_id", "shift", "failure_type", "record_count", *measures.columns("downtime_ratio", "oee")
     )
@@ -123,9 +123,10 @@ def oee_decomposition(
     Lines cut across sections, so a node is identified by its whole path. ``depth`` tells the nulls
     beyond a node's level from null members.
     """
-    leaves = join_machine(totals(rows, "machine_id", "shift"), machines, keep_unmatched=True)
+    leaves = join_machine(totals(measures.rated(rows), "machine_id", "shift"), machines, keep_unmatched=True)
     depth = (len(path) - F.bit_count(F.grouping_id())).alias("depth")
-    return leaves.rollup(*path).agg(depth, *sums()).select("depth", *path, "record_count", *measures.columns("oee"))
+    nodes = leaves.rollup(*path).agg(depth, *sums_of(leaves))
+    return nodes.select("depth", *path, "record_count", *measures.columns("oee"))
 
 
 def monthly_failure_mix(rows: DataFrame) -> DataFrame:
@@ -146,12 +147,13 @@ def measure_cube(
     cube multiplies its input by 16, so it starts from totals of the four attributes.
     """
     quarter = F.when(calendar.contains("shift_date"), F.trunc("shift_date", "quarter")).alias("quarter")
+    rows = measures.rated(rows)
     per_machine = join_machine(totals(rows, "machine_id", quarter, "shift"), machines, keep_unmatched=True)
     return (
         totals(per_machine, *CUBE_ATTRIBUTES)
         .withColumn("quarter", quarter_label("quarter"))
         .cube(*CUBE_ATTRIBUTES)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums())
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums_of(rows))
         .select("rolled_up", *CUBE_ATTRIBUTES, *measures.columns(*MEASURE_NAMES))
     )
 
@@ -174,6 +176,7 @@ def week_measures(
     measures: Measures = DASHBOARD,
 ) -> DataFrame:
     """Records and OEE for every week of the calendar, as each of the given locales counts weeks."""
+    rows = measures.rated(rows)
     locales = [
         locale_date_dimension(rows.sparkSession, weekday, calendar).withColumn("first_weekday", F.lit(weekday))
         for weekday in first_weekdays
@@ -185,7 +188,7 @@ def week_measures(
             F.min("date_key").alias("first_day"),
             F.max("date_key").alias("last_day"),
             or_zero(F.sum(F.col("record_count") * F.col("is_weekend"))).alias("weekend_records"),
-            *sums(),
+            *sums_of(rows),
         )
         .select(
             "first_weekday",

@@ -16,7 +16,7 @@ from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import failures, not_null, within
 from plantgauge.operators.ordering import number_rows
 from plantgauge.operators.star import join_machine
-from plantgauge.operators.totals import are_totals, as_totals, sums, totals
+from plantgauge.operators.totals import are_totals, as_totals, sums, sums_of, totals
 from plantgauge.schemas import OEE_RATIOS
 
 MACHINE_MONTH_VIEW = "vw_oee_by_machine_month"
@@ -91,6 +91,7 @@ def shift_comparison(facts: DataFrame, measures: Measures = REPORT) -> DataFrame
     """
     if are_totals(facts):
         raise ValueError("means per record need single records, not totals")
+    facts = measures.rated(facts)
     return (
         as_totals(facts)
         .groupBy("shift")
@@ -98,7 +99,7 @@ def shift_comparison(facts: DataFrame, measures: Measures = REPORT) -> DataFrame
             round_half_away(F.avg("downtime_min"), 1).alias("avg_downtime_min"),
             round_half_away(F.avg("units_produced"), 1).alias("avg_units"),
             round_half_away(F.avg("defects"), 2).alias("avg_defects"),
-            *sums(),
+            *sums_of(facts),
         )
         .select(
             "shift",
@@ -195,7 +196,7 @@ def monthly_oee_change(
 ) -> DataFrame:
     """Monthly OEE in percent, and how that rounded figure changed since the last month with records."""
     return (
-        totals(within(facts, calendar), month_start())
+        totals(within(measures.rated(facts), calendar), month_start())
         .select(*month_attributes("month_start"), percent(measures.oee(), 2).alias("oee_pct"))
         .withColumn("prev_month_oee", F.lag("oee_pct").over(Window.orderBy("year", "month")))
         .withColumn("mom_change_pct", percent(measures.change("oee_pct", "prev_month_oee"), 2))
@@ -206,10 +207,11 @@ def monthly_oee_change(
 def section_summary(facts: DataFrame, machines: DataFrame, measures: Measures = REPORT) -> DataFrame:
     """Plant sections by OEE, best first, with their active machines, output, defects and downtime."""
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("oee_pct"), F.asc_nulls_last("plant_section")))
+    facts = measures.rated(facts)
     return (
         join_machine(totals(facts, "machine_id"), machines)
         .groupBy("plant_section")
-        .agg(F.count("*").alias("machines"), *sums())
+        .agg(F.count("*").alias("machines"), *sums_of(facts))
         .select(
             "plant_section",
             "machines",

@@ -49,10 +49,14 @@ def sums(prefix: str = "", where: Column | None = None, over: WindowSpec | None
     return columns
 
 
+def sums_of(rows: DataFrame) -> list[Column]:
+    """``sums``, and that of ``ideal_units`` if these rows were rated one by one."""
+    return [*sums(), F.sum("ideal_units").alias("ideal_units")] if "ideal_units" in rows.columns else sums()
+
+
 def totals(rows: DataFrame, *by: Column | str) -> DataFrame:
     """One row of totals per group; without ``by``, exactly one row. ``ideal_units`` is summed if it is there."""
-    rated = [F.sum("ideal_units").alias("ideal_units")] if "ideal_units" in rows.columns else []
-    return as_totals(rows).groupBy(*by).agg(*sums(), *rated)
+    return as_totals(rows).groupBy(*by).agg(*sums_of(rows))
 
 
 def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plantgauge.functions.dates import DateRange
 from plantgauge.functions.measures import Measures
-from plantgauge.operators import dashboard, losses, star, trends
+from plantgauge.operators import dashboard, losses, reports, star, trends
 from plantgauge.operators.slicers import Slicers
 from plantgauge.plans.dashboard_refresh import refresh_drilldown_page, refresh_summary_page
 from plantgauge.sources.tables import read_records
@@ -164,6 +164,26 @@ def test_rates_per_machine_type_equal_a_rate_column(spark, machines):
     assert tuples(star.evaluate(facts, machines, ["performance"], measures=by_column)) == [(0.6,)]
 
 
+RATED_BY_RECORD = [
+    reports.shift_comparison,
+    reports.monthly_oee_change,
+    dashboard.status_bands,
+    dashboard.monthly_cards,
+    dashboard.period_summary,
+    dashboard.failure_cells,
+    dashboard.week_measures,
+]
+RATED_BY_MACHINE = [reports.section_summary, dashboard.oee_decomposition, dashboard.measure_cube]
+
+
+@pytest.mark.parametrize("visual", RATED_BY_RECORD + RATED_BY_MACHINE)
+def test_reports_and_visuals_take_the_rate_from_a_column(facts, machines, visual):
+    inputs = [facts.withColumn("rate", F.lit(0.75)), *([machines] if visual in RATED_BY_MACHINE else [])]
+    by_column, by_number = (tuples(visual(*inputs, measures=Measures(rate))) for rate in (F.col("rate"), 0.75))
+    assert by_number
+    assert_same_rows(by_column, by_number)
+
+
 def test_weeks_of_different_years_stay_apart(spark):
     weeks = dashboard.week_measures(records(spark, {}), calendar=DateRange(day(1), day(12, 31, 2024)))
     keys = tuples(weeks, "first_weekday", "year", "week_number")
