@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import TOLERANCE, clip, exceeds, falls_short, named, nan_to_null, or_zero
@@ -62,24 +62,26 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson coefficient of each two columns, over the rows where both are present, in one scan.
 
     ``column_a`` is the later of the two in ``columns``. The coefficient is null when either column
-    is constant on those rows.
+    is constant on those rows. Rows are reduced to moments before they are paired, so their number
+    is not multiplied by that of the pairs.
     """
     pairs = [(later, earlier) for earlier, later in combinations(columns, 2)]
-    values = rows.select(*[nan_to_null(named(name)).alias(name) for name in columns])
-    paired = F.array(
-        *[
-            F.struct(F.lit(index).alias("pair"), named(a).alias("a"), named(b).alias("b"))
-            for index, (a, b) in enumerate(pairs)
-        ]
-    )
+    n, by_pair = F.col("n"), Window.partitionBy("pair")
+    shifts = {
+        f"{side}_shift": F.col(side).total / n - F.sum(F.col(side).total).over(by_pair) / F.sum(n).over(by_pair)
+        for side in "ab"
+    }
+    spread = {side: F.sqrt(F.sum(n * (F.col(side).variance + F.col(f"{side}_shift") ** 2))) for side in "ab"}
+    together = F.sum(n * (F.col("covariance") + F.col("a_shift") * F.col("b_shift")))
+    coefficient = F.try_divide(together, spread["a"] * spread["b"])
 
     # Spark's corr raises on a constant column, whose variance may also miss zero by a rounding error.
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    both_vary = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
     found = (
-        not_null(values.select(F.inline(paired)), "a", "b")
+        _paired_moments(rows, columns, pairs)
+        .withColumns(shifts)
         .groupBy("pair")
-        .agg(F.count("*").alias("n_pairs"), F.when(both_vary, coefficient).alias("correlation"))
+        .agg(F.sum(n).alias("n_pairs"), F.when(both_vary, coefficient).alias("correlation"))
     )
     every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
     return every_pair.join(found, "pair", "left").select(
@@ -148,6 +150,27 @@ def machine_outliers(records: DataFrame, columns: Sequence[str], factor: float =
     )
 
 
+def _paired_moments(rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The moments of each ``pair``, within each group of rows that lack the same other columns."""
+    values = rows.select(*[nan_to_null(named(name)).cast("double").alias(name) for name in columns])
+    figures = {"total": F.sum, "variance": F.var_pop, "low": F.min, "high": F.max}
+    own = {name: F.struct(*[of(named(name)).alias(field) for field, of in figures.items()]) for name in columns}
+    paired = [
+        F.struct(
+            F.lit(index).alias("pair"),
+            own[a].alias("a"),
+            own[b].alias("b"),
+            F.covar_pop(named(a), named(b)).alias("covariance"),
+        )
+        for index, (a, b) in enumerate(pairs)
+    ]
+    # One bit per column makes a narrow key, which keeps the aggregate within generated code.
+    gaps = [named(name).isNull().cast("bigint") * (1 << index % 63) for index, name in enumerate(columns)]
+    groups = values.groupBy(*[sum(gaps[start : start + 63]) for start in range(0, len(gaps), 63)])
+    moments = groups.agg(F.count("*").alias("n"), F.array(*paired).alias("pairs")).select("n", F.inline("pairs"))
+    return moments.where(F.col("a.total").isNotNull() & F.col("b.total").isNotNull())
+
+
 def _outside(value: Column, lower: Column, upper: Column) -> Column:
     return falls_short(value, lower) | exceeds(value, upper)
 

@@ -2,6 +2,10 @@
 
 import math
 
+import numpy as np
+import pandas as pd
+import pytest
+
 from plantgauge.operators import distributions, profiling, validation
 from plantgauge.plans.preparation import profile_file
 from plantgauge.queries.profiling import profile_shape, publish_chart_data
@@ -67,6 +71,18 @@ def test_correlation_is_null_where_a_column_is_constant_on_the_shared_rows(spark
     assert_same_rows(tuples(found), expected)
 
 
+def test_correlations_pool_rows_with_different_gaps_even_far_from_zero(spark):
+    random = np.random.default_rng(0)
+    values = random.normal(size=(400, 4)).cumsum(axis=1) + 1e6
+    values[random.random(values.shape) < 0.3] = np.nan
+    frame = pd.DataFrame(values, columns=["a", "b", "n", "pairs"])
+    found = tuples(distributions.correlations(spark.createDataFrame(frame), list(frame)))
+    assert len(found) == 6
+    for a, b, n_pairs, correlation in found:
+        assert n_pairs == len(frame[[a, b]].dropna())
+        assert correlation == pytest.approx(frame[a].corr(frame[b]), abs=1e-9)
+
+
 def test_double_bookings_compare_every_field_exactly(spark):
     # The last two have the same hash, since hashing skips nulls.
     shifted = [{"defects": None, "units_produced": 5}, {"defects": 5, "units_produced": None}]
