@@ -8,12 +8,11 @@ aggregation and probed by one broadcast join, with built-in functions only.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantgauge.operators.joins import fits_broadcast, lookup
+from plantgauge.operators.joins import JoinType, fits_broadcast, lookup
 from plantgauge.sources.workspace import materialize
 
 # The filter has at most this many rows, 24 MB, however many keys there are.
@@ -23,9 +22,7 @@ _PROBES = 3
 _BITS_PER_PROBE = 6
 
 
-def sparse_lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: Literal["inner", "left_semi", "left_anti"] = "inner"
-) -> DataFrame:
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "inner") -> DataFrame:
     """The result of a plain join to a stored table, in which a null key matches nothing.
 
     A small table is broadcast. For a larger one, only the rows that pass its filter are shuffled,
@@ -35,7 +32,7 @@ def sparse_lookup(
         return lookup(rows, table, [key], how, small=True)
     likely, unmatched = screen(rows, table, key)
     joined = lookup(materialize(likely), table, [key], how, small=False)
-    return joined.unionByName(unmatched) if how == "left_anti" else joined
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def screen(rows: DataFrame, table: DataFrame, key: str, words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:

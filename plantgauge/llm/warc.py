@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plantgauge.operators.joins import lookup
+from plantgauge.llm.sparse_join import sparse_lookup
 from plantgauge.sources import files
 from plantgauge.sources.workspace import materialize
 
@@ -102,7 +102,7 @@ def write_archives(
             n_records = _write_archive(archive, chain([first], members), archive_bytes)
             yield pa.record_batch({"archive": [archive], "n_records": [n_records]})
 
-    planned = lookup(rows, originals, ["content"], "left").drop("content")
+    planned = sparse_lookup(rows, originals, "content", "left").drop("content")
     return materialize(planned.mapInArrow(write_partition, "archive string, n_records bigint"))
 
 
@@ -140,8 +140,8 @@ def restore_payloads(records: DataFrame) -> DataFrame:
     wanted = records.where(F.col("record_type") == "revisit").select("refers_to").distinct()
     stored = records.select(F.col("record_id").alias("refers_to"), "payload").join(wanted, "refers_to", "left_semi")
     stored = materialize(stored.groupBy("refers_to").agg(F.any_value("payload").alias("stored")))
-    restored = lookup(records, stored, ["refers_to"], "left").withColumn("payload", F.coalesce("payload", "stored"))
-    return restored.select(*records.columns)
+    joined = sparse_lookup(records, stored, "refers_to", "left")
+    return joined.withColumn("payload", F.coalesce("payload", "stored")).select(*records.columns)
 
 
 def _member(date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from plantgauge.llm import sparse_join
+from plantgauge.llm import sparse_join, warc
 from plantgauge.llm.decontamination import drop_contaminated
 from plantgauge.llm.near_dedup import drop_near_duplicates
 from plantgauge.llm.sparse_join import screen, sparse_lookup
@@ -20,7 +20,7 @@ def too_large(monkeypatch):
     monkeypatch.setattr(sparse_join, "fits_broadcast", lambda table: False)
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_it_equals_a_plain_join(spark, too_large, how):
     rows = spark.createDataFrame(ROWS, COLUMNS)
     table = spark.createDataFrame([(1, "x"), (1, "y"), (3, None), (9, "z"), (None, "n")], "key bigint, filled string")
@@ -52,3 +52,11 @@ def test_operators_drop_the_same_rows_beyond_the_broadcast_limit(spark, too_larg
     items = spark.createDataFrame([(7, " ".join(second.split()[20:32]))], "item_id bigint, text string")
     assert Counter(row.doc_id for row in drop_near_duplicates(docs).collect()) == {1: 1, 3: 1, None: 1}
     assert Counter(row.doc_id for row in drop_contaminated(docs, items).collect()) == {1: 2, 2: 1, None: 1}
+
+
+def test_archives_make_the_round_trip_beyond_the_broadcast_limit(spark, too_large, tmp_path):
+    rows = [(1, None, "<p>twice"), (2, None, "<p>once"), (3, None, "<p>twice")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path))
+    records = warc.restore_payloads(warc.read_archives(spark, str(tmp_path))).orderBy("page_id").collect()
+    assert [record.record_type for record in records] == ["response", "response", "revisit"]
+    assert [record.payload.decode() for record in records] == [html for _, _, html in rows]
