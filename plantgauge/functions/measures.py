@@ -72,11 +72,13 @@ class Measures:
 
     def performance(self, ideal_units: Column | None = None) -> Column:
         """Output against the ideal output, by default that of the run time at the ideal rate."""
-        if ideal_units is None and isinstance(self.ideal_rate, Column):
-            ideal_units = self._total("ideal_units")
-        elif ideal_units is None:
-            ideal_units = self._total("run_time_min") * self.ideal_rate
-        return self._ratio(self.total_units(), ideal_units)
+        return self._ratio(self.total_units(), self.ideal_units() if ideal_units is None else ideal_units)
+
+    def ideal_units(self) -> Column:
+        """The output of the run time at the ideal rate."""
+        if isinstance(self.ideal_rate, Column):
+            return self._total("ideal_units")
+        return self._total("run_time_min") * self.ideal_rate
 
     def quality(self) -> Column:
         """The share of units without a defect."""

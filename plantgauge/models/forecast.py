@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantgauge.functions.arithmetic import or_zero
 from plantgauge.functions.measures import REPORT, Measures
-from plantgauge.operators.totals import as_totals, sums, totals
+from plantgauge.operators.totals import as_totals, sums_of, totals
 from plantgauge.sources.workspace import checkpoint
 
 # A record this many days old counts half. Machines drift slowly, and single shifts are noisy.
@@ -38,19 +38,22 @@ def forecast_oee(
     good = F.col("units_produced") - F.col("defects")
     usable = is_history & good.isNotNull() & (F.col("planned_time_min") > 0)
     weight = F.when(usable, F.pow(F.lit(0.5), F.datediff(F.lit(month), "shift_date") / half_life_days))
+    rate = F.lit(measures.ideal_rate)
+    known = measures.rated(records.where(F.col("shift_date") < F.add_months(F.lit(month), 1)))
     per_machine = checkpoint(
-        as_totals(records.where(F.col("shift_date") < F.add_months(F.lit(month), 1)))
+        as_totals(known)
         .groupBy("machine_id")
         .agg(
             or_zero(F.sum(weight * good)).alias("recent_good"),
-            or_zero(F.sum(weight * F.col("planned_time_min") * measures.ideal_rate)).alias("recent_capacity"),
-            *sums(where=is_history),
-            *sums("actual_", ~is_history),
+            or_zero(F.sum(weight * F.col("planned_time_min") * rate)).alias("recent_capacity"),
+            F.avg(F.when(is_history, rate)).alias("mean_rate"),
+            *sums_of(known, where=is_history),
+            *sums_of(known, "actual_", ~is_history),
         )
     )
 
     plant_level = per_machine.agg(or_zero(F.try_divide(F.sum("recent_good"), F.sum("recent_capacity")))).scalar()
-    prior = PRIOR_MINUTES * measures.ideal_rate
+    prior = PRIOR_MINUTES * F.col("mean_rate")
     return (
         per_machine.where(F.col("record_count") > 0)
         .join(machines, "machine_id", "left_semi")

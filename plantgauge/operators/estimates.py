@@ -15,7 +15,7 @@ from plantgauge.operators.dashboard import ALL_PERIODS
 from plantgauge.operators.filters import not_null
 from plantgauge.operators.reshape import per_column
 from plantgauge.operators.star import join_machine
-from plantgauge.operators.totals import sums, totals
+from plantgauge.operators.totals import sums_of, totals
 from plantgauge.schemas import SENSORS
 from plantgauge.standards import DEFAULT_SEED
 
@@ -95,11 +95,11 @@ def sampled_section_oee(
 ) -> DataFrame:
     """Each section's OEE as the sample has it, beside the sizes of the section and of its sample."""
     sizes = records.groupBy("machine_id").agg(F.count("*").alias("n_records"))
-    per_machine = sizes.unionByName(totals(sample, "machine_id"), allowMissingColumns=True)
+    per_machine = sizes.unionByName(totals(measures.rated(sample), "machine_id"), allowMissingColumns=True)
     return (
         join_machine(per_machine, machines, keep_unmatched=True)
         .groupBy("plant_section")
-        .agg(F.sum("n_records").alias("n_records"), *sums())
+        .agg(F.sum("n_records").alias("n_records"), *sums_of(per_machine))
         .select(
             "plant_section", "n_records", F.col("record_count").alias("n_sampled"), measures.oee().alias("oee_estimate")
         )

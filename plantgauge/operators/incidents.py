@@ -14,7 +14,7 @@ from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import failures, not_null
 from plantgauge.operators.joins import lookup
 from plantgauge.operators.ordering import key_label, latest_per_key, number_rows
-from plantgauge.operators.totals import as_totals, machine_days, sums, totals
+from plantgauge.operators.totals import as_totals, machine_days, sums_of, totals
 from plantgauge.schemas import MACHINE_SHIFT
 from plantgauge.sources.workspace import materialize
 
@@ -146,15 +146,16 @@ def oee_around_incidents(
     days that it needs, which turns the range join into an equi-join with the daily totals.
     """
     incidents = not_null(current_incidents(submissions, *_MACHINE_DAY, "severity"), *_MACHINE_DAY)
+    daily = machine_days(measures.rated(rows)).withColumnRenamed("shift_date", "day")
     offset = F.col("offset")
     surroundings = (
         incidents.select(*_MACHINE_DAY)
         .distinct()
         .withColumn("offset", F.explode(F.lit([step for step in range(-days, days + 1) if step])))
         .withColumn("day", F.date_add("shift_date", offset))
-        .join(machine_days(rows).withColumnRenamed("shift_date", "day"), ["machine_id", "day"], "left")
+        .join(daily, ["machine_id", "day"], "left")
         .groupBy(*_MACHINE_DAY)
-        .agg(*sums("before_", offset < 0), *sums("after_", offset > 0))
+        .agg(*sums_of(daily, "before_", offset < 0), *sums_of(daily, "after_", offset > 0))
         .select(
             *_MACHINE_DAY,
             F.col("before_record_count").alias("records_before"),

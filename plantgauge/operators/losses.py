@@ -10,7 +10,7 @@ from plantgauge.functions.dates import REPORTING_YEAR, DateRange, month_start
 from plantgauge.functions.measures import REPORT, Measures
 from plantgauge.operators.filters import not_null, within
 from plantgauge.operators.star import join_machine
-from plantgauge.operators.totals import sums, totals
+from plantgauge.operators.totals import sums_of, totals
 from plantgauge.schemas import MACHINE_SHIFT
 from plantgauge.sources.workspace import checkpoint
 from plantgauge.standards import IDEAL_UNITS_PER_MINUTE
@@ -21,16 +21,17 @@ def oee_at_type_rates(rows: DataFrame, machines: DataFrame, rates: DataFrame, me
 
     A machine whose type has no ``units_per_min`` in ``rates`` keeps the flat rate.
     """
-    rate = F.coalesce("units_per_min", F.lit(measures.ideal_rate))
-    ideal_units = F.col("ideal_units")
+    per_machine = totals(measures.rated(rows), "machine_id")
+    at_type_rate = F.coalesce(F.col("run_time_min") * F.col("units_per_min"), measures.ideal_units())
+    ideal_units = F.col("typed_units")
     return (
-        join_machine(totals(rows, "machine_id"), machines.join(rates, "machine_type", "left"))
+        join_machine(per_machine, machines.join(rates, "machine_type", "left"))
         .groupBy("plant_section", "line")
-        .agg(F.sum(F.col("run_time_min") * rate).alias("ideal_units"), *sums())
+        .agg(F.sum(at_type_rate).alias("typed_units"), *sums_of(per_machine))
         .select(
             "plant_section",
             "line",
-            ideal_units,
+            ideal_units.alias("ideal_units"),
             measures.performance().alias("performance_flat"),
             measures.performance(ideal_units).alias("performance_typed"),
             measures.oee().alias("oee_flat"),

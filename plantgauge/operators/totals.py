@@ -18,6 +18,7 @@ from plantgauge.operators.filters import not_null
 from plantgauge.schemas import TOTALS_TYPES
 
 _COUNTS = ("record_count", "failure_count")
+_RATED_TOTALS = (*TOTALS_TYPES, "ideal_units")
 
 
 def are_totals(rows: DataFrame) -> bool:
@@ -40,18 +41,15 @@ def sums(prefix: str = "", where: Column | None = None, over: WindowSpec | None
         where: Which rows take part, by default all.
         over: A window to sum over, instead of a group.
     """
-    columns = []
-    for name in TOTALS_TYPES:
-        total = F.sum(name if where is None else F.when(where, F.col(name)))
-        if over is not None:
-            total = total.over(over)
-        columns.append((or_zero(total) if name in _COUNTS else total).alias(prefix + name))
-    return columns
+    return [_sum(name, where, over).alias(prefix + name) for name in TOTALS_TYPES]
 
 
-def sums_of(rows: DataFrame) -> list[Column]:
+def sums_of(
+    rows: DataFrame, prefix: str = "", where: Column | None = None, over: WindowSpec | None = None
+) -> list[Column]:
     """``sums``, and that of ``ideal_units`` if these rows were rated one by one."""
-    return [*sums(), F.sum("ideal_units").alias("ideal_units")] if "ideal_units" in rows.columns else sums()
+    names = _RATED_TOTALS if "ideal_units" in rows.columns else TOTALS_TYPES
+    return [_sum(name, where, over).alias(prefix + name) for name in names]
 
 
 def totals(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -61,7 +59,7 @@ def totals(rows: DataFrame, *by: Column | str) -> DataFrame:
 
 def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
     """Add two tables of totals that have the same keys."""
-    return totals(first.unionByName(second), *[name for name in first.columns if name not in TOTALS_TYPES])
+    return totals(first.unionByName(second), *[name for name in first.columns if name not in _RATED_TOTALS])
 
 
 def machine_days(rows: DataFrame) -> DataFrame:
@@ -71,3 +69,10 @@ def machine_days(rows: DataFrame) -> DataFrame:
     what makes a window per machine safe.
     """
     return totals(not_null(rows, "machine_id", "shift_date"), "machine_id", "shift_date")
+
+
+def _sum(name: str, where: Column | None, over: WindowSpec | None) -> Column:
+    total = F.sum(name if where is None else F.when(where, F.col(name)))
+    if over is not None:
+        total = total.over(over)
+    return or_zero(total) if name in _COUNTS else total

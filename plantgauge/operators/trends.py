@@ -7,6 +7,7 @@ however many records a machine or section has.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from plantgauge.functions.dates import REPORTING_YEAR, DateRange, month_start, w
 from plantgauge.functions.measures import DASHBOARD, REPORT, Measures, meets, oee_band
 from plantgauge.operators.filters import not_null, within
 from plantgauge.operators.star import join_machine
-from plantgauge.operators.totals import machine_days, sums, totals
+from plantgauge.operators.totals import machine_days, sums_of, totals
 from plantgauge.standards import KPI_TARGETS, Target
 
 _LONGEST_MONTH = 31
@@ -61,7 +62,8 @@ def target_check(
     measures: Measures = REPORT,
 ) -> DataFrame:
     """One row per listed machine, month and target: the KPI's value and whether it is met."""
-    months = totals(within(rows, calendar), "machine_id", month_start()).join(machines, "machine_id", "left_semi")
+    dated = within(measures.rated(rows), calendar)
+    months = totals(dated, "machine_id", month_start()).join(machines, "machine_id", "left_semi")
     checks = []
     for target in targets:
         value = F.col("mom_change") if target.kpi == "mom_change" else measures.named(target.kpi)
@@ -84,7 +86,7 @@ def month_to_date(
 
     The last day of a month is compared with the whole month before.
     """
-    days = totals(join_machine(within(rows, calendar), machines), "plant_section", "shift_date")
+    days = totals(join_machine(within(measures.rated(rows), calendar), machines), "plant_section", "shift_date")
 
     # Every day appears twice, in its own month and as history in the next, so that one running sum
     # per section and month gives both spans without a join.
@@ -98,7 +100,7 @@ def month_to_date(
     return (
         days.withColumn("is_history", F.explode(F.lit([False, True])))
         .withColumns(place)
-        .select("*", *sums("now_", ~is_history, so_far), *sums("then_", is_history, so_far))
+        .select("*", *sums_of(days, "now_", ~is_history, so_far), *sums_of(days, "then_", is_history, so_far))
         .where(~is_history)
         .select(
             "plant_section",
@@ -113,11 +115,11 @@ def month_to_date(
 def rolling_oee(rows: DataFrame, spans: Sequence[int] = (7, 28), measures: Measures = REPORT) -> DataFrame:
     """Each machine's OEE on each day with records, and over the trailing spans of calendar days."""
     by_day = Window.partitionBy("machine_id").orderBy("day_no")
-    trailing = [total for days in spans for total in sums(f"last{days}_", over=by_day.rangeBetween(1 - days, 0))]
+    daily = machine_days(measures.rated(rows))
+    trailing = [sums_of(daily, f"last{days}_", over=by_day.rangeBetween(1 - days, 0)) for days in spans]
     return (
-        machine_days(rows)
-        .withColumn("day_no", F.unix_date("shift_date"))
-        .select("*", *trailing)
+        daily.withColumn("day_no", F.unix_date("shift_date"))
+        .select("*", *chain.from_iterable(trailing))
         .select(
             "machine_id",
             "shift_date",
@@ -133,7 +135,7 @@ def low_oee_streaks(rows: DataFrame, min_days: int = 3, measures: Measures = REP
     red = oee_band("oee").eqNullSafe("red")
     other_days_so_far = F.count_if(~red).over(Window.partitionBy("machine_id").orderBy("shift_date"))
     return (
-        machine_days(rows)
+        machine_days(measures.rated(rows))
         .select("machine_id", "shift_date", *measures.columns("oee"))
         .withColumn("streak", other_days_so_far)
         .where(red)
