@@ -87,6 +87,26 @@ def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[order[offsets[:-1]]], part_sums(weights[order], offsets)
 
 
+def sort_keys(columns: np.ndarray) -> np.ndarray:
+    """One integer that compares like several non-negative ones in turn, which are given as an array for each."""
+    keys = columns[0]
+    for column in columns[1:]:
+        # Where two numbers do not fit into one, their ranks do, and sort alike.
+        if (int(keys.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
+            keys, column = (np.unique(values, return_inverse=True)[1] for values in (keys, column))
+        keys = keys * (column.max(initial=0) + 1) + column
+    return keys
+
+
+def tally_columns(columns: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """``tally`` of keys that consist of several non-negative integers, given and returned as an array for each."""
+    keys = sort_keys(columns)
+    order = np.argsort(keys)
+    offsets = run_offsets(keys[order])
+    totals = np.diff(offsets) if weights is None else part_sums(weights[order], offsets)
+    return columns.take(order[offsets[:-1]], axis=1), totals
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into stretches of at most ``limit`` in size. A larger row stands alone."""
     offsets, start = offsets_of(sizes), 0
@@ -122,3 +142,39 @@ def unpack(packed: bytes, dtype: DTypeLike) -> np.ndarray:
         return np.frombuffer(packed[1:], dtype)
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.stack(planes, axis=1).view(dtype).ravel()
+
+
+def pack_columns(columns: np.ndarray) -> bytes:
+    """``pack`` for equally long arrays of non-negative integers, at the width that the largest needs."""
+    records = columns.T.astype(np.min_scalar_type(columns.max(initial=0)), order="C")
+    return bytes([records.itemsize, len(columns)]) + pack(records)
+
+
+def unpack_columns(packed: bytes) -> np.ndarray:
+    """The arrays that ``pack_columns`` was given."""
+    records = unpack(packed[2:], [("values", f"<u{packed[0]}", (packed[1],))])
+    return records["values"].T.astype(np.int64, order="C")
+
+
+def pack_sorted(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """``pack_columns`` for ascending keys of several integers, and a value for each.
+
+    Where a key begins like the one before, only the step from that one is stored, which is small or zero.
+    """
+    columns, alike = np.vstack([keys, values]), True
+    for coded, plain in zip(columns, keys):
+        coded[1:] -= plain[:-1] * alike
+        alike = alike & (coded[1:] == 0)
+    return pack_columns(columns)
+
+
+def unpack_sorted(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and values that ``pack_sorted`` was given."""
+    columns = unpack_columns(packed)
+    fresh = np.arange(columns.shape[1]) == 0
+    for column in columns[:-1]:
+        starts = np.flatnonzero(fresh)
+        fresh |= column != 0
+        column[starts[1:]] -= np.add.reduceat(column, starts)[:-1]
+        np.cumsum(column, out=column)
+    return columns[:-1], columns[-1]

@@ -1,125 +1,180 @@
 """An interpolated modified Kneser-Ney trigram model per language, whose counts stay in a sharded table.
 
-Only the vocabulary, the unigram distribution and the discounts are broadcast, and the vocabulary's
-bound is theirs too. Trigram counts and bigram continuation counts grow with the training text; a
-shard holds them for its contexts, so one join on the shard gives a trigram its whole probability.
+Only the head of the vocabulary, its unigram counts and the discounts are broadcast. The tail, the
+trigram counts and the bigram continuation counts grow with the training text; a shard holds the
+counts for its contexts, so one join on the shard gives a trigram its whole probability.
+
+N-grams are held as an array per word: the middle words, then for trigrams the first, then the last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantgauge.llm.arrays import owners_of, pack, places_by_value, ranges, run_offsets, tally, unpack
+from plantgauge.llm.arrays import (
+    owners_of,
+    pack_sorted,
+    places_by_value,
+    ranges,
+    run_offsets,
+    tally,
+    tally_columns,
+    unpack_sorted,
+)
 from plantgauge.llm.columns import whole_text
-from plantgauge.llm.vocabulary import UNKNOWN, WORD_BITS, WORD_MASK, Language, Vocabulary
-from plantgauge.sources.workspace import materialize
+from plantgauge.llm.vocabulary import BOUNDARY, UNKNOWN, Block, Language, Vocabulary, split_by_language
+from plantgauge.operators.joins import MAX_BROADCAST_BYTES
+from plantgauge.sources.workspace import cached, materialize
 
 # The discounts of the counts 0, 1, 2 and more, where the text is too short to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_COUNTS = "shard int, counts binary"
-_WITHOUT_FIRST_WORD = ~(WORD_MASK << WORD_BITS)
+_COUNTS = "shard int, lang string, counts binary"
+# The discounts depend on how many n-grams have each count below this one.
+_MANY = 5
+# Tallies of this order say how many different words precede a word.
+_PREDECESSORS = 0
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """A language's unigram probabilities by word, and the discounts of its bigrams and trigrams by count."""
+    """A language's discounts by order and count, and what its unigram probabilities are made of.
+
+    ``predecessors`` has an entry per word of the head, and a last one of 0 that stands for the tail.
+    """
 
-    unigrams: np.ndarray
     discounts: dict[int, np.ndarray]
+    predecessors: np.ndarray
+    mean_discount: float
+    n_bigrams: int
+
+    def unigrams(self, words: np.ndarray, tail_predecessors: np.ndarray) -> np.ndarray:
+        """The probability of each word without a context."""
+        counts = self.predecessors.take(words, mode="clip") + tail_predecessors
+        return (counts - self.discounts[1][np.minimum(counts, 3)] + self.mean_discount) / self.n_bigrams
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. ``counts`` has a row per ``shard`` and ``order``, with that shard's n-grams packed."""
+    """A trained model. ``counts`` has a row per ``shard``, ``lang`` and ``order``, with its n-grams packed."""
 
     vocabulary: Vocabulary
     smoothing: dict[str | None, Smoothing]
     counts: DataFrame
 
 
-def train_model(trusted: DataFrame, min_word_share: float = 1e-5, words_per_shard: int = 3_000_000) -> KneserNey:
+def train_model(
+    trusted: DataFrame, *, words_per_shard: int = 3_000_000, head_bytes: int = MAX_BROADCAST_BYTES
+) -> KneserNey:
     """Count the n-grams of all trusted documents, by their ``lang``; null is a language like any other.
 
+    Words that occur only once stand in for those never seen: they are pooled as one unknown word,
+    and share its probability evenly. Every other word has counts of its own.
+
     Args:
         trusted: Documents of the quality wanted. A repeated row counts each time, and a text without words not at all.
-        min_word_share: Rarer words are pooled as one unknown word, and share its probability evenly.
-            A language so has at most ``1 / min_word_share`` words.
-        words_per_shard: Training words per shard. A task needs some 60 bytes for each. It changes no probability.
+        words_per_shard: Training words per shard, which a task's memory follows. It changes no probability.
+        head_bytes: How much of the vocabulary is broadcast; the rest is joined. It changes no probability.
     """
     texts = trusted.select("lang", whole_text().alias("text"))
-    vocabulary = Vocabulary.learn(texts, min_word_share, words_per_shard)
-    shipped = trusted.sparkSession.sparkContext.broadcast(vocabulary)
+    model = _fit(texts, Vocabulary.learn(texts, words_per_shard, head_bytes))
+    # Spark keeps the shuffle files of training on disk until the JVM collects their handles.
+    trusted.sparkSession.sparkContext._jvm.System.gc()
+    return model
 
-    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, keys, offsets in shipped.value.trigrams(batch):
-                keys, counts = tally(keys[np.repeat(np.diff(offsets) > 1, np.diff(offsets))])
-                yield _dealt(keys, counts, shipped.value.shard_of(keys))
+
+def _fit(texts: DataFrame, vocabulary: Vocabulary) -> KneserNey:
+    languages = vocabulary.languages
+
+    def count_trigrams(block: Block) -> Iterator[pa.RecordBatch]:
+        grams = block.trigrams()
+        grams, counts = tally_columns(grams[:, (grams != BOUNDARY).any(axis=0)])
+        yield _dealt(block.docs["lang"][0].as_py(), grams, counts, block.language.shard_of(*grams[:2]))
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in (value.as_py() for batch in batches for value in batch["counts"]):
-            keys, counts = tally(_unpacked(packed)[0] & _WITHOUT_FIRST_WORD)
-            first_shard, n_shards = shipped.value.shards_of_word(keys >> 2 * WORD_BITS)
-            yield _dealt(np.repeat(keys, n_shards), np.repeat(counts, n_shards), ranges(first_shard, n_shards))
+        for row in _rows(batches):
+            grams, counts = tally_columns(unpack_sorted(row["counts"])[0][::2])
+            first, n = languages.value[row["lang"]].shards_of_word(grams[0])
+            yield _dealt(row["lang"], np.repeat(grams, n, axis=1), np.repeat(counts, n), ranges(first, n))
 
-    trigrams = _summed(texts.mapInArrow(count_trigrams, _COUNTS))
+    trigrams = _summed(vocabulary.number(texts).map(count_trigrams, _COUNTS))
     bigrams = _summed(trigrams.mapInArrow(count_continuations, _COUNTS))
     counts = trigrams.withColumn("order", F.lit(3)).union(bigrams.withColumn("order", F.lit(2)))
 
     def tally_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            yield from _tallies(shipped.value, row["shard"], row["order"], *_unpacked(row["counts"]))
-
-    partial = counts.mapInArrow(tally_shards, "language bigint, order bigint, value bigint, n bigint")
-    tallies = partial.groupBy("language", "order", "value").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    by_language = tallies.groupby("language")
-    smoothing = {lang: _smoothing(own, by_language.get_group(own.offset)) for lang, own in vocabulary.languages.items()}
+        for row in _rows(batches):
+            yield from _tallies(languages.value[row["lang"]], row)
+
+    partial = counts.mapInArrow(tally_shards, "lang string, order bigint, value bigint, n bigint")
+    with cached(partial.groupBy("lang", "order", "value").agg(F.sum("n").alias("n"))) as tallies:
+        of_word = F.col("order") == _PREDECESSORS
+        of_tail = of_word & (F.col("value") >= vocabulary.tail_start)
+        unigrams = tallies.where(of_word).groupBy("lang", F.least("n", F.lit(_MANY)).alias("level")).count()
+        gathered = tallies.where(~of_tail).union(unigrams.select("lang", F.lit(1), "level", "count")).toArrow()
+        if vocabulary.tail is not None:
+            preceded = tallies.where(of_tail).select("value", "n").toDF("number", "predecessors")
+            tail = materialize(vocabulary.tail.drop("predecessors").join(preceded, "number"))
+            vocabulary = replace(vocabulary, tail=tail)
+    smoothing = {lang: _smoothing(languages.value[lang], own) for lang, own in split_by_language(gathered)}
     return KneserNey(vocabulary, smoothing, counts)
 
 
 class ShardScorer:
     """The probabilities of the trigrams of one language that belong to one shard."""
 
-    def __init__(self, counts: pa.Table, language: Language, smoothing: Smoothing) -> None:
-        self._unigrams = smoothing.unigrams
+    def __init__(self, counts: pa.Table, lang: str | None, smoothing: Smoothing) -> None:
+        self._smoothing = smoothing
         self._orders = [
-            _Order(row["order"], *_of_language(*_unpacked(row["counts"]), language), smoothing.discounts[row["order"]])
-            for row in counts.sort_by("order").to_pylist()
+            _Order(*unpack_sorted(row["counts"]), smoothing.discounts[row["order"]])
+            for row in _rows(counts.sort_by("order").to_batches())
+            if row["lang"] == lang
         ]
 
-    def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
+    def probabilities(self, trigrams: np.ndarray, tail_predecessors: np.ndarray) -> np.ndarray:
         """The probability of each trigram's last word after the other two."""
-        probability = self._unigrams[trigrams & WORD_MASK]
+        probability = self._smoothing.unigrams(trigrams[-1], tail_predecessors)
         for order in self._orders:
             probability = order.interpolate(trigrams, probability)
         return probability
 
 
 class _Order:
-    """The discounted share of each n-gram in its context, and what each context leaves to the order below."""
-
-    def __init__(self, order: int, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        self._mask = _WITHOUT_FIRST_WORD if order == 2 else -1
-        offsets = run_offsets(keys >> WORD_BITS)
-        context, taken = owners_of(offsets), discounts[np.minimum(counts, 3)]
-        totals = np.bincount(context, counts)
-        self._grams, self._contexts = pd.Index(keys), pd.Index(keys[offsets[:-1]] >> WORD_BITS)
+    """The discounted share of each n-gram in its context, and what each context leaves to the order below.
+
+    N-grams are found word by word, as in a trie, so that no key has to hold more than one word's number.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
+        self._absent_word, self._levels = int(grams.max()) + 1, []
+        context = 0
+        for words in grams[:-1]:
+            context = self._add_level(self._key(context, words))
+        self._levels.append(self._key(context, grams[-1]))
+        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(context, counts)
         # A lookup that finds nothing gives -1, and so the last entry.
         self._shares = np.append((counts - taken) / totals[context], 0.0)
         self._left_over = np.append(np.bincount(context, taken) / totals, 1.0)
 
     def interpolate(self, trigrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        keys = trigrams & self._mask
-        left_over = self._left_over[self._contexts.get_indexer(keys >> WORD_BITS)]
-        return self._shares[self._grams.get_indexer(keys)] + left_over * lower
+        context = 0
+        for level, words in zip(self._levels[:-1], trigrams):
+            context = _find(level, self._key(context, words))
+        gram = _find(self._levels[-1], self._key(context, trigrams[-1]))
+        return self._shares[gram] + self._left_over[context] * lower
+
+    def _add_level(self, keys: np.ndarray) -> np.ndarray:
+        offsets = run_offsets(keys)
+        self._levels.append(keys[offsets[:-1]])
+        return owners_of(offsets)
+
+    def _key(self, node: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+        return node * (self._absent_word + 1) + np.minimum(words, self._absent_word)
 
 
 def estimate_discounts(count_of_counts: np.ndarray) -> np.ndarray:
@@ -132,58 +187,52 @@ def estimate_discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _smoothing(language: Language, tallies: pd.DataFrame) -> Smoothing:
-    def tallied(order: int, size: int) -> np.ndarray:
-        own = tallies[tallies["order"] == order]
-        return np.bincount(own["value"], own["n"], size).astype(np.int64)
+def _smoothing(language: Language, tallies: pa.Table) -> Smoothing:
+    orders, values, n = (tallies[name].to_numpy() for name in ("order", "value", "n"))
 
-    predecessors = tallied(1, len(language.words) + UNKNOWN + 1)
-    taken = estimate_discounts(np.bincount(predecessors, minlength=5)[1:5])[np.minimum(predecessors, 3)]
-    unigrams = (predecessors - taken + taken.mean()) / predecessors.sum()
-    return Smoothing(unigrams, {order: estimate_discounts(tallied(order, 5)[1:]) for order in (2, 3)})
+    def tallied(order: int, size: int = _MANY + 1) -> np.ndarray:
+        return np.bincount(values[orders == order], n[orders == order], size).astype(np.int64)
 
-
-def _tallies(
-    vocabulary: Vocabulary, shard: int, order: int, keys: np.ndarray, counts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """How many of a shard's n-grams have each count up to 4 and, as order 1, how many bigrams end in each word."""
-    if order == 2:
-        # A bigram is copied to every shard of its context, and counts in the first.
-        home = vocabulary.shards_of_word(keys >> 2 * WORD_BITS)[0] == shard
-        keys, counts = keys[home], counts[home]
-    for language in vocabulary.languages.values():
-        own_keys, own_counts = _of_language(keys, counts, language)
-        found = {order: own_counts[own_counts <= 4]} | ({1: own_keys & WORD_MASK} if order == 2 else {})
-        for kind, values in found.items():
-            values, n = tally(values)
-            labels = {"language": np.full(len(n), language.offset), "order": np.full(len(n), kind)}
-            yield pa.record_batch({**labels, "value": values, "n": n})
+    discounts = {order: estimate_discounts(tallied(order)[1:_MANY]) for order in (1, 2, 3)}
+    taken = tallied(1) @ discounts[1].take(np.arange(_MANY + 1), mode="clip")
+    predecessors = tallied(_PREDECESSORS, language.head_end + 1)
+    return Smoothing(discounts, predecessors, taken / (language.n_known + UNKNOWN + 1), tallied(2).sum())
 
 
-def _of_language(keys: np.ndarray, counts: np.ndarray, language: Language) -> tuple[np.ndarray, np.ndarray]:
-    own = slice(*np.searchsorted(keys, np.array([language.span.start, language.span.stop]) << 2 * WORD_BITS))
-    return keys[own], counts[own]
+def _tallies(language: Language, row: dict) -> Iterator[pa.RecordBatch]:
+    """How many of a shard's n-grams have each count up to ``_MANY``, and how many of its bigrams end in each word."""
+    grams, counts = unpack_sorted(row["counts"])
+    found = {}
+    if row["order"] == 2:
+        # A bigram is copied to every shard of its context, and counts in the first.
+        home = language.shards_of_word(grams[0])[0] == row["shard"]
+        found[_PREDECESSORS], counts = grams[-1][home], counts[home]
+    found[row["order"]] = np.minimum(counts, _MANY)
+    for kind, values in found.items():
+        values, n = tally(values)
+        labels = {"lang": pa.repeat(pa.scalar(row["lang"], pa.string()), len(n)), "order": np.full(len(n), kind)}
+        yield pa.record_batch({**labels, "value": values, "n": n})
 
 
-def _summed(partial: DataFrame) -> DataFrame:
-    def add_up(parts: pa.Table) -> pa.Table:
-        keys, counts = zip(*map(_unpacked, parts["counts"].to_pylist()))
-        packed = _packed(*tally(np.concatenate(keys), np.concatenate(counts)))
-        return pa.table({"shard": parts["shard"][:1], "counts": [packed]})
+def _find(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    places = np.searchsorted(ascending, keys)
+    return np.where(ascending.take(places, mode="clip") == keys, places, -1)
 
-    return materialize(partial.groupBy("shard").applyInArrow(add_up, _COUNTS))
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
-def _dealt(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    parts = {shard: _packed(keys[places], counts[places]) for shard, places in places_by_value(shards)}
-    return pa.record_batch({"shard": pa.array(parts, pa.int32()), "counts": pa.array(parts.values(), pa.binary())})
 
+def _summed(partial: DataFrame) -> DataFrame:
+    def add_up(parts: pa.Table) -> pa.Table:
+        grams, counts = map(np.hstack, zip(*map(unpack_sorted, parts["counts"].to_pylist())))
+        packed = pack_sorted(*tally_columns(grams, counts))
+        return pa.table({"shard": parts["shard"][:1], "lang": parts["lang"][:1], "counts": [packed]})
 
-def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Ascending keys share their upper bits with the one before, which XOR turns into zeros."""
-    return pack(np.stack([keys ^ np.append(0, keys[:-1]), counts], axis=1))
+    return materialize(partial.groupBy("shard", "lang").applyInArrow(add_up, _COUNTS))
 
 
-def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    records = unpack(packed, [("change", "<i8"), ("count", "<i8")])
-    return np.bitwise_xor.accumulate(records["change"]), records["count"]
+def _dealt(lang: str | None, grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    parts = {shard: pack_sorted(grams[:, places], counts[places]) for shard, places in places_by_value(shards)}
+    labels = {"shard": pa.array(parts, pa.int32()), "lang": pa.array([lang] * len(parts), pa.string())}
+    return pa.record_batch({**labels, "counts": pa.array(parts.values(), pa.binary())})

@@ -17,10 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plantgauge.llm.arrays import offsets_of, owners_of, pack, part_sums, places_by_value, run_offsets, tally, unpack
+from plantgauge.llm.arrays import (
+    owners_of,
+    pack,
+    pack_sorted,
+    places_by_value,
+    run_offsets,
+    sort_keys,
+    tally,
+    unpack,
+    unpack_sorted,
+)
 from plantgauge.llm.columns import repeat_rows, whole_text
 from plantgauge.llm.kneser_ney import KneserNey, ShardScorer, Smoothing
-from plantgauge.llm.vocabulary import BOUNDARY, UNKNOWN, WORD_BITS, WORD_MASK, Vocabulary
+from plantgauge.llm.vocabulary import BOUNDARY, UNKNOWN, Block, Languages
 from plantgauge.operators.joins import lookup
 from plantgauge.operators.quantiles import exact_quantiles
 from plantgauge.sources.workspace import materialize
@@ -28,8 +38,7 @@ from plantgauge.sources.workspace import materialize
 # Surprisal is summed in whole units of this size, so that equal texts get exactly equal scores.
 _UNITS_PER_NAT = 1 << 24
 
-_TRIGRAM = np.dtype([("middle", "<i4"), ("first", "<i4"), ("last", "<i4")])
-_ASKER = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("text_hash", "<i8"), ("n_trigrams", "<u4")])
+_ASKER = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("text_hash", "<i8")])
 _ANSWERS = pa.schema(
     {"lang": pa.string(), **dict.fromkeys(("doc_id", "text_hash", "surprisal", "n_trigrams", "n_ends"), pa.int64())}
 )
@@ -43,14 +52,12 @@ def score_documents(docs: DataFrame, model: KneserNey, trigrams_per_lane: int =
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "lang", F.xxhash64("text"), whole_text())
     rows = rows.toDF("doc_id", "lang", "text_hash", "text")
-    context = docs.sparkSession.sparkContext
-    vocabulary, smoothing = context.broadcast(model.vocabulary), context.broadcast(model.smoothing)
+    languages, smoothing = model.vocabulary.languages, docs.sparkSession.sparkContext.broadcast(model.smoothing)
+    blocks = model.vocabulary.number(rows)
 
-    traffic = rows.mapInArrow(lambda batches: _traffic(batches, vocabulary.value), "shard int, n bigint")
+    traffic = blocks.map(_traffic, "shard int, n bigint")
     lanes = materialize(traffic.groupBy("shard").agg(F.ceil(F.sum("n") / trigrams_per_lane).alias("lanes")))
-    questions = rows.mapInArrow(
-        lambda batches: _questions(batches, vocabulary.value), "shard int, lang string, askers binary, trigrams binary"
-    )
+    questions = blocks.map(_questions, "shard int, lang string, askers binary, trigrams binary")
     questions = lookup(questions, lanes, ["shard"]).withColumn("lane", F.pmod(F.xxhash64("askers"), "lanes"))
     counts = lookup(model.counts, lanes, ["shard"]).withColumn("lane", F.explode(F.expr("sequence(0, lanes - 1)")))
     answers = (
@@ -58,7 +65,7 @@ def score_documents(docs: DataFrame, model: KneserNey, trigrams_per_lane: int =
         .groupBy("shard", "lane")
         .cogroup(counts.drop("lanes").groupBy("shard", "lane"))
         .applyInArrow(
-            lambda asked, known: _answers(asked, known, vocabulary.value, smoothing.value), from_arrow_schema(_ANSWERS)
+            lambda asked, known: _answers(asked, known, languages.value, smoothing.value), from_arrow_schema(_ANSWERS)
         )
     )
 
@@ -86,51 +93,51 @@ def classify_by_perplexity(docs: DataFrame, model: KneserNey, keep_share: float
     return judged.select(*scores.columns, "threshold", kept.alias("kept"))
 
 
-def _traffic(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, keys, _ in vocabulary.trigrams(batch):
-            yield pa.record_batch(list(tally(vocabulary.shard_of(keys))), ["shard", "n"])
+def _traffic(block: Block) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch(list(tally(block.language.shard_of(*block.trigrams()[:2]))), ["shard", "n"])
 
 
-def _questions(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for docs, keys, offsets in vocabulary.trigrams(batch):
-            identity = [np.asarray(column) for column in (docs["doc_id"].fill_null(0), docs["doc_id"].is_null())]
-            identity.append(docs["text_hash"].to_numpy())
-            owners = owners_of(offsets)
-            for shard, places in places_by_value(vocabulary.shard_of(keys)):
-                asked, runs = keys[places], run_offsets(owners[places])
-                asking = owners[places[runs[:-1]]]
-                askers = np.rec.fromarrays([*(column[asking] for column in identity), np.diff(runs)], dtype=_ASKER)
-                words = [asked >> 2 * WORD_BITS, asked >> WORD_BITS & WORD_MASK, asked & WORD_MASK]
-                packed = {"askers": [pack(askers)], "trigrams": [pack(np.rec.fromarrays(words, dtype=_TRIGRAM))]}
-                yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "lang": docs["lang"][:1], **packed})
+def _questions(block: Block) -> Iterator[pa.RecordBatch]:
+    docs, trigrams = block.docs, block.trigrams()
+    identity = [np.asarray(column) for column in (docs["doc_id"].fill_null(0), docs["doc_id"].is_null())]
+    identity.append(docs["text_hash"].to_numpy())
+    owners = owners_of(block.offsets)
+    for shard, places in places_by_value(block.language.shard_of(*trigrams[:2])):
+        runs = run_offsets(owners[places])
+        asking = owners[places[runs[:-1]]]
+        askers = np.rec.fromarrays([column[asking] for column in identity], dtype=_ASKER)
+        # In sorted order trigrams pack smaller and are found faster, so each names its asker.
+        asked = np.vstack([trigrams.take(places, axis=1), owners_of(runs)])
+        order = np.argsort(sort_keys(asked[:-1]), kind="stable")
+        asked, predecessors = asked.take(order, axis=1), block.predecessors[places[order]]
+        packed = {"askers": [pack(askers)], "trigrams": [pack_sorted(asked, predecessors)]}
+        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "lang": docs["lang"][:1], **packed})
 
 
 def _answers(
-    questions: pa.Table, counts: pa.Table, vocabulary: Vocabulary, smoothing: dict[str | None, Smoothing]
+    questions: pa.Table, counts: pa.Table, languages: Languages, smoothing: dict[str | None, Smoothing]
 ) -> pa.Table:
     @cache
     def scorer(lang: str | None) -> ShardScorer:
-        return ShardScorer(counts, vocabulary.languages[lang], smoothing[lang])
+        return ShardScorer(counts, lang, smoothing[lang])
 
     answers = []
-    for question in questions.to_pylist():
+    for question in (row.as_py() for batch in questions.to_batches() for row in batch.to_struct_array()):
         lang = question["lang"]
-        askers, words = unpack(question["askers"], _ASKER), unpack(question["trigrams"], _TRIGRAM)
-        offsets, surprisal = offsets_of(askers["n_trigrams"]), pa.nulls(len(askers))
+        askers, (asked, predecessors) = unpack(question["askers"], _ASKER), unpack_sorted(question["trigrams"])
+        trigrams, asker, surprisal = asked[:-1], asked[-1], pa.nulls(len(askers))
         if lang in smoothing:
-            keys = (words["middle"].astype(np.int64) << WORD_BITS | words["first"]) << WORD_BITS | words["last"]
-            probability = scorer(lang).probabilities(keys)
-            probability[words["last"] == UNKNOWN] /= vocabulary.languages[lang].n_unknown + 1
-            surprisal = part_sums(np.rint(np.log(probability) * -_UNITS_PER_NAT).astype(np.int64), offsets)
+            probability = scorer(lang).probabilities(trigrams, predecessors)
+            probability[trigrams[-1] == UNKNOWN] /= languages[lang].n_unknown + 1
+            surprisal = np.zeros(len(askers), np.int64)
+            np.add.at(surprisal, asker, np.rint(np.log(probability) * -_UNITS_PER_NAT).astype(np.int64))
         columns = [
             pa.repeat(lang, len(askers)),
             pa.array(askers["doc_id"].copy(), mask=askers["unnamed"].copy()),
             askers["text_hash"].copy(),
             surprisal,
-            np.diff(offsets),
-            part_sums(words["last"] == BOUNDARY, offsets),
+            np.bincount(asker),
+            np.bincount(asker[trigrams[-1] == BOUNDARY], minlength=len(askers)),
         ]
         answers.append(pa.record_batch(columns, _ANSWERS))
     return pa.Table.from_batches(answers, _ANSWERS)

@@ -1,118 +1,236 @@
-"""The closed vocabularies of a multilingual trigram model, and the way its n-grams are keyed and sharded."""
+"""The vocabularies of a multilingual trigram model, and the way its words are numbered and sharded.
+
+Every word that occurs twice or more is known, however many there are. The most frequent, the head,
+are broadcast. The others, the tail, stay in a table that texts are joined to.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantgauge.llm.arrays import SPREAD, offsets_of, places_by_value, text_slices
+from plantgauge.llm.arrays import SPREAD, offsets_of, pack_columns, places_by_value, tally, text_slices, unpack_columns
 from plantgauge.llm.words import WORD, Words
-from plantgauge.operators.joins import lookup
-from plantgauge.sources.workspace import cached
+from plantgauge.operators.ordering import number_rows
+from plantgauge.sources.workspace import cached, materialize
 
 # Within a language, words are numbered by falling frequency after these two. As a context the
 # boundary is the start of a text, and as a prediction its end.
 BOUNDARY, UNKNOWN = 0, 1
-MAX_WORDS = 1 << 22
-
-# The trigram "first middle last" is one integer. Its upper bits number the middle word among the
-# words of all languages; the first and the last, numbered within the language, follow in turn.
-WORD_BITS = 20
-WORD_MASK = (1 << WORD_BITS) - 1
 
 _SLICE_BYTES = 4 << 20
+# Besides its spelling, a word of the head has an offset, a border and a count of predecessors.
+_BYTES_PER_WORD = 20
+_STORED_BLOCKS = "lang string, docs binary, words binary, others array<string>, other_ids binary"
 
 
 @dataclass(frozen=True)
 class Language:
-    """A language's place among all words, its known words, and how many other words its training text had."""
+    """A language's words in the head, how many it knows in all, and how many others its training text had.
 
-    offset: int
-    words: pa.Array
+    Each word of the head has a stretch of the shards, between ``borders``, in proportion to its
+    frequency. A trigram lives in the stretch of its middle word, at a point that its first word
+    chooses. So a shard has all that follows a context, the shards are of about one size, and a
+    frequent word is spread over several. The words of the tail each have one point of the last stretch.
+    """
+
+    head: pa.Array
+    n_known: int
     n_unknown: int
+    borders: np.ndarray
 
     @property
-    def span(self) -> slice:
-        """Its words among those of all languages."""
-        return slice(self.offset, self.offset + len(self.words) + 2)
+    def head_end(self) -> int:
+        """Numbers from this one on belong to the tail."""
+        return len(self.head) + UNKNOWN + 1
+
+    def shard_of(self, middle: np.ndarray, first: np.ndarray | int) -> np.ndarray:
+        """The shard of each context."""
+        stretch, chooser = np.minimum(middle, self.head_end), np.where(middle < self.head_end, first, BOUNDARY)
+        point = ((middle.view(np.uint64) * SPREAD + chooser.view(np.uint64)) * SPREAD >> np.uint64(32)) / (1 << 32)
+        low = self.borders[stretch]
+        return (low + (self.borders[stretch + 1] - low) * point).astype(np.int32)
+
+    def shards_of_word(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard, and the number of shards, that can hold a trigram with each middle word."""
+        stretch, in_head = np.minimum(words, self.head_end), words < self.head_end
+        low, high = self.borders[stretch].astype(np.int32), self.borders[stretch + 1].astype(np.int32)
+        return np.where(in_head, low, self.shard_of(words, BOUNDARY)), np.where(in_head, high - low + 1, 1)
 
 
+Languages = dict[str | None, Language]
+
 # Stands in for every language that has no training text.
-_UNTRAINED = Language(0, pa.array([], pa.string()), 0)
+_UNTRAINED = Language(pa.array([], pa.string()), 0, 0, np.zeros(4))
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """At most ``MAX_WORDS`` words, each with a stretch of the shards in proportion to its frequency.
+class Block:
+    """Some documents of one language without their text, and the numbers of their words and of each text's end.
 
-    A trigram lives in the stretch of its middle word, at a point that its first word chooses. So a
-    shard has all that follows a context, the shards are of about one size, and a frequent word is
-    spread over several.
+    ``predecessors`` has, beside each word of the tail, how many different words precede it in training; else 0.
     """
 
-    languages: dict[str | None, Language]
-    borders: np.ndarray
+    language: Language
+    docs: pa.RecordBatch
+    words: np.ndarray
+    predecessors: np.ndarray
 
-    @classmethod
-    def learn(cls, texts: DataFrame, min_share: float, words_per_shard: int) -> Vocabulary:
-        """Keep the words of ``text`` that occur twice or more, and make up ``min_share`` of their ``lang``.
+    @property
+    def offsets(self) -> np.ndarray:
+        """Where the words of each document start."""
+        return np.append(0, np.flatnonzero(self.words == BOUNDARY) + 1)
 
-        Raises:
-            ValueError: If that could be, or is, more words than a key has room for.
-        """
-        if min_share * (WORD_MASK - UNKNOWN) < 1:
-            raise ValueError("min_share must be at least one in a million")
-        words = texts.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
-        # Joining on a struct lets a null language match itself.
-        with cached(words.groupBy("lang", "word").count().withColumn("lang", F.struct("lang"))) as counts:
-            with cached(counts.groupBy("lang").agg(F.sum("count").alias("total"), F.count("*").alias("n"))) as totals:
-                known = lookup(counts, totals, ["lang"]).where(F.col("count") >= F.col("total") * min_share)
-                known = known.where(F.col("count") > 1).unionByName(totals, allowMissingColumns=True)
-                table = known.withColumn("lang", F.col("lang.lang")).limit(MAX_WORDS + 1).toArrow()
-        if len(table) > MAX_WORDS:
-            raise ValueError(f"more than {MAX_WORDS} words in all languages; raise min_share")
-
-        table = table.sort_by([("lang", "ascending"), ("count", "descending"), ("word", "ascending")])
-        languages, weights = {}, [0, 0]
-        for lang, places in _places_by_language(table["lang"].combine_chunks()):
-            own, summary = table.take(places[:-1]), table.take(places[-1:]).to_pylist()[0]
-            languages[lang] = Language(len(weights), own["word"].combine_chunks(), summary["n"] - len(own))
-            frequencies = own["count"].to_pylist()
-            weights += [0, summary["total"] - sum(frequencies), *frequencies]
-        n_shards = max(-(-sum(weights) // words_per_shard), texts.sparkSession.sparkContext.defaultParallelism)
-        return cls(languages, offsets_of(np.array(weights)) * (n_shards / (sum(weights) + 1)))
-
-    def trigrams(self, docs: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Slices of one language each, with the keys and offsets of a trigram for each word and each end of a text."""
-        for lang, places in _places_by_language(docs["lang"]):
-            language, own = self.languages.get(lang, _UNTRAINED), docs.take(places)
-            for part in text_slices(own["text"], _SLICE_BYTES):
-                words = Words.of(own["text"][part])
-                numbers = pc.index_in(words.distinct, language.words).fill_null(-1).to_numpy() + np.int64(UNKNOWN + 1)
-                last = np.insert(numbers[words.ids], words.offsets[1:], BOUNDARY)
-                middle = np.roll(last, 1)
-                first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(last, 2))
-                keys = ((middle + language.offset) << WORD_BITS | first) << WORD_BITS | last
-                yield own[part], keys, offsets_of(words.counts + 1)
-
-    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        """The shard of each trigram."""
-        middle = trigrams >> 2 * WORD_BITS
-        point = ((trigrams >> WORD_BITS).view(np.uint64) * SPREAD >> np.uint64(48)) / (1 << 16)
-        return (self.borders[middle] + np.diff(self.borders)[middle] * point).astype(np.int32)
+    def trigrams(self) -> np.ndarray:
+        """The middle, the first and the last words of the trigrams that end in each of ``words``."""
+        middle = np.roll(self.words, 1)
+        return np.stack([middle, np.where(middle == BOUNDARY, BOUNDARY, np.roll(self.words, 2)), self.words])
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """A corpus with its words numbered: a table, and the way to read blocks from its batches."""
+
+    rows: DataFrame
+    read: Callable[[pa.RecordBatch], Iterator[Block]]
+
+    def map(self, work: Callable[[Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """All rows that ``work`` makes of the blocks."""
+        read = self.read
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (result for batch in batches for block in read(batch) for result in work(block))
+
+        return self.rows.mapInArrow(run, schema)
 
-    def shards_of_word(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first shard, and the number of shards, that can hold a trigram with each middle word."""
-        low, high = self.borders[words].astype(np.int32), self.borders[words + 1].astype(np.int32)
-        return low, high - low + 1
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The broadcast languages and, if their heads are not all, a table of the other known words.
+
+    ``tail`` has ``spelling``, which is a struct of ``lang`` and ``word``, ``number`` and ``predecessors``.
+    Its numbers start at ``tail_start``, and differ between languages too.
+    """
 
-def _places_by_language(langs: pa.Array) -> Iterator[tuple[str | None, np.ndarray]]:
-    coded = langs.dictionary_encode(null_encoding="encode")
-    return ((coded.dictionary[code].as_py(), places) for code, places in places_by_value(coded.indices.to_numpy()))
+    languages: Broadcast[Languages]
+    tail: DataFrame | None
+    tail_start: int
+
+    @classmethod
+    def learn(cls, texts: DataFrame, words_per_shard: int, head_bytes: int) -> Vocabulary:
+        """Number all words of ``text`` that occur twice or more in their ``lang``."""
+        context, count = texts.sparkSession.sparkContext, F.col("count")
+        words = texts.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
+        with cached(words.groupBy("lang", "word").count()) as counts:
+            # A text of n words has fewer than sqrt(2n) different counts.
+            size = F.sum(F.octet_length("word") + _BYTES_PER_WORD)
+            spectrum = counts.groupBy("lang", "count").agg(F.count("*").alias("n"), size.alias("bytes")).toArrow()
+            levels, sizes = tally(spectrum["count"].to_numpy(), spectrum["bytes"].to_numpy())
+            tail_count = int(levels[np.cumsum(sizes[::-1])[::-1] > head_bytes].max(initial=1))
+            head = counts.where(count > tail_count).toArrow()
+            tail, tail_start = None, len(head) + UNKNOWN + 1
+            if tail_count > 1:
+                rare = counts.where(count.between(2, tail_count))
+                tail = materialize(
+                    number_rows(rare, [-count, F.col("lang"), F.col("word")], "rank").select(
+                        F.struct("lang", "word").alias("spelling"),
+                        (F.col("rank").cast("bigint") - 1 + tail_start).alias("number"),
+                        F.lit(0).cast("bigint").alias("predecessors"),
+                    )
+                )
+
+        n_words = int(spectrum["count"].to_numpy() @ spectrum["n"].to_numpy())
+        n_shards = max(-(-n_words // words_per_shard), context.defaultParallelism)
+        return cls(context.broadcast(_languages(head, spectrum, n_shards / (n_words + 1))), tail, tail_start)
+
+    def number(self, docs: DataFrame) -> Blocks:
+        """Put numbers in place of the words of ``text``, by the ``lang`` of each row.
+
+        Where there is a tail, the blocks are stored with the numbers of the head, and ask once for each other word.
+        """
+        languages = self.languages
+        if self.tail is None:
+            return Blocks(docs, lambda batch: (block for block, _ in _numbered_by_head(batch, languages.value)))
+
+        stored = docs.mapInArrow(lambda batches: _stored(batches, languages.value), _STORED_BLOCKS)
+        stored = materialize(stored.withColumn("block", F.monotonically_increasing_id()))
+        found = (
+            stored.select("block", "lang", F.posexplode("others").alias("other_id", "word"))
+            .select("block", "other_id", F.struct("lang", "word").alias("spelling"))
+            .join(self.tail, "spelling")
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("other_id", "number", "predecessors")).alias("found"))
+        )
+        completed = materialize(stored.drop("others").join(found.hint("merge"), "block", "left"))
+        return Blocks(completed, lambda batch: _completed(batch, languages.value))
+
+
+def split_by_language(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[str | None, pa.Table | pa.RecordBatch]]:
+    """Each value of ``lang``, null included, with its rows in their order."""
+    langs = pc.unique(table["lang"])
+    codes = pc.index_in(table["lang"], langs).to_numpy()
+    return ((langs[code].as_py(), table.take(places)) for code, places in places_by_value(codes))
+
+
+def _languages(head: pa.Table, spectrum: pa.Table, shards_per_word: float) -> Languages:
+    heads = dict(split_by_language(head.sort_by([("count", "descending"), ("word", "ascending")])))
+    languages, before = {}, 0
+    for lang, levels in split_by_language(spectrum.sort_by("lang")):
+        own, count, n = heads.get(lang, head.schema.empty_table()), levels["count"].to_numpy(), levels["n"].to_numpy()
+        frequencies, total, n_unknown = own["count"].to_numpy(), int(count @ n), int(n[count == 1].sum())
+        weights = np.concatenate([[0, n_unknown], frequencies, [total - n_unknown - frequencies.sum()]])
+        borders = (before + offsets_of(weights)) * shards_per_word
+        languages[lang] = Language(own["word"].combine_chunks(), int(n.sum()) - n_unknown, n_unknown, borders)
+        before += total
+    return languages
+
+
+def _numbered_by_head(docs: pa.RecordBatch, languages: Languages) -> Iterator[tuple[Block, Words]]:
+    """Blocks in which all words outside the head are unknown, each with the words as they are spelled."""
+    for lang, own in split_by_language(docs):
+        language = languages.get(lang, _UNTRAINED)
+        for part in text_slices(own["text"], _SLICE_BYTES):
+            words = Words.of(own["text"][part])
+            # A block has fewer different words than the head, so it is the side to hash.
+            ids = pc.index_in(language.head, words.distinct).fill_null(-1).to_numpy()
+            numbers, present = np.full(len(words.distinct), UNKNOWN), np.flatnonzero(ids >= 0)
+            numbers[ids[present]] = present + UNKNOWN + 1
+            numbered = np.insert(numbers[words.ids], words.offsets[1:], BOUNDARY)
+            yield Block(language, own[part].drop_columns("text"), numbered, np.zeros_like(numbered)), words
+
+
+def _stored(batches: Iterator[pa.RecordBatch], languages: Languages) -> Iterator[pa.RecordBatch]:
+    for block, words in (pair for batch in batches for pair in _numbered_by_head(batch, languages)):
+        others, ids = np.unique(words.ids[block.words[block.words != BOUNDARY] == UNKNOWN], return_inverse=True)
+        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), block.docs.schema) as stream:
+            stream.write_batch(block.docs)
+        yield pa.record_batch(
+            {
+                "lang": block.docs["lang"][:1],
+                "docs": [sink.getvalue().to_pybytes()],
+                "words": [pack_columns(block.words[None])],
+                "others": pa.ListArray.from_arrays([0, len(others)], words.distinct.take(others)),
+                "other_ids": [pack_columns(ids[None])],
+            }
+        )
+
+
+def _completed(batch: pa.RecordBatch, languages: Languages) -> Iterator[Block]:
+    for row in batch.to_struct_array():
+        (words,), (ids,) = (unpack_columns(row[name].as_py()) for name in ("words", "other_ids"))
+        predecessors = np.zeros_like(words)
+        if row["found"].is_valid:
+            found, places = row["found"].values, np.flatnonzero(words == UNKNOWN)
+            for target, name, default in ((words, "number", UNKNOWN), (predecessors, "predecessors", 0)):
+                by_id = np.full(ids.max() + 1, default)
+                by_id[found.field("other_id").to_numpy()] = found.field(name).to_numpy()
+                target[places] = by_id[ids]
+        docs = pa.ipc.open_stream(row["docs"].as_py()).read_next_batch()
+        yield Block(languages.get(row["lang"].as_py(), _UNTRAINED), docs, words, predecessors)

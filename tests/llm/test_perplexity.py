@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from plantgauge.llm.arrays import pack_sorted, tally_columns, unpack_sorted
 from plantgauge.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, train_model
 from plantgauge.llm.perplexity import classify_by_perplexity, score_documents
 from plantgauge.llm.queries import perplexity_verdicts
@@ -75,7 +76,7 @@ def test_discounts_by_hand():
     assert tuple(estimate_discounts(np.array([3, 0, 0, 0]))) == FALLBACK_DISCOUNTS
 
 
-def test_sharded_scores_equal_the_textbook_ones(spark, model):
+def assert_textbook_scores(spark, model):
     textbook = {lang: TextbookModel([row[1] for row in TRUSTED if row[2] == lang]) for lang in ("aa", "bb", "cc", None)}
     expected = [
         (doc_id, lang, n := len(words_of(text)), textbook[lang].perplexity(text) if n and lang in textbook else None)
@@ -85,6 +86,32 @@ def test_sharded_scores_equal_the_textbook_ones(spark, model):
     assert_same_rows(tuples(score_documents(docs, model, trigrams_per_lane=3000)), expected, tolerance=1e-6)
 
 
+def test_sharded_scores_equal_the_textbook_ones(spark, model):
+    assert_textbook_scores(spark, model)
+
+
+@pytest.mark.parametrize("head_bytes", [0, 1000])
+def test_words_outside_the_broadcast_keep_their_scores(spark, head_bytes):
+    model = train_model(documents(spark, TRUSTED), words_per_shard=500, head_bytes=head_bytes)
+    assert model.vocabulary.tail.count() > 100
+    assert_textbook_scores(spark, model)
+
+
+def test_a_word_seen_twice_is_known_however_long_the_trusted_text(spark):
+    texts = [zipf_text(n, 5000) for n in range(50)] + ["w1 seldom w2"] * 2
+    model, textbook = train_model(documents(spark, [(0, text, "aa") for text in texts])), TextbookModel(texts)
+    scored = [(0, "w1 seldom w2", "aa"), (1, "w1 unseen w2", "aa"), (2, zipf_text(0, 500), "aa")]
+    scores = dict(tuples(score_documents(documents(spark, scored), model), "doc_id", "perplexity"))
+    assert scores[0] < scores[1]
+    assert scores == pytest.approx({doc_id: textbook.perplexity(text) for doc_id, text, _ in scored}, rel=1e-6)
+
+
+def test_word_numbers_of_any_size_are_counted_and_packed():
+    grams = np.random.default_rng(0).choice([0, 1, 1 << 20, 1 << 32, 1 << 62], (3, 2000))
+    distinct, counts = unpack_sorted(pack_sorted(*tally_columns(grams)))
+    assert list(zip(zip(*distinct), counts)) == sorted(Counter(zip(*grams)).items())
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark, model):
     rows = classify_by_perplexity(documents(spark, SCORED), model, keep_share=0.5).collect()
     assert len(rows) == len(SCORED)
