@@ -9,11 +9,14 @@ A document that contains an item therefore has part of the item's signature, wit
 document's own signature is its MinHash values up to the ceiling of the partitions that it is large
 enough to contain, so it grows with the document. Pairs whose signatures meet often enough are
 verified on the shingles themselves. Everything is a built-in Spark expression.
+
+An item with fewer words than a shingle is one shingle of its own width. Each width has its own
+partitions, and documents are cut into shingles of just those widths that the items have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,8 +42,8 @@ def find_contamination(
 ) -> DataFrame:
     """The pairs in which a document has at least ``min_percent`` of the distinct shingles of a test item.
 
-    ``items`` has ``item_id`` and ``text``. A text with fewer words than a shingle is one shingle, so
-    such an item matches only a document of just those words. A text without words matches
+    ``items`` has ``item_id`` and ``text``. An item with fewer words than a shingle is one shingle, and
+    matches every document that has those words in a row, however common they are. A text without words matches
     nothing. Repeated rows count once, null ids are reported as null, and other columns are ignored.
 
     Returns:
@@ -67,21 +70,23 @@ def drop_contaminated(
 def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
-    spelled = F.array_distinct(_shingles(shingle_words, lambda words: F.array_join(words, " ")))
     item_shingles = materialize(
         items.select(row_key("item_id").alias("item"), "text")
         .distinct()
-        .select("item", spelled.alias("all"))
+        .select("item", _spelled_shingles([shingle_words]).alias("all"))
         .select("item", F.size("all").cast("bigint").alias("n_shingles"), "all")
         .select("item", "n_shingles", F.explode("all").alias("shingle"))
         .withColumn("hash", F.xxhash64(F.split("shingle", " ")))
+        .withColumn("width", F.size(F.split("shingle", " ")))
         .withColumn("min_shared", F.ceil(F.col("n_shingles") * min_percent / 100))
     )
     texts = docs.select(row_key().alias("doc"), "text")
-    candidates = materialize(_candidates(texts, materialize(_signatures(item_shingles, min_percent)), shingle_words))
+    signatures = materialize(_signatures(item_shingles, min_percent))
+    ceilings = _ceilings(signatures)
+    candidates = materialize(_candidates(texts, signatures, ceilings))
 
     suspects = sparse_lookup(texts, materialize(candidates.select("doc").distinct()), "doc", "left_semi")
-    present = suspects.select("doc", F.explode(spelled).alias("shingle"))
+    present = suspects.select("doc", F.explode(_spelled_shingles(ceilings)).alias("shingle"))
     present = sparse_lookup(present, item_shingles.select("shingle"), "shingle", "left_semi")
     return (
         lookup(candidates, item_shingles.drop("hash"), ["item"])
@@ -105,6 +110,7 @@ def _signatures(item_shingles: DataFrame, min_percent: int) -> DataFrame:
         .select(
             "item",
             "hash",
+            "width",
             "min_shared",
             partition.alias("partition"),
             (F.least(length, "n_shingles") - may_lack).alias("min_hits"),
@@ -112,17 +118,26 @@ def _signatures(item_shingles: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, signatures: DataFrame, shingle_words: int) -> DataFrame:
+def _ceilings(signatures: DataFrame) -> dict[int, list[tuple[int, int]]]:
+    """By width, each partition's fewest shingles that a document needs, and the highest hash of its signatures."""
+    partitions, ceilings = signatures.groupBy("width", "partition").agg(F.min("min_shared"), F.max("hash")), {}
+    for width, _, min_size, ceiling in sorted(partitions.collect()):
+        ceilings.setdefault(width, []).append((min_size, ceiling))
+    return ceilings
+
+
+def _candidates(texts: DataFrame, signatures: DataFrame, ceilings: dict[int, list[tuple[int, int]]]) -> DataFrame:
     """The pairs of ``doc`` and ``item`` whose signatures meet often enough."""
-    partitions = signatures.groupBy("partition").agg(F.min("min_shared"), F.max("hash")).collect()
 
-    def signature(hashes: Column) -> Column:
-        ceilings = [F.when(F.size(hashes) >= min_size, F.lit(ceiling)) for _, min_size, ceiling in partitions]
-        highest = F.array_max(F.array(*ceilings).cast("array<bigint>"))
-        return let(highest, lambda ceiling: F.filter(hashes, lambda value: value <= ceiling))
+    def signature(words: Column, width: int) -> Column:
+        def lowest(hashes: Column) -> Column:
+            reached = [F.when(F.size(hashes) >= min_size, F.lit(ceiling)) for min_size, ceiling in ceilings[width]]
+            highest = F.array_max(F.array(*reached).cast("array<bigint>"))
+            return let(highest, lambda ceiling: F.filter(hashes, lambda value: value <= ceiling))
 
-    values = F.array_distinct(let(_shingles(shingle_words, F.xxhash64), signature))
-    sketches = texts.select("doc", F.explode(values).alias("hash"))
+        return let(_shingles(words, width, F.xxhash64), lowest)
+
+    sketches = texts.select("doc", F.explode(_of_all_widths(ceilings, signature, "array<bigint>")).alias("hash"))
     return (
         sparse_lookup(sketches, signatures.select("hash", "item", "min_hits"), "hash")
         .groupBy("doc", "item", "min_hits")
@@ -132,11 +147,26 @@ def _candidates(texts: DataFrame, signatures: DataFrame, shingle_words: int) ->
     )
 
 
-def _shingles(width: int, represent: Callable[[Column], Column]) -> Column:
-    """``represent`` of the words of each shingle of ``text``; null without words."""
+def _spelled_shingles(widths: Collection[int]) -> Column:
+    """The distinct shingles of ``text`` in these widths, with a space between their words."""
+
+    def spelled(words: Column, width: int) -> Column:
+        return _shingles(words, width, lambda shingle: F.array_join(shingle, " "))
+
+    return _of_all_widths(widths, spelled, "array<string>")
+
+
+def _of_all_widths(widths: Collection[int], values: Callable[[Column, int], Column], kind: str) -> Column:
+    """The distinct ``values`` of the words of ``text`` and each width; null without words or widths."""
 
     def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.when(F.size(words) > 0, F.transform(starts, lambda start: represent(F.slice(words, start, width))))
+        return F.when(F.size(words) > 0, F.array_distinct(F.concat(*[values(words, width) for width in widths])))
+
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+    return let(words, of_words) if widths else F.lit(None).cast(kind)
+
 
-    return let(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0), of_words)
+def _shingles(words: Column, width: int, represent: Callable[[Column], Column]) -> Column:
+    """``represent`` of the words of each shingle. Fewer words than ``width`` are one shingle."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    return F.transform(starts, lambda start: represent(F.slice(words, start, width)))

@@ -8,11 +8,16 @@ WITH texts AS (
 ), placed AS (
     SELECT row_no, is_item, id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word
     FROM split
-), shingles AS (
-    SELECT DISTINCT row_no, is_item, id, string_agg(word, ' ') OVER ahead AS shingle
+), runs AS (
+    SELECT row_no, is_item, id, n, list(word) OVER ahead AS words
     FROM placed
     WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY place <= greatest(n - 4, 1)
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0
+), shingles AS (
+    SELECT DISTINCT row_no, is_item, id, array_to_string(words[1:width], ' ') AS shingle
+    FROM runs, widths
+    WHERE len(words) >= width AND (NOT is_item OR width = least(n, 5))
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY row_no) AS n_shingles FROM shingles WHERE is_item
 )

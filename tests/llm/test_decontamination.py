@@ -2,9 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
+
 from plantgauge.llm.decontamination import drop_contaminated, find_contamination
+from plantgauge.llm.queries import benchmark_contamination
+from plantgauge.queries import sql_definition
 from tests.llm.corpus import WORDLESS, documents, edited, prose
-from tests.support import in_order, physical_plan, tuples
+from tests.support import assert_matches_sql, in_order, physical_plan, tuples
 
 PROMPT = "answer the following question with one word"
 ITEMS = [(n, prose(("item", n), 6 + 3 * n)) for n in range(40)]
@@ -12,9 +16,13 @@ ITEMS += [(100 + n, f"{PROMPT} {prose(('prompted', n), 12)}") for n in range(30)
 ITEMS += [ITEMS[5], (None, prose("unnamed", 14)), (200, "two words"), *[(201, text) for text in WORDLESS]]
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+
+
+def phrases(text):
+    return set().union(*(shingles(text, width) for width in range(1, 6)))
 
 
 def as_items(spark, rows):
@@ -34,7 +42,7 @@ def test_matches_equal_those_of_all_pairs(spark):
     items = [(item_id, own) for item_id, text in set(ITEMS) if (own := shingles(text))]
     expected = [
         (doc_id, item_id, shared, len(own), shared / len(own))
-        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in set(rows))
+        for doc_id, present in ((doc_id, phrases(text)) for doc_id, text in set(rows))
         for item_id, own in items
         if 100 * (shared := len(own & present)) >= 80 * len(own)
     ]
@@ -43,6 +51,20 @@ def test_matches_equal_those_of_all_pairs(spark):
     assert len(expected) > 50 and not re.search("Python|Pandas|InArrow", physical_plan(result))
 
 
+def test_short_items_are_found_inside_long_documents(spark, tmp_path):
+    items = [(1, "alpha"), (2, "beta gamma"), (3, "delta beta gamma"), (4, "one two three four"), (5, prose(5, 20))]
+    rows = [(n, f"{prose(-n, 200)} {text.upper()}, {prose(-n, 9)}") for n, text in items]
+    rows += [(6, f"{prose(6, 50)} beta gamma"), (7, "alphabet gamma beta one two three and four")]
+    docs, benchmark = documents(spark, rows), as_items(spark, items)
+    found = find_contamination(docs, benchmark)
+    assert sorted(tuples(found, "doc_id", "item_id")) == [(1, 1), (2, 2), (3, 2), (3, 3), (4, 4), (5, 5), (6, 2)]
+    assert tuples(drop_contaminated(docs, benchmark), "doc_id") == [(7,)]
+
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(benchmark.toArrow(), tmp_path / "benchmark.parquet")
+    assert_matches_sql(found, sql_definition(benchmark_contamination), str(tmp_path))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, ITEMS[0][1])])
     assert drop_contaminated(docs, as_items(spark, [])).collect() == docs.collect()
