@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from plantgauge.operators.joins import lookup
 from plantgauge.operators.ordering import number_file_rows
 from plantgauge.sources import files
+from plantgauge.sources.workspace import materialize
 
 # Whole fields, and then one whose quote stays open. A quote inside an unquoted field opens nothing.
 _ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
@@ -25,27 +27,55 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_file_rows(named, "line_no", per_file=True)
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, block_lines: int = 10_000) -> DataFrame:
     """Join the ``read_lines`` that a quoted value spans into one record, under the number of the first.
 
-    As with Spark's own multi-line reader, a file is then the work of one task.
+    A file is spread over tasks in blocks of ``block_lines``, which changes no record. Each block is
+    traced both as if it began outside quotes and as if inside, and a pass over one row per block
+    says which holds. A quote that is never closed makes one record of the rest of its file.
     """
-    text, file = F.col("line_text"), Window.partitionBy("file_name").orderBy("line_no")
-    from_outside, from_inside = (line.rlike(_ENDS_IN_QUOTES) for line in (text, F.concat(F.lit('"'), text)))
+    text = F.col("line_text")
+    block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    file = Window.partitionBy("file_name").orderBy("block")
+    open_after = {"from_outside": text, "from_inside": F.concat(F.lit('"'), text)}
+    open_after = {name: line.rlike(_ENDS_IN_QUOTES) for name, line in open_after.items()}
+    starts = {
+        "start_outside": F.when(~F.lag("from_outside", default=False).over(block), F.col("line_no")),
+        "start_inside": F.when(~F.lag("from_inside", default=True).over(block), F.col("line_no")),
+    }
+    traced = materialize(
+        _chained(lines.withColumns({"block": F.floor(F.col("line_no") / block_lines), **open_after}), block)
+        .withColumns(starts)
+        .withColumns({name: F.max(name).over(block) for name in starts})
+    )
 
-    # A line either settles whether a quote is open after it, flips that, or leaves it as it was.
-    def since_last_settled(flips: Column) -> Column:
-        settled = F.when(from_outside == from_inside, from_outside.cast("int") - flips)
-        return F.coalesce(F.last(settled, ignorenulls=True).over(file), F.lit(0)) + flips
+    last_line = [F.max_by(name, "line_no").alias(name) for name in (*open_after, *starts)]
+    start_in_block = F.when(F.col("begins_inside"), F.col("start_inside")).otherwise(F.col("start_outside"))
+    carried = materialize(
+        _chained(traced.groupBy("file_name", "block").agg(*last_line), file)
+        .withColumn("begins_inside", F.lag("from_outside", default=False).over(file))
+        .withColumn("start_before", F.max(start_in_block).over(file.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("file_name", "block", "begins_inside", "start_before")
+    )
 
-    starts_record = ~F.lag("left_open", default=False).over(file)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))
     return (
-        lines.withColumn("flips", F.count_if(from_outside & ~from_inside).over(file))
-        .withColumn("left_open", since_last_settled(F.col("flips")) % 2 == 1)
-        .withColumn("start", F.when(starts_record, F.col("line_no")))
-        .withColumn("start", F.max("start").over(file))
-        .groupBy("file_name", "start")
+        lookup(traced, carried, ["file_name", "block"])
+        .groupBy("file_name", F.coalesce(start_in_block, "start_before").alias("start"))
         .agg(F.array_join(in_order.line_text, "\n").alias("line_text"))
         .withColumnRenamed("start", "line_no")
     )
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make ``from_outside`` and ``from_inside``, whether a step leaves a quote open, hold for all steps up to it."""
+    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    # A step either settles whether a quote is open after it, flips that, or leaves it as it was.
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") - flips)
+    at_first = {"from_outside": F.lit(0), "from_inside": F.lit(1)}
+    return (
+        steps.withColumn("flips", F.count_if(from_outside & ~from_inside).over(order))
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(order))
+        .withColumns({name: (F.coalesce("settled", state) + flips) % 2 == 1 for name, state in at_first.items()})
+        .drop("flips", "settled")
+    )

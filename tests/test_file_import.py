@@ -1,9 +1,13 @@
 """Importing dirty CSV files. Their contents are made up for the tests, and deliberately broken."""
 
+import csv
+import random
+import re
+
 from plantgauge import schemas
 from plantgauge.cli import main
-from plantgauge.sources.text_files import read_lines
-from tests.support import assert_same_rows, settings, tuples
+from plantgauge.sources.text_files import join_quoted_lines, read_lines
+from tests.support import assert_same_rows, physical_plan, settings, tuples
 
 GOOD = "M001,2023-03-01,Day,480.0,400,80.0,180,0,,300.0,310.0,1500,40.0,100"
 
@@ -15,6 +19,25 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     assert sorted(lines) == [("a+b c.csv", number, str(number)) for number in range(1, 2001)]
 
 
+def test_records_are_joined_across_blocks_without_gathering_a_file(spark):
+    pieces = ["a,b", "", 'a,"open', 'shut",b', '"', '""', 'shut","open', '5" pipe', '"x ""y"""']
+    contents = {f"{n}.csv": random.Random(n).choices(pieces, k=200) for n in range(5)}
+    contents["long.csv"] = ["a", 'b,"open', *["within"] * 20, 'shut"', 'c,"never shut', *["rest"] * 20]
+    rows, expected = [], []
+    for name, lines in contents.items():
+        rows += [(name, number, line) for number, line in enumerate(lines, 1)]
+        reader, start = csv.reader(lines), 0
+        for _ in reader:
+            expected.append((name, start + 1, "\n".join(lines[start : reader.line_num])))
+            start = reader.line_num
+
+    numbered = spark.createDataFrame(rows, "file_name string, line_no bigint, line_text string")
+    whole = join_quoted_lines(numbered)
+    assert not re.search(r"hashpartitioning\(file_name#\d+, \d+\)", physical_plan(whole))
+    for records in (whole, *(join_quoted_lines(numbered, block_lines) for block_lines in (1, 4))):
+        assert sorted(tuples(records)) == sorted(expected)
+
+
 def test_every_record_is_stored_or_quarantined(spark, tmp_path):
     header, bad_date = ",".join(schemas.RECORD_FIELDS), GOOD.replace("03-01", "02-30")
     bad_duration = 'INC-2,M001,2023-03-01,Day,Jam,long,Low,B1,"first\nsecond"'
