@@ -87,14 +87,20 @@ def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[order[offsets[:-1]]], part_sums(weights[order], offsets)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in 32 bits, if all of them fit."""
+    return values.astype(np.int32) if values.max(initial=0) < 1 << 31 else values
+
+
 def sort_keys(columns: np.ndarray) -> np.ndarray:
     """One integer that compares like several non-negative ones in turn, which are given as an array for each."""
-    keys = columns[0]
+    keys = columns[0].astype(np.int64)
     for column in columns[1:]:
         # Where two numbers do not fit into one, their ranks do, and sort alike.
         if (int(keys.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
             keys, column = (np.unique(values, return_inverse=True)[1] for values in (keys, column))
-        keys = keys * (column.max(initial=0) + 1) + column
+        keys *= int(column.max(initial=0)) + 1
+        keys += column
     return keys
 
 

@@ -5,11 +5,12 @@ trigram counts and the bigram continuation counts grow with the training text; a
 counts for its contexts, so one join on the shard gives a trigram its whole probability.
 
 N-grams are held as an array per word: the middle words, then for trigrams the first, then the last.
+They are stored in pages of whole contexts, so that no task has to unpack a shard at full width.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantgauge.llm.arrays import (
+    narrowed,
     owners_of,
     pack_sorted,
     places_by_value,
     ranges,
     run_offsets,
+    sort_keys,
     tally,
     tally_columns,
     unpack_sorted,
@@ -62,7 +65,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. ``counts`` has a row per ``shard``, ``lang`` and ``order``, with its n-grams packed."""
+    """A trained model. ``counts`` has a row of packed n-grams per ``shard``, ``lang``, ``order`` and ``page``."""
 
     vocabulary: Vocabulary
     smoothing: dict[str | None, Smoothing]
@@ -70,7 +73,11 @@ class KneserNey:
 
 
 def train_model(
-    trusted: DataFrame, *, words_per_shard: int = 3_000_000, head_bytes: int = MAX_BROADCAST_BYTES
+    trusted: DataFrame,
+    *,
+    words_per_shard: int = 3_000_000,
+    head_bytes: int = MAX_BROADCAST_BYTES,
+    grams_per_page: int = 250_000,
 ) -> KneserNey:
     """Count the n-grams of all trusted documents, by their ``lang``; null is a language like any other.
 
@@ -81,15 +88,16 @@ def train_model(
         trusted: Documents of the quality wanted. A repeated row counts each time, and a text without words not at all.
         words_per_shard: Training words per shard, which a task's memory follows. It changes no probability.
         head_bytes: How much of the vocabulary is broadcast; the rest is joined. It changes no probability.
+        grams_per_page: About how many n-grams of a shard are worked on at once. It changes no probability.
     """
     texts = trusted.select("lang", whole_text().alias("text"))
-    model = _fit(texts, Vocabulary.learn(texts, words_per_shard, head_bytes))
+    model = _fit(texts, Vocabulary.learn(texts, words_per_shard, head_bytes), grams_per_page)
     # Spark keeps the shuffle files of training on disk until the JVM collects their handles.
     trusted.sparkSession.sparkContext._jvm.System.gc()
     return model
 
 
-def _fit(texts: DataFrame, vocabulary: Vocabulary) -> KneserNey:
+def _fit(texts: DataFrame, vocabulary: Vocabulary, grams_per_page: int) -> KneserNey:
     languages = vocabulary.languages
 
     def count_trigrams(block: Block) -> Iterator[pa.RecordBatch]:
@@ -98,17 +106,17 @@ def _fit(texts: DataFrame, vocabulary: Vocabulary) -> KneserNey:
         yield _dealt(block.docs["lang"][0].as_py(), grams, counts, block.language.shard_of(*grams[:2]))
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in packed_rows(batches):
             grams, counts = tally_columns(unpack_sorted(row["counts"])[0][::2])
             first, n = languages.value[row["lang"]].shards_of_word(grams[0])
             yield _dealt(row["lang"], np.repeat(grams, n, axis=1), np.repeat(counts, n), ranges(first, n))
 
-    trigrams = _summed(vocabulary.number(texts).map(count_trigrams, _COUNTS))
-    bigrams = _summed(trigrams.mapInArrow(count_continuations, _COUNTS))
+    trigrams = _summed(vocabulary.number(texts).map(count_trigrams, _COUNTS), grams_per_page)
+    bigrams = _summed(trigrams.mapInArrow(count_continuations, _COUNTS), grams_per_page)
     counts = trigrams.withColumn("order", F.lit(3)).union(bigrams.withColumn("order", F.lit(2)))
 
     def tally_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in packed_rows(batches):
             yield from _tallies(languages.value[row["lang"]], row)
 
     partial = counts.mapInArrow(tally_shards, "lang string, order bigint, value bigint, n bigint")
@@ -126,15 +134,14 @@ def _fit(texts: DataFrame, vocabulary: Vocabulary) -> KneserNey:
 
 
 class ShardScorer:
-    """The probabilities of the trigrams of one language that belong to one shard."""
+    """The probabilities of the trigrams of one language that belong to one shard.
 
-    def __init__(self, counts: pa.Table, lang: str | None, smoothing: Smoothing) -> None:
+    ``pages`` has the packed counts of each order, page by page, and all words have numbers below ``words_end``.
+    """
+
+    def __init__(self, pages: dict[int, list[bytes]], smoothing: Smoothing, words_end: int) -> None:
         self._smoothing = smoothing
-        self._orders = [
-            _Order(*unpack_sorted(row["counts"]), smoothing.discounts[row["order"]])
-            for row in _rows(counts.sort_by("order").to_batches())
-            if row["lang"] == lang
-        ]
+        self._orders = [_Order(order, pages[order], smoothing.discounts[order], words_end) for order in sorted(pages)]
 
     def probabilities(self, trigrams: np.ndarray, tail_predecessors: np.ndarray) -> np.ndarray:
         """The probability of each trigram's last word after the other two."""
@@ -150,16 +157,22 @@ class _Order:
     N-grams are found word by word, as in a trie, so that no key has to hold more than one word's number.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        self._absent_word, self._levels = int(grams.max()) + 1, []
-        context = 0
-        for words in grams[:-1]:
-            context = self._add_level(self._key(context, words))
-        self._levels.append(self._key(context, grams[-1]))
-        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(context, counts)
+    def __init__(self, order: int, pages: list[bytes], discounts: np.ndarray, words_end: int) -> None:
+        # The pages are counted first, so that each can be written to its final place and never copied.
+        n_grams = sum(len(counts) for _, counts in map(unpack_sorted, pages))
+        self._words_end, self._room = words_end, np.empty((order, n_grams), np.int64)
+        self._levels = list(self._room[:, :0])
+        self._shares, self._left_over = np.empty((2, n_grams + 1))
         # A lookup that finds nothing gives -1, and so the last entry.
-        self._shares = np.append((counts - taken) / totals[context], 0.0)
-        self._left_over = np.append(np.bincount(context, taken) / totals, 1.0)
+        self._shares[-1], self._left_over[-1] = 0.0, 1.0
+        for grams, counts in map(unpack_sorted, pages):
+            node = 0
+            for depth, words in enumerate(grams):
+                context, node = node, self._extend_level(depth, self._key(node, words))
+            on_page = context - context[0]
+            taken, totals = discounts[np.minimum(counts, 3)], np.bincount(on_page, counts)
+            self._shares[node] = (counts - taken) / totals[on_page]
+            self._left_over[context[0] : context[-1] + 1] = np.bincount(on_page, taken) / totals
 
     def interpolate(self, trigrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         context = 0
@@ -168,13 +181,15 @@ class _Order:
         gram = _find(self._levels[-1], self._key(context, trigrams[-1]))
         return self._shares[gram] + self._left_over[context] * lower
 
-    def _add_level(self, keys: np.ndarray) -> np.ndarray:
-        offsets = run_offsets(keys)
-        self._levels.append(keys[offsets[:-1]])
-        return owners_of(offsets)
+    def _extend_level(self, depth: int, keys: np.ndarray) -> np.ndarray:
+        # The first key is there already if a middle word goes on from the page before.
+        start, offsets = np.searchsorted(self._levels[depth], keys[0]), run_offsets(keys)
+        self._levels[depth] = self._room[depth, : start + len(offsets) - 1]
+        self._levels[depth][start:] = keys[offsets[:-1]]
+        return start + owners_of(offsets)
 
     def _key(self, node: np.ndarray | int, words: np.ndarray) -> np.ndarray:
-        return node * (self._absent_word + 1) + np.minimum(words, self._absent_word)
+        return node * self._words_end + words
 
 
 def estimate_discounts(count_of_counts: np.ndarray) -> np.ndarray:
@@ -187,6 +202,23 @@ def estimate_discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
+def sum_into_pages(parts: Iterable[bytes], grams_per_page: int) -> Iterator[bytes]:
+    """Add up packed counts of n-grams, and pack the sums in ascending pages. A context is never split."""
+    grams, counts = map(np.hstack, zip(*(tuple(map(narrowed, unpack_sorted(part))) for part in parts)))
+    for _, places in places_by_value(_page_of(sort_keys(grams[:-1]), grams_per_page)):
+        yield pack_sorted(*tally_columns(grams.take(places, axis=1), counts[places]))
+
+
+def packed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the batches, each copied out only when its turn comes."""
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def _page_of(contexts: np.ndarray, grams_per_page: int) -> np.ndarray:
+    cuts = np.unique(np.sort(contexts)[grams_per_page::grams_per_page])
+    return np.searchsorted(cuts, contexts, "right")
+
+
 def _smoothing(language: Language, tallies: pa.Table) -> Smoothing:
     orders, values, n = (tallies[name].to_numpy() for name in ("order", "value", "n"))
 
@@ -219,17 +251,13 @@ def _find(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(ascending.take(places, mode="clip") == keys, places, -1)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row.as_py() for batch in batches for row in batch.to_struct_array())
-
-
-def _summed(partial: DataFrame) -> DataFrame:
+def _summed(partial: DataFrame, grams_per_page: int) -> DataFrame:
     def add_up(parts: pa.Table) -> pa.Table:
-        grams, counts = map(np.hstack, zip(*map(unpack_sorted, parts["counts"].to_pylist())))
-        packed = pack_sorted(*tally_columns(grams, counts))
-        return pa.table({"shard": parts["shard"][:1], "lang": parts["lang"][:1], "counts": [packed]})
+        pages = list(sum_into_pages((part.as_py() for part in parts["counts"]), grams_per_page))
+        labels = {name: pa.repeat(parts[name][0], len(pages)) for name in ("shard", "lang")}
+        return pa.table({**labels, "counts": pages, "page": np.arange(len(pages), dtype=np.int32)})
 
-    return materialize(partial.groupBy("shard", "lang").applyInArrow(add_up, _COUNTS))
+    return materialize(partial.groupBy("shard", "lang").applyInArrow(add_up, f"{_COUNTS}, page int"))
 
 
 def _dealt(lang: str | None, grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:

@@ -150,6 +150,11 @@ class Vocabulary:
         n_shards = max(-(-n_words // words_per_shard), context.defaultParallelism)
         return cls(context.broadcast(_languages(head, spectrum, n_shards / (n_words + 1))), tail, tail_start)
 
+    @property
+    def end(self) -> int:
+        """The number of every word, in any language, is below this one."""
+        return self.tail_start + sum(own.n_known - len(own.head) for own in self.languages.value.values())
+
     def number(self, docs: DataFrame) -> Blocks:
         """Put numbers in place of the words of ``text``, by the ``lang`` of each row.
 

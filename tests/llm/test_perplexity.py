@@ -2,18 +2,26 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from plantgauge.llm.arrays import pack_sorted, tally_columns, unpack_sorted
-from plantgauge.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, train_model
+from plantgauge.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    ShardScorer,
+    Smoothing,
+    estimate_discounts,
+    sum_into_pages,
+    train_model,
+)
 from plantgauge.llm.perplexity import classify_by_perplexity, score_documents
 from plantgauge.llm.queries import perplexity_verdicts
 from plantgauge.llm.tables import read_corpus_table
 from tests.llm.corpus import WORDLESS, documents, words_of
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, settings, tuples
 
 
 def zipf_text(seed, n_words):
@@ -106,6 +114,32 @@ def test_a_word_seen_twice_is_known_however_long_the_trusted_text(spark):
     assert scores == pytest.approx({doc_id: textbook.perplexity(text) for doc_id, text, _ in scored}, rel=1e-6)
 
 
+def test_counts_in_many_pages_give_the_same_scores(spark):
+    model = train_model(documents(spark, TRUSTED), words_per_shard=500, grams_per_page=20)
+    assert {order for order, page in tuples(model.counts, "order", "page") if page > 3} == {2, 3}
+    assert_textbook_scores(spark, model)
+
+
+def test_a_shard_is_summed_and_loaded_in_under_50_bytes_a_trigram():
+    draw, n_parts, part_size = np.random.default_rng(0), 20, 20_000
+    parts = [pack_sorted(*tally_columns(draw.integers(0, 100_000, (3, part_size)))) for _ in range(n_parts)]
+    smoothing = Smoothing({3: np.array(FALLBACK_DISCOUNTS)}, np.zeros(1, np.int64), 1.0, 1)
+    tracemalloc.start()
+    try:
+        ShardScorer({3: list(sum_into_pages(parts, 5000))}, smoothing, 100_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * n_parts * part_size
+
+
+def test_scoring_leaves_the_session_settings_as_they_were(spark, model):
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "99m"}):
+        before = spark.conf.getAll
+        assert score_documents(documents(spark, SCORED[:3]), model).count() == 3
+        assert spark.conf.getAll == before
+
+
 def test_word_numbers_of_any_size_are_counted_and_packed():
     grams = np.random.default_rng(0).choice([0, 1, 1 << 20, 1 << 32, 1 << 62], (3, 2000))
     distinct, counts = unpack_sorted(pack_sorted(*tally_columns(grams)))
