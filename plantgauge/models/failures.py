@@ -6,17 +6,18 @@ with nothing but ``PipelineModel.load``.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantgauge.models.readings import distinct_readings
 from plantgauge.operators.enrichment import label_failures
 from plantgauge.operators.filters import not_null
-from plantgauge.operators.ordering import number_rows
 from plantgauge.schemas import SENSORS
 from plantgauge.sources.workspace import checkpoint, materialize
 from plantgauge.standards import DEFAULT_SEED, FAILURE_CODES
@@ -24,6 +25,9 @@ from plantgauge.standards import DEFAULT_SEED, FAILURE_CODES
 # Every fifth reading is kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
 
+# MLlib caches about 220 bytes of each example, and a task reads all of its own once per level of the trees.
+EXAMPLES_PER_TASK = 250_000
+
 # The sensors, the physical quantities behind heat, power and overstrain failures, and the grade.
 FEATURES = {
     **{name: name for name in SENSORS},
@@ -59,11 +63,14 @@ def roc_area(rows: DataFrame, score: Column, failed: Column) -> DataFrame:
     """One row: ``n_rows``, ``n_failures`` and the exact area under the ROC curve, ``roc_auc``.
 
     It follows from the ranks of the failures, where rows with equal scores share their mean rank.
+    A forest gives most rows one of a few scores, so they are counted by score and only the scores are sorted.
     """
-    ranked = number_rows(rows.select(score.alias("score"), failed.alias("failed")), ["score"], "rank")
-    levels = ranked.groupBy("score").agg(
-        F.count("*").alias("n"), F.count_if("failed").alias("failures"), F.avg("rank").alias("rank")
-    )
+    counts = rows.groupBy(score.alias("score")).agg(F.count("*").alias("n"), F.count_if(failed).alias("failures"))
+    placed = checkpoint(counts.orderBy("score").withColumn("block", F.spark_partition_id()))
+    sizes = dict(placed.groupBy("block").agg(F.sum("n")).collect())
+    offsets = F.lit([0, *accumulate(sizes.get(block, 0) for block in range(max(sizes, default=0)))])
+    last_rank = offsets[F.col("block")] + F.sum("n").over(Window.partitionBy("block").orderBy("score"))
+    levels = placed.withColumn("rank", last_rank - (F.col("n") - 1) / 2)
     n_rows, n_failures = F.sum("n"), F.sum("failures")
     mean_rank = F.try_divide(F.sum(F.col("failures") * F.col("rank")), n_failures)
     area = F.try_divide(mean_rank - (n_failures + 1) / 2, n_rows - n_failures)
@@ -113,14 +120,26 @@ def _train_and_score(
     rows = examples if rows is None else rows
     # Declaring the classes keeps one that the training rows happen to lack.
     label = F.col("class_no").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    training = not_null(examples.where(~F.col("held_out")), "class_no").select(*SENSORS, "product_type", label)
+    training = not_null(examples.where(~F.col("held_out")), "class_no")
     if training.isEmpty():
         return rows.withColumn("probabilities", F.lit([1 / n_classes] * n_classes))
-    _forest(seed).fit(training).write().overwrite().save(model_path)
+    _forest(seed).fit(_spread(training).select(*SENSORS, "product_type", label)).write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(rows)
     return scored.withColumn("probabilities", vector_to_array(F.col("probability")))
 
 
+def _spread(training: DataFrame) -> DataFrame:
+    """All examples, at most about ``EXAMPLES_PER_TASK`` to a partition.
+
+    Spark sizes partitions by their compressed shuffle bytes, which are a fraction of what MLlib makes of them.
+    """
+    sizes = [size for _, size in training.groupBy(F.spark_partition_id()).count().collect()]
+    if max(sizes) <= EXAMPLES_PER_TASK:
+        return training
+    n_tasks = max(-(-sum(sizes) // EXAMPLES_PER_TASK), len(sizes))
+    return checkpoint(training.repartition(n_tasks, *training.columns).sortWithinPartitions(*training.columns))
+
+
 def _forest(seed: int) -> Pipeline:
     prepared = [
         f"nanvl(coalesce(double({formula}), {_MISSING}), {_MISSING}) AS x_{name}" for name, formula in FEATURES.items()

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from plantgauge.models import anomalies, downtime, failures, forecast, regimes, tool_life
@@ -13,7 +13,7 @@ from plantgauge.queries.reliability import tool_life_cycles
 from plantgauge.schemas import MACHINE_SHIFT, SENSORS
 from plantgauge.sources.tables import read_readings
 from plantgauge.standards import FAILURE_CODES
-from tests.support import assert_same_rows, csv_rows, day, records, run_sql, table, tuples
+from tests.support import MANY_PARTITIONS, assert_same_rows, csv_rows, day, records, run_sql, settings, table, tuples
 
 
 def complete_readings(data_dir):
@@ -112,6 +112,40 @@ def test_the_shift_review_counts_scores_and_separates(spark, medium_data, tmp_pa
     assert float(csv_rows(tmp_path / "separation")[0]["roc_auc"]) == pytest.approx(area, abs=1e-9)
 
 
+def test_a_forest_learns_from_all_readings_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    fit, sizes = Pipeline.fit, []
+
+    def measured_fit(forest, training):
+        sizes.extend(size for _, size in tuples(training.groupBy(F.spark_partition_id()).count()))
+        return fit(forest, training)
+
+    monkeypatch.setattr(Pipeline, "fit", measured_fit)
+    monkeypatch.setattr(failures, "EXAMPLES_PER_TASK", 200)
+    number = F.col("id")
+    columns = {"udi": F.when(number % 2 == 0, number), "machine_failure": (number >= 3000).cast("int")}
+    readings = spark.range(4000).withColumns(columns | dict.fromkeys(SENSORS, number.cast("double")))
+    scored = failures.score_record_risk(readings, readings.where("id IN (0, 3999)"), str(tmp_path))
+    assert sum(sizes) == 4000 and max(sizes) < 260
+    assert dict(tuples(scored, "id", "risk")) == {0: 0.0, 3999: 1.0}
+
+
+def test_the_roc_area_sorts_each_score_once_however_many_rows_share_it(spark, monkeypatch):
+    scores = [(max(n - 900, 0) // 2 / 50, n % 7 == 0 or n > 980) for n in range(1000)]
+    rows, stored = spark.createDataFrame(scores, "risk double, failed boolean"), []
+    store = type(rows).checkpoint
+
+    def measured_store(frame):
+        stored.append(frame.count())
+        return store(frame)
+
+    monkeypatch.setattr(type(rows), "checkpoint", measured_store)
+    with settings(spark, MANY_PARTITIONS):
+        found = tuples(failures.roc_area(rows, F.col("risk"), F.col("failed")))
+    failed, sound = (np.array([risk for risk, flag in scores if flag == wanted]) for wanted in (True, False))
+    assert_same_rows(found, [(1000, len(failed), float(np.sign(failed[:, None] - sound).mean() + 1) / 2)])
+    assert stored == [50]
+
+
 def test_anomaly_scores_are_mahalanobis_distances(spark, rough_data):
     complete = complete_readings(rough_data)
     centred = complete - complete.mean()
