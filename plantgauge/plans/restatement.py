@@ -46,6 +46,6 @@ def correct_warehouse(warehouse: Warehouse, corrections: DataFrame) -> None:
     """
     changes = materialize(winning_changes(corrections))
     untouched = lookup(warehouse.facts(), changes.select("production_id"), ["production_id"], "left_anti")
-    corrected = materialize(untouched.unionByName(conform_fact(changes.where(~F.col("deleted")))))
+    corrected = untouched.unionByName(conform_fact(changes.where(~F.col("deleted"))))
     with warehouse.loading(warehouse.calendar()):
-        warehouse.replace(FACT, corrected)
+        warehouse.replace(FACT, corrected, staged=True)

@@ -14,13 +14,14 @@ from pyspark.sql.types import StructField, StructType
 from plantgauge import schemas
 from plantgauge.functions.dates import DateRange, month_start
 from plantgauge.sources import files
-from plantgauge.sources.partitions import stored_values
+from plantgauge.sources.partitions import replace_partitions, stored_values
 
 FACT = "fact_production"
 MACHINES = "dim_machine"
 DATES = "dim_date"
 
 _PARTITION = "shift_month"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _TABLES = {
     MACHINES: schemas.DIM_MACHINE,
     DATES: schemas.DIM_DATE,
@@ -71,13 +72,21 @@ class Warehouse:
         """The name by which SQL finds one of the tables."""
         return f"{self.database}.{name}"
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Load a table in full: no earlier row survives, even in months that ``rows`` lacks."""
+    def replace(self, name: str, rows: DataFrame, staged: bool = False) -> None:
+        """Load a table in full: no earlier row survives, even in months that ``rows`` lacks.
+
+        Args:
+            staged: For the fact only. Its files stay until all new ones are written, so ``rows`` may be read from it.
+        """
         if name == FACT:
             # Ids with one prefix are a range, found without sampling. A rebalance splits a hot one over tasks.
             layout = {_PARTITION: month_start(), "machine_range": F.substring("machine_id", 1, _RANGE_PREFIX)}
             rows = rows.withColumns(layout).hint("rebalance", *layout).sortWithinPartitions(_PARTITION, *_CLUSTERING)
-        rows.select(*_TABLES[name].names).write.insertInto(self.qualified_name(name), overwrite=True)
+        rows = rows.select(*_TABLES[name].names)
+        if name == FACT and staged:
+            self._swap_months(rows)
+        else:
+            rows.write.insertInto(self.qualified_name(name), overwrite=True)
 
     def table(self, name: str) -> DataFrame:
         """Read a table by name."""
@@ -113,6 +122,32 @@ class Warehouse:
             raise ValueError(f"the warehouse at {self.location} is not completely loaded")
         return DateRange(date.fromisoformat(note["start"]), date.fromisoformat(note["end"]))
 
+    def _swap_months(self, rows: DataFrame) -> None:
+        """Overwrite the months that ``rows`` fills, drop the others, and bring the catalog up to date."""
+        table, path = self.qualified_name(FACT), f"{self.location}/{FACT}"
+
+        def file_names() -> dict[str, str | None]:
+            months = stored_values(self.spark, path, _PARTITION)
+            return {month: files.any_name_in(self.spark, f"{path}/{_PARTITION}={month}") for month in months}
+
+        before = file_names()
+        replace_partitions(rows, path, _PARTITION, keep_others=True)
+        after = file_names()
+
+        # Each write names its files anew, so a month with the names it had got no rows.
+        for month, _ in before.items() & after.items():
+            self._drop_month(None if month == _NO_MONTH else month)
+        if after.keys() - before.keys():
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
+
+    def _drop_month(self, month: str | None) -> None:
+        """Empty a month before dropping it, as the files of an external table would stay and be found again."""
+        partition, values = f"PARTITION ({_PARTITION} = ?)", [self.qualified_name(FACT), month]
+        nulls = ", ".join("NULL" for _ in schemas.FACT_PRODUCTION)
+        self.spark.sql(f"INSERT OVERWRITE IDENTIFIER(?) {partition} SELECT {nulls} WHERE false", values)
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS {partition}", values)
+
     @property
     def _load_note(self) -> str:
         return f"{self.location}/load.json"
