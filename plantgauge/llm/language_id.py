op1_language_id: hash each distinct window of letters once

Symptom: Language identification took over 300 CPU seconds a GB, nearly all of them in Python.
Evidence: A 2 MB slice of text gave 2,005,143 n-grams, only 25,128 of them distinct. All were hashed and probed, and sorting and summing them took two thirds of training.
Fix: Words now share their equal windows of four characters, so hashing, counting and probing are done once per window. Scripts too varied to repeat skip that search. Filters and scores are the same.
Effect: at 0.6 GB of input CPU 362 -> 212 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3142 -> 844 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 201 -> 150 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,16 +8,30 @@ filter would give by chance are taken off, and the language with the most hits l
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantgauge.llm.arrays import SPREAD, code_points, mix, offsets_of, part_sums, places_by_value, tally, text_slices
+from plantgauge.llm.arrays import (
+    SPREAD,
+    code_points,
+    mix,
+    offsets_of,
+    part_sums,
+    places_by_value,
+    sort_keys,
+    tally,
+    text_slices,
+)
 from plantgauge.llm.columns import whole_text
 from plantgauge.llm.words import Words
 from plantgauge.sources.workspace import materialize
@@ -30,6 +44,7 @@ SLOT_BITS = 20
 MAX_LANGUAGES = 1024
 
 _SLICE_BYTES = 2 << 20
+_IS_LETTER = np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
 @dataclass(frozen=True)
@@ -49,15 +64,15 @@ class LanguageFilters:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred`` and ``score`` of each text."""
         words = Words.of(texts)
-        grams, offsets = _grams(words.distinct)
-        n_grams = words.total(np.diff(offsets))
-        slots = [(grams >> (probe * SLOT_BITS)) & (self.masks.shape[1] - 1) for probe in range(PROBES)]
+        grams = _grams(words.distinct)
+        n_grams = words.total(grams.count_per_word(True))
+        slots = [(grams.hashes >> (probe * SLOT_BITS)) & (self.masks.shape[1] - 1) for probe in range(PROBES)]
 
         winner, best = np.zeros(len(texts), int), np.full(len(texts), -1.0)
         for index, chance in enumerate(self.false_positive_rates):
             if index % 8 == 0:
-                found = np.bitwise_and.reduce([self.masks[index // 8].take(slot) for slot in slots])
-            hits = words.total(part_sums((found >> index % 8) & 1, offsets))
+                found = reduce(np.bitwise_and, (self.masks[index // 8].take(slot) for slot in slots))
+            hits = words.total(grams.count_per_word((found >> index % 8) & 1))
             share = np.maximum(hits / np.maximum(n_grams, 1) - chance, 0) / max(1 - chance, np.finfo(float).eps)
             better = (share > best) & (n_grams > 0)
             winner[better], best[better] = index + 1, share[better]
@@ -154,31 +169,75 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].take(places)
             for part in text_slices(texts, _SLICE_BYTES):
                 words = Words.of(texts[part])
-                grams, offsets = _grams(words.distinct)
-                grams, counts = tally(grams, np.repeat(np.bincount(words.ids), np.diff(offsets)))
-                name = pa.repeat(languages.dictionary[language], len(grams))
-                yield pa.record_batch({"lang": name, "gram": grams, "n": counts})
+                for grams, counts in _grams(words.distinct).tallies(np.bincount(words.ids)):
+                    name = pa.repeat(languages.dictionary[language], len(grams))
+                    yield pa.record_batch({"lang": name, "gram": grams, "n": counts})
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of each word in lower case, with their offsets.
+@dataclass(frozen=True)
+class _Grams:
+    """The n-grams of some words, as the beginnings of windows of characters that the words share.
+
+    Word ``i`` has the windows ``ids[offsets[i]:offsets[i + 1]]``. If ``valid[k, j]``, window ``j``
+    begins with an n-gram of ``GRAM_SIZES[k]`` characters, whose hash is ``hashes[k, j]``.
+    """
+
+    hashes: np.ndarray
+    valid: np.ndarray
+    ids: np.ndarray
+    offsets: np.ndarray
+
+    def count_per_word(self, chosen: np.ndarray | bool) -> np.ndarray:
+        """For each word, how many of its n-grams are among the chosen ``hashes``."""
+        per_window = (self.valid & chosen).sum(axis=0, dtype=np.uint8)
+        return part_sums(per_window.take(self.ids), self.offsets)
+
+    def tallies(self, word_counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size, the distinct n-grams and their counts in a text that has each word so many times."""
+        weights = np.repeat(word_counts.astype(float), np.diff(self.offsets))
+        counts = np.bincount(self.ids, weights, minlength=self.valid.shape[1]).astype(np.int64)
+        return (tally(hashes[valid], counts[valid]) for hashes, valid in zip(self.hashes, self.valid))
+
+
+def _grams(words: pa.Array) -> _Grams:
+    """The hashed n-grams of each word in lower case.
 
     Anything but a letter is a blank. An n-gram has a letter, and blanks only as its first or last character.
     """
     longest = max(GRAM_SIZES)
     lowered = pc.utf8_lower(words)
-    points = code_points(" ".join(["", *lowered.to_numpy(zero_copy_only=False), " " * longest]))
-    letter = np.char.isalpha(points.view("U1"))
-    symbols = (points * letter).astype(np.uint64)
-    starts = offsets_of(pc.utf8_length(lowered).to_numpy() + 1)
-
-    n = starts[-1]
-    hashes, valid = np.empty((n, len(GRAM_SIZES)), np.uint64), np.empty((n, len(GRAM_SIZES)), bool)
-    rolled, unbroken = symbols[:n].copy(), letter[:n] | letter[1 : n + 1]
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], lowered), pa.scalar(" ", words.type))
+    points = code_points(" " + joined.as_py() + " " * longest)
+    offsets = offsets_of(pc.utf8_length(lowered).to_numpy() + 1)
+    symbols, ids = _shared_windows(points * _IS_LETTER.take(points), longest)
+
+    shape = len(GRAM_SIZES), symbols.shape[1]
+    hashes, valid = np.empty(shape, np.uint64), np.empty(shape, bool)
+    rolled, unbroken = symbols[0].astype(np.uint64), (symbols[0] > 0) | (symbols[1] > 0)
     for size in range(2, longest + 1):
         rolled *= SPREAD
-        rolled += symbols[size - 1 : n + size - 1]
+        rolled += symbols[size - 1]
         if size in GRAM_SIZES:
-            hashes[:, GRAM_SIZES.index(size)], valid[:, GRAM_SIZES.index(size)] = rolled, unbroken
-        unbroken &= letter[size - 1 : n + size - 1]
-    return mix(hashes[valid]).view(np.int64), offsets_of(part_sums(valid.ravel(), starts * len(GRAM_SIZES)))
+            hashes[GRAM_SIZES.index(size)], valid[GRAM_SIZES.index(size)] = mix(rolled), unbroken
+        unbroken &= symbols[size - 1] > 0
+    return _Grams(hashes.view(np.int64), valid, ids[: offsets[-1]], offsets)
+
+
+def _shared_windows(symbols: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of ``width`` symbols as columns, and for each place the column of the window that starts there.
+
+    Equal windows share a column, unless the symbols are so varied that a window is not expected to
+    come a second time, as in Chinese. Looking for repeats would then cost more than it saves.
+    """
+    windows = sliding_window_view(symbols, width).T
+    places = np.arange(windows.shape[1])
+    shares = np.bincount(symbols) / len(symbols)
+    if len(places) * np.square(shares).sum() ** width < 1:
+        return windows, places
+
+    # Ranks in the alphabet, unlike code points, are small enough for a window to fit into one integer.
+    ranks = np.cumsum(shares > 0, dtype=np.int32).take(symbols)
+    ids, distinct = pd.factorize(sort_keys(sliding_window_view(ranks, width).T), size_hint=1)
+    examples = np.empty(len(distinct), np.int64)
+    examples[ids] = places
+    return windows[:, examples], ids

@@ -1,9 +1,23 @@
 """Language identification on held-out and odd texts."""
 
+from collections import Counter
+from unittest.mock import Mock
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantgauge.llm.language_id import identify_languages, keep_languages, train_filters
+from plantgauge.llm import language_id
+from plantgauge.llm.arrays import SPREAD, mix
+from plantgauge.llm.language_id import (
+    GRAM_SIZES,
+    PROBES,
+    SLOT_BITS,
+    LanguageFilters,
+    identify_languages,
+    keep_languages,
+    train_filters,
+)
 from plantgauge.llm.queries import document_languages
 from plantgauge.llm.tables import read_documents
 from tests.llm.corpus import SYLLABLES, WORDLESS, arrow_documents, documents, prose
@@ -11,6 +25,16 @@ from tests.support import add_file, physical_plan, tuples
 
 TRAINING = [(number, prose(number, 300, lang), lang) for lang in SYLLABLES for number in range(5)]
 
+# Made up for the tests: texts whose n-grams repeat often, hardly ever, or that have none.
+ODD_TEXTS = ["", " \t\n", "a", "a", "12 + 3!", "It's a\x00b--c\xa0D. 🔧x 𝐀𝐁 ﬁn 漢字"]
+MANY_LETTERS = "".join(map(chr, [*range(0x4E00, 0x9FA0), *range(0x20000, 0x2A6D0)]))
+TEXTS = {
+    "repetitive": [*ODD_TEXTS, prose(1, 20_000, syllables=6), prose(2, 50, "ру").upper(), prose(3, 50, "br")],
+    "varied": [*ODD_TEXTS, MANY_LETTERS[:5000]],
+    "vast alphabet": [MANY_LETTERS, "ab" * 40_000],
+    "wordless": ["", " \t\n"],
+}
+
 
 @pytest.fixture(scope="module")
 def filters(spark):
@@ -64,3 +88,48 @@ def test_an_empty_table_teaches_nothing(spark):
     blank = train_filters(documents(spark, []))
     assert identify_languages(documents(spark, []), blank).collect() == []
     assert tuples(identify_languages(documents(spark, [(1, "word")]), blank), "lang_pred", "score") == [("und", 0)]
+
+
+def plain_grams(text):
+    """The hashed n-grams of a text, found one by one."""
+    blanked = "".join(character if character.isalpha() else "\0" for character in f" {text} ".lower())
+    grams = [blanked[start : start + size] for size in GRAM_SIZES for start in range(len(blanked) - size + 1)]
+    rolled = [
+        sum(ord(character) * int(SPREAD) ** power for power, character in enumerate(reversed(gram))) % 2**64
+        for gram in grams
+        if gram.strip("\0") and "\0" not in gram[1:-1]
+    ]
+    return mix(np.array(rolled, np.uint64)).view(np.int64)
+
+
+def counted_grams(texts):
+    batch, counts = pa.record_batch({"lang": ["xx"] * len(texts), "text": pa.array(texts)}), Counter()
+    for partial in language_id._count_grams([batch]):
+        counts.update(dict(zip(partial["gram"].to_pylist(), partial["n"].to_pylist())))
+    return counts
+
+
+@pytest.mark.parametrize("kind", TEXTS)
+def test_counts_and_scores_match_a_plain_loop(kind):
+    grams = [plain_grams(text) for text in TEXTS[kind]]
+    assert counted_grams(TEXTS[kind]) == Counter(np.concatenate(grams).tolist())
+
+    mask = np.random.default_rng(0).integers(0, 2, 1 << SLOT_BITS, np.uint8)
+    hits = [np.all([mask[(own >> probe * SLOT_BITS) % len(mask)] for probe in range(PROBES)], axis=0) for own in grams]
+    scores = LanguageFilters(("xx",), mask[None], np.zeros(1)).predict(pa.array(TEXTS[kind])).field("score")
+    assert scores.to_pylist() == [found.sum() / max(len(found), 1) for found in hits]
+
+
+def test_null_rows_teach_nothing_and_a_repeated_row_counts_each_time(spark):
+    rows = [(1, "kata", "aa"), *[(2, "kata", "bb")] * 2, (3, None, "cc"), (4, "", "cc"), (None, "kata miro", None)]
+    learned = train_filters(documents(spark, rows))
+    assert learned.languages == ("bb", "aa")
+    assert np.count_nonzero(learned.masks) == PROBES * len(set(plain_grams("kata")))
+
+
+def test_letters_that_words_share_are_not_hashed_for_each_word(filters, monkeypatch):
+    texts, hashing = [prose(1, 20_000, syllables=6)], Mock(wraps=mix)
+    monkeypatch.setattr(language_id, "mix", hashing)
+    n_distinct = len(counted_grams(texts))
+    filters.predict(pa.array(texts))
+    assert sum(call.args[0].size for call in hashing.call_args_list) < 10 * n_distinct
